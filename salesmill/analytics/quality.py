@@ -111,13 +111,14 @@ def compare_rate_sets(cleaned: DataFrame, rate_sets: Mapping[str, DataFrame]) ->
 
 
 def listed_keys(customers: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    """The ``key_value`` of every row of each ``lookup``. A currency counts as listed only if it has a rate."""
+    """Each ``key_value`` of each ``lookup`` with its ``n_listings``. A currency is listed only if it has a rate."""
     keys = {
         "customer": customers.selectExpr("customer_id AS key_value"),
         "product": products.selectExpr("product_id AS key_value"),
         "currency": rates.where("rate_to_usd IS NOT NULL").selectExpr("currency AS key_value"),
     }
-    return stack(keys, "lookup").where("key_value IS NOT NULL")
+    listings = stack(keys, "lookup").where("key_value IS NOT NULL")
+    return listings.groupBy("lookup", "key_value").agg(F.expr("count(*) AS n_listings"))
 
 
 def _key_usage(staged: DataFrame) -> DataFrame:
@@ -149,8 +150,7 @@ def repairable_keys(staged: DataFrame, listed: DataFrame) -> DataFrame:
 
 def lookup_fanout(staged: DataFrame, listed: DataFrame) -> DataFrame:
     """The keys in use that their lookup lists several times, with the rows and revenue each one adds to the facts."""
-    repeated = listed.groupBy("lookup", "key_value").agg(F.expr("count(*) AS n_listings")).where("n_listings > 1")
-    return _key_usage(staged).join(repeated, ["lookup", "key_value"]).selectExpr(
+    return _key_usage(staged).join(listed.where("n_listings > 1"), ["lookup", "key_value"]).selectExpr(
         "lookup",
         "key_value",
         "n_listings",

@@ -111,7 +111,7 @@ def stage_transactions(
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """The ids on more than one raw line, each with its ``first_seq``."""
+    """The ids on more than one raw line, each with its ``first_seq`` and ``n_copies``."""
     return repeated_keys(raw.select(unless_marker("txn_id").alias("txn_id"), "seq"), "txn_id")
 
 

@@ -21,14 +21,16 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 LAYOUT_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
-def _layout_pattern(layout: str) -> str:
-    """A regular expression for whole texts in ``layout``, with one named group per field."""
+def _layout_pattern(layout: str, capture: bool = False) -> Column:
+    """A regular expression for whole texts in ``layout``; with ``capture``, each field is a group of its name."""
     pattern = ""
     for part in LAYOUT_FIELD.split(layout.replace("'", "")):
-        if part == "yyyy":
-            pattern += "(?!0000)"
-        pattern += f"(?<{part}>[0-9]{{{len(part)}}})" if LAYOUT_FIELD.fullmatch(part) else re.escape(part)
-    return rf"^{pattern}\z"
+        if LAYOUT_FIELD.fullmatch(part):
+            digits = ("(?!0000)" if part == "yyyy" else "") + r"\d" * len(part)
+            pattern += f"(?<{part}>{digits})" if capture else digits
+        else:
+            pattern += re.escape(part)
+    return F.lit(rf"^{pattern}\z")
 
 
 def parse_timestamp(text: Column | str, layout: str = STANDARD_LAYOUT) -> Column:
@@ -36,12 +38,11 @@ def parse_timestamp(text: Column | str, layout: str = STANDARD_LAYOUT) -> Column
     fields = LAYOUT_FIELD.findall(layout)
     if not {"yyyy", "MM", "dd"} <= set(fields) or len(fields) != len(set(fields)):
         raise ValueError(f"A layout needs yyyy, MM and dd, and no field twice: {layout!r}")
-    pattern = F.lit(_layout_pattern(layout))
     standard_text = F.col(text) if isinstance(text, str) else text
     if layout not in (STANDARD_LAYOUT, DATE_LAYOUT):
         template = LAYOUT_FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in fields else "00", STANDARD_LAYOUT)
-        standard_text = F.regexp_replace(text, pattern, F.lit(template))
-    return F.when(F.rlike(text, pattern), standard_text.try_cast("timestamp_ntz"))
+        standard_text = F.regexp_replace(text, _layout_pattern(layout, capture=True), F.lit(template))
+    return F.when(F.rlike(text, _layout_pattern(layout)), standard_text.try_cast("timestamp_ntz"))
 
 
 def parse_mixed_timestamp(text: Column | str, layouts: Sequence[str] = KNOWN_LAYOUTS) -> Column:

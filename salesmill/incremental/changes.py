@@ -35,11 +35,9 @@ def fold_totals(
     """
     keys = [name for name in table.schema if name not in measures and name not in CHANGE_COLUMNS]
 
-    def combine() -> Rewrite | None:
+    def combine() -> Rewrite:
         totals = materialize(make_totals())
         touched = table.partitions_of(totals)
-        if not touched:
-            return None
         rows = table.read_partitions(touched).unionByName(totals, allowMissingColumns=True)
         is_touched = F.expr("count(changed_by) < count(*)")
         stamps = change_columns(change, existed="count(changed_by) > 0")
@@ -47,7 +45,7 @@ def fold_totals(
             *(F.expr(f"{function}({name}) AS {name}") for name, function in measures.items()),
             *(F.when(is_touched, stamp).otherwise(F.max(name)).alias(name) for name, stamp in stamps.items()),
         )
-        return Rewrite(merged.hint("rebalance", *table.partition_by))
+        return Rewrite(touched, merged.hint("rebalance", *table.partition_by))
 
     with scratch_scope():
         table.rewrite(change, combine)

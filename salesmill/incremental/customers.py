@@ -44,11 +44,12 @@ def upsert_customers(warehouse: Warehouse, change: str, updates: DataFrame) -> N
 
     def apply() -> Rewrite:
         latest = materialize(_with_bucket(latest_updates(updates)))
-        stored = table.read_partitions(table.partitions_of(latest))
+        buckets = table.partitions_of(latest)
+        stored = table.read_partitions(buckets)
         kept = join_lookup(stored, latest.select("customer_id"), "customer_id", spread_by="signup_ts", how="left_anti")
         listed = stored.selectExpr("customer_id", "true AS listed").distinct()
         written = latest.join(listed, "customer_id", "left").withColumns(change_columns(change, existed="listed"))
-        return Rewrite(kept.unionByName(written.drop("listed")).hint("rebalance", "bucket"))
+        return Rewrite(buckets, kept.unionByName(written.drop("listed")).hint("rebalance", "bucket"))
 
     with scratch_scope():
         table.rewrite(change, apply)
@@ -75,12 +76,12 @@ def restate_facts(warehouse: Warehouse, change: str, updates: DataFrame, lookups
             # Staged ids are unique, so the copies made by repeated lookup rows collapse to one per transaction.
             transactions = outdated.select(*_TRANSACTION_COLUMNS, "month", "feed").distinct()
             rebuilt = enrich(transactions, replace(lookups, customers=latest), key_source=outdated)
-            return Rewrite(of_updated(stored, "left_anti").unionByName(rebuilt.hint("rebalance", "month")))
+            return Rewrite(months, of_updated(stored, "left_anti").unionByName(rebuilt.hint("rebalance", "month")))
 
         def new_totals() -> Rewrite:
             totals = aggregate_daily(warehouse.facts.read_partitions(months))
             stamped = totals.withColumns({"month": month_of("date"), **change_columns(change, existed="true")})
-            return Rewrite(stamped.hint("rebalance", "month"))
+            return Rewrite(months, stamped.hint("rebalance", "month"))
 
         warehouse.facts.rewrite(change, new_facts)
         warehouse.agg_daily.rewrite(change, new_totals)

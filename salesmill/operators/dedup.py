@@ -19,18 +19,19 @@ def keep_first(rows: DataFrame, key: str, order: Sequence[Column | str]) -> Data
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys on more than one row, each with its lowest ``seq`` as ``first_seq``. Works on streams too."""
-    copies = rows.groupBy(key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS _copies"))
-    return copies.where("_copies > 1").drop("_copies")
+    """The keys on more than one row, each with its ``first_seq`` and ``n_copies``. Works on streams too."""
+    copies = rows.groupBy(key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS n_copies"))
+    return copies.where("n_copies > 1")
 
 
 def mark_repeats(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
-    """All ``rows``, with ``is_repeat`` true where ``repeated`` (see :func:`repeated_keys`) knows a lower ``seq``.
+    """All ``rows`` with their key's ``n_copies`` in ``repeated``, and ``is_repeat`` if one of those has a lower ``seq``.
 
-    A window would gather every copy of a hot key in one task; a join with the repeated keys can be salted.
+    A window would gather every copy of a hot key in one task; a join with :func:`repeated_keys` can be salted.
     """
     marked = join_lookup(rows, repeated, key, spread_by="seq", match_nulls=True)
-    return marked.withColumn("is_repeat", F.expr("coalesce(first_seq < seq, false)")).drop("first_seq")
+    marks = {"n_copies": F.expr("coalesce(n_copies, 1)"), "is_repeat": F.expr("coalesce(first_seq < seq, false)")}
+    return marked.withColumns(marks).drop("first_seq")
 
 
 def count_duplicates(rows: DataFrame, key: str) -> DataFrame:

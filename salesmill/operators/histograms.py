@@ -11,11 +11,15 @@ from salesmill.sources.scratch import literal_table
 HISTOGRAM = {"bin": "bigint", "lo": "double", "hi": "double", "n": "bigint"}
 CURVE = {"point": "bigint", "x": "double", "y": "double"}
 
-# In bandwidths: beyond 39 the Gaussian kernel is exactly 0 in doubles, beyond 9 it is below 3e-18.
-EXACT_KERNEL_REACH = 39
-BINNED_KERNEL_REACH = 9
+# In bandwidths: beyond this the Gaussian kernel is exactly 0 in doubles.
+KERNEL_REACH = 39
 CELLS_PER_BANDWIDTH = 32
 
+# Within that reach the series is taken of at most 39 / 64, so 17 terms leave a relative error below 1e-17.
+# An odd number of terms is never negative.
+EXACT_TERMS = 17
+ESTIMATE_TERMS = 3
+
 
 def histogram(frequencies: DataFrame, bins: int) -> DataFrame:
     """``bins`` equal-width bins from the smallest to the largest value, empty ones included.
@@ -44,33 +48,47 @@ def log_histogram(frequencies: DataFrame, bins: int) -> DataFrame:
     return histogram(logarithms, bins).selectExpr("bin", "pow(10, lo) AS lo", "pow(10, hi) AS hi", "n")
 
 
+def _cell_sums(frequencies: DataFrame, low: float, bandwidth: float, terms: int) -> DataFrame:
+    """Sum the values into narrow cells: each cell's ``centre``, in bandwidths above ``low``, and ``s0``, ``s1``, ...
+
+    For a value ``d`` from its centre and a point ``u`` from it, exp(-(u - d)^2 / 2) equals exp(-u^2 / 2) times the
+    sum over k of u^k / k! * d^k * exp(-d^2 / 2). The factors without ``u`` are what a cell adds up.
+    """
+    scaled = f"(value - {low!r}D) / {bandwidth!r}D"
+    offsets = (
+        frequencies.selectExpr("weight", f"{scaled} AS z")
+        .selectExpr("*", f"rint(z * {CELLS_PER_BANDWIDTH}) / {CELLS_PER_BANDWIDTH} AS centre")
+        .selectExpr("centre", "z - centre AS d", "weight * exp(-(z - centre) * (z - centre) / 2) AS damped")
+    )
+    return offsets.groupBy("centre").agg(*(F.expr(f"sum(damped{' * d' * k}) AS s{k}") for k in range(terms)))
+
+
 def density_curve(frequencies: DataFrame, bins: int, points: int = 200, exact: bool = True) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, scaled to the counts of a histogram with ``bins`` bins.
 
     The curve has ``points`` evenly spaced points from the smallest to the largest value, and none without two
-    distinct values. Each value adds to the points within the kernel's reach, summed before the shuffle. Without
-    ``exact``, values are first merged into narrow cells at their centre of mass, so the number of kernel
-    evaluations no longer follows the number of values; the error stays well under 1% of the peak.
+    distinct values. It is a fast Gauss transform (Yang, Duraiswami, Gumerov and Davis, 2003): one pass sums the
+    values into cells, and only the cells meet the points. With ``exact`` it is right to double precision;
+    otherwise each cell keeps three sums, and the error stays far below 1% of the peak.
     """
     n, _, std, low, high = moments(frequencies).first()
     if n < 2 or low == high:
         return literal_table(frequencies.sparkSession, [], CURVE)
     bandwidth, span, steps = std * n**-0.2, high - low, points - 1
-    if not exact:
-        cell = F.expr(f"floor((value - {low!r}D) / {bandwidth / CELLS_PER_BANDWIDTH!r}D)")
-        frequencies = frequencies.groupBy(cell).agg(
-            F.expr("sum(value * weight) / sum(weight) AS value"), F.expr("sum(weight) AS weight")
-        )
-    reach = (EXACT_KERNEL_REACH if exact else BINNED_KERNEL_REACH) * bandwidth / span * steps
-    place = f"(value - {low!r}D) / {span!r}D * {steps}"
-    nearby = f"sequence(greatest(floor({place} - {reach!r}D), 0), least(ceil({place} + {reach!r}D), {steps}))"
-    x = f"({low!r}D + {span!r}D * point / {steps})"
+    terms = EXACT_TERMS if exact else ESTIMATE_TERMS
+    spacing = f"{span / steps / bandwidth!r}D"
+    first_point = f"greatest(floor((centre - {KERNEL_REACH}) / {spacing}), 0)"
+    last_point = f"least(ceil((centre + {KERNEL_REACH}) / {spacing}), {steps})"
+    series = f"s{terms - 1}"
+    for k in range(terms - 1, 0, -1):
+        series = f"s{k - 1} + u / {k} * ({series})"
     kernels = (
-        frequencies.selectExpr("value", "weight", f"explode({nearby}) AS point")
-        .selectExpr("point", "weight", f"({x} - value) / {bandwidth!r}D AS distance")
-        .selectExpr("point", "weight * exp(-distance * distance / 2) AS mass")
+        _cell_sums(frequencies, low, bandwidth, terms)
+        .selectExpr("*", f"explode(sequence({first_point}, {last_point})) AS point")
+        .selectExpr("*", f"point * {spacing} - centre AS u")
+        .selectExpr("point", f"exp(-u * u / 2) * ({series}) AS mass")
     )
     empty_points = frequencies.sparkSession.range(points, numPartitions=1).selectExpr("id AS point", "0D AS mass")
     masses = kernels.unionByName(empty_points).groupBy("point").agg(F.expr("sum(mass) AS mass"))
     scale = span / bins / (bandwidth * math.sqrt(2 * math.pi))
-    return masses.selectExpr("point", f"{x} AS x", f"mass * {scale!r}D AS y")
+    return masses.selectExpr("point", f"{low!r}D + {span!r}D * point / {steps} AS x", f"mass * {scale!r}D AS y")

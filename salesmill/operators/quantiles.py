@@ -18,7 +18,7 @@ Probabilities = Mapping[str, float]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # Spark's percentile holds a group's distinct values in one task; beyond this many, they are ranked by range.
-MAX_VALUES_IN_ONE_TASK = 100_000
+MAX_VALUES_IN_ONE_TASK = 300_000
 
 
 def frequency_table(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:

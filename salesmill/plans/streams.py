@@ -12,20 +12,26 @@ from salesmill.plans.incremental import MERGE_NEW_TRANSACTIONS_SQL, NEW_ROWS_SQL
 from salesmill.plans.staging import OUTCOMES_SQL, STAGE_JOB_SQL
 from salesmill.sources.scratch import scratch_folder
 from salesmill.streaming import delivered, monitors, transactions
-from salesmill.streaming.replay import StartJob, replay, split_by_hash, split_by_seq
+from salesmill.streaming.replay import StartJob, delivery_by_hash, delivery_by_seq, replay
 
+# The feed arrives in three deliveries, and the job is stopped and resumed after the first.
 DELIVERIES = 3
+RUNS = ([0], range(1, DELIVERIES))
 
 
 def _replay_in_order(lines: DataFrame, start_job: StartJob) -> None:
-    replay(split_by_seq(lines, DELIVERIES), start_job)
+    replay(lines, delivery_by_seq(lines, DELIVERIES), RUNS, start_job)
 
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the delivered files have arrived as a stream, each read by its own header."""
     landing = delivered.Landing(spark, scratch_folder(spark, "landing"))
-    deliveries = split_by_hash(Feeds(spark, data_dir).read("csv_lines"), "file_name", DELIVERIES)
-    replay(deliveries, lambda lines, options: delivered.stream_file_lines(lines, landing, options))
+    replay(
+        Feeds(spark, data_dir).read("csv_lines"),
+        delivery_by_hash("file_name", DELIVERIES),
+        RUNS,
+        lambda lines, options: delivered.stream_file_lines(lines, landing, options),
+    )
     return landing.records.read().select(*delivered.RECORDS)
 
 

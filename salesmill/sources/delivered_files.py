@@ -55,8 +55,10 @@ class DeliveredFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """Per file: ``header_line_no``, the column ``names``, the ``places`` of the required ones and ``loadable``."""
-        first = self.lines.groupBy("file_name").agg(F.expr("min(line_no) AS line_no"))
-        header_lines = self.lines.join(pin(first), ["file_name", "line_no"], "left_semi").distinct()
+        first = pin(self.lines.groupBy("file_name").agg(F.expr("min(line_no) AS line_no")))
+        # The constant bound reaches the scan, which can then skip nearly all of the text.
+        (last_header,) = first.selectExpr("coalesce(max(line_no), 0)").first()
+        header_lines = self.lines.where(f"line_no <= {last_header}L").join(first, ["file_name", "line_no"], "left_semi")
         fields = split_fields(F.regexp_replace("line", "^\N{BYTE ORDER MARK}", ""))
         names = F.coalesce(F.transform(fields, unquote), F.array())
         return pin(
@@ -79,8 +81,9 @@ class DeliveredFiles:
                  WHEN fields IS NULL THEN 'broken_quoting'
                  WHEN size(fields) > width THEN 'too_many_fields' END
         """
-        split = body.where("line_no > header_line_no").withColumn("fields", split_fields(F.col("line")))
-        return split.withColumn("problem", F.expr(problem))
+        # Exploding an array of one stops Spark from copying the split into every filter on its result.
+        fields = F.explode(F.array(split_fields(F.col("line"))))
+        return body.where("line_no > header_line_no").withColumn("fields", fields).withColumn("problem", F.expr(problem))
 
     def records(self, loadable_only: bool = False) -> DataFrame:
         """The well-formed records with the transaction fields bound by header name, unparsed.

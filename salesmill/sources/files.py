@@ -36,6 +36,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file or folder ``source`` the unused name ``target``, in one step where the file system can."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def largest_file_size(spark: SparkSession, path: str) -> int:
     """The size in bytes of the file ``path``, or of the largest file directly in that folder."""
     file_system, location = _locate(spark, path)

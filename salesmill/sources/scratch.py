@@ -69,14 +69,18 @@ def pin(summary: DataFrame) -> DataFrame:
     If it is within the pinning limits it becomes an in-memory table of one partition, which later steps can group,
     rank and broadcast without a shuffle. Otherwise it is materialized like any large table.
     """
-    head = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1)
+    summary.persist()
+    try:
+        head = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
+        if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
+            return materialize(summary)
+        return summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1)
+    finally:
+        summary.unpersist()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows of constants as an in-memory table whose size the optimizer knows."""
     rows = list(rows)
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
+    return spark.createDataFrame(pa.table(columns), ddl(schema)).coalesce(1)

@@ -14,10 +14,13 @@ from salesmill.sources.scratch import literal_table
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new content of some partitions, and the values of any partitions that are left without rows."""
+    """The whole new content of some partitions, given by values of the leading partition column.
 
+    The values must be plain enough to stand in a folder name: letters, digits, dots, dashes and underscores.
+    """
+
+    partitions: Sequence[int | str]
     rows: DataFrame
-    emptied: Sequence[int | str] = ()
 
 
 @dataclass(frozen=True)
@@ -74,13 +77,15 @@ class StoredTable:
         if self.has_applied(change):
             return
         rewrite = make_rewrite()
-        if rewrite is None:
+        if rewrite is None or not rewrite.partitions:
             files.write_text(self.spark, self._marker(change), "")
             return
         saved = files.OwnFolder(self.spark, files.child(self.path, "_changes"), "rows")
         saved_rows = files.child(saved.path, "table")
         rewrite.rows.select(*self.schema).write.partitionBy(*self.partition_by).parquet(saved_rows)
-        files.write_note(self.spark, self._note, {"change": change, "rows": saved_rows, "emptied": rewrite.emptied})
+        folders = (f"{self.partition_by[0]}={value}" for value in rewrite.partitions)
+        emptied = [folder for folder in folders if not files.exists(self.spark, files.child(saved_rows, folder))]
+        files.write_note(self.spark, self._note, {"change": change, "rows": saved_rows, "emptied": emptied})
         self.finish_pending()
         saved.remove()
 
@@ -90,9 +95,9 @@ class StoredTable:
         if not pending or self.has_applied(pending["change"]):
             return
         self._replace_partitions(self._scan(pending["rows"]))
-        for value in pending["emptied"]:
-            no_rows = literal_table(self.spark, [], self.schema).drop(*self.partition_by)
-            no_rows.write.mode("overwrite").parquet(files.child(self.path, f"{self.partition_by[0]}={value}"))
+        for folder in pending["emptied"]:
+            no_rows = literal_table(self.spark, [], self.schema).drop(self.partition_by[0])
+            no_rows.write.mode("overwrite").partitionBy(self.partition_by[1:]).parquet(files.child(self.path, folder))
         files.write_text(self.spark, self._marker(pending["change"]), "")
 
     @property

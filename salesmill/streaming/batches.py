@@ -1,6 +1,7 @@
 """Reading transaction lines as a stream, and recognising repeated ids across all of its micro-batches."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ class StreamOptions:
     interval: str | None = None
     rules: CleaningRules = STANDARD_RULES
 
+    def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", self.name):
+            raise ValueError(f"A stream's name may hold letters, digits, dots, dashes and underscores: {self.name!r}")
+
 
 def read_line_stream(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The raw transaction lines in the Parquet files that land in ``inbox``. No ``seq`` may come twice."""
@@ -66,17 +71,23 @@ def start_batches(stream: DataFrame, handle: BatchHandler, options: StreamOption
 
 
 def start_marked_batches(
-    lines: DataFrame, handle: BatchHandler, options: StreamOptions, known_ids: DataFrame | None = None
+    lines: DataFrame,
+    handle: BatchHandler,
+    options: StreamOptions,
+    fields: Sequence[str],
+    known_ids: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of parsed lines, where ``is_repeat`` tells that a lower ``seq`` has the same id.
+    """Call ``handle`` with each batch of parsed lines, marked by :func:`mark_repeats` against all lines so far.
 
     The state is one lowest ``seq`` and one count per id, kept without a time limit, so the cost of a batch does not
     grow with the history. It is a streaming aggregate rather than ``dropDuplicates``, which would keep an arbitrary
     copy and send all copies of a hot id to one task.
 
     Args:
+        fields: the columns that ``handle`` needs besides ``seq``, ``txn_id`` and ``defect``; no others are read.
         known_ids: a stream of the ``txn_id`` values staged before this job began; all their lines are repeats.
     """
+    parsed = parse_lines(lines, options.rules).select(*dict.fromkeys(("seq", "txn_id", "defect", *fields)))
     ids = lines.select("txn_id", "seq")
     if known_ids is not None:
         ids = ids.unionByName(known_ids.selectExpr("txn_id", f"{_BEFORE_EVERY_LINE} AS seq"))
@@ -86,10 +97,10 @@ def start_marked_batches(
         try:
             # Spark commits the state only if the batch is read in full, also when its tables already have it.
             batch.count()
-            repeated = pin(batch.where("first_seq IS NOT NULL").select("txn_id", "first_seq"))
-            parsed = parse_lines(batch.where("first_seq IS NULL").drop("first_seq"), options.rules)
-            handle(mark_repeats(parsed, repeated, "txn_id"), name)
+            repeated = pin(batch.where("first_seq IS NOT NULL").select("txn_id", "first_seq", "n_copies"))
+            handle(mark_repeats(batch.where("first_seq IS NULL").select(*parsed.columns), repeated, "txn_id"), name)
         finally:
             batch.unpersist()
 
-    return start_batches(lines.unionByName(repeated_ids(ids), allowMissingColumns=True), mark, options)
+    # Each batch holds its lines and, told apart by first_seq, the updated state of those of its ids that repeat.
+    return start_batches(parsed.unionByName(repeated_ids(ids), allowMissingColumns=True), mark, options)

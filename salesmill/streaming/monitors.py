@@ -17,6 +17,8 @@ from salesmill.streaming.transactions import staged_survivors
 
 ALERT_QUANTILE = 0.95
 
+_SALE_FIELDS = ("ts", "amount", "currency")
+
 QUALITY_COUNTS = {"currency": "string", "outcome": "string", "n_lines": "bigint"}
 ROLLING_SALES = {
     "window_start": "timestamp_ntz",
@@ -43,7 +45,7 @@ def stream_quality_counts(lines: DataFrame, table: StoredTable, options: StreamO
         counts = marked.groupBy("currency", F.expr(f"{OUTCOME} AS outcome")).agg(F.expr("count(*) AS n_lines"))
         fold_totals(table, batch, lambda: counts, {"n_lines": "sum"})
 
-    return start_marked_batches(lines, count, options)
+    return start_marked_batches(lines, count, options, ["currency"])
 
 
 def rolling_sales_table(spark: SparkSession, path: str) -> StoredTable:
@@ -69,7 +71,7 @@ def stream_rolling_sales(
         measures = {"n_transactions": "sum", "total_usd": "sum", "max_usd": "max"}
         fold_totals(table, batch, lambda: windows.withColumn("month", month_of("window_start")), measures)
 
-    return start_marked_batches(lines, update, options)
+    return start_marked_batches(lines, update, options, _SALE_FIELDS)
 
 
 def alerts_table(spark: SparkSession, path: str) -> StoredTable:
@@ -100,4 +102,4 @@ def stream_outlier_alerts(
         alerts = above_threshold(staged_survivors(marked, rates, options.rules), thresholds, "currency", "amount")
         table.add(batch, lambda: alerts.withColumn("batch", F.lit(batch)))
 
-    return start_marked_batches(lines, alert, options, history.lines.read_stream())
+    return start_marked_batches(lines, alert, options, _SALE_FIELDS, history.lines.read_stream())

@@ -1,8 +1,8 @@
-"""Replaying a stored feed through a streaming job, to backfill its tables or rehearse it."""
+"""Replaying a stored feed through a streaming job, to rehearse the job and its recovery."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,23 +13,36 @@ from salesmill.streaming.batches import StreamOptions
 StartJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 
 
-def split_by_seq(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """All lines in consecutive ranges of ``seq`` of equal width."""
+def delivery_by_seq(lines: DataFrame, n_deliveries: int) -> Column:
+    """Numbers deliveries from 0 so that each holds the next range of ``seq``, all of equal width."""
     lowest, highest = lines.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
-    starts = [lowest + (highest - lowest + 1) * place // n_deliveries for place in range(n_deliveries + 1)]
-    return [lines.where(F.col("seq").between(start, end - 1)) for start, end in zip(starts, starts[1:]) if start < end]
+    ends = (lowest + (highest - lowest) * (place + 1) // n_deliveries for place in range(n_deliveries))
+    return F.expr(" + ".join(f"int(seq > {end}L)" for end in ends))
 
 
-def split_by_hash(rows: DataFrame, column: str, n_deliveries: int) -> list[DataFrame]:
-    """All rows in an arbitrary order of deliveries, with those of equal ``column`` in the same one."""
-    return [rows.where(f"pmod(xxhash64({column}), {n_deliveries}) = {place}") for place in range(n_deliveries)]
+def delivery_by_hash(column: str, n_deliveries: int) -> Column:
+    """Numbers deliveries from 0 in an arbitrary order, with the rows of equal ``column`` in the same one."""
+    return F.pmod(F.xxhash64(column), F.lit(n_deliveries))
 
 
-def replay(deliveries: Sequence[DataFrame], start_job: StartJob) -> None:
-    """Put one delivery after another into an inbox, and after each run the job from its checkpoint until it is idle."""
-    spark = deliveries[0].sparkSession
+def replay(rows: DataFrame, delivery: Column, runs: Sequence[Sequence[int]], start_job: StartJob) -> None:
+    """Feed ``rows`` to a job as a stream, one micro-batch per value of ``delivery``.
+
+    ``runs`` lists the deliveries that arrive during each run of the job, and must name them all. Between two runs
+    the job is stopped and then resumed from its checkpoint.
+    """
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    inbox, options = files.child(folder, "inbox"), StreamOptions(files.child(folder, "checkpoint"))
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        start_job(spark.readStream.schema(delivery.schema).parquet(inbox), options).awaitTermination()
+    waiting, inbox = files.child(folder, "waiting"), files.child(folder, "inbox")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    files.make_folder(spark, inbox)
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    for run in runs:
+        job = start_job(stream, StreamOptions(files.child(folder, "checkpoint"), interval="0 seconds"))
+        try:
+            for name in (f"delivery={number}" for number in run):
+                if files.exists(spark, files.child(waiting, name)):
+                    files.move(spark, files.child(waiting, name), files.child(inbox, name))
+                job.processAllAvailable()
+        finally:
+            job.stop()

@@ -22,7 +22,7 @@ from salesmill.streaming.batches import StreamOptions, start_marked_batches
 
 def staged_survivors(marked: DataFrame, rates: DataFrame, rules: CleaningRules) -> DataFrame:
     """The staged rows of one marked batch: its valid lines that repeat no earlier id."""
-    return convert_to_usd(valid_lines(marked.where("NOT is_repeat").drop("is_repeat")), rates, rules)
+    return convert_to_usd(valid_lines(marked.where("NOT is_repeat").drop("is_repeat", "n_copies")), rates, rules)
 
 
 def staged_table(spark: SparkSession, path: str) -> StoredTable:
@@ -30,34 +30,30 @@ def staged_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, {**schemas.STAGED_TRANSACTIONS, "batch": "string"}, ["batch"])
 
 
-def _withdraw_overtaken(table: StoredTable, first: DataFrame) -> Rewrite | None:
+def _withdraw_overtaken(table: StoredTable, marked: DataFrame) -> Rewrite | None:
     """Take out the stored rows whose id has now come with a lower ``seq``, valid or not.
 
-    While lines arrive in order, the ``seq`` statistics of the stored files rule all of them out unread.
+    Such an id has its first line in this batch and further copies in earlier ones. While lines arrive in order
+    there is none, and the table is not read at all.
     """
-    (lowest,) = first.selectExpr("min(seq)").first()
-    if lowest is None:
+    ids = marked.where("n_copies > 1").groupBy("txn_id").agg(
+        F.expr("NOT bool_and(is_repeat) AND count(*) < max(n_copies) AS overtakes")
+    )
+    overtaking = pin(ids.where("overtakes").select("txn_id"))
+    if overtaking.isEmpty():
         return None
-    later = table.read().where(F.col("seq") > lowest)
-    if later.isEmpty():
-        return None
-    overtaken = equi_join(later, first.selectExpr("txn_id", "seq AS new_seq"), ["txn_id"]).where("seq > new_seq")
-    overtaken = pin(overtaken.select("seq", "batch"))
-    touched = table.partitions_of(overtaken)
-    if not touched:
-        return None
-    remaining = table.read_partitions(touched).join(overtaken.select("seq"), "seq", "left_anti")
-    return Rewrite(remaining, emptied=sorted(set(touched) - set(table.partitions_of(remaining))))
+    touched = table.partitions_of(equi_join(table.read(), overtaking, ["txn_id"], "left_semi"))
+    return Rewrite(touched, equi_join(table.read_partitions(touched), overtaking, ["txn_id"], "left_anti"))
 
 
 def stream_staging(lines: DataFrame, rates: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep ``table`` (see :func:`staged_table`) equal to the batch staging of all lines so far, in any order."""
 
     def stage(marked: DataFrame, batch: str) -> None:
-        table.rewrite(f"{batch} withdrawals", lambda: _withdraw_overtaken(table, marked.where("NOT is_repeat")))
+        table.rewrite(f"{batch} withdrawals", lambda: _withdraw_overtaken(table, marked))
         table.add(batch, lambda: staged_survivors(marked, rates, options.rules).withColumn("batch", F.lit(batch)))
 
-    return start_marked_batches(lines, stage, options)
+    return start_marked_batches(lines, stage, options, list(schemas.RAW_TRANSACTIONS))
 
 
 def stream_facts(
@@ -68,7 +64,7 @@ def stream_facts(
     def append(marked: DataFrame, batch: str) -> None:
         append_facts(warehouse, batch, build_facts(staged_survivors(marked, rates, options.rules), lookups))
 
-    return start_marked_batches(lines, append, options, warehouse.lines.read_stream())
+    return start_marked_batches(lines, append, options, schemas.TRANSACTION_FIELDS, warehouse.lines.read_stream())
 
 
 def stream_agg_daily(
@@ -79,4 +75,4 @@ def stream_agg_daily(
     def upsert(marked: DataFrame, batch: str) -> None:
         upsert_agg_daily(warehouse, batch, build_facts(staged_survivors(marked, rates, options.rules), lookups))
 
-    return start_marked_batches(lines, upsert, options, warehouse.lines.read_stream())
+    return start_marked_batches(lines, upsert, options, schemas.TRANSACTION_FIELDS, warehouse.lines.read_stream())
