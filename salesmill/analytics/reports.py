@@ -4,17 +4,21 @@ Reports take a *cube*: report rows summed by :func:`sales_cube` over at least th
 over the facts can thus feed all of them, and everything here works on report-sized tables.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.core.facts import IS_AGGREGATED, IS_REPORTED
 from salesmill.functions.numbers import in_millions
 from salesmill.functions.times import WEEKDAYS, weekday_of
-from salesmill.operators.matrix import fill_matrix, wide_matrix
+from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
 from salesmill.operators.profiling import stack
 from salesmill.operators.ranking import top_k, with_position
 from salesmill.sources.scratch import literal_table, pin
 
+log = logging.getLogger(__name__)
+
 INSIGHT_DIMENSIONS = ("region", "country", "category", "weekday")
 TOP_COUNTRIES = 20
 
@@ -47,9 +51,17 @@ def region_marketing_pivot(cube: DataFrame) -> DataFrame:
     return cells.selectExpr("region", "marketing_source", "total_usd", region_total)
 
 
+def _wide_if_possible(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    try:
+        return wide_matrix(cells, row, column, value)
+    except TooManyLabels as error:
+        log.warning("The matrix of %s by %s stays in long form: %s", row, column, error)
+        return cells.select(row, column, value)
+
+
 def region_marketing_matrix(pivot: DataFrame) -> DataFrame:
     """:func:`region_marketing_pivot` with one column per marketing source."""
-    return wide_matrix(pivot, "region", "marketing_source", "total_usd")
+    return _wide_if_possible(pivot, "region", "marketing_source", "total_usd")
 
 
 def marketing_stacked_bars(pivot: DataFrame) -> DataFrame:
@@ -98,7 +110,7 @@ def country_category_crosstab(cube: DataFrame) -> DataFrame:
 
 def country_category_matrix(crosstab: DataFrame) -> DataFrame:
     """:func:`country_category_crosstab` with one column per category."""
-    return wide_matrix(crosstab, "country", "category", "n_transactions")
+    return _wide_if_possible(crosstab, "country", "category", "n_transactions")
 
 
 def crosstab_shape(cube: DataFrame) -> DataFrame:

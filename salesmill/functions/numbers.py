@@ -15,7 +15,8 @@ def parse_number(text: Column | str) -> Column:
 
     The pattern comes first because a bare cast also accepts ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``.
     """
-    value = F.when(F.rlike(text, F.lit(DECIMAL_NUMBER)), F.call_function("double", text))
+    text = F.col(text) if isinstance(text, str) else text
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
     # Adding value * 0 changes no finite number and turns an overflow such as 1e999 into NaN. Unlike a
     # conditional, it lets Spark parse the text once and share the result.
     return F.nanvl(value + value * 0.0, F.lit(None))

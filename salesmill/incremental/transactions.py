@@ -30,7 +30,8 @@ def merge_lines(
         if fits_broadcast(arriving):
             known = F.broadcast(equi_join(known, F.broadcast(arriving.distinct()), ["txn_id"], "left_semi"))
         unseen = equi_join(first_lines(raw, rules), known, ["txn_id"], "left_anti")
-        return convert_to_usd(unseen, rates, rules).withColumn("feed", F.lit(feed))
+        note = F.col("note") if "note" in raw.columns else F.expr("string(NULL)")
+        return convert_to_usd(unseen, rates, rules).withColumns({"feed": F.lit(feed), "note": note})
 
     warehouse.lines.add(feed, new_lines)
 

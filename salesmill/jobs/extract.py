@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.core.lookups import region_lookup
 from salesmill.jobs import layout
+from salesmill.jobs.raw_folder import read_region_lookup
 from salesmill.operators.profiling import count_nulls, stack
 from salesmill.sources import files
-from salesmill.sources.csv_tables import read_csv
 from salesmill.sources.parquet_tables import read_parquet
 
 _STAGED_TABLES = {
@@ -16,11 +15,6 @@ _STAGED_TABLES = {
 }
 
 
-def read_region_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The prepared country-to-region lookup, read as plain text so that the code ``NA`` survives."""
-    return region_lookup(read_csv(spark, files.child(raw_dir, layout.RAW_REGIONS), ["country", "region"]))
-
-
 def extract(spark: SparkSession, staging_dir: str, raw_dir: str) -> dict[str, DataFrame]:
     """The tables ``transactions``, ``customers``, ``products`` and ``country_region``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.analytics.charts import AMOUNT_QUANTILES, OUTLIER_QUANTILE
 from salesmill.analytics.customers import signup_cohorts
 from salesmill.analytics.reports import daily_sales, sales_cube
-from salesmill.core.lookups import stage_customers, stage_products, stage_rates
+from salesmill.core.lookups import stage_customers, stage_products
 from salesmill.core.transactions import (
     DEFECTS,
     STANDARD_RULES,
@@ -19,25 +19,17 @@ from salesmill.core.transactions import (
 )
 from salesmill.functions.missing import unless_marker
 from salesmill.functions.status import UNKNOWN_STATUS
-from salesmill.jobs import layout
+from salesmill.jobs import layout, raw_folder
 from salesmill.jobs.counting import Counts, count_during
 from salesmill.operators.quantiles import count_above_quantile, describe, frequency_table
-from salesmill.schemas import TRANSACTION_FIELDS
 from salesmill.session import run_together
 from salesmill.sources import files
-from salesmill.sources.csv_tables import read_csv, with_file_order
 from salesmill.sources.parquet_tables import read_parquet, write_parquet
-from salesmill.sources.rates import read_rates_or_default
 from salesmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def read_raw_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The transaction lines of the raw folder as text, with their order as ``seq``."""
-    return with_file_order(read_csv(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS))
-
-
 def write_staged_transactions(
     raw: DataFrame, rates: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Counts:
@@ -135,11 +127,9 @@ def run_stage(spark: SparkSession, raw_dir: str, staging_dir: str, rules: Cleani
         FileNotFoundError: before anything is written, if the transactions, customers or products are missing.
             Missing exchange rates are replaced by the default rates.
     """
-    customers = read_csv(spark, files.child(raw_dir, layout.RAW_CUSTOMERS), ["customer_id", "country", "signup_ts"])
-    products = read_csv(spark, files.child(raw_dir, layout.RAW_PRODUCTS), ["product_id", "price_list"])
+    customers, products = raw_folder.read_customers(spark, raw_dir), raw_folder.read_products(spark, raw_dir)
     with scratch_scope():
-        transactions = read_raw_transactions(spark, raw_dir)
-        rates = stage_rates(read_rates_or_default(spark, files.child(raw_dir, layout.RAW_RATES)))
+        transactions, rates = raw_folder.read_transactions(spark, raw_dir), raw_folder.read_rates(spark, raw_dir)
         counts = write_staging(transactions, customers, products, rates, staging_dir, rules)
         write_profile(spark, staging_dir)
     return counts

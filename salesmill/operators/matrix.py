@@ -9,6 +9,10 @@ from salesmill.operators.ranking import with_position
 from salesmill.sources.scratch import pin
 
 
+class TooManyLabels(ValueError):
+    """A column has more distinct values than one side of a matrix can hold."""
+
+
 def fill_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """Complete aggregated ``cells`` to the whole matrix in long form, with 0 in the gaps and a ``column_position``.
 
@@ -28,7 +32,7 @@ def sorted_labels(rows: DataFrame, column: str, limit: int) -> list[str]:
     """The distinct labels of ``column`` in code-point order; more than ``limit`` are an error, never cut off."""
     labels = [label for (label,) in rows.select(column).distinct().take(limit + 1)]
     if len(labels) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
+        raise TooManyLabels(f"{column} has more than {limit} distinct values")
     return sorted(labels)
 
 
@@ -46,7 +50,11 @@ def _distinct_headings(labels: Sequence[str]) -> list[str]:
 
 
 def wide_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """One row per ``row`` label and one column per ``column`` label in sorted order, with 0 in the gaps."""
+    """One row per ``row`` label and one column per ``column`` label in sorted order, with 0 in the gaps.
+
+    Raises:
+        TooManyLabels: if there are more column labels than ``spark.sql.pivotMaxValues``.
+    """
     labels = sorted_labels(cells, column, int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues")))
     if not labels:
         return cells.select(row)

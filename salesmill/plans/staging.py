@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmill import schemas
 from salesmill.analytics.quality import compare_rate_sets
-from salesmill.core.lookups import stage_rates
-from salesmill.jobs import layout
-from salesmill.jobs.extract import extract, inventory, read_region_lookup
-from salesmill.jobs.stage import run_stage, write_quarantine, write_staged_customers, write_staged_products, write_staging
+from salesmill.jobs import layout, raw_folder, stage
+from salesmill.jobs.extract import extract, inventory
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import read_parquet
-from salesmill.sources.rates import read_rates_or_default
 from salesmill.sources.scratch import scratch_folder
 
 FIELDS = ("txn_id", "customer_id", "product_id", "ts", "amount", "currency", "status")
@@ -49,7 +46,7 @@ def staging_sql(
 def stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging phase on the feeds as CSV, and return the staged transactions it stored."""
     staging_dir = scratch_folder(spark, "staging")
-    run_stage(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir)
+    stage.run_stage(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir)
     return read_parquet(spark, files.child(staging_dir, layout.STAGED_TRANSACTIONS))
 
 
@@ -59,7 +56,7 @@ STAGE_JOB_SQL = staging_sql()
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the customers with countries filled, signup times parsed and the signup month added."""
     staging_dir = scratch_folder(spark, "staging")
-    write_staged_customers(Feeds(spark, data_dir).read("raw_customers"), staging_dir)
+    stage.write_staged_customers(Feeds(spark, data_dir).read("raw_customers"), staging_dir)
     return read_parquet(spark, files.child(staging_dir, layout.STAGED_CUSTOMERS))
 
 
@@ -75,7 +72,7 @@ STAGE_CUSTOMERS_SQL = f"""
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the products with a numeric list price."""
     staging_dir = scratch_folder(spark, "staging")
-    write_staged_products(Feeds(spark, data_dir).read("raw_products"), staging_dir)
+    stage.write_staged_products(Feeds(spark, data_dir).read("raw_products"), staging_dir)
     return read_parquet(spark, files.child(staging_dir, layout.STAGED_PRODUCTS))
 
 
@@ -86,7 +83,7 @@ STAGE_PRODUCTS_SQL = f"""
 
 def region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-to-region lookup as read from CSV, with the region ``NA`` kept as North America."""
-    return read_region_lookup(spark, Feeds(spark, data_dir).as_raw_folder("country_region"))
+    return raw_folder.read_region_lookup(spark, Feeds(spark, data_dir).as_raw_folder("country_region"))
 
 
 LOOKUP_MARKERS = "'', 'NULL', 'N/A', 'n/a', 'NaN'"
@@ -99,7 +96,7 @@ REGION_LOOKUP_SQL = f"""
 def extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feeds, run the extract phase, and count the rows and nulls of every column it hands on."""
     feeds, staging_dir = Feeds(spark, data_dir), scratch_folder(spark, "staging")
-    write_staging(feeds.raw, feeds.read("raw_customers"), feeds.read("raw_products"), feeds.rates, staging_dir)
+    stage.write_staging(feeds.raw, feeds.read("raw_customers"), feeds.read("raw_products"), feeds.rates, staging_dir)
     return inventory(extract(spark, staging_dir, feeds.as_raw_folder("country_region")))
 
 
@@ -121,7 +118,7 @@ EXTRACT_JOB_SQL = f"""
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return every line that staging drops, with the first rule it failed."""
-    return write_quarantine(Feeds(spark, data_dir).raw, scratch_folder(spark, "staging"))
+    return stage.write_quarantine(Feeds(spark, data_dir).raw, scratch_folder(spark, "staging"))
 
 
 REJECTED_TRANSACTIONS_SQL = f"""
@@ -134,8 +131,8 @@ REJECTED_TRANSACTIONS_SQL = f"""
 def fx_rates_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per currency under the delivered rates, and under the defaults of a raw folder that has none."""
     feeds = Feeds(spark, data_dir)
-    defaults = read_rates_or_default(spark, files.child(scratch_folder(spark, "raw"), layout.RAW_RATES))
-    return compare_rate_sets(feeds.cleaned, {"file": feeds.rates, "default": stage_rates(defaults)})
+    defaults = raw_folder.read_rates(spark, scratch_folder(spark, "raw"))
+    return compare_rate_sets(feeds.cleaned, {"file": feeds.rates, "default": defaults})
 
 
 FX_RATES_OR_DEFAULT_SQL = f"""

@@ -1,10 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
-import importlib
-import inspect
+import contextlib
+import io
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,8 +11,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from salesmill import plans
 from salesmill.plans.feeds import FEED_SCHEMAS
+from salesmill.schemas import Schema
+
+VALID_FIELDS = {
+    "customer_id": "c1",
+    "product_id": "p1",
+    "ts": "2025-03-03 10:00:00",
+    "amount": "10",
+    "currency": "USD",
+    "status": "paid",
+    "note": None,
+}
 
 DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -26,18 +35,6 @@ DUCKDB_TYPES = {
 }
 
 
-def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every query under ``salesmill.plans`` by name, with the DuckDB statement beside it if there is one."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which every feed of ``data_dir`` is a view."""
     connection = duckdb.connect()
@@ -46,22 +43,31 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_feed(path: Path, schema: Schema, rows: Sequence[Sequence]) -> None:
+    """Write rows of text and whole numbers as one Parquet file."""
+    types = {"bigint": pa.int64(), "string": pa.string()}
+    columns = [pa.array([row[place] for row in rows], types[kind]) for place, kind in enumerate(schema.values())]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns, names=list(schema)), path)
+
+
 def write_feeds(folder: Path, feeds: Mapping[str, Sequence[Sequence]]) -> str:
     """Write a data folder from rows; the feeds not given are empty."""
     for name, schema in FEED_SCHEMAS.items():
-        columns = {
-            column: pa.array([row[place] for row in feeds.get(name, ())], pa.int64() if kind == "bigint" else pa.string())
-            for place, (column, kind) in enumerate(schema.items())
-        }
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        write_feed(folder / f"{name}.parquet", schema, feeds.get(name, ()))
     return str(folder)
 
 
-def line(
-    seq, txn_id, customer="c1", product="p1", ts="2025-03-03 10:00:00", amount="10", currency="USD", status="paid", note=None
-):
-    """One raw transaction line, valid unless told otherwise."""
-    return seq, txn_id, customer, product, ts, amount, currency, status, note
+def line(seq: int, txn_id: str | None, **fields: str | None) -> tuple:
+    """One raw transaction line, valid unless ``fields`` say otherwise."""
+    return seq, txn_id, *{**VALID_FIELDS, **fields}.values()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
