@@ -1,12 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
-import contextlib
-import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -43,6 +42,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB statement over the feeds of ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def write_feed(path: Path, schema: Schema, rows: Sequence[Sequence]) -> None:
     """Write rows of text and whole numbers as one Parquet file."""
     types = {"bigint": pa.int64(), "string": pa.string()}
@@ -65,9 +70,7 @@ def line(seq: int, txn_id: str | None, **fields: str | None) -> tuple:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a result as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
