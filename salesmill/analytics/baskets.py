@@ -38,7 +38,7 @@ def customer_baskets(rows: DataFrame) -> DataFrame:
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
     """Each distinct basket with its ``n_buyers``, stored."""
-    return materialize(baskets.groupBy("categories").agg(F.expr("count(*) AS n_buyers")))
+    return materialize(baskets.groupBy("categories").agg(F.count("*").alias("n_buyers")))
 
 
 def category_names(baskets: DataFrame) -> list[str]:
@@ -54,7 +54,7 @@ def co_purchases(distinct: DataFrame, names: list[str]) -> DataFrame:
     indicators = CountVectorizerModel.from_vocabulary(names, "categories", "indicator").transform(distinct)
     return indicators.selectExpr("explode(categories) AS category", "indicator", "n_buyers").groupBy("category").agg(
         Summarizer.sum(F.col("indicator"), F.expr("double(n_buyers)")).alias("together"),
-        F.expr("sum(n_buyers) AS n_buyers"),
+        F.sum("n_buyers").alias("n_buyers"),
     )
 
 

@@ -4,17 +4,19 @@ Transactions are summed per customer before they meet the customer table, so a s
 all purchases is a single row in every join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.functions.times import month_of
 from salesmill.operators.dedup import keep_first
 from salesmill.operators.ranking import rank_rows, with_position
+from salesmill.sources.scratch import materialize
 
 
 def signup_cohorts(customers: DataFrame, latest: int = 5) -> DataFrame:
     """Customer rows per signup month, numbered from the oldest, with the ``latest`` months marked."""
-    months = customers.where("signup_month IS NOT NULL").groupBy("signup_month").agg(F.expr("count(*) AS n_customers"))
-    is_latest = F.expr(f"position > count(*) OVER () - {latest}")
+    months = customers.where("signup_month IS NOT NULL").groupBy("signup_month").agg(F.count("*").alias("n_customers"))
+    is_latest = F.row_number().over(Window.orderBy(F.desc("signup_month"))) <= latest
     return with_position(months, ["signup_month"]).withColumn("is_latest", is_latest)
 
 
@@ -26,24 +28,25 @@ def cohort_retention(staged: DataFrame, customers: DataFrame) -> DataFrame:
     members = (
         customers.where("customer_id IS NOT NULL AND signup_ts IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.expr("trunc(date(min(signup_ts)), 'month') AS cohort"))
+        .agg(F.trunc(F.to_date(F.min("signup_ts")), "month").alias("cohort"))
     )
-    sizes = members.groupBy("cohort").agg(F.expr("count(*) AS cohort_size"))
-    spending = staged.groupBy("customer_id", F.expr("trunc(date, 'month') AS month")).agg(
-        F.expr("sum(amount_usd) AS total_usd")
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    spending = staged.groupBy("customer_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("amount_usd").alias("total_usd")
     )
     activity = (
         spending.join(members, "customer_id")
         .where("month >= cohort")
         .groupBy("cohort", "month")
-        .agg(F.expr("count(*) AS n_buyers"), F.expr("sum(total_usd) AS total_usd"))
+        .agg(F.count("*").alias("n_buyers"), F.sum("total_usd").alias("total_usd"))
     )
-    return activity.join(sizes, "cohort").selectExpr(
-        "left(string(cohort), 7) AS signup_month",
-        "bigint((year(month) - year(cohort)) * 12 + month(month) - month(cohort)) AS month_offset",
+    month_offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return activity.join(sizes, "cohort").select(
+        month_of("cohort").alias("signup_month"),
+        month_offset.cast("bigint").alias("month_offset"),
         "cohort_size",
         "n_buyers",
-        "n_buyers / cohort_size AS retention",
+        (F.col("n_buyers") / F.col("cohort_size")).alias("retention"),
         "total_usd",
     )
 
@@ -58,28 +61,33 @@ def marketing_source_value(staged: DataFrame, customers: DataFrame) -> DataFrame
         "customer_id",
         [F.asc_nulls_last("signup_ts"), F.asc_nulls_last("marketing_source")],
     )
-    purchases = staged.where("status = 'paid'").groupBy("customer_id").agg(
-        F.expr("count(*) AS n_purchases"), F.expr("sum(amount_usd) AS paid_usd"), F.expr("min(date) AS first_date")
+    paid = staged.where("status = 'paid'")
+    purchases = paid.groupBy("customer_id").agg(
+        F.count("*").alias("n_purchases"), F.sum("amount_usd").alias("paid_usd"), F.min("date").alias("first_date")
     )
-    joined = signups.join(purchases, "customer_id", "left")
-    # The median keeps one counter per distinct number of days, which the calendar bounds.
-    return joined.withColumn("days", F.expr("datediff(first_date, date(signup_ts))")).groupBy("marketing_source").agg(
-        F.expr("count(*) AS n_customers"),
-        F.expr("count(n_purchases) AS n_buyers"),
-        F.expr("count_if(n_purchases >= 2) AS n_repeat_buyers"),
-        F.expr("coalesce(sum(paid_usd), 0) AS paid_usd"),
-        F.expr("coalesce(sum(paid_usd), 0) / count(*) AS usd_per_customer"),
-        F.expr("percentile(if(days >= 0, days, NULL), 0.5) AS median_days_to_buy"),
+    days_to_buy = F.datediff("first_date", F.to_date("signup_ts"))
+    paid_usd = F.zeroifnull(F.sum("paid_usd"))
+    sources = signups.join(purchases, "customer_id", "left").groupBy("marketing_source")
+    return sources.agg(
+        F.count("*").alias("n_customers"),
+        F.count("n_purchases").alias("n_buyers"),
+        F.count_if(F.col("n_purchases") >= 2).alias("n_repeat_buyers"),
+        paid_usd.alias("paid_usd"),
+        (paid_usd / F.count("*")).alias("usd_per_customer"),
+        # The median keeps one counter per distinct number of days, which the calendar bounds.
+        F.median(F.when(days_to_buy >= 0, days_to_buy)).alias("median_days_to_buy"),
     )
 
 
 def revenue_concentration(staged: DataFrame) -> DataFrame:
     """Buyers in 100 equal groups from the biggest spenders down, with each group's revenue and the running share."""
-    buyers = staged.groupBy("customer_id").agg(F.expr("sum(amount_usd) AS total_usd"))
+    buyers = staged.groupBy("customer_id").agg(F.sum("amount_usd").alias("total_usd"))
     # The order of equal sums cannot change the result; the hash only lets a long run of them be split.
-    ranked = rank_rows(buyers.selectExpr("total_usd", "hash(customer_id) AS tie"), [F.desc("total_usd"), "tie"])
-    percentiles = ranked.groupBy(F.expr("(position - 1) * 100 div n_ranked + 1 AS percentile")).agg(
-        F.expr("count(*) AS n_customers"), F.expr("sum(total_usd) AS total_usd")
+    buyers = materialize(buyers.select("total_usd", F.hash("customer_id").alias("tie")))
+    ranked = rank_rows(buyers, [F.desc("total_usd"), "tie"]).withColumn("n", buyers.select(F.count("*")).scalar())
+    percentiles = ranked.groupBy(F.expr("(position - 1) * 100 div n + 1").alias("percentile")).agg(
+        F.count("*").alias("n_customers"), F.sum("total_usd").alias("total_usd")
     )
-    share = "try_divide(sum(total_usd) OVER (ORDER BY percentile), sum(total_usd) OVER ())"
-    return percentiles.withColumn("cumulative_share", F.expr(share))
+    total = F.sum("total_usd")
+    share = F.try_divide(total.over(Window.orderBy("percentile")), total.over(Window.partitionBy()))
+    return percentiles.withColumn("cumulative_share", share)

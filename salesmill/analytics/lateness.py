@@ -15,7 +15,7 @@ def with_days_late(staged: DataFrame) -> DataFrame:
     date first appears, so it is a step function with at most one step per calendar day. The steps are cut into
     buckets of ``seq`` and broadcast, and each row finds its own by an equi-join.
     """
-    days = pin(staged.groupBy("date").agg(F.expr("min(seq) AS first_seq"), F.expr("max(seq) AS last_seq")))
+    days = pin(staged.groupBy("date").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
     lowest, highest = days.selectExpr("coalesce(min(first_seq), 0)", "coalesce(max(last_seq), 0)").first()
     width = (highest - lowest) // SEQ_BUCKETS + 1
     steps = (
@@ -37,6 +37,6 @@ def with_days_late(staged: DataFrame) -> DataFrame:
 def late_arrivals(staged: DataFrame) -> DataFrame:
     """Transactions and revenue per number of days late, with the share of all rows that are at most that late."""
     rows = with_days_late(materialize(staged.select("seq", "date", "amount_usd")))
-    delays = rows.groupBy("days_late").agg(F.expr("count(*) AS n_transactions"), F.expr("sum(amount_usd) AS total_usd"))
+    delays = rows.groupBy("days_late").agg(F.count("*").alias("n_transactions"), F.sum("amount_usd").alias("total_usd"))
     share = "sum(n_transactions) OVER (ORDER BY days_late) / sum(n_transactions) OVER ()"
     return delays.withColumn("cumulative_share", F.expr(share))

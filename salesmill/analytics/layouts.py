@@ -51,7 +51,7 @@ def layout_votes(rows: DataFrame, column: str, layouts: Sequence[str] = CANDIDAT
         ),
     )
     real = tried.where(f"year > 0 AND second < 60 AND try_make_timestamp_ntz({', '.join(_FIELDS)}) IS NOT NULL")
-    votes = real.groupBy("layout", "preference").agg(F.expr("count(*) AS n_parsed"))
+    votes = real.groupBy("layout", "preference").agg(F.count("*").alias("n_parsed"))
     return with_position(votes, [F.desc("n_parsed"), "preference"]).drop("preference")
 
 

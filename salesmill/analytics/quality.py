@@ -9,7 +9,8 @@ from salesmill.core.facts import IS_AGGREGATED, IS_REPORTED
 from salesmill.core.transactions import (
     CRITICAL_FIELDS,
     DEFECTS,
-    attach_rates,
+    CleaningRules,
+    convert_to_usd,
     first_lines,
     lines_passing,
     parse_lines,
@@ -17,13 +18,13 @@ from salesmill.core.transactions import (
     stage_transactions,
 )
 from salesmill.functions.missing import nullify_markers
-from salesmill.functions.numbers import parse_amount
+from salesmill.functions.numbers import Commas, parse_amount
 from salesmill.operators.dedup import keep_first
 from salesmill.operators.joins import join_lookup
 from salesmill.operators.profiling import count_nulls, stack
 from salesmill.operators.ranking import value_counts
 from salesmill.schemas import TRANSACTION_FIELDS
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize
 
 
 def critical_null_counts(raw: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     lines = nullify_markers(raw.select("seq", *TRANSACTION_FIELDS))
     repeated = materialize(repeated_ids(raw).select("txn_id"))
     copies = join_lookup(lines, repeated, "txn_id", spread_by="seq", how="left_semi")
-    versions = copies.groupBy(*TRANSACTION_FIELDS).agg(F.expr("count(*) AS n_copies"), F.expr("min(seq) AS seq"))
+    versions = copies.groupBy(*TRANSACTION_FIELDS).agg(F.count("*").alias("n_copies"), F.min("seq").alias("seq"))
     ids = parse_lines(versions).groupBy("txn_id").agg(
-        F.expr("sum(n_copies) AS n_copies"),
-        F.expr("count(*) AS n_versions"),
-        F.expr("min(seq) AS first_seq"),
+        F.sum("n_copies").alias("n_copies"),
+        F.count("*").alias("n_versions"),
+        F.min("seq").alias("first_seq"),
         F.expr("min(seq) FILTER (WHERE defect IS NULL) AS first_valid_seq"),
     )
     return ids.withColumn("valid_copy_lost", F.expr("coalesce(first_valid_seq > first_seq, false)"))
@@ -74,7 +75,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
 def stage_with_comma_correction(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Staged transactions with ``misread``, true where a comma may be the decimal point, and ``corrected_usd``."""
-    other_reading = F.when(F.contains("amount", F.lit(",")), parse_amount("amount", decimal_comma=True))
+    other_reading = F.when(F.contains("amount", F.lit(",")), parse_amount("amount", Commas.DECIMAL))
     staged = stage_transactions(raw.withColumn("_other_reading", other_reading), rates)
     corrections = {
         "misread": F.isnotnull("_other_reading"),
@@ -86,86 +87,38 @@ def stage_with_comma_correction(raw: DataFrame, rates: DataFrame) -> DataFrame:
 def decimal_comma_impact(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day and currency: staged revenue beside what it would be if decimal commas were read as such."""
     return stage_with_comma_correction(raw, rates).groupBy("date", "currency").agg(
-        F.expr("count(*) AS n_transactions"),
-        F.expr("count_if(misread) AS n_misread"),
-        F.expr("sum(amount_usd) AS staged_usd"),
-        F.expr("sum(corrected_usd) AS corrected_usd"),
+        F.count("*").alias("n_transactions"),
+        F.count_if("misread").alias("n_misread"),
+        F.sum("amount_usd").alias("staged_usd"),
+        F.sum("corrected_usd").alias("corrected_usd"),
     )
 
 
-def compare_rate_sets(cleaned: DataFrame, rate_sets: Mapping[str, DataFrame]) -> DataFrame:
-    """Revenue per currency under each named set of rates. The transactions are summed once, before any conversion."""
-    totals = pin(
-        cleaned.groupBy("currency").agg(F.expr("count(*) AS n_transactions"), F.expr("sum(amount) AS amount"))
-    )
-    converted = stack({name: attach_rates(totals, rates) for name, rates in rate_sets.items()}, "rate_source")
-    return converted.selectExpr(
-        "rate_source",
-        "currency",
-        "rate_to_usd",
-        "rate_assumed",
-        "n_transactions",
-        "amount AS total_amount",
-        "amount * rate_to_usd AS total_usd",
-    )
-
+def compare_rules(raw: DataFrame, rates: DataFrame, rule_sets: Mapping[str, CleaningRules]) -> DataFrame:
+    """Per named set of ``rules``: the lines it stages or cannot read, and the revenue it arrives at.
 
-def listed_keys(customers: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each ``key_value`` of each ``lookup`` with its ``n_listings``. A currency is listed only if it has a rate."""
-    keys = {
-        "customer": customers.selectExpr("customer_id AS key_value"),
-        "product": products.selectExpr("product_id AS key_value"),
-        "currency": rates.where("rate_to_usd IS NOT NULL").selectExpr("currency AS key_value"),
-    }
-    listings = stack(keys, "lookup").where("key_value IS NOT NULL")
-    return listings.groupBy("lookup", "key_value").agg(F.expr("count(*) AS n_listings"))
-
-
-def _key_usage(staged: DataFrame) -> DataFrame:
-    """One row per key that transactions use. Summing first leaves no hot key for the joins that follow."""
-    keys = "stack(3, 'customer', customer_id, 'product', product_id, 'currency', currency) AS (lookup, key_value)"
-    return staged.selectExpr(keys, "amount_usd", "date").groupBy("lookup", "key_value").agg(
-        F.expr("count(*) AS n_transactions"),
-        F.expr("sum(amount_usd) AS total_usd"),
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-    )
+    Which copy of an id comes first does not depend on the rules, so the feed is deduplicated once.
+    """
+    first = materialize(keep_first(nullify_markers(raw.select("seq", *TRANSACTION_FIELDS)), "txn_id", ["seq"]))
+    defect = F.col("defect")
 
+    def outcome(rules: CleaningRules) -> DataFrame:
+        return convert_to_usd(parse_lines(first, rules), rates, rules).select(
+            F.count_if(defect.isNull()).alias("n_staged"),
+            F.count_if(defect == "bad_timestamp").alias("n_bad_timestamp"),
+            F.count_if(defect == "bad_amount").alias("n_bad_amount"),
+            F.zeroifnull(F.sum(F.when(defect.isNull(), F.col("amount_usd")))).alias("total_usd"),
+        )
 
-def orphan_keys(staged: DataFrame, listed: DataFrame) -> DataFrame:
-    """The customers, products and currencies in use that :func:`listed_keys` lacks, with the revenue at stake."""
-    return _key_usage(staged).join(listed, ["lookup", "key_value"], "left_anti")
-
-
-def repairable_keys(staged: DataFrame, listed: DataFrame) -> DataFrame:
-    """The orphan keys that differ from exactly one ``listed_key`` only in case and outer spaces."""
-    folded = F.expr("lower(trim(key_value))")
-    spellings = listed.groupBy("lookup", folded.alias("folded")).agg(
-        F.expr("min(key_value) AS listed_key"), F.expr("min(key_value) = max(key_value) AS unambiguous")
-    )
-    orphans = orphan_keys(staged, listed).withColumn("folded", folded)
-    repairs = orphans.join(spellings.where("unambiguous"), ["lookup", "folded"])
-    return repairs.select("lookup", "key_value", "listed_key", "n_transactions", "total_usd")
-
-
-def lookup_fanout(staged: DataFrame, listed: DataFrame) -> DataFrame:
-    """The keys in use that their lookup lists several times, with the rows and revenue each one adds to the facts."""
-    return _key_usage(staged).join(listed.where("n_listings > 1"), ["lookup", "key_value"]).selectExpr(
-        "lookup",
-        "key_value",
-        "n_listings",
-        "n_transactions",
-        "n_transactions * (n_listings - 1) AS n_surplus_rows",
-        "total_usd * (n_listings - 1) AS surplus_usd",
-    )
+    return stack({name: outcome(rules) for name, rules in rule_sets.items()}, "rules")
 
 
 def reconcile_revenue(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day: the count and revenue in staging, the facts, the daily aggregate and the report rows."""
-    in_staging = staged.groupBy("date").agg(F.expr("count(*) AS n_staged"), F.expr("sum(amount_usd) AS staged_usd"))
+    in_staging = staged.groupBy("date").agg(F.count("*").alias("n_staged"), F.sum("amount_usd").alias("staged_usd"))
     downstream = facts.groupBy("date").agg(
-        F.expr("count(*) AS n_fact"),
-        F.expr("sum(amount_usd) AS fact_usd"),
+        F.count("*").alias("n_fact"),
+        F.sum("amount_usd").alias("fact_usd"),
         F.expr(f"count_if({IS_AGGREGATED} AND txn_id IS NOT NULL) AS n_agg"),
         F.expr(f"sum(amount_usd) FILTER (WHERE {IS_AGGREGATED}) AS agg_usd"),
         F.expr(f"count_if({IS_REPORTED}) AS n_report"),

@@ -6,7 +6,7 @@ over the facts can thus feed all of them, and everything here works on report-si
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesmill.core.facts import IS_AGGREGATED, IS_REPORTED
@@ -14,7 +14,7 @@ from salesmill.functions.numbers import in_millions
 from salesmill.functions.times import WEEKDAYS, weekday_of
 from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
 from salesmill.operators.profiling import stack
-from salesmill.operators.ranking import top_k, with_position
+from salesmill.operators.ranking import rank_rows, top_k, with_position
 from salesmill.sources.scratch import literal_table, pin
 
 log = logging.getLogger(__name__)
@@ -22,33 +22,33 @@ log = logging.getLogger(__name__)
 INSIGHT_DIMENSIONS = ("region", "country", "category", "weekday")
 TOP_COUNTRIES = 20
 
-_MEASURES = ("count(*) AS n_transactions", "sum(amount_usd) AS total_usd")
+
+def _count_and_sum(groups: GroupedData) -> DataFrame:
+    return groups.agg(F.count("*").alias("n_transactions"), F.sum("amount_usd").alias("total_usd"))
 
 
 def sales_cube(rows: DataFrame, *dimensions: str) -> DataFrame:
     """``n_transactions`` and ``total_usd`` of the rows per combination of ``dimensions``."""
-    return rows.groupBy(*dimensions).agg(*map(F.expr, _MEASURES))
+    return _count_and_sum(rows.groupBy(*dimensions))
 
 
 def roll_up(cube: DataFrame, *dimensions: str) -> DataFrame:
     """A cube, or the daily aggregate, summed to fewer dimensions."""
-    totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_transactions", "total_usd"))
-    return cube.groupBy(*dimensions).agg(*totals)
+    return cube.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in ("n_transactions", "total_usd")))
 
 
 def category_stats(cube: DataFrame) -> DataFrame:
     """Mean ticket, revenue and count per category, ranked by revenue."""
-    stats = roll_up(cube, "category").selectExpr(
-        "category", "total_usd / n_transactions AS mean_usd", "total_usd", "n_transactions"
-    )
-    return with_position(stats, [F.desc("total_usd"), "category"])
+    ranked = rank_rows(pin(roll_up(cube, "category")), [F.desc("total_usd"), "category"])
+    mean_usd = F.col("total_usd") / F.col("n_transactions")
+    return ranked.select("category", mean_usd.alias("mean_usd"), "total_usd", "n_transactions", "position")
 
 
 def region_marketing_pivot(cube: DataFrame) -> DataFrame:
     """Revenue for every region and marketing source, 0 where there is none, with the total of the region."""
     cells = fill_matrix(roll_up(cube, "region", "marketing_source"), "region", "marketing_source", "total_usd")
-    region_total = "sum(total_usd) OVER (PARTITION BY region) AS region_total_usd"
-    return cells.selectExpr("region", "marketing_source", "total_usd", region_total)
+    region_total = F.sum("total_usd").over(Window.partitionBy("region"))
+    return cells.drop("column_position").withColumn("region_total_usd", region_total)
 
 
 def _wide_if_possible(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -66,15 +66,19 @@ def region_marketing_matrix(pivot: DataFrame) -> DataFrame:
 
 def marketing_stacked_bars(pivot: DataFrame) -> DataFrame:
     """The bar segments of :func:`region_marketing_pivot` in millions; gains stack upward, losses downward."""
-    earlier = "OVER (PARTITION BY region ORDER BY marketing_source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    base = f"if(millions > 0, sum(greatest(millions, 0)) {earlier}, sum(least(millions, 0)) {earlier})"
-    segments = pivot.select("region", "marketing_source", in_millions(F.col("total_usd")).alias("millions"))
-    return segments.selectExpr("*", f"coalesce({base}, 0) AS base").selectExpr("*", "base + millions AS top")
+    earlier = Window.partitionBy("region").orderBy("marketing_source").rowsBetween(Window.unboundedPreceding, -1)
+    millions = F.col("millions")
+    gains, losses = (F.sum(F.when(side, millions)).over(earlier) for side in (millions > 0, millions < 0))
+    return (
+        pivot.select("region", "marketing_source", in_millions(F.col("total_usd")).alias("millions"))
+        .withColumn("base", F.zeroifnull(F.when(millions > 0, gains).otherwise(losses)))
+        .withColumn("top", F.col("base") + millions)
+    )
 
 
 def daily_sales(daily_cube: DataFrame) -> DataFrame:
     """Revenue per day with sales, from the daily aggregate or any cube with a ``date``."""
-    return daily_cube.groupBy("date").agg(F.expr("sum(total_usd) AS total_usd"))
+    return daily_cube.groupBy("date").agg(F.sum("total_usd").alias("total_usd"))
 
 
 def aggregated_sales_by_day(facts: DataFrame) -> DataFrame:
@@ -138,23 +142,20 @@ def country_category_heatmap(cube: DataFrame, k: int = TOP_COUNTRIES) -> DataFra
 
 def country_category_anomalies(crosstab: DataFrame, limit: float = 3.0) -> DataFrame:
     """Compare each cell with the count that independence predicts, and flag Pearson residuals beyond ``limit``."""
-    expected = """
-        double(sum(n_transactions) OVER (PARTITION BY country)) * sum(n_transactions) OVER (PARTITION BY category)
-        / _total AS expected
-    """
+    observed, expected, residual = F.col("n_transactions"), F.col("expected"), F.col("residual")
+    in_country, in_category = (F.sum(observed).over(Window.partitionBy(side)) for side in ("country", "category"))
     return (
-        crosstab.withColumn("_total", crosstab.selectExpr("sum(n_transactions)").scalar())
-        .selectExpr("country", "category", "n_transactions", expected)
-        .selectExpr("*", "n_transactions / expected AS lift", "(n_transactions - expected) / sqrt(expected) AS residual")
-        .selectExpr(
-            "*", f"CASE WHEN residual > {limit} THEN 'high' WHEN residual < -{limit} THEN 'low' ELSE 'normal' END AS flag"
-        )
+        crosstab.withColumn("_total", crosstab.select(F.sum(observed)).scalar())
+        .withColumn("expected", in_country.cast("double") * in_category / F.col("_total"))
+        .withColumns({"lift": observed / expected, "residual": (observed - expected) / F.sqrt(expected)})
+        .withColumn("flag", F.when(residual > limit, "high").when(residual < -limit, "low").otherwise("normal"))
+        .drop("_total")
     )
 
 
 def best_selling(cube: DataFrame, dimension: str) -> DataFrame:
     """The one value of ``dimension`` with the highest ``total_usd``; ties go to the first name or earliest date."""
-    totals = cube.groupBy(dimension).agg(F.expr("sum(total_usd) AS total_usd"))
+    totals = cube.groupBy(dimension).agg(F.sum("total_usd").alias("total_usd"))
     return totals.orderBy(F.desc("total_usd"), dimension).limit(1)
 
 
@@ -184,5 +185,5 @@ def insights_from_facts(facts: DataFrame) -> DataFrame:
     """:func:`insights` from one pass over the facts, which sums them by day and by the other dimensions at once."""
     rows = facts.where(IS_AGGREGATED).withColumns({"weekday": weekday_of("ts"), "reported": F.expr(IS_REPORTED)})
     cells = [*INSIGHT_DIMENSIONS, "reported"]
-    totals = pin(rows.groupingSets([cells, ["date"]], *cells, "date").agg(*map(F.expr, _MEASURES)))
+    totals = pin(_count_and_sum(rows.groupingSets([cells, ["date"]], *cells, "date")))
     return insights(totals.where("reported"), totals.where("date IS NOT NULL"))

@@ -21,8 +21,8 @@ def highest_revenue_first() -> Column:
 def revenue_by_status(rows: DataFrame) -> DataFrame:
     """Monthly revenue per region, split by status, with the share of transactions refunded."""
     return rows.groupBy(month_of("date").alias("month"), "region").agg(
-        F.expr("count(*) AS n_transactions"),
-        F.expr("sum(amount_usd) AS total_usd"),
+        F.count("*").alias("n_transactions"),
+        F.sum("amount_usd").alias("total_usd"),
         *(F.expr(f"sum(if(status = '{status}', amount_usd, 0)) AS {status}_usd") for status in STATUSES),
         F.expr("count_if(status = 'refunded') / count(*) AS refund_rate"),
     )
@@ -37,8 +37,8 @@ def sales_rollup(facts: DataFrame) -> DataFrame:
     rows = facts.where(IS_AGGREGATED).withColumn("month", month_of("date"))
     totals = rows.rollup(*HIERARCHY).agg(
         F.expr(f"bigint({len(HIERARCHY)} - bit_count(grouping_id())) AS level"),
-        F.expr("count(txn_id) AS n_transactions"),
-        F.expr("sum(amount_usd) AS total_usd"),
+        F.count("txn_id").alias("n_transactions"),
+        F.sum("amount_usd").alias("total_usd"),
         F.expr("count(DISTINCT customer_id) AS n_buyers"),
     )
     return totals.select("level", *HIERARCHY, "n_transactions", "total_usd", "n_buyers")
@@ -56,10 +56,10 @@ def estimated_buyers(rows: DataFrame) -> DataFrame:
 
     The rows are sketched once per region and day; longer periods merge those sketches.
     """
-    days = rows.groupBy("region", "date").agg(F.expr("count(*) AS n"), distinct_sketch("customer_id").alias("buyers"))
+    days = rows.groupBy("region", "date").agg(F.count("*").alias("n"), distinct_sketch("customer_id").alias("buyers"))
     periods = days.withColumn("month", month_of("date")).selectExpr(
         "region", "n", "buyers", "stack(3, 'day', string(date), 'month', month, 'all', 'all') AS (grain, period)"
     )
     return periods.groupBy("region", "grain", "period").agg(
-        F.expr("sum(n) AS n_transactions"), F.least(merged_distinct_count("buyers"), F.sum("n")).alias("n_buyers")
+        F.sum("n").alias("n_transactions"), F.least(merged_distinct_count("buyers"), F.sum("n")).alias("n_buyers")
     )

@@ -1,6 +1,9 @@
 """Finding days of unusual revenue and explaining them. Windows here run over one row per calendar day."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.analytics.quality import stage_with_comma_correction
@@ -9,6 +12,7 @@ from salesmill.analytics.revenue import highest_revenue_first
 from salesmill.core.facts import IS_AGGREGATED, enrich
 from salesmill.core.lookups import Lookups
 from salesmill.core.transactions import attach_rates
+from salesmill.operators.calendar import every_day
 from salesmill.operators.ranking import top_k_per_group
 from salesmill.sources.scratch import materialize
 
@@ -23,33 +27,23 @@ OVERSIZED_TICKET = 20
 # A minute is a burst if it holds this many transactions, and this many times the day's mean per minute.
 BURST_TRANSACTIONS = 20
 BURST_FACTOR = 50
+MINUTES_PER_DAY = 24 * 60
 
 # The part of a day's revenue that speaks for each verdict; ties go to the earlier one.
 VERDICT_PARTS = {"sales_event": "regular", "bulk_load": "bulk", "data_error": "error"}
 
 
-def every_day(daily: DataFrame) -> DataFrame:
-    """A table with one row per ``date``, completed from its first to its last date with zeros."""
-    until_next = "sequence(date, coalesce(date_sub(lead(date) OVER (ORDER BY date), 1), date)) AS _days"
-    measures = (f"if(_day = date, {name}, 0) AS {name}" for name in daily.columns if name != "date")
-    days = daily.selectExpr("*", until_next).selectExpr("*", "explode(_days) AS _day")
-    return days.selectExpr("_day AS date", *measures)
-
-
 def flag_spikes(daily: DataFrame) -> DataFrame:
     """Compare each calendar day's ``total_usd`` with the median of the four weeks before it; other columns stay."""
-    before = f"OVER (ORDER BY date ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"
-    baseline = f"if(count(*) {before} = {BASELINE_DAYS}, percentile(total_usd, 0.5) {before}, NULL) AS baseline_usd"
-    flag = f"""
-        CASE WHEN ratio >= {PEAK_RATIO} THEN 'peak'
-             WHEN ratio <= {SLUMP_RATIO} THEN 'slump'
-             WHEN ratio IS NOT NULL THEN 'normal' END AS flag
-    """
+    before = Window.orderBy("date").rowsBetween(-BASELINE_DAYS, -1)
+    median = F.when(F.count("*").over(before) == BASELINE_DAYS, F.percentile("total_usd", 0.5).over(before))
+    baseline, ratio = F.col("baseline_usd"), F.col("ratio")
+    flag = F.when(ratio >= PEAK_RATIO, "peak").when(ratio <= SLUMP_RATIO, "slump").when(ratio.isNotNull(), "normal")
     return (
         every_day(daily)
-        .selectExpr("*", baseline)
-        .selectExpr("*", "if(baseline_usd > 0, total_usd / baseline_usd, NULL) AS ratio")
-        .selectExpr("*", flag)
+        .withColumn("baseline_usd", median)
+        .withColumn("ratio", F.when(baseline > 0, F.col("total_usd") / baseline))
+        .withColumn("flag", flag)
     )
 
 
@@ -63,14 +57,29 @@ def peak_day_breakdown(facts: DataFrame, k: int = 10) -> DataFrame:
         .transform(sales_cube, "dimension", "member", "date", "day_usd")
     )
     best = top_k_per_group(members, ["dimension"], [highest_revenue_first(), F.asc_nulls_last("member")], k)
-    return best.selectExpr(
+    return best.select(
         "dimension",
         "position",
         "date",
         "member",
-        "n_transactions AS n_rows",
+        F.col("n_transactions").alias("n_rows"),
         "total_usd",
-        "try_divide(total_usd, day_usd) AS share",
+        F.try_divide("total_usd", "day_usd").alias("share"),
+    )
+
+
+def _revenue_by_minute(rows: DataFrame) -> DataFrame:
+    """Per date and minute: ``n`` transactions, and their revenue split into errors, bulk orders and the rest."""
+    price, corrected, rate_assumed = F.col("price_list"), F.col("corrected_usd"), F.col("rate_assumed")
+    oversized = price.isNotNull() & (price > 0) & (corrected >= OVERSIZED_TICKET * price)
+    true_usd = F.when(oversized & rate_assumed, price).otherwise(corrected)
+    bulk_order = oversized & ~rate_assumed
+    return rows.groupBy("date", F.hour("ts"), F.minute("ts")).agg(
+        F.count("*").alias("n"),
+        F.sum("amount_usd").alias("total_usd"),
+        F.sum(F.col("amount_usd") - true_usd).alias("error_usd"),
+        F.sum(F.when(bulk_order, true_usd).otherwise(0)).alias("orders_usd"),
+        F.sum(F.when(~bulk_order, true_usd).otherwise(0)).alias("other_usd"),
     )
 
 
@@ -82,55 +91,48 @@ def revenue_parts(raw: DataFrame, rates: DataFrame, lookups: Lookups) -> DataFra
     within one minute. ``regular_usd`` is the rest.
     """
     staged = attach_rates(stage_with_comma_correction(raw, rates).drop("rate_to_usd"), rates)
-    oversized = f"coalesce(price_list > 0 AND corrected_usd >= {OVERSIZED_TICKET} * price_list, false)"
-    rows = enrich(staged, lookups, key_source=raw).where(IS_AGGREGATED).selectExpr(
-        "date",
-        "hour(ts) * 60 + minute(ts) AS minute",
-        "amount_usd",
-        f"if({oversized} AND rate_assumed, price_list, corrected_usd) AS true_usd",
-        f"{oversized} AND NOT rate_assumed AS bulk_order",
-    )
-    minutes = rows.groupBy("date", "minute").agg(
-        F.expr("count(*) AS n"),
-        F.expr("sum(amount_usd) AS total_usd"),
-        F.expr("sum(amount_usd - true_usd) AS error_usd"),
-        F.expr("sum(if(bulk_order, true_usd, 0)) AS orders_usd"),
-        F.expr("sum(if(bulk_order, 0, true_usd)) AS other_usd"),
-    )
-    burst = f"n >= greatest({BURST_TRANSACTIONS}, {BURST_FACTOR} * sum(n) OVER (PARTITION BY date) / 1440) AS burst"
-    return minutes.selectExpr("*", burst).groupBy("date").agg(
-        F.expr("sum(n) AS n_transactions"),
-        F.expr("sum(total_usd) AS total_usd"),
-        F.expr("sum(if(burst, 0, other_usd)) AS regular_usd"),
-        F.expr("sum(orders_usd + if(burst, other_usd, 0)) AS bulk_usd"),
-        F.expr("sum(error_usd) AS error_usd"),
+    minutes = _revenue_by_minute(enrich(staged, lookups, key_source=raw).where(IS_AGGREGATED))
+    mean_per_minute = F.sum("n").over(Window.partitionBy("date")) / MINUTES_PER_DAY
+    is_burst = (F.col("n") >= BURST_TRANSACTIONS) & (F.col("n") >= BURST_FACTOR * mean_per_minute)
+    minutes = minutes.withColumn("burst_usd", F.when(is_burst, F.col("other_usd")).otherwise(0))
+    return minutes.groupBy("date").agg(
+        F.sum("n").alias("n_transactions"),
+        F.sum("total_usd").alias("total_usd"),
+        F.sum(F.col("other_usd") - F.col("burst_usd")).alias("regular_usd"),
+        F.sum(F.col("orders_usd") + F.col("burst_usd")).alias("bulk_usd"),
+        F.sum("error_usd").alias("error_usd"),
     )
 
 
+def _usual_on_this_weekday(measure: str) -> Column:
+    earlier_weeks = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-(BASELINE_DAYS // 7), -1)
+    return F.percentile(measure, 0.5).over(earlier_weeks)
+
+
 def explain_spikes(parts: DataFrame) -> DataFrame:
     """A ``verdict`` for each peak day of :func:`revenue_parts`: ``sales_event``, ``bulk_load`` or ``data_error``.
 
     Each part is compared with its own median on the same weekday of the four weeks before. The part with the
     largest excess gives the verdict; ``verdict_share`` is its share of all positive excess.
     """
-    same_weekday = f"OVER (PARTITION BY weekday(date) ORDER BY date ROWS BETWEEN {BASELINE_DAYS // 7} PRECEDING AND 1 PRECEDING)"
-    excesses = [f"{part}_excess_usd" for part in VERDICT_PARTS.values()]
-    peaks = flag_spikes(parts).selectExpr(
+    days = flag_spikes(parts).select(
         "date",
         "flag",
         "total_usd",
         "baseline_usd",
         "ratio",
         "n_transactions",
-        f"try_divide(n_transactions, percentile(n_transactions, 0.5) {same_weekday}) AS volume_ratio",
+        F.try_divide("n_transactions", _usual_on_this_weekday("n_transactions")).alias("volume_ratio"),
         *(
-            f"{part}_usd - percentile({part}_usd, 0.5) {same_weekday} AS {part}_excess_usd"
+            (F.col(f"{part}_usd") - _usual_on_this_weekday(f"{part}_usd")).alias(f"{part}_excess_usd")
             for part in VERDICT_PARTS.values()
         ),
     )
-    largest = f"greatest({', '.join(excesses)})"
-    verdict = " ".join(f"WHEN {excess} THEN '{name}'" for name, excess in zip(VERDICT_PARTS, excesses))
-    positive_excess = " + ".join(f"greatest({excess}, 0)" for excess in excesses)
-    return peaks.where("flag = 'peak'").drop("flag").selectExpr(
-        "*", f"CASE {largest} {verdict} END AS verdict", f"try_divide({largest}, {positive_excess}) AS verdict_share"
-    )
+    excesses = {verdict: F.col(f"{part}_excess_usd") for verdict, part in VERDICT_PARTS.items()}
+    largest = F.greatest(*excesses.values())
+    all_positive = reduce(add, (F.greatest(excess, F.lit(0.0)) for excess in excesses.values()))
+    decision = {
+        "verdict": F.coalesce(*(F.when(excess == largest, verdict) for verdict, excess in excesses.items())),
+        "verdict_share": F.try_divide(largest, all_positive),
+    }
+    return days.where("flag = 'peak'").drop("flag").withColumns(decision)

@@ -5,30 +5,32 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.core.lookups import Lookups, stage_products
 from salesmill.core.transactions import CleaningRules
+from salesmill.functions.numbers import Commas
 from salesmill.functions.times import STANDARD_LAYOUT
 from salesmill.incremental.customers import correct_customers, load_customers
 from salesmill.incremental.transactions import load_feed
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.jobs import raw_folder
-from salesmill.jobs.delivered import stage_delivered_files
+from salesmill.jobs.delivered import check_delivery, stage_delivered_files
 from salesmill.jobs.refresh import PHASES, DailyRun
 from salesmill.jobs.stage import write_quarantine
 from salesmill.plans.catalog import all_queries
 from salesmill.schemas import CUSTOMER_FIELDS, TRANSACTION_FIELDS
 from salesmill.session import build_session
 from salesmill.sources import files
-from salesmill.sources.csv_tables import read_csv, with_file_order
+from salesmill.sources.csv_tables import read_csv_in_order
 from salesmill.sources.delivered_files import DeliveredFiles
 from salesmill.streaming import delivered, monitors, transactions
 from salesmill.streaming.batches import StreamOptions, read_line_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-STREAM_JOBS = ("staging", "facts", "agg_daily", "quality_counts", "rolling_sales", "alerts")
+STREAM_JOBS = ("warehouse", "staging", "facts", "agg_daily", "quality_counts", "rolling_sales", "alerts")
 
 _PATH_HELP = {
     "raw": "folder of the raw CSV feeds",
@@ -40,25 +42,27 @@ _PATH_HELP = {
     "checkpoint": "folder in which the stream saves its progress",
     "lines": "CSV file or folder of new transaction lines",
     "updates": "CSV file or folder of whole customer records, later ones last",
-    "data": "folder of the feeds as <name>.parquet",
+    "data": "a raw folder, or a folder of the feeds as <name>.parquet",
 }
 
 
 def _rules(args: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(tuple(args.timestamp_layout or [STANDARD_LAYOUT]), args.decimal_comma)
+    layouts = tuple(args.timestamp_layout or [STANDARD_LAYOUT])
+    return CleaningRules(timestamp_layouts=layouts, signup_layouts=layouts, commas=args.commas)
 
 
-def _lookups(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> Lookups:
+def _lookups(spark: SparkSession, args: argparse.Namespace, warehouse: Warehouse) -> Lookups:
     """Products and regions from the raw folder, and the warehouse's customers, which start as the raw folder's."""
-    load_customers(warehouse, raw_folder.read_customers(spark, raw_dir))
-    products = stage_products(raw_folder.read_products(spark, raw_dir))
-    return Lookups(products, warehouse.customers.read(), raw_folder.read_region_lookup(spark, raw_dir))
+    load_customers(warehouse, raw_folder.read_customers(spark, args.raw), _rules(args))
+    products = stage_products(raw_folder.read_products(spark, args.raw))
+    return Lookups(products, warehouse.customers.read(), raw_folder.read_region_lookup(spark, args.raw))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild staging, the outputs and the reports from the raw folder."""
-    run = DailyRun(spark, args.raw, args.staging, args.output, _rules(args), retry_delay=args.retry_delay)
-    counts = {args.only: getattr(run, args.only)()} if args.only else run.run(args.resume)
+    rules = raw_folder.with_guessed_layouts(spark, args.raw, _rules(args)) if args.guess_layouts else _rules(args)
+    run = DailyRun(spark, args.raw, args.staging, args.output, rules, retry_delay=args.retry_delay)
+    counts = {args.only: run.run_phase(args.only)} if args.only else run.run(args.resume)
     print(json.dumps(counts, indent=2))
 
 
@@ -68,6 +72,14 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{rejected.count()} lines quarantined")
 
 
+def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate a folder of delivered transaction files and infer their column types; fail if one is not loadable."""
+    validation = check_delivery(DeliveredFiles.from_folder(spark, args.inbox), args.staging)
+    if n_refused := validation.where("NOT loadable").count():
+        raise SystemExit(f"{n_refused} of {validation.count()} files lack a required column")
+    print(f"All {validation.count()} files can be loaded")
+
+
 def _stage_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a folder of delivered transaction files with differing layouts."""
     delivery, rates = DeliveredFiles.from_folder(spark, args.inbox), raw_folder.read_rates(spark, args.raw)
@@ -77,38 +89,46 @@ def _stage_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new transaction lines into the warehouse's staged table, facts and daily aggregate."""
     warehouse = Warehouse(spark, args.warehouse)
-    lines = with_file_order(read_csv(spark, args.lines, TRANSACTION_FIELDS))
+    lines = read_csv_in_order(spark, args.lines, TRANSACTION_FIELDS)
     rates = raw_folder.read_rates(spark, args.raw)
-    load_feed(warehouse, args.name, lines, rates, _lookups(spark, args.raw, warehouse), _rules(args))
+    load_feed(warehouse, args.name, lines, rates, _lookups(spark, args, warehouse), _rules(args))
     print(f"Feed {args.name} holds {warehouse.staged(args.name).count()} transactions")
 
 
 def _correct_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply customer updates to the warehouse and restate the facts and daily totals that they change."""
     warehouse = Warehouse(spark, args.warehouse)
-    updates = with_file_order(read_csv(spark, args.updates, CUSTOMER_FIELDS))
-    correct_customers(warehouse, args.name, updates, _lookups(spark, args.raw, warehouse))
+    updates = read_csv_in_order(spark, args.updates, CUSTOMER_FIELDS)
+    correct_customers(warehouse, args.name, updates, _lookups(spark, args, warehouse), _rules(args))
     print(f"Customer updates {args.name} are applied")
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep one warehouse table current from the Parquet files of raw transaction lines that arrive in the inbox."""
+def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     options = StreamOptions(args.checkpoint, args.name, args.interval, _rules(args))
-    lines, rates = read_line_stream(spark, args.inbox), raw_folder.read_rates(spark, args.raw)
+    lines = read_line_stream(spark, args.inbox, args.max_files_per_batch)
+    rates = raw_folder.read_rates(spark, args.raw)
     warehouse, path = Warehouse(spark, args.warehouse), files.child(args.warehouse, args.job)
-    if args.job == "staging":
-        job = transactions.stream_staging(lines, rates, transactions.staged_table(spark, path), options)
-    elif args.job == "facts":
-        job = transactions.stream_facts(lines, rates, _lookups(spark, args.raw, warehouse), warehouse, options)
-    elif args.job == "agg_daily":
-        job = transactions.stream_agg_daily(lines, rates, _lookups(spark, args.raw, warehouse), warehouse, options)
-    elif args.job == "quality_counts":
-        job = monitors.stream_quality_counts(lines, monitors.quality_table(spark, path), options)
-    elif args.job == "rolling_sales":
-        job = monitors.stream_rolling_sales(lines, rates, monitors.rolling_sales_table(spark, path), options)
-    else:
-        job = monitors.stream_outlier_alerts(lines, rates, warehouse, monitors.alerts_table(spark, path), options)
-    job.awaitTermination()
+    match args.job:
+        case "warehouse":
+            return transactions.stream_warehouse(lines, rates, _lookups(spark, args, warehouse), warehouse, options)
+        case "staging":
+            return transactions.stream_staging(lines, rates, transactions.staged_table(spark, path), options)
+        case "facts":
+            return transactions.stream_facts(lines, rates, _lookups(spark, args, warehouse), warehouse, options)
+        case "agg_daily":
+            return transactions.stream_agg_daily(lines, rates, _lookups(spark, args, warehouse), warehouse, options)
+        case "quality_counts":
+            return monitors.stream_quality_counts(lines, monitors.quality_table(spark, path), options)
+        case "rolling_sales":
+            return monitors.stream_rolling_sales(lines, rates, monitors.rolling_sales_table(spark, path), options)
+        case "alerts":
+            return monitors.stream_outlier_alerts(lines, rates, warehouse, monitors.alerts_table(spark, path), options)
+    raise ValueError(f"No such streaming job: {args.job}")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the warehouse, or one table in it, current from the Parquet files of raw lines that arrive in the inbox."""
+    _start_stream(spark, args).awaitTermination()
 
 
 def _land_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +146,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _add_cleaning_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--commas",
+        type=Commas,
+        choices=list(Commas),
+        default=Commas.THOUSANDS,
+        help="what a comma in an amount means; the default, thousands, reads 12,50 as 1250",
+    )
+    parser.add_argument("--timestamp-layout", action="append", help=f"repeatable; by default {STANDARD_LAYOUT}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets ``command`` to the function that runs it."""
     parser = argparse.ArgumentParser(prog="salesmill", description="Sales analytics jobs on Spark.")
@@ -137,26 +168,28 @@ def build_parser() -> argparse.ArgumentParser:
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         if cleans:
-            subparser.add_argument("--decimal-comma", action="store_true", help="read 12,50 as 12.5, not as 1250")
-            subparser.add_argument("--timestamp-layout", action="append", help=f"repeatable; default {STANDARD_LAYOUT}")
+            _add_cleaning_options(subparser)
         return subparser
 
     refresh = add("refresh", _refresh, "raw", "staging", "output")
+    refresh.add_argument("--guess-layouts", action="store_true", help="find each feed's time layout from its values")
     refresh.add_argument("--retry-delay", type=float, default=60, help="seconds before a failed phase is retried")
     scope = refresh.add_mutually_exclusive_group()
-    scope.add_argument("--resume", action="store_true", help="skip the phases that the last run finished")
+    scope.add_argument("--resume", action="store_true", help="skip the phases that a stopped run had finished")
     scope.add_argument("--only", choices=PHASES, help="run this phase alone, once")
 
     add("quarantine", _quarantine, "raw", "staging")
+    add("check-files", _check_files, "inbox", "staging", cleans=False)
     add("stage-files", _stage_files, "inbox", "raw", "staging")
     for change in (
         add("load-feed", _load_feed, "lines", "raw", "warehouse"),
-        add("correct-customers", _correct_customers, "updates", "raw", "warehouse", cleans=False),
+        add("correct-customers", _correct_customers, "updates", "raw", "warehouse"),
     ):
         change.add_argument("--name", required=True, help="identifies this input; a name is applied only once")
 
     stream = add("stream", _stream, "inbox", "raw", "warehouse", "checkpoint")
     stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--max-files-per-batch", type=int, help="by default a batch takes all files that wait")
     for job in (stream, add("land-files", _land_files, "inbox", "landing", "checkpoint", cleans=False)):
         job.add_argument("--name", default="stream", help="use a new name with every new checkpoint folder")
         job.add_argument("--interval", help="time between batches, such as '1 minute'; by default catch up and stop")

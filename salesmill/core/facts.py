@@ -73,7 +73,7 @@ def build_facts(staged: DataFrame, lookups: Lookups, key_source: DataFrame | Non
 def aggregate_daily(facts: DataFrame) -> DataFrame:
     """Transactions with an id, and USD revenue of every status, per day, region, country and category."""
     groups = facts.where(IS_AGGREGATED).groupBy(*DAILY_KEYS)
-    return groups.agg(F.expr("count(txn_id) AS n_transactions"), F.expr("sum(amount_usd) AS total_usd"))
+    return groups.agg(F.count("txn_id").alias("n_transactions"), F.sum("amount_usd").alias("total_usd"))
 
 
 def complete_facts(facts: DataFrame) -> DataFrame:

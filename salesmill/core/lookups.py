@@ -1,5 +1,6 @@
 """Cleaning of the customer, product, rate and region feeds. No row is ever dropped, repeated or not."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.missing import LOOKUP_MISSING_MARKERS, nullify_markers, or_unknown
 from salesmill.functions.numbers import parse_number
-from salesmill.functions.times import STANDARD_LAYOUT, month_of, parse_timestamp
+from salesmill.functions.times import STANDARD_LAYOUT, month_of, parse_mixed_timestamp
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,9 @@ class Lookups:
     regions: DataFrame
 
 
-def stage_customers(raw: DataFrame, layout: str = STANDARD_LAYOUT) -> DataFrame:
+def stage_customers(raw: DataFrame, layouts: Sequence[str] = (STANDARD_LAYOUT,)) -> DataFrame:
     """Fill missing countries with ``Unknown``, parse ``signup_ts`` and add ``signup_month``."""
-    typed = {"country": or_unknown("country"), "signup_ts": parse_timestamp("signup_ts", layout)}
+    typed = {"country": or_unknown("country"), "signup_ts": parse_mixed_timestamp("signup_ts", layouts)}
     return nullify_markers(raw).withColumns(typed).withColumn("signup_month", month_of("signup_ts"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.missing import nullify_markers, unless_marker
-from salesmill.functions.numbers import parse_amount
+from salesmill.functions.numbers import Commas, parse_amount
 from salesmill.functions.status import STATUS_SPELLINGS, normalize_status
 from salesmill.functions.times import KNOWN_LAYOUTS, STANDARD_LAYOUT, parse_mixed_timestamp
 from salesmill.operators.dedup import keep_first, mark_repeats, repeated_keys
@@ -29,23 +29,26 @@ OUTCOME = "CASE WHEN is_repeat THEN 'duplicate' ELSE coalesce(defect, 'kept') EN
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """How the text of a transaction line is read.
+    """How the text of the feeds is read.
 
     Attributes:
-        timestamp_layouts: the layouts that ``ts`` may have, tried in order.
-        decimal_comma: whether a comma in ``amount`` is the decimal point. By default ``12,50`` is read as 1250.
+        timestamp_layouts: the layouts that a transaction's ``ts`` may have, tried in order.
+        signup_layouts: the same for a customer's ``signup_ts``.
+        commas: what a comma in ``amount`` means. By default ``12,50`` is read as 1250.
         status_spellings: the exact spellings accepted for each status.
         fallback_rate: the USD rate of a currency that has none.
     """
 
     timestamp_layouts: Sequence[str] = (STANDARD_LAYOUT,)
-    decimal_comma: bool = False
+    signup_layouts: Sequence[str] = (STANDARD_LAYOUT,)
+    commas: Commas = Commas.THOUSANDS
     status_spellings: Mapping[str, Sequence[str]] = field(default_factory=STATUS_SPELLINGS.copy)
     fallback_rate: float = 1.0
 
 
 STANDARD_RULES = CleaningRules()
-MIXED_FORMAT_RULES = CleaningRules(timestamp_layouts=KNOWN_LAYOUTS, decimal_comma=True)
+MIXED_FORMAT_RULES = CleaningRules(timestamp_layouts=KNOWN_LAYOUTS, commas=Commas.DECIMAL)
+LENIENT_RULES = CleaningRules(timestamp_layouts=KNOWN_LAYOUTS, signup_layouts=KNOWN_LAYOUTS, commas=Commas.BY_POSITION)
 
 
 def parse_lines(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, verbatim: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +61,7 @@ def parse_lines(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, verbatim:
         {
             "_incomplete": F.expr(incomplete),
             "ts": parse_mixed_timestamp("ts", rules.timestamp_layouts),
-            "amount": parse_amount("amount", rules.decimal_comma),
+            "amount": parse_amount("amount", rules.commas),
             "status": normalize_status(F.col("status"), rules.status_spellings),
         }
     )

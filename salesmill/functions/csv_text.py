@@ -8,7 +8,8 @@ has no double quote or is wholly quoted with inner quotes doubled; backslashes a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'{_OPEN_FIELD}"|[^",]*+'
 
 
 def split_fields(line: Column) -> Column:
@@ -24,3 +25,8 @@ def unquote(field: Column) -> Column:
     """The text of one field given by :func:`split_fields`."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def ends_in_open_field(line: Column) -> Column:
+    """Whether a line is well quoted up to a last field whose quote is still open."""
+    return line.rlike(rf"^(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")

@@ -1,15 +1,33 @@
 """Strict reading of numbers and money amounts. Unreadable text gives null, never an error, NaN or infinity."""
 
+from enum import StrEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear on long junk; \z does not accept a trailing line end as $ would.
 DECIMAL_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 WHOLE_NUMBER = r"^ *+[+-]?+[0-9]{1,18}+ *+\z"
+CENTS_AFTER_COMMA = r"^ *+[+-]?+(?:[0-9]{1,3}(?:\.[0-9]{3})++|[0-9]++),[0-9]{1,2}+ *+\z"
 
 CURRENCY_SYMBOLS = "$€"
 
 
+class Commas(StrEnum):
+    """What a comma in a money amount means.
+
+    Attributes:
+        THOUSANDS: always a thousands separator, so ``12,50`` is read as 1250.
+        DECIMAL: always the decimal point, so ``12,50`` is 12.5 and ``1,234.56`` is unreadable.
+        BY_POSITION: the decimal point before one or two last digits, and otherwise a thousands separator. This reads
+            ``12,50``, ``1.234,50`` and ``1,234.50`` as their writers meant them.
+    """
+
+    THOUSANDS = "thousands"
+    DECIMAL = "decimal"
+    BY_POSITION = "by-position"
+
+
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces, as a double.
 
@@ -22,15 +40,20 @@ def parse_number(text: Column | str) -> Column:
     return F.nanvl(value + value * 0.0, F.lit(None))
 
 
-def parse_amount(text: Column | str, decimal_comma: bool = False) -> Column:
-    """A money amount, ignoring ``$`` and ``€``.
-
-    By default commas are thousands separators, so ``12,50`` is read as 1250. With ``decimal_comma`` they are
-    decimal points, so ``12,50`` is 12.5 and ``1,234.56`` is unreadable.
-    """
+def parse_amount(text: Column | str, commas: Commas = Commas.THOUSANDS) -> Column:
+    """A money amount, ignoring ``$`` and ``€``. By default ``12,50`` is read as 1250; see :class:`Commas`."""
     for symbol in CURRENCY_SYMBOLS:
-        text = F.replace(text, F.lit(symbol))
-    return parse_number(F.replace(text, F.lit(","), F.lit("." if decimal_comma else "")))
+        text = _replace(text, symbol)
+    if commas == Commas.THOUSANDS:
+        return parse_number(_replace(text, ","))
+    if commas == Commas.DECIMAL:
+        return parse_number(_replace(text, ",", "."))
+    continental = _replace(_replace(text, "."), ",", ".")
+    return parse_number(F.when(text.rlike(CENTS_AFTER_COMMA), continental).otherwise(_replace(text, ",")))
+
+
+def _replace(text: Column | str, old: str, new: str = "") -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def in_millions(amount: Column) -> Column:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from salesmill.sources.scratch import materialize, scratch_scope
 from salesmill.sources.stored_table import Rewrite, StoredTable
 
+Aggregate = Callable[[str], Column]
+
 # The name of the last change to a row, and whether it ``inserted`` or ``updated`` it.
 CHANGE_COLUMNS = {"changed_by": "string", "change": "string"}
 
 
-def change_columns(change: str, existed: str) -> dict[str, Column]:
-    """The values of :data:`CHANGE_COLUMNS` for a row written by ``change``; ``existed`` is a SQL condition."""
-    return {"changed_by": F.lit(change), "change": F.expr(f"if({existed}, 'updated', 'inserted')")}
+def change_columns(change: str, existed: Column) -> dict[str, Column]:
+    """The values of :data:`CHANGE_COLUMNS` for a row written by ``change``, which ``existed`` before or not."""
+    return {"changed_by": F.lit(change), "change": F.when(existed, "updated").otherwise("inserted")}
 
 
 def with_effect_of(table: StoredTable, change: str) -> DataFrame:
@@ -24,14 +26,14 @@ def with_effect_of(table: StoredTable, change: str) -> DataFrame:
 
 
 def fold_totals(
-    table: StoredTable, change: str, make_totals: Callable[[], DataFrame], measures: Mapping[str, str]
+    table: StoredTable, change: str, make_totals: Callable[[], DataFrame], measures: Mapping[str, Aggregate]
 ) -> None:
     """Combine new totals with the stored ones exactly once, rewriting only the partitions they fall in.
 
     Args:
         make_totals: gives one row per group, with the table's columns but for :data:`CHANGE_COLUMNS`.
-        measures: the aggregate function, such as ``sum`` or ``max``, that combines each measure column. All other
-            columns identify the group.
+        measures: the aggregate function, such as ``F.sum`` or ``F.max``, that combines each measure column. All
+            other columns identify the group.
     """
     keys = [name for name in table.schema if name not in measures and name not in CHANGE_COLUMNS]
 
@@ -39,10 +41,11 @@ def fold_totals(
         totals = materialize(make_totals())
         touched = table.partitions_of(totals)
         rows = table.read_partitions(touched).unionByName(totals, allowMissingColumns=True)
-        is_touched = F.expr("count(changed_by) < count(*)")
-        stamps = change_columns(change, existed="count(changed_by) > 0")
+        n_stored = F.count("changed_by")
+        is_touched = F.count("*") > n_stored
+        stamps = change_columns(change, existed=n_stored > 0)
         merged = rows.groupBy(*keys).agg(
-            *(F.expr(f"{function}({name}) AS {name}") for name, function in measures.items()),
+            *(function(name).alias(name) for name, function in measures.items()),
             *(F.when(is_touched, stamp).otherwise(F.max(name)).alias(name) for name, stamp in stamps.items()),
         )
         return Rewrite(touched, merged.hint("rebalance", *table.partition_by))

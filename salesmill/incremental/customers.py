@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmill import schemas
 from salesmill.core.facts import aggregate_daily, enrich
 from salesmill.core.lookups import Lookups, stage_customers
+from salesmill.core.transactions import STANDARD_RULES, CleaningRules
 from salesmill.functions.times import month_of
 from salesmill.incremental.changes import change_columns
 from salesmill.incremental.warehouse import Warehouse
@@ -26,68 +27,71 @@ def _with_bucket(customers: DataFrame) -> DataFrame:
     return customers.withColumn("bucket", F.expr(f"int(pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}))"))
 
 
-def load_customers(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Stage the whole customer feed into an empty warehouse."""
-    customers = _with_bucket(stage_customers(raw)).withColumns(change_columns(FIRST_LOAD, existed="false"))
-    warehouse.customers.add(FIRST_LOAD, lambda: customers.hint("rebalance", "bucket"))
+def load_customers(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> None:
+    """Stage the whole customer feed into the warehouse, unless it has been loaded before."""
+    customers = _with_bucket(stage_customers(raw, rules.signup_layouts))
+    stamped = customers.withColumns(change_columns(FIRST_LOAD, existed=F.lit(False)))
+    warehouse.customers.add(FIRST_LOAD, lambda: stamped.hint("rebalance", "bucket"))
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The cleaned update with the highest ``seq`` per customer; updates without an id are ignored."""
-    cleaned = stage_customers(updates).where("customer_id IS NOT NULL")
-    return keep_first(cleaned, "customer_id", [F.desc("seq")]).select(*schemas.STAGED_CUSTOMERS)
+def latest_updates(updates: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The cleaned update with the highest ``seq`` per customer, stored; updates without an id are ignored."""
+    cleaned = stage_customers(updates, rules.signup_layouts).where("customer_id IS NOT NULL")
+    return materialize(keep_first(cleaned, "customer_id", [F.desc("seq")]).select(*schemas.STAGED_CUSTOMERS))
 
 
-def upsert_customers(warehouse: Warehouse, change: str, updates: DataFrame) -> None:
-    """Replace all stored rows of each updated customer with the latest update, whole, and add unlisted customers."""
+def upsert_customers(warehouse: Warehouse, change: str, latest: DataFrame) -> None:
+    """Replace all stored rows of each customer in :func:`latest_updates` with that one row, or add it."""
     table = warehouse.customers
 
     def apply() -> Rewrite:
-        latest = materialize(_with_bucket(latest_updates(updates)))
-        buckets = table.partitions_of(latest)
+        updates = _with_bucket(latest)
+        buckets = table.partitions_of(updates)
         stored = table.read_partitions(buckets)
         kept = join_lookup(stored, latest.select("customer_id"), "customer_id", spread_by="signup_ts", how="left_anti")
-        listed = stored.selectExpr("customer_id", "true AS listed").distinct()
-        written = latest.join(listed, "customer_id", "left").withColumns(change_columns(change, existed="listed"))
+        listed = stored.select("customer_id", F.lit(True).alias("listed")).distinct()
+        written = updates.join(listed, "customer_id", "left").withColumns(change_columns(change, F.col("listed")))
         return Rewrite(buckets, kept.unionByName(written.drop("listed")).hint("rebalance", "bucket"))
 
     with scratch_scope():
         table.rewrite(change, apply)
 
 
-def restate_facts(warehouse: Warehouse, change: str, updates: DataFrame, lookups: Lookups) -> None:
-    """Rebuild the stored facts of updated customers, then the daily aggregate of the months they bought in.
+def restate_facts(warehouse: Warehouse, change: str, latest: DataFrame, lookups: Lookups) -> None:
+    """Rebuild the stored facts of the customers in :func:`latest_updates`, then the daily totals of their months.
 
-    Only the products and regions of ``lookups`` are used; the customers' new details come from ``updates``.
+    Only the products and regions of ``lookups`` are used; the customers' new details come from ``latest``.
     """
-    with scratch_scope():
-        latest = materialize(latest_updates(updates))
-
-        def of_updated(facts: DataFrame, how: str) -> DataFrame:
-            return join_lookup(facts, latest.select("customer_id"), "customer_id", spread_by="txn_id", how=how)
 
-        # Restating moves no transaction to another month, so a restart finds the same months.
-        warehouse.facts.finish_pending()
-        months = warehouse.facts.partitions_of(of_updated(warehouse.facts.read(), "left_semi"))
+    def match_updated(facts: DataFrame, how: str) -> DataFrame:
+        return join_lookup(facts, latest.select("customer_id"), "customer_id", spread_by="txn_id", how=how)
 
-        def new_facts() -> Rewrite:
-            stored = warehouse.facts.read_partitions(months)
-            outdated = of_updated(stored, "left_semi")
-            # Staged ids are unique, so the copies made by repeated lookup rows collapse to one per transaction.
-            transactions = outdated.select(*_TRANSACTION_COLUMNS, "month", "feed").distinct()
-            rebuilt = enrich(transactions, replace(lookups, customers=latest), key_source=outdated)
-            return Rewrite(months, of_updated(stored, "left_anti").unionByName(rebuilt.hint("rebalance", "month")))
+    def new_facts(months: list[str]) -> Rewrite:
+        stored = warehouse.facts.read_partitions(months)
+        outdated = match_updated(stored, "left_semi")
+        # Staged ids are unique, so the copies made by repeated lookup rows collapse to one per transaction.
+        transactions = outdated.select(*_TRANSACTION_COLUMNS, "month", "feed").distinct()
+        rebuilt = enrich(transactions, replace(lookups, customers=latest), key_source=outdated)
+        return Rewrite(months, match_updated(stored, "left_anti").unionByName(rebuilt.hint("rebalance", "month")))
 
-        def new_totals() -> Rewrite:
-            totals = aggregate_daily(warehouse.facts.read_partitions(months))
-            stamped = totals.withColumns({"month": month_of("date"), **change_columns(change, existed="true")})
-            return Rewrite(months, stamped.hint("rebalance", "month"))
+    def new_totals(months: list[str]) -> Rewrite:
+        totals = aggregate_daily(warehouse.facts.read_partitions(months))
+        stamped = totals.withColumns({"month": month_of("date"), **change_columns(change, existed=F.lit(True))})
+        return Rewrite(months, stamped.hint("rebalance", "month"))
 
-        warehouse.facts.rewrite(change, new_facts)
-        warehouse.agg_daily.rewrite(change, new_totals)
+    with scratch_scope():
+        warehouse.facts.finish_pending()
+        # Restating moves no transaction to another month, so a restart finds the same months.
+        touched = warehouse.facts.partitions_of(match_updated(warehouse.facts.read(), "left_semi"))
+        warehouse.facts.rewrite(change, lambda: new_facts(touched))
+        warehouse.agg_daily.rewrite(change, lambda: new_totals(touched))
 
 
-def correct_customers(warehouse: Warehouse, change: str, updates: DataFrame, lookups: Lookups) -> None:
-    """Apply customer updates to the customer table, the facts and the daily aggregate."""
-    upsert_customers(warehouse, change, updates)
-    restate_facts(warehouse, f"customers {change}", updates, lookups)
+def correct_customers(
+    warehouse: Warehouse, change: str, updates: DataFrame, lookups: Lookups, rules: CleaningRules = STANDARD_RULES
+) -> None:
+    """Apply raw customer updates to the customer table, the facts and the daily aggregate."""
+    with scratch_scope():
+        latest = latest_updates(updates, rules)
+        upsert_customers(warehouse, change, latest)
+        restate_facts(warehouse, f"customers {change}", latest, lookups)

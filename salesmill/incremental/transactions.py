@@ -49,7 +49,7 @@ def upsert_agg_daily(warehouse: Warehouse, feed: str, facts: DataFrame) -> None:
         warehouse.agg_daily,
         feed,
         lambda: aggregate_daily(facts).withColumn("month", month_of("date")),
-        {"n_transactions": "sum", "total_usd": "sum"},
+        {"n_transactions": F.sum, "total_usd": F.sum},
     )
 
 
@@ -63,6 +63,5 @@ def load_feed(
 ) -> None:
     """Merge a feed and carry its new rows into the facts and the daily aggregate, as a full recompute would."""
     merge_lines(warehouse, feed, raw, rates, rules)
-    facts = build_facts(warehouse.staged(feed), lookups)
-    append_facts(warehouse, feed, facts)
-    upsert_agg_daily(warehouse, feed, facts)
+    append_facts(warehouse, feed, build_facts(warehouse.staged(feed), lookups))
+    upsert_agg_daily(warehouse, feed, warehouse.facts.read().where(F.col("feed") == feed))

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 Counts = dict[str, int]
+Write = Callable[[DataFrame], object]
 
 
-def count_during(rows: DataFrame, conditions: Mapping[str, str], write: Callable[[DataFrame], object]) -> Counts:
+def count_during(rows: DataFrame, conditions: Mapping[str, str], write: Write) -> Counts:
     """Run ``write`` on ``rows`` and count the rows that meet each named SQL condition.
 
     ``write`` must not shuffle: only in the last stage of a job does Spark count a retried task once.
     """
     observation = Observation()
-    write(rows.observe(observation, *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())))
+    write(rows.observe(observation, *(F.expr(f"count_if({test})").alias(name) for name, test in conditions.items())))
     return observation.get
+
+
+def count_written(rows: DataFrame, write: Callable[[DataFrame, str], object], path: str) -> int:
+    """Run ``write(rows, path)`` and return the number of rows."""
+    return count_during(rows, {"n_rows": "true"}, lambda counted: write(counted, path))["n_rows"]

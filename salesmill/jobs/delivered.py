@@ -1,12 +1,12 @@
-"""Staging of transaction files delivered by outside shops."""
+"""Checking, reading and staging the transaction files that outside shops deliver."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.core.transactions import STANDARD_RULES, CleaningRules, stage_transactions
 from salesmill.jobs import layout
-from salesmill.jobs.counting import count_during
+from salesmill.jobs.counting import count_written
 from salesmill.session import run_together
 from salesmill.sources import files
 from salesmill.sources.delivered_files import DeliveredFiles
@@ -15,17 +15,27 @@ from salesmill.sources.parquet_tables import write_parquet
 log = logging.getLogger(__name__)
 
 
-def _set_aside(rows: DataFrame, folder: str, name: str) -> int:
+def _set_aside(rows: DataFrame, folder: str, name: str) -> None:
     path = files.child(folder, name)
-    n_rows = count_during(rows, {"n_rows": "true"}, lambda counted: write_parquet(counted, path))["n_rows"]
-    if n_rows:
+    if n_rows := count_written(rows, write_parquet, path):
         log.warning("%d %s, listed in %s", n_rows, name.replace("_", " "), path)
-    return n_rows
 
 
-def report_malformed_lines(delivered: DeliveredFiles, folder: str) -> int:
-    """Replace the table of malformed lines in ``folder``, warn if there are any and return their number."""
-    return _set_aside(delivered.malformed_lines(), folder, layout.MALFORMED_LINES)
+def scan_delivery(delivered: DeliveredFiles, report_dir: str) -> DataFrame:
+    """The well-formed records of all files. The malformed lines replace their table in ``report_dir``."""
+    _set_aside(delivered.malformed_lines(), report_dir, layout.MALFORMED_LINES)
+    return delivered.records()
+
+
+def scan_folder(spark: SparkSession, inbox: str, report_dir: str) -> DataFrame:
+    """:func:`scan_delivery` for the CSV files in ``inbox``; raises ``FileNotFoundError`` if there is no such folder."""
+    return scan_delivery(DeliveredFiles.from_folder(spark, inbox), report_dir)
+
+
+def check_delivery(delivered: DeliveredFiles, report_dir: str) -> DataFrame:
+    """Replace the tables of file validation and column types in ``report_dir``, and return the former."""
+    write_parquet(delivered.column_types(), files.child(report_dir, layout.COLUMN_TYPES))
+    return write_parquet(delivered.validation(), files.child(report_dir, layout.FILE_VALIDATION))
 
 
 def stage_delivered_files(
@@ -40,7 +50,7 @@ def stage_delivered_files(
         rates.sparkSession,
         {
             "staged": lambda: write_parquet(staged, files.child(staging_dir, layout.DELIVERED_TRANSACTIONS)),
-            "malformed": lambda: report_malformed_lines(delivered, staging_dir),
+            "malformed": lambda: _set_aside(delivered.malformed_lines(), staging_dir, layout.MALFORMED_LINES),
             "refused": lambda: _set_aside(delivered.refused_files(), staging_dir, layout.REFUSED_FILES),
         },
     )

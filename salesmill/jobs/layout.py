@@ -13,6 +13,8 @@ REJECTED_TRANSACTIONS = "txns_rejected"
 DELIVERED_TRANSACTIONS = "delivered_txns_cleaned"
 REFUSED_FILES = "refused_files"
 MALFORMED_LINES = "malformed_lines"
+FILE_VALIDATION = "file_validation"
+COLUMN_TYPES = "column_types"
 PROFILE = "profile"
 MODEL = "model"
 

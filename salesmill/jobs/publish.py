@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill import schemas
 from salesmill.jobs import layout
-from salesmill.jobs.counting import Counts, count_during
+from salesmill.jobs.counting import Counts, count_written
 from salesmill.sources import files
 from salesmill.sources.csv_tables import read_typed_csv, write_csv
 
@@ -19,7 +18,7 @@ OUTPUT_SCHEMAS = {layout.FACTS: schemas.FACTS, layout.AGG_DAILY: schemas.AGG_DAI
 
 def publish_table(name: str, table: DataFrame, output_dir: str) -> int:
     """Replace the output ``name`` and return the number of rows written."""
-    n_rows = count_during(table, {"n_rows": "true"}, partial(write_csv, path=files.child(output_dir, name)))["n_rows"]
+    n_rows = count_written(table, write_csv, files.child(output_dir, name))
     log.info("Published %d rows of %s", n_rows, name)
     return n_rows
 

@@ -1,18 +1,25 @@
 """The CSV feeds of a raw folder. Each may be one file or a folder of files; all but the rates must exist."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmill.analytics.layouts import guess_layout
 from salesmill.core.lookups import region_lookup, stage_rates
+from salesmill.core.transactions import CleaningRules
 from salesmill.jobs import layout
 from salesmill.schemas import TRANSACTION_FIELDS
 from salesmill.sources import files
-from salesmill.sources.csv_tables import read_csv, with_file_order
+from salesmill.sources.csv_tables import read_csv, read_csv_in_order
 from salesmill.sources.rates import read_rates_or_default
 
+log = logging.getLogger(__name__)
+
 
 def read_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The transaction lines as text, with their order as ``seq``."""
-    return with_file_order(read_csv(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS))
+    return read_csv_in_order(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS)
 
 
 def read_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -33,3 +40,15 @@ def read_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
 def read_region_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The prepared country-to-region lookup, read as plain text so that the code ``NA`` survives."""
     return region_lookup(read_csv(spark, files.child(raw_dir, layout.RAW_REGIONS), ["country", "region"]))
+
+
+def with_guessed_layouts(spark: SparkSession, raw_dir: str, rules: CleaningRules) -> CleaningRules:
+    """``rules`` with the layout that reads the most sale times, and the one that reads the most signup times."""
+    sales = guess_layout(read_csv(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), ["ts"]), "ts")
+    signups = guess_layout(read_customers(spark, raw_dir), "signup_ts")
+    log.info("Guessed the layout %s for sales and %s for signups", sales, signups)
+    return replace(
+        rules,
+        timestamp_layouts=(sales,) if sales else rules.timestamp_layouts,
+        signup_layouts=(signups,) if signups else rules.signup_layouts,
+    )

@@ -5,15 +5,16 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill.core.transactions import STANDARD_RULES, CleaningRules
 from salesmill.jobs import layout
 from salesmill.jobs.counting import Counts
 from salesmill.jobs.extract import extract
-from salesmill.jobs.publish import publish, read_published
+from salesmill.jobs.publish import OUTPUT_SCHEMAS, publish, read_published
 from salesmill.jobs.report import run_report
 from salesmill.jobs.stage import run_stage
-from salesmill.jobs.transform import read_model, run_transform
+from salesmill.jobs.transform import read_model_table, run_transform
 from salesmill.operators.profiling import stack
 from salesmill.session import run_together
 from salesmill.sources import files
@@ -48,12 +49,13 @@ class DailyRun:
     def run(self, resume: bool = False) -> dict[str, Counts]:
         """Run the phases in order and return the row counts of each; none runs after one has failed.
 
-        With ``resume``, the phases that the last run on these folders and rules finished are skipped.
+        With ``resume``, a stopped run on the same folders and rules goes on after its last finished phase. If the
+        last run was not stopped, a new one starts.
         """
         note_path = files.child(self.output_dir, PROGRESS_NOTE)
         settings = {"raw_dir": str(self.raw_dir), "staging_dir": str(self.staging_dir), "rules": repr(self.rules)}
         note = files.read_note(self.spark, note_path) if resume else {}
-        if note.get("settings") != settings:
+        if note.get("settings") != settings or PHASES[-1] in note["finished"]:
             note = {"settings": settings, "finished": {}}
             files.write_note(self.spark, note_path, note)
         for phase in PHASES:
@@ -65,40 +67,40 @@ class DailyRun:
             log.info("Phase %s finished: %s", phase, note["finished"][phase])
         return note["finished"]
 
+    def run_phase(self, phase: str) -> Counts:
+        """Run one of :data:`PHASES` once, as a task of a scheduler that retries and resumes by itself."""
+        return getattr(self, phase)()
+
     def stage(self) -> Counts:
+        """Clean and profile the raw feeds."""
         return run_stage(self.spark, self.raw_dir, self.staging_dir, self.rules)
 
     def extract(self) -> Counts:
+        """Check that the four inputs of the fact table can be read."""
         return self._count(extract(self.spark, self.staging_dir, self.raw_dir))
 
     def transform(self) -> Counts:
+        """Build the fact table and the daily aggregate."""
         return run_transform(extract(self.spark, self.staging_dir, self.raw_dir), self.staging_dir)
 
     def publish(self) -> Counts:
-        return publish(read_model(self.spark, self.staging_dir), self.output_dir)
+        """Write both as CSV."""
+        tables = {name: read_model_table(self.spark, self.staging_dir, name) for name in OUTPUT_SCHEMAS}
+        return publish(tables, self.output_dir)
 
     def report(self) -> Counts:
+        """Write the findings, the report tables and the numbers behind the charts."""
         return self._count(run_report(self.spark, self.output_dir))
 
     def stored_totals(self) -> DataFrame:
         """The ``zone``, ``n_rows`` and ``total_usd`` of each staged table and output, measured on what is stored."""
-
-        def measure(zone: str, name: str, revenue: str | None = None) -> DataFrame:
-            if zone == "staging":
-                table = read_parquet(self.spark, files.child(self.staging_dir, name))
-            else:
-                table = read_published(self.spark, self.output_dir, name)
-            total = f"coalesce(sum({revenue}), 0)" if revenue else "double(NULL)"
-            return table.selectExpr(f"'{zone}' AS zone", "count(*) AS n_rows", f"{total} AS total_usd")
-
-        stored = (
-            ("staging", layout.STAGED_TRANSACTIONS, "amount_usd"),
-            ("staging", layout.STAGED_CUSTOMERS),
-            ("staging", layout.STAGED_PRODUCTS),
-            ("output", layout.FACTS, "amount_usd"),
-            ("output", layout.AGG_DAILY, "total_usd"),
-        )
-        return stack({table[1]: measure(*table) for table in stored}, "table_name")
+        totals = {
+            name: _measure(read_parquet(self.spark, files.child(self.staging_dir, name)), "staging")
+            for name in (layout.STAGED_TRANSACTIONS, layout.STAGED_CUSTOMERS, layout.STAGED_PRODUCTS)
+        }
+        for name in OUTPUT_SCHEMAS:
+            totals[name] = _measure(read_published(self.spark, self.output_dir, name), "output")
+        return stack(totals, "table_name")
 
     def _count(self, tables: dict[str, DataFrame]) -> Counts:
         return run_together(self.spark, {name: table.count for name, table in tables.items()})
@@ -106,11 +108,17 @@ class DailyRun:
     def _attempt(self, phase: str) -> Counts:
         for _ in range(self.retries):
             try:
-                return getattr(self, phase)()
+                return self.run_phase(phase)
             except Exception as error:
                 log.warning("Phase %s failed and is retried in %g s: %s", phase, self.retry_delay, error)
                 time.sleep(self.retry_delay)
-        return getattr(self, phase)()
+        return self.run_phase(phase)
+
+
+def _measure(table: DataFrame, zone: str) -> DataFrame:
+    revenue = next((name for name in ("amount_usd", "total_usd") if name in table.columns), None)
+    total = F.coalesce(F.sum(revenue), F.lit(0.0)) if revenue else F.lit(None).cast("double")
+    return table.select(F.lit(zone).alias("zone"), F.count("*").alias("n_rows"), total.alias("total_usd"))
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, staging_dir: str, output_dir: str) -> dict[str, Counts]:

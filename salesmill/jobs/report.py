@@ -31,11 +31,12 @@ def write_report(name: str, table: DataFrame, output_dir: str) -> DataFrame:
 def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Compute the few summaries that the reports share, and say how each report follows from them."""
     spark = rows.sparkSession
+    by_source = reports.sales_cube(rows, "region", "marketing_source")
     cube, pivot, daily, amounts = run_together(
         spark,
         {
             "cube": lambda: pin(reports.sales_cube(rows, *reports.INSIGHT_DIMENSIONS)),
-            "pivot": lambda: pin(reports.region_marketing_pivot(reports.sales_cube(rows, "region", "marketing_source"))),
+            "pivot": lambda: pin(reports.region_marketing_pivot(by_source)),
             "daily": lambda: pin(reports.daily_sales(agg_daily)),
             "amounts": lambda: frequency_table(rows, "amount_usd", by=["category"]),
         },

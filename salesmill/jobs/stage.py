@@ -9,6 +9,7 @@ from salesmill.analytics.customers import signup_cohorts
 from salesmill.analytics.reports import daily_sales, sales_cube
 from salesmill.core.lookups import stage_customers, stage_products
 from salesmill.core.transactions import (
+    CRITICAL_FIELDS,
     DEFECTS,
     STANDARD_RULES,
     CleaningRules,
@@ -18,6 +19,7 @@ from salesmill.core.transactions import (
     valid_lines,
 )
 from salesmill.functions.missing import unless_marker
+from salesmill.functions.quoting import quote_texts
 from salesmill.functions.status import UNKNOWN_STATUS
 from salesmill.jobs import layout, raw_folder
 from salesmill.jobs.counting import Counts, count_during
@@ -33,18 +35,24 @@ log = logging.getLogger(__name__)
 def write_staged_transactions(
     raw: DataFrame, rates: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Counts:
-    """Replace the staged transactions. Counts the lines read, dropped at each step and staged, and their statuses."""
+    """Replace the staged transactions.
+
+    Counts the lines read, dropped at each step and staged, the nulls in each critical field, and the statuses.
+    """
     path = files.child(staging_dir, layout.STAGED_TRANSACTIONS)
+    # Parsing makes unreadable fields null too, so the missing ones are flagged before it.
+    null_flags = {f"_null_{name}": unless_marker(name).isNull() for name in CRITICAL_FIELDS}
+    lines = convert_to_usd(first_lines(raw.withColumns(null_flags), rules), rates, rules)
     conditions = {
         **{defect: f"defect = '{defect}'" for defect in DEFECTS},
         "transactions_staged": "defect IS NULL",
+        **{flag.removeprefix("_"): flag for flag in null_flags},
         **{
-            f"status_{status}": f"status = '{status}' AND defect IS DISTINCT FROM 'critical_null'"
+            f"status_{status}": f"status = {quote_texts([status])} AND defect IS DISTINCT FROM 'critical_null'"
             for status in (*rules.status_spellings, UNKNOWN_STATUS)
         },
     }
-    lines = convert_to_usd(first_lines(raw, rules), rates, rules)
-    counts = count_during(lines, conditions, lambda counted: write_parquet(valid_lines(counted), path))
+    counts = count_during(lines, conditions, lambda rows: write_parquet(valid_lines(rows).drop(*null_flags), path))
     n_read = raw.count()
     n_first = counts["transactions_staged"] + sum(counts[defect] for defect in DEFECTS)
     counts = {"transactions_read": n_read, "duplicate": n_read - n_first, **counts}
@@ -52,12 +60,12 @@ def write_staged_transactions(
     return counts
 
 
-def write_staged_customers(raw: DataFrame, staging_dir: str) -> Counts:
+def write_staged_customers(raw: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES) -> Counts:
     """Replace the staged customers. Counts the rows and the countries that were filled in."""
     path = files.child(staging_dir, layout.STAGED_CUSTOMERS)
-    customers = stage_customers(raw.withColumn("_no_country", unless_marker("country").isNull()))
+    customers = stage_customers(raw.withColumn("_no_country", unless_marker("country").isNull()), rules.signup_layouts)
     conditions = {"customers_read": "true", "countries_filled": "_no_country"}
-    counts = count_during(customers, conditions, lambda counted: write_parquet(counted.drop("_no_country"), path))
+    counts = count_during(customers, conditions, lambda rows: write_parquet(rows.drop("_no_country"), path))
     log.info("Staged customers: %s", counts)
     return counts
 
@@ -66,7 +74,7 @@ def write_staged_products(raw: DataFrame, staging_dir: str) -> Counts:
     """Replace the staged products. Counts the rows and those left without a price."""
     path = files.child(staging_dir, layout.STAGED_PRODUCTS)
     conditions = {"products_read": "true", "products_without_price": "price_list IS NULL"}
-    counts = count_during(stage_products(raw), conditions, lambda counted: write_parquet(counted, path))
+    counts = count_during(stage_products(raw), conditions, lambda rows: write_parquet(rows, path))
     log.info("Staged products: %s", counts)
     return counts
 
@@ -82,7 +90,7 @@ def write_staging(
     """Replace all three staged tables from the raw feeds, side by side, and return all their counts."""
     writes = {
         "transactions": lambda: write_staged_transactions(transactions, rates, staging_dir, rules),
-        "customers": lambda: write_staged_customers(customers, staging_dir),
+        "customers": lambda: write_staged_customers(customers, staging_dir, rules),
         "products": lambda: write_staged_products(products, staging_dir),
     }
     written = run_together(transactions.sparkSession, writes)

@@ -8,33 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.core.facts import aggregate_daily, build_facts
 from salesmill.core.lookups import Lookups
 from salesmill.jobs import layout
-from salesmill.jobs.counting import Counts
+from salesmill.jobs.counting import Counts, count_written
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import read_parquet, write_parquet
+from salesmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def transform(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``fact_transactions`` and ``agg_daily`` as lazy tables, from the four that the extract phase hands on."""
+def transform(tables: Mapping[str, DataFrame], key_source: DataFrame | None = None) -> dict[str, DataFrame]:
+    """``fact_transactions`` and ``agg_daily`` as lazy tables, from the four that the extract phase hands on.
+
+    For ``key_source`` see :func:`salesmill.core.facts.enrich`.
+    """
     lookups = Lookups(tables["products"], tables["customers"], tables["country_region"])
-    facts = build_facts(tables["transactions"], lookups)
+    facts = build_facts(tables["transactions"], lookups, key_source)
     return {layout.FACTS: facts, layout.AGG_DAILY: aggregate_daily(facts)}
 
 
+def store_model_table(name: str, table: DataFrame, staging_dir: str) -> int:
+    """Replace one table of :func:`transform` as Parquet under ``model``, and log and return its row count."""
+    n_rows = count_written(table, write_parquet, files.child(staging_dir, layout.MODEL, name))
+    log.info("Built %s with %d rows", name, n_rows)
+    return n_rows
+
+
+def read_model_table(spark: SparkSession, staging_dir: str, name: str) -> DataFrame:
+    """A table stored by :func:`store_model_table`."""
+    return read_parquet(spark, files.child(staging_dir, layout.MODEL, name))
+
+
 def run_transform(tables: Mapping[str, DataFrame], staging_dir: str) -> Counts:
-    """Store both tables as Parquet under ``model`` and return their row counts.
+    """Store both tables and return their row counts.
 
     The joins run once: the aggregate is built from the stored facts, and a failed publish does not repeat them.
     """
-    facts = write_parquet(transform(tables)[layout.FACTS], files.child(staging_dir, layout.MODEL, layout.FACTS))
-    daily = write_parquet(aggregate_daily(facts), files.child(staging_dir, layout.MODEL, layout.AGG_DAILY))
-    counts = {layout.FACTS: facts.count(), layout.AGG_DAILY: daily.count()}
-    log.info("Transformed: %s", counts)
-    return counts
-
-
-def read_model(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
-    """The two tables stored by :func:`run_transform`."""
-    names = (layout.FACTS, layout.AGG_DAILY)
-    return {name: read_parquet(spark, files.child(staging_dir, layout.MODEL, name)) for name in names}
+    with scratch_scope():
+        n_facts = store_model_table(layout.FACTS, transform(tables)[layout.FACTS], staging_dir)
+    facts = read_model_table(tables["transactions"].sparkSession, staging_dir, layout.FACTS)
+    n_groups = store_model_table(layout.AGG_DAILY, aggregate_daily(facts), staging_dir)
+    return {layout.FACTS: n_facts, layout.AGG_DAILY: n_groups}

@@ -18,18 +18,16 @@ FEATURE_SLOTS = 4096
 
 def _currency_habits(cleaned: DataFrame) -> DataFrame:
     """Each buyer's most used currency and, if there are several, the least used."""
-    usage = cleaned.groupBy("customer_id", F.expr("upper(trim(currency)) AS currency")).count()
-    ranked = "if(currency IS NULL, NULL, struct(count, currency))"
-    return usage.groupBy("customer_id").agg(
-        F.expr(f"max({ranked}).currency AS main_currency"),
-        F.expr(f"nullif(min({ranked}).currency, max({ranked}).currency) AS second_currency"),
-    )
+    usage = cleaned.groupBy("customer_id", F.upper(F.trim("currency")).alias("currency")).count()
+    by_count = F.when(F.isnotnull("currency"), F.struct("count", "currency"))
+    most, least = F.max(by_count)["currency"], F.min(by_count)["currency"]
+    return usage.groupBy("customer_id").agg(most.alias("main_currency"), F.nullif(least, most).alias("second_currency"))
 
 
 def _listed_once(customers: DataFrame) -> DataFrame:
     """The customers with exactly one row. Counting by aggregate keeps a much repeated id out of any one task."""
     rows = customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
-        F.expr("count(*) AS n_rows"), F.expr("first(struct(country, signup_ts, marketing_source)) AS customer")
+        F.count("*").alias("n_rows"), F.first(F.struct("country", "signup_ts", "marketing_source")).alias("customer")
     )
     return rows.where("n_rows = 1").select("customer_id", "customer.*")
 
@@ -40,13 +38,13 @@ def impute_country(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
     ``split`` is ``unknown`` for the customers to be filled in, ``test`` for those held out, and ``train`` for those
     the model learns from. Without any of the last the prediction is null.
     """
-    split = f"""
-        CASE WHEN country = '{UNKNOWN}' THEN 'unknown'
-             WHEN day(signup_ts) >= {FIRST_TEST_DAY} THEN 'test'
-             ELSE 'train' END AS split
-    """
+    split = (
+        F.when(F.col("country") == UNKNOWN, "unknown")
+        .when(F.dayofmonth("signup_ts") >= FIRST_TEST_DAY, "test")
+        .otherwise("train")
+    )
     buyers = _listed_once(customers).join(_currency_habits(cleaned), "customer_id")
-    buyers = materialize(buyers.selectExpr("customer_id", "country", split, *FEATURES))
+    buyers = materialize(buyers.select("customer_id", "country", split.alias("split"), *FEATURES))
     training = buyers.where("split = 'train'")
     if training.isEmpty():
         return buyers.selectExpr("customer_id", "country", "split", "string(NULL) AS predicted_country")

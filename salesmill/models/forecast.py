@@ -3,13 +3,17 @@
 Single categories sell too little per day to show a pattern, so the model is fitted top-down: weekday factors and a
 trend for all sales together, divided among the categories by their recent shares. Every step is an aggregate of
 the daily aggregate, and windows run over one row per calendar day.
+
+Dates are numbered as ``day``: 0 is the last training day, and the held-out days count from 1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salesmill.analytics.spikes import every_day
-from salesmill.sources.scratch import pin
+from salesmill.operators.calendar import every_day
+from salesmill.sources.scratch import literal_table, pin
+
+BACKTEST = {"category": "string", "date": "date", "actual": "bigint", "baseline": "double", "forecast": "double"}
 
 # The age in days at which a day counts half as much as the last training day.
 TREND_HALF_LIFE = 42
@@ -18,43 +22,80 @@ SHARE_HALF_LIFE = 180
 # Each forecast day adds this share of the previous day's growth, so a trend fades instead of running away.
 TREND_DAMPING = 0.97
 
+# Training days must spread over clearly more than this many days before their slope counts in full.
+MIN_TREND_SPREAD = 7
+
 # Peaks and outages count at most this factor away from the median of their surrounding four weeks.
 OUTLIER_FACTOR = 1.5
 
 
-def _overall_forecast(days: DataFrame) -> DataFrame:
-    """The expected total for every held-out date, from all days numbered by ``day``: 0 is the last training day."""
-    known = days.selectExpr("date", "day", "if(day <= 0, double(n), NULL) AS n")
-    week = "OVER (ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
-    smoothed = known.selectExpr("*", f"if(count(n) {week} = 7, avg(n) {week}, NULL) AS week_mean")
-    # A weekday's factor compares it with its surrounding weeks; one made-up sale on each side keeps it positive.
-    weekday = "OVER (PARTITION BY weekday(date))"
-    capped = f"if(week_mean IS NULL, 0, least(n, 2 * week_mean + 3 * sqrt(week_mean)))"
-    seasonal = smoothed.selectExpr(
-        "*", f"(sum({capped}) {weekday} + 1) / (coalesce(sum(week_mean) {weekday}, 0) + 1) AS factor"
-    )
-    month = "OVER (ORDER BY day ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)"
-    levels = seasonal.selectExpr("*", "n / factor AS level", f"percentile(n / factor, 0.5) {month} AS usual")
-    chance = "3 * sqrt(usual + 1)"
-    tamed = f"greatest(least(level, usual * {OUTLIER_FACTOR} + {chance}), usual / {OUTLIER_FACTOR} - {chance})"
-    points = levels.selectExpr(
-        "date",
-        "day",
-        "factor",
-        f"if(day <= 0, {tamed}, 0) AS y",
-        f"if(day <= 0, factor * pow(2, day / {TREND_HALF_LIFE}), 0) AS w",
-    )
-    centred = points.selectExpr(
-        "*", "sum(w * day) OVER () / sum(w) OVER () AS mean_day", "sum(w * y) OVER () / sum(w) OVER () AS mean_y"
-    )
-    # The added week squared holds the slope near 0 while there are only a few training days.
-    slope = "sum(w * (day - mean_day) * (y - mean_y)) OVER () / sum(w * (pow(day - mean_day, 2) + 49)) OVER ()"
-    ahead = f"{TREND_DAMPING}D * (1 - pow({TREND_DAMPING}D, day)) / (1 - {TREND_DAMPING}D)"
-    return (
-        centred.selectExpr("*", f"{slope} AS slope", "count_if(day <= 0) OVER () AS n_training_days")
-        .where("day > 0")
-        .selectExpr("day", "date", "n_training_days", f"greatest(mean_y + slope * ({ahead} - mean_day), 0) * factor AS total")
+def _days_around(reach: int) -> WindowSpec:
+    return Window.orderBy("day").rowsBetween(-reach, reach)
+
+
+def _in_training(value: Column) -> Column:
+    return F.when(F.col("day") <= 0, value)
+
+
+def _recency(half_life: int) -> Column:
+    return F.pow(2.0, F.col("day") / half_life)
+
+
+def _by_chance(expected_count: Column) -> Column:
+    """How far a count may stray by chance alone: three standard deviations of a Poisson variable."""
+    return 3 * F.sqrt(expected_count)
+
+
+def _with_weekday_factors(days: DataFrame) -> DataFrame:
+    """Add the ``factor`` by which each date's weekday outsells the weeks around it."""
+    week = _days_around(3)
+    days = days.withColumn("week_mean", F.when(F.count("n").over(week) == 7, F.avg("n").over(week)))
+    week_mean, weekday = F.col("week_mean"), Window.partitionBy(F.weekday("date"))
+    without_peaks = F.when(week_mean.isNotNull(), F.least("n", 2 * week_mean + _by_chance(week_mean)))
+    sold, usual = (F.zeroifnull(F.sum(count).over(weekday)) for count in (without_peaks, week_mean))
+    # One sale is added on each side to keep the factor positive.
+    return days.withColumn("factor", (sold + 1) / (usual + 1))
+
+
+def _with_levels(days: DataFrame) -> DataFrame:
+    """Add each training day's ``level``: its count without the weekday's factor, and with outliers held in."""
+    level, usual = F.col("n") / F.col("factor"), F.col("usual")
+    highest = usual * OUTLIER_FACTOR + _by_chance(usual + 1)
+    lowest = usual / OUTLIER_FACTOR - _by_chance(usual + 1)
+    days = days.withColumn("usual", F.percentile(level, 0.5).over(_days_around(14)))
+    return days.withColumn("level", _in_training(F.greatest(F.least(level, highest), lowest)))
+
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    """Add the ``trend``: a least-squares line through the levels that favours recent days, damped from day 0 on."""
+    weight, all_days = _in_training(F.col("factor") * _recency(TREND_HALF_LIFE)), Window.partitionBy()
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(all_days) / F.sum(weight).over(all_days)
+
+    day, level, mean_day, mean_level = map(F.col, ("day", "level", "mean_day", "mean_level"))
+    slope = mean((day - mean_day) * (level - mean_level)) / (mean((day - mean_day) ** 2) + MIN_TREND_SPREAD**2)
+    damped_day = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, day)) / (1 - TREND_DAMPING)
+    days = days.withColumns({"mean_day": mean(day), "mean_level": mean(level)})
+    return days.withColumn("trend", mean_level + slope * (damped_day - mean_day))
+
+
+def _overall_forecast(counts: DataFrame) -> DataFrame:
+    """The ``date`` and the expected ``total`` of all categories for every held-out ``day``."""
+    days = counts.withColumn("n", _in_training(F.col("n").cast("double")))
+    fitted = days.transform(_with_weekday_factors).transform(_with_levels).transform(_with_trend)
+    total = F.greatest("trend", F.lit(0.0)) * F.col("factor")
+    return fitted.where("day > 0").select("day", "date", total.alias("total"))
+
+
+def _category_shares(counts: DataFrame) -> DataFrame:
+    """Each category's count on the training days (``n_training``) and its recent ``share`` of all sales."""
+    categories = counts.groupBy("category").agg(
+        F.zeroifnull(F.sum(_in_training(F.col("n")))).alias("n_training"),
+        F.sum(_in_training(F.col("n") * _recency(SHARE_HALF_LIFE))).alias("recent"),
     )
+    share = F.try_divide("recent", categories.select(F.sum("recent")).scalar())
+    return categories.select("category", "n_training", F.zeroifnull(share).alias("share"))
 
 
 def backtest_daily_transactions(agg_daily: DataFrame, horizon: int = 28) -> DataFrame:
@@ -63,25 +104,24 @@ def backtest_daily_transactions(agg_daily: DataFrame, horizon: int = 28) -> Data
     Gives the ``actual`` count, the ``forecast`` and, as a ``baseline`` to beat, the category's mean per training
     day. Days without sales count as 0. There are no rows without a training day.
     """
-    counts = pin(agg_daily.groupBy("category", "date").agg(F.expr("sum(n_transactions) AS n")))
-    last_training_date = counts.selectExpr(f"date_sub(max(date), {horizon})").scalar()
-    day = F.datediff("date", last_training_date)
-
-    days = every_day(counts.groupBy("date").agg(F.expr("sum(n) AS n"))).withColumn("day", day)
-    trainable = days.withColumn("first_day", F.expr("min(day) OVER ()")).where("first_day <= 0")
-    overall = _overall_forecast(trainable)
+    counts = pin(agg_daily.groupBy("category", "date").agg(F.sum("n_transactions").alias("n")))
+    first, last = counts.select(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    if first is None or last - first < horizon:
+        return literal_table(agg_daily.sparkSession, [], BACKTEST)
+    n_training_days = last - first + 1 - horizon
+    day = F.unix_date("date") - (last - horizon)
 
+    overall = _overall_forecast(every_day(counts.groupBy("date").agg(F.sum("n").alias("n"))).withColumn("day", day))
     counts = counts.select("category", day.alias("day"), "n")
-    categories = counts.groupBy("category").agg(
-        F.expr("sum(if(day <= 0, n, 0)) AS n_training"),
-        F.expr(f"sum(if(day <= 0, n * pow(2, day / {SHARE_HALF_LIFE}), 0)) AS recent"),
-    )
-    share = F.coalesce(F.try_divide("recent", categories.selectExpr("sum(recent)").scalar()), F.lit(0.0))
-    slots = categories.withColumn("share", share).withColumn("day", F.expr(f"explode(sequence(1, {horizon}))"))
-    return slots.join(overall, "day").join(counts, ["category", "day"], "left").selectExpr(
-        "category",
-        "date",
-        "coalesce(n, 0) AS actual",
-        "n_training / n_training_days AS baseline",
-        "share * total AS forecast",
+    slots = _category_shares(counts).withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return (
+        slots.join(overall, "day")
+        .join(counts, ["category", "day"], "left")
+        .select(
+            "category",
+            "date",
+            F.zeroifnull("n").alias("actual"),
+            (F.col("n_training") / n_training_days).alias("baseline"),
+            (F.col("share") * F.col("total")).alias("forecast"),
+        )
     )

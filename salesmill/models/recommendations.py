@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.analytics.baskets import category_names, co_purchases, distinct_baskets
@@ -10,6 +10,25 @@ from salesmill.operators.joins import join_lookup
 from salesmill.sources.scratch import materialize
 
 
+def _score_baskets(distinct: DataFrame, names: list[str]) -> DataFrame:
+    """Each distinct basket with the ``scores`` of all ``names``."""
+    owned = distinct.select("categories", F.explode("categories").alias("category"))
+    affinities = join_lookup(owned, materialize(co_purchases(distinct, names)), "category", spread_by="categories")
+    summed_shares = Summarizer.sum(F.col("together"), 1 / F.col("n_buyers"))
+    return affinities.groupBy("categories").agg(vector_to_array(summed_shares).alias("scores"))
+
+
+def _best_offers(names: list[str], k: int) -> Column:
+    """The ``k`` categories outside a scored basket with the highest scores; ties go to the first name."""
+
+    def candidate(score: Column, name: Column) -> Column:
+        return F.struct((-F.round(score, 12)).alias("rank"), name.alias("name"))
+
+    candidates = F.zip_with("scores", F.lit(names), candidate)
+    lacking = F.filter(candidates, lambda offer: ~F.array_contains("categories", offer["name"]))
+    return F.slice(F.sort_array(lacking), 1, k)["name"]
+
+
 def recommend(baskets: DataFrame, k: int = 3) -> DataFrame:
     """Each row of ``baskets`` once per recommended ``category`` that it lacks, with ``position`` 1 for the best.
 
@@ -20,30 +39,25 @@ def recommend(baskets: DataFrame, k: int = 3) -> DataFrame:
     names = category_names(distinct)
     if not names:
         return baskets.selectExpr("*", "0L AS position", "'' AS category").limit(0)
-    owned = distinct.selectExpr("categories", "explode(categories) AS category")
-    affinities = join_lookup(owned, materialize(co_purchases(distinct, names)), "category", spread_by="categories")
-    scored = affinities.groupBy("categories").agg(
-        vector_to_array(Summarizer.sum(F.col("together"), F.expr("1 / n_buyers"))).alias("scores")
-    )
-    candidates = "zip_with(scores, names, (score, name) -> struct(-round(score, 12) AS rank, name))"
-    best = f"slice(sort_array(filter({candidates}, c -> NOT array_contains(categories, c.name))), 1, {k}).name"
-    offers = materialize(scored.withColumn("names", F.lit(names)).selectExpr("categories", f"{best} AS offers"))
+    offers = materialize(_score_baskets(distinct, names).select("categories", _best_offers(names, k).alias("offers")))
     return (
         join_lookup(baskets, offers, "categories", spread_by="customer_id", how="inner")
-        .selectExpr(*baskets.columns, "posexplode(offers) AS (position, category)")
-        .withColumn("position", F.expr("position + 1L"))
+        .select(*baskets.columns, F.posexplode("offers").alias("position", "category"))
+        .withColumn("position", F.col("position").cast("bigint") + 1)
     )
 
 
 def backtest_recommendations(rows: DataFrame, held_out_days: int = 60, k: int = 3) -> DataFrame:
     """Recommend from all but the last ``held_out_days``, and mark as ``hit`` what the customer then bought."""
     purchases = materialize(
-        rows.groupBy("customer_id", "category").agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
+        rows.groupBy("customer_id", "category").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
-    cutoff = purchases.selectExpr(f"date_sub(max(last_date), {held_out_days})").scalar()
-    baskets = purchases.withColumn("cutoff", cutoff).groupBy("customer_id").agg(
-        F.expr("sort_array(collect_list(category) FILTER (WHERE first_date <= cutoff)) AS categories"),
-        F.expr("collect_list(category) FILTER (WHERE last_date > cutoff) AS bought_later"),
+    last_history_date = purchases.select(F.date_sub(F.max("last_date"), held_out_days)).scalar()
+    category, cutoff = F.col("category"), F.col("cutoff")
+    customers = purchases.withColumn("cutoff", last_history_date).groupBy("customer_id")
+    baskets = customers.agg(
+        F.sort_array(F.collect_list(F.when(F.col("first_date") <= cutoff, category))).alias("categories"),
+        F.collect_list(F.when(F.col("last_date") > cutoff, category)).alias("bought_later"),
     )
-    recommendations = recommend(materialize(baskets.where("size(categories) > 0")), k)
-    return recommendations.selectExpr("customer_id", "position", "category", "array_contains(bought_later, category) AS hit")
+    offers = recommend(materialize(baskets.where(F.size("categories") > 0)), k)
+    return offers.select("customer_id", "position", category, F.array_contains("bought_later", category).alias("hit"))

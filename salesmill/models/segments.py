@@ -2,25 +2,37 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.sources.scratch import materialize
 
 MEASURES = ("recency_days", "n_transactions", "total_usd")
 
+# Clustering ends once no centre moves by more than this many standard deviations.
+SETTLED_DISTANCE = 0.003
+MAX_ITERATIONS = 300
+
 
 def buying_profiles(staged: DataFrame) -> DataFrame:
     """Per buyer: the days from their last purchase to the last of all, their transactions and their revenue."""
     buyers = materialize(
         staged.groupBy("customer_id").agg(
-            F.expr("max(date) AS last_date"), F.expr("count(*) AS n_transactions"), F.expr("sum(amount_usd) AS total_usd")
+            F.unix_date(F.max("date")).alias("last_day"),
+            F.count("*").alias("n_transactions"),
+            F.sum("amount_usd").alias("total_usd"),
         )
     )
-    (latest,) = buyers.selectExpr("coalesce(unix_date(max(last_date)), 0)").first()
-    return buyers.selectExpr(
-        "customer_id", f"{latest}L - unix_date(last_date) AS recency_days", "n_transactions", "total_usd"
-    )
+    (latest_day,) = buyers.select(F.max("last_day")).first()
+    recency = (F.lit(latest_day) - F.col("last_day")).cast("bigint")
+    return buyers.select("customer_id", recency.alias("recency_days"), "n_transactions", "total_usd")
+
+
+def _standardised_logarithms(profiles: DataFrame) -> list[Column]:
+    """One feature with mean 0 and variance 1 for each measure that differs between customers."""
+    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    scales = profiles.select([F.array(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logarithms])
+    return [(x - mean) / std for x, (mean, std) in zip(logarithms, scales.first()) if std]
 
 
 def customer_segments(staged: DataFrame, n_segments: int = 5, seed: int = 1) -> DataFrame:
@@ -29,18 +41,14 @@ def customer_segments(staged: DataFrame, n_segments: int = 5, seed: int = 1) ->
     The measures are long-tailed, so they are clustered as standardised logarithms.
     """
     profiles = buying_profiles(staged)
-    logarithms = [f"ln(1 + greatest({name}, 0))" for name in MEASURES]
-    scales = profiles.selectExpr(
-        *(f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logarithms)
-    ).first()
-    standardised = [f"({x} - {mean!r}D) / {std!r}D" for x, (mean, std) in zip(logarithms, scales) if std]
-    if not standardised:
-        return profiles.selectExpr("*", "0L AS segment")
-
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
-    model = KMeans(k=n_segments, seed=seed, maxIter=300, tol=0.003).fit(points)
+    features = _standardised_logarithms(profiles)
+    if not features:
+        return profiles.withColumn("segment", F.lit(0).cast("bigint"))
+
+    points = profiles.withColumn("features", array_to_vector(F.array(features)))
+    model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE).fit(points)
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
-    numbers = [by_spending.index(cluster) for cluster in range(len(centres))]
-    segment = F.get(F.lit(numbers), "prediction").cast("bigint")
+    segment_of_cluster = [by_spending.index(cluster) for cluster in range(len(centres))]
+    segment = F.get(F.lit(segment_of_cluster), "prediction").cast("bigint")
     return model.transform(points).select("customer_id", *MEASURES, segment.alias("segment"))

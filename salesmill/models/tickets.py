@@ -1,20 +1,36 @@
 """What a transaction is usually worth, and which values cannot be right."""
 
-import math
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import join_lookup
-from salesmill.operators.quantiles import frequency_table
-from salesmill.sources.scratch import literal_table, materialize, pin
+from salesmill.operators.quantiles import frequency_table, weighted_mean, weighted_std
+from salesmill.sources.scratch import materialize, pin
 
 IS_PRICED = "amount_usd > 0 AND price_list > 0"
 
-MIXTURE = {"component": "string", "weight": "double", "mean": "double", "std": "double", "n": "bigint"}
-MIN_MIXTURE_STD = 0.01
+
+def _clipping_state(kept: DataFrame) -> DataFrame:
+    """Per category: the result so far, and the ``centre``, ``std`` and extremes of the kept amounts' logarithms.
+
+    Each row of ``kept`` carries the ``n_start``, ``n_rounds`` and ``centre`` of its category's previous state.
+    """
+    logarithm = F.col("logarithm")
+    state = kept.groupBy("category").agg(
+        F.coalesce(F.max("n_start"), F.sum("weight")).alias("n_start"),
+        F.sum("weight").alias("n_kept"),
+        (F.max("n_rounds") + 1).alias("n_rounds"),
+        weighted_mean(F.col("value")).alias("mean_usd"),
+        F.min("value").alias("min_usd"),
+        F.max("value").alias("max_usd"),
+        weighted_mean(logarithm).alias("centre"),
+        weighted_std(logarithm - F.col("centre")).alias("std"),
+        F.min(logarithm).alias("low"),
+        F.max(logarithm).alias("high"),
+    )
+    return pin(state)
 
 
 def clipped_ticket_stats(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -25,92 +41,18 @@ def clipped_ticket_stats(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
     have not settled yet, and carries one row per category to the next.
     """
     amounts = frequency_table(rows.where("amount_usd > 0"), "amount_usd", by=["category"])
-    amounts = amounts.withColumn("v", F.expr("ln(value)"))
-    left = amounts.selectExpr("*", "0D AS centre", "-1L AS n_rounds", "bigint(NULL) AS n_start")
-    has_outlier = f"low < high AND greatest(abs(low - centre), abs(high - centre)) > {deviations!r}D * std"
-    settled = []
-    while True:
-        state = pin(_clipping_state(left))
-        settled.append(state.where(f"NOT ({has_outlier})"))
-        unsettled = state.where(has_outlier)
-        if unsettled.isEmpty():
-            break
-        left = join_lookup(amounts, unsettled, "category", spread_by="value", how="inner").where(
-            f"v >= low AND v <= high AND abs(v - centre) <= {deviations!r}D * std"
-        )
-    return reduce(DataFrame.unionByName, settled).drop("centre", "std", "low", "high")
-
-
-def _clipping_state(left: DataFrame) -> DataFrame:
-    """Summarise the amounts left per category. Squares are taken around the previous mean to keep their precision."""
-    squares = "sum(weight * (v - centre) * (v - centre)) - pow(sum(weight * (v - centre)), 2) / sum(weight)"
-    return left.groupBy("category").agg(
-        F.expr("coalesce(max(n_start), sum(weight)) AS n_start"),
-        F.expr("sum(weight) AS n_kept"),
-        F.expr("max(n_rounds) + 1 AS n_rounds"),
-        F.expr("sum(weight * value) / sum(weight) AS mean_usd"),
-        F.expr("min(value) AS min_usd"),
-        F.expr("max(value) AS max_usd"),
-        F.expr("sum(weight * v) / sum(weight) AS centre"),
-        F.expr(f"sqrt(try_divide(greatest({squares}, 0), sum(weight) - 1)) AS std"),
-        F.expr("min(v) AS low"),
-        F.expr("max(v) AS high"),
-    )
-
-
-@dataclass(frozen=True)
-class _Component:
-    name: str
-    weight: float
-    mean: float
+    amounts = amounts.withColumn("logarithm", F.ln("value"))
 
-    def log_density(self, std: float) -> str:
-        """SQL for the log of the weighted density at ``value``, less the term that all components share."""
-        if self.weight == 0:
-            return "double('-inf')"
-        return f"({math.log(self.weight)!r}D - {self.offset} * {self.offset} / {2 * std * std!r}D)"
+    logarithm, centre, low, high = map(F.col, ("logarithm", "centre", "low", "high"))
+    limit = deviations * F.col("std")
+    has_outlier = (low < high) & (F.greatest(centre - low, high - centre) > limit)
+    stays = logarithm.between(low, high) & (F.abs(logarithm - centre) <= limit)
 
-    @property
-    def offset(self) -> str:
-        return f"(value - ({self.mean!r}D))"
-
-
-def _improve_mixture(
-    ratios: DataFrame, n: int, components: list[_Component], std: float
-) -> tuple[list[_Component], float]:
-    """One expectation-maximisation step, as a single aggregate of three sums per component."""
-    first, second = components
-    memberships = ratios.selectExpr("*", f"{second.log_density(std)} - {first.log_density(std)} AS odds").selectExpr(
-        "value", f"weight / (1 + exp(odds)) AS {first.name}", f"weight / (1 + exp(-odds)) AS {second.name}"
-    )
-    sums = memberships.selectExpr(
-        *(
-            f"array(sum({c.name}), sum({c.name} * {c.offset}), sum({c.name} * {c.offset} * {c.offset}))"
-            for c in components
-        )
-    ).first()
-    improved, squares = [], 0.0
-    for component, (mass, offsets, squared_offsets) in zip(components, sums):
-        shift = offsets / mass if mass else 0.0
-        improved.append(_Component(component.name, mass / n, component.mean + shift))
-        squares += squared_offsets - mass * shift * shift
-    return improved, max(math.sqrt(max(squares, 0.0) / n), MIN_MIXTURE_STD)
-
-
-def amount_scale_mixture(rows: DataFrame, iterations: int = 20) -> DataFrame:
-    """Estimate the share of tickets about a hundred times their list price, the trace of a lost decimal comma.
-
-    Fits an ``ordinary`` and an ``inflated`` Gaussian with one shared deviation to log10(amount_usd / price_list).
-    """
-    spark = rows.sparkSession
-    ratios = frequency_table(rows.where(IS_PRICED), F.expr("log10(try_divide(amount_usd, price_list))"))
-    (n,) = ratios.selectExpr("sum(weight)").first()
-    if not n:
-        return literal_table(spark, [], MIXTURE)
-    components, std = [_Component("ordinary", 0.5, 0.0), _Component("inflated", 0.5, 2.0)], 0.5
-    for _ in range(iterations):
-        components, std = _improve_mixture(ratios, n, components, std)
-    return literal_table(spark, [(c.name, c.weight, c.mean, std, n) for c in components], MIXTURE)
+    states = [_clipping_state(amounts.selectExpr("*", "bigint(NULL) AS n_start", "-1L AS n_rounds", "0D AS centre"))]
+    while not (unsettled := states[-1].where(has_outlier)).isEmpty():
+        candidates = join_lookup(amounts, unsettled, "category", spread_by="value", how="inner")
+        states.append(_clipping_state(candidates.where(stays)))
+    return reduce(DataFrame.unionByName, states).where(~has_outlier).drop("centre", "std", "low", "high")
 
 
 def ticket_price_model(rows: DataFrame) -> DataFrame:
@@ -118,20 +60,15 @@ def ticket_price_model(rows: DataFrame) -> DataFrame:
 
     The line and its ``residual_std`` are null with fewer than three rows or a single list price.
     """
-    points = rows.where(IS_PRICED).selectExpr("category", "price_list", "ln(price_list) AS x", "ln(amount_usd) AS y")
-    fits = points.groupBy("category").agg(
-        F.expr("count(*) AS n"),
-        F.expr("count(*) >= 3 AND min(price_list) < max(price_list) AS fitted"),
-        F.expr("regr_intercept(y, x) AS intercept"),
-        F.expr("regr_slope(y, x) AS slope"),
-        F.expr("regr_syy(y, x) - regr_slope(y, x) * regr_sxy(y, x) AS squares"),
-    )
-    return fits.selectExpr(
-        "category",
-        "n",
-        "if(fitted, intercept, NULL) AS intercept",
-        "if(fitted, slope, NULL) AS slope",
-        "if(fitted, sqrt(greatest(squares, 0) / (n - 2)), NULL) AS residual_std",
+    points = rows.where(IS_PRICED).withColumns({"x": F.ln("price_list"), "y": F.ln("amount_usd")})
+    n, slope = F.count("*"), F.regr_slope("y", "x")
+    can_fit = (n >= 3) & (F.min("price_list") < F.max("price_list"))
+    squared_residuals = F.greatest(F.regr_syy("y", "x") - slope * F.regr_sxy("y", "x"), F.lit(0.0))
+    return points.groupBy("category").agg(
+        n.alias("n"),
+        F.when(can_fit, F.regr_intercept("y", "x")).alias("intercept"),
+        F.when(can_fit, slope).alias("slope"),
+        F.when(can_fit, F.sqrt(squared_residuals / (n - 2))).alias("residual_std"),
     )
 
 
@@ -141,11 +78,7 @@ def implausible_tickets(rows: DataFrame, deviations: float = 4.0) -> DataFrame:
     tickets = materialize(rows.where(IS_PRICED).select(*columns))
     # A line that fits perfectly leaves only floating-point noise, which is no yardstick.
     lines = pin(ticket_price_model(tickets).where("residual_std > 1e-6"))
-    expected = "intercept + slope * ln(price_list)"
-    return (
-        join_lookup(tickets, lines, "category", spread_by="txn_id", how="inner")
-        .selectExpr(
-            *columns, f"exp({expected}) AS expected_usd", f"(ln(amount_usd) - ({expected})) / residual_std AS score"
-        )
-        .where(f"abs(score) > {deviations!r}D")
-    )
+    expected = F.col("intercept") + F.col("slope") * F.ln("price_list")
+    score = (F.ln("amount_usd") - expected) / F.col("residual_std")
+    outliers = join_lookup(tickets, lines, "category", spread_by="txn_id", how="inner").where(F.abs(score) > deviations)
+    return outliers.select(*columns, F.exp(expected).alias("expected_usd"), score.alias("score"))

@@ -9,8 +9,8 @@ from salesmill.sources.scratch import materialize, pin
 
 BOX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_LOWER_FENCE = "q1 - 1.5D * (q3 - q1)"
-_UPPER_FENCE = "q3 + 1.5D * (q3 - q1)"
+# How far the fences lie outside the box, in interquartile ranges.
+FENCE_DISTANCE = 1.5
 
 
 def _with_group_figures(rows: DataFrame, figures: DataFrame, group: str, value: str) -> DataFrame:
@@ -18,13 +18,16 @@ def _with_group_figures(rows: DataFrame, figures: DataFrame, group: str, value:
 
 
 def _add_whiskers(weighted: DataFrame, boxes: DataFrame, group: str) -> DataFrame:
-    # No value lies between a fence and its whisker, so outliers are counted in the same pass.
-    return _with_group_figures(weighted, pin(boxes), group, "value").groupBy(group).agg(
-        F.expr("sum(weight) AS n"),
-        *(F.expr(f"max({name}) AS {name}") for name in BOX),
-        F.expr(f"least(min(value) FILTER (WHERE value >= {_LOWER_FENCE}), max(q1)) AS whisker_lo"),
-        F.expr(f"greatest(max(value) FILTER (WHERE value <= {_UPPER_FENCE}), max(q3)) AS whisker_hi"),
-        F.expr(f"sum(if(value < {_LOWER_FENCE} OR value > {_UPPER_FENCE}, weight, 0)) AS n_outliers"),
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    too_low, too_high = value < q1 - FENCE_DISTANCE * (q3 - q1), value > q3 + FENCE_DISTANCE * (q3 - q1)
+    groups = _with_group_figures(weighted, pin(boxes), group, "value").groupBy(group)
+    return groups.agg(
+        F.sum("weight").alias("n"),
+        *(F.max(name).alias(name) for name in BOX),
+        F.least(F.min(F.when(~too_low, value)), F.max(q1)).alias("whisker_lo"),
+        F.greatest(F.max(F.when(~too_high, value)), F.max(q3)).alias("whisker_hi"),
+        # No value lies between a fence and its whisker, so outliers are counted in the same pass.
+        F.sum(F.when(too_low | too_high, F.col("weight")).otherwise(0)).alias("n_outliers"),
     )
 
 
@@ -38,20 +41,20 @@ def boxplot(frequencies: DataFrame, group: str) -> DataFrame:
 
 def estimated_boxplot(rows: DataFrame, group: str, value: str, rank_error: float = 0.001) -> DataFrame:
     """:func:`boxplot` from sketched quartiles, without shuffling the values. Whiskers are exact for those quartiles."""
-    values = materialize(rows.selectExpr(group, f"{value} AS value").where("value IS NOT NULL"))
+    values = materialize(rows.select(group, F.col(value).alias("value")).where("value IS NOT NULL"))
     boxes = estimated_quantiles(values, "value", BOX, rank_error, by=[group])
-    return _add_whiskers(values.selectExpr("*", "1L AS weight"), boxes, group)
+    return _add_whiskers(values.withColumn("weight", F.lit(1)), boxes, group)
 
 
 def outside_whiskers(rows: DataFrame, boxes: DataFrame, group: str, value: str) -> DataFrame:
     """The rows strictly beyond a whisker of their group in ``boxes``, with the ``side`` and the ``whisker`` passed."""
-    whiskers = pin(boxes.select(group, "whisker_lo", "whisker_hi"))
-    is_low = f"{value} < whisker_lo"
-    return (
-        _with_group_figures(rows, whiskers, group, value)
-        .where(f"{is_low} OR {value} > whisker_hi")
-        .selectExpr("*", f"if({is_low}, 'low', 'high') AS side", f"if({is_low}, whisker_lo, whisker_hi) AS whisker")
-        .drop("whisker_lo", "whisker_hi")
+    low, high = F.col("whisker_lo"), F.col("whisker_hi")
+    is_low, is_high = F.col(value) < low, F.col(value) > high
+    outliers = _with_group_figures(rows, pin(boxes.select(group, low, high)), group, value).where(is_low | is_high)
+    return outliers.select(
+        *rows.columns,
+        F.when(is_low, "low").otherwise("high").alias("side"),
+        F.when(is_low, low).otherwise(high).alias("whisker"),
     )
 
 
@@ -62,4 +65,4 @@ def group_thresholds(rows: DataFrame, group: str, value: str, probability: float
 
 def above_threshold(rows: DataFrame, thresholds: DataFrame, group: str, value: str) -> DataFrame:
     """The rows strictly above their group's ``threshold``, which is added. A group without one gives no rows."""
-    return _with_group_figures(rows, thresholds, group, value).where(f"{value} > threshold")
+    return _with_group_figures(rows, thresholds, group, value).where(F.col(value) > F.col("threshold"))

@@ -20,12 +20,12 @@ def keep_first(rows: DataFrame, key: str, order: Sequence[Column | str]) -> Data
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys on more than one row, each with its ``first_seq`` and ``n_copies``. Works on streams too."""
-    copies = rows.groupBy(key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS n_copies"))
+    copies = rows.groupBy(key).agg(F.min("seq").alias("first_seq"), F.count("*").alias("n_copies"))
     return copies.where("n_copies > 1")
 
 
 def mark_repeats(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` with their key's ``n_copies`` in ``repeated``, and ``is_repeat`` if one of those has a lower ``seq``.
+    """All ``rows`` with their key's ``n_copies`` in ``repeated``, and ``is_repeat`` if a copy has a lower ``seq``.
 
     A window would gather every copy of a hot key in one task; a join with :func:`repeated_keys` can be salted.
     """

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.quantiles import moments
@@ -21,46 +21,59 @@ EXACT_TERMS = 17
 ESTIMATE_TERMS = 3
 
 
+def _sum_per_slot(rows: DataFrame, slot: Column, amount: Column, n_slots: int) -> DataFrame:
+    """The ``total`` of ``amount`` for every ``slot`` from 0 to ``n_slots - 1``, which is 0 for a slot without rows."""
+    zeros = rows.sparkSession.range(n_slots, numPartitions=1).select("id", F.lit(0))
+    amounts = rows.select(slot.alias("slot"), amount.alias("amount")).union(zeros)
+    return amounts.groupBy("slot").agg(F.sum("amount").alias("total"))
+
+
 def histogram(frequencies: DataFrame, bins: int) -> DataFrame:
     """``bins`` equal-width bins from the smallest to the largest value, empty ones included.
 
     The last bin includes the maximum. A single distinct value gets a range of 0.5 to either side.
     """
-    low, high = frequencies.selectExpr("min(value)", "max(value)").first()
+    low, high = frequencies.select(F.min("value"), F.max("value")).first()
     if low is None:
         return literal_table(frequencies.sparkSession, [], HISTOGRAM)
     if low == high:
         low, high = low - 0.5, high + 0.5
-    start, span = f"({low!r}D)", f"({high!r}D - {low!r}D)"
-    counted = frequencies.selectExpr(
-        f"least(floor(try_divide(value - {start}, {span}) * {bins}), {bins - 1}) AS bin", "weight"
-    )
-    empty_bins = frequencies.sparkSession.range(bins, numPartitions=1).selectExpr("id AS bin", "0L AS weight")
-    counts = counted.unionByName(empty_bins).groupBy("bin").agg(F.expr("sum(weight) AS n"))
-    return counts.selectExpr(
-        "bin", f"{start} + {span} * bin / {bins} AS lo", f"{start} + {span} * (bin + 1) / {bins} AS hi", "n"
-    )
+    span = high - low
+
+    share_of_span = F.try_divide(F.col("value") - low, F.lit(span))
+    counts = _sum_per_slot(frequencies, F.least(F.floor(share_of_span * bins), F.lit(bins - 1)), F.col("weight"), bins)
+    slot = F.col("slot")
+    return counts.select(slot, low + span * slot / bins, low + span * (slot + 1) / bins, "total").toDF(*HISTOGRAM)
 
 
 def log_histogram(frequencies: DataFrame, bins: int) -> DataFrame:
     """A histogram of the positive values with bins of equal width in log10; edges are in the values' own unit."""
-    logarithms = frequencies.where("value > 0").selectExpr("log10(value) AS value", "weight")
-    return histogram(logarithms, bins).selectExpr("bin", "pow(10, lo) AS lo", "pow(10, hi) AS hi", "n")
+    logarithms = frequencies.where("value > 0").withColumn("value", F.log10("value"))
+    return histogram(logarithms, bins).withColumns({edge: F.pow(10.0, edge) for edge in ("lo", "hi")})
 
 
-def _cell_sums(frequencies: DataFrame, low: float, bandwidth: float, terms: int) -> DataFrame:
-    """Sum the values into narrow cells: each cell's ``centre``, in bandwidths above ``low``, and ``s0``, ``s1``, ...
+def _cell_sums(frequencies: DataFrame, position: Column, terms: int) -> DataFrame:
+    """Sum the values into narrow cells by their ``position`` in bandwidths: each cell's ``centre`` and ``sums``.
 
     For a value ``d`` from its centre and a point ``u`` from it, exp(-(u - d)^2 / 2) equals exp(-u^2 / 2) times the
     sum over k of u^k / k! * d^k * exp(-d^2 / 2). The factors without ``u`` are what a cell adds up.
     """
-    scaled = f"(value - {low!r}D) / {bandwidth!r}D"
-    offsets = (
-        frequencies.selectExpr("weight", f"{scaled} AS z")
-        .selectExpr("*", f"rint(z * {CELLS_PER_BANDWIDTH}) / {CELLS_PER_BANDWIDTH} AS centre")
-        .selectExpr("centre", "z - centre AS d", "weight * exp(-(z - centre) * (z - centre) / 2) AS damped")
-    )
-    return offsets.groupBy("centre").agg(*(F.expr(f"sum(damped{' * d' * k}) AS s{k}") for k in range(terms)))
+    centre = F.rint(position * CELLS_PER_BANDWIDTH) / CELLS_PER_BANDWIDTH
+    offsets = frequencies.select("weight", centre.alias("centre"), (position - centre).alias("d"))
+    d = F.col("d")
+    factors = [F.col("weight") * F.exp(-d * d / 2)]
+    while len(factors) < terms:
+        factors.append(factors[-1] * d)
+    return offsets.groupBy("centre").agg(F.array(*map(F.sum, factors)).alias("sums"))
+
+
+def _kernel_mass(u: Column, terms: int) -> Column:
+    """The summed kernels of one of :func:`_cell_sums`, ``u`` bandwidths from its centre, by Horner's rule."""
+    sums = F.col("sums")
+    series = sums[terms - 1]
+    for k in range(terms - 1, 0, -1):
+        series = sums[k - 1] + u / k * series
+    return F.exp(-u * u / 2) * series
 
 
 def density_curve(frequencies: DataFrame, bins: int, points: int = 200, exact: bool = True) -> DataFrame:
@@ -74,21 +87,19 @@ def density_curve(frequencies: DataFrame, bins: int, points: int = 200, exact: b
     n, _, std, low, high = moments(frequencies).first()
     if n < 2 or low == high:
         return literal_table(frequencies.sparkSession, [], CURVE)
-    bandwidth, span, steps = std * n**-0.2, high - low, points - 1
+    bandwidth, span, last_point = std * n**-0.2, high - low, points - 1
     terms = EXACT_TERMS if exact else ESTIMATE_TERMS
-    spacing = f"{span / steps / bandwidth!r}D"
-    first_point = f"greatest(floor((centre - {KERNEL_REACH}) / {spacing}), 0)"
-    last_point = f"least(ceil((centre + {KERNEL_REACH}) / {spacing}), {steps})"
-    series = f"s{terms - 1}"
-    for k in range(terms - 1, 0, -1):
-        series = f"s{k - 1} + u / {k} * ({series})"
+
+    centre, spacing = F.col("centre"), span / last_point / bandwidth
+    points_in_reach = F.sequence(
+        F.greatest(F.floor((centre - KERNEL_REACH) / spacing), F.lit(0)),
+        F.least(F.ceil((centre + KERNEL_REACH) / spacing), F.lit(last_point)),
+    )
     kernels = (
-        _cell_sums(frequencies, low, bandwidth, terms)
-        .selectExpr("*", f"explode(sequence({first_point}, {last_point})) AS point")
-        .selectExpr("*", f"point * {spacing} - centre AS u")
-        .selectExpr("point", f"exp(-u * u / 2) * ({series}) AS mass")
+        _cell_sums(frequencies, (F.col("value") - low) / bandwidth, terms)
+        .withColumn("point", F.explode(points_in_reach))
+        .withColumn("u", F.col("point") * spacing - centre)
     )
-    empty_points = frequencies.sparkSession.range(points, numPartitions=1).selectExpr("id AS point", "0D AS mass")
-    masses = kernels.unionByName(empty_points).groupBy("point").agg(F.expr("sum(mass) AS mass"))
-    scale = span / bins / (bandwidth * math.sqrt(2 * math.pi))
-    return masses.selectExpr("point", f"{low!r}D + {span!r}D * point / {steps} AS x", f"mass * {scale!r}D AS y")
+    masses = _sum_per_slot(kernels, F.col("point"), _kernel_mass(F.col("u"), terms), points)
+    to_counts = span / bins / (bandwidth * math.sqrt(2 * math.pi))
+    return masses.select("slot", low + span * F.col("slot") / last_point, F.col("total") * to_counts).toDF(*CURVE)

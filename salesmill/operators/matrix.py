@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.ranking import with_position
+from salesmill.operators.ranking import rank_rows
 from salesmill.sources.scratch import pin
 
 
@@ -20,12 +20,12 @@ def fill_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFram
     that of the result. Labels must not be null.
     """
     cells = pin(cells.select(row, column, value))
-    columns = with_position(cells.select(column).distinct(), [column], "column_position")
-    width = columns.selectExpr("count(*)").scalar()
-    slots = cells.select(row).distinct().withColumn("_width", width)
-    slots = slots.selectExpr(row, "explode(sequence(1L, _width)) AS column_position")
-    grid = slots.join(columns, "column_position").join(cells, [row, column], "left")
-    return grid.selectExpr(row, column, f"coalesce({value}, 0) AS {value}", "column_position")
+    labels = cells.select(column).distinct()
+    slots = cells.select(row).distinct().withColumn("_width", labels.select(F.count("*")).scalar())
+    slots = slots.select(row, F.explode(F.sequence(F.lit(1), "_width")).alias("column_position"))
+    grid = slots.join(rank_rows(labels, [column], "column_position"), "column_position")
+    filled = grid.join(cells, [row, column], "left").withColumn(value, F.zeroifnull(value))
+    return filled.select(row, column, value, "column_position")
 
 
 def sorted_labels(rows: DataFrame, column: str, limit: int) -> list[str]:

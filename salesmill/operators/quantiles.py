@@ -6,6 +6,8 @@ heavily, so the table is far smaller than its source, and no hot value is left i
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ MAX_VALUES_IN_ONE_TASK = 300_000
 def frequency_table(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """The stored frequency table of the non-null ``value`` per group ``by``."""
     values = rows.withColumn("value", F.col(value) if isinstance(value, str) else value).where("value IS NOT NULL")
-    return materialize(values.groupBy(*by, "value").agg(F.expr("count(*) AS weight")))
+    return materialize(values.groupBy(*by, "value").agg(F.count("*").alias("weight")))
 
 
 def group_keys(frequencies: DataFrame) -> list[str]:
@@ -32,12 +34,10 @@ def group_keys(frequencies: DataFrame) -> list[str]:
     return [name for name in frequencies.columns if name not in ("value", "weight")]
 
 
-def _doubles(numbers: Sequence[float]) -> str:
-    return f"array({', '.join(f'{number!r}D' for number in numbers)})"
-
-
-def _unpack(summary: DataFrame, by: Sequence[str], probabilities: Probabilities) -> DataFrame:
-    return summary.selectExpr(*by, *(f"_quantiles[{place}] AS {name}" for place, name in enumerate(probabilities)))
+def _name_quantiles(rows: DataFrame, by: Sequence[str], quantiles: Column, names: Sequence[str]) -> DataFrame:
+    """Aggregate ``rows`` to an array of ``quantiles`` per group, and give each entry a column of its own."""
+    summary = rows.groupBy(*by).agg(quantiles.alias("_quantiles"))
+    return summary.select(*by, *(F.col("_quantiles")[place].alias(name) for place, name in enumerate(names)))
 
 
 def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> DataFrame:
@@ -47,33 +47,39 @@ def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> Dat
     """
     if frequencies.count() > MAX_VALUES_IN_ONE_TASK:
         return _quantiles_by_range(frequencies, probabilities)
-    by = group_keys(frequencies)
-    quantiles = F.expr(f"percentile(value, {_doubles(probabilities.values())}, weight) AS _quantiles")
-    return _unpack(frequencies.groupBy(*by).agg(quantiles), by, probabilities)
+    quantiles = F.percentile("value", list(probabilities.values()), F.col("weight"))
+    return _name_quantiles(frequencies, group_keys(frequencies), quantiles, list(probabilities))
+
+
+def _range_spans(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``_range``: the positions it holds, from ``_start`` up to ``_stop``, of the group's ``_n``."""
+    sizes = pin(ranged.groupBy(*by, "_range").agg(F.sum("weight").alias("_size")))
+    group = Window.partitionBy(*by)
+    stop = F.sum("_size").over(group.orderBy("_range"))
+    return sizes.withColumns({"_start": stop - F.col("_size"), "_stop": stop, "_n": F.sum("_size").over(group)})
 
 
 def _quantiles_by_range(frequencies: DataFrame, probabilities: Probabilities) -> DataFrame:
     """Cut the values into balanced ranges, find the ranges that hold a wanted position and rank only within those."""
     by = group_keys(frequencies)
-    positions = {name: f"({probability!r}D * (_n - 1))" for name, probability in probabilities.items()}
     ranged = materialize(frequencies.repartitionByRange(*by, "value").withColumn("_range", F.spark_partition_id()))
 
-    group = Window.partitionBy(*by)
-    sizes = pin(ranged.groupBy(*by, "_range").agg(F.expr("sum(weight) AS _size")))
-    spans = sizes.withColumns(
-        {"_n": F.sum("_size").over(group), "_start": F.sum("_size").over(group.orderBy("_range")) - F.col("_size")}
-    )
-    holds_position = (f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in positions.values())
-    candidates = equi_join(ranged, spans.where(" OR ".join(holds_position)), [*by, "_range"])
+    positions = {name: probability * (F.col("_n") - 1) for name, probability in probabilities.items()}
+    holds_position = [(F.ceil(at) >= F.col("_start")) & (F.floor(at) < F.col("_stop")) for at in positions.values()]
+    wanted = _range_spans(ranged, by).where(reduce(or_, holds_position))
 
     in_range = Window.partitionBy(*by, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = candidates.withColumn("_end", F.col("_start") + F.sum("weight").over(in_range))
+    candidates = equi_join(ranged, wanted, [*by, "_range"])
+    ranked = candidates.withColumn("_n_up_to", F.col("_start") + F.sum("weight").over(in_range))
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("_n_up_to") > position, F.col("value")))
 
-    def interpolate(name: str, at: str) -> Column:
-        lower, upper = (f"min(CASE WHEN _end > {whole}({at}) THEN value END)" for whole in ("floor", "ceil"))
-        return F.expr(f"{lower} + ({upper} - {lower}) * max({at} - floor({at})) AS {name}")
+    def interpolate(position: Column) -> Column:
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*by).agg(*(interpolate(name, at) for name, at in positions.items()))
+    return ranked.groupBy(*by).agg(*(interpolate(position).alias(name) for name, position in positions.items()))
 
 
 def exact_quantile(frequencies: DataFrame, probability: float) -> Column:
@@ -82,33 +88,46 @@ def exact_quantile(frequencies: DataFrame, probability: float) -> Column:
     return F.lit(quantile).cast("double")
 
 
+def quantile_sketch(value: str, probabilities: Sequence[float], rank_error: float) -> Column:
+    """An aggregate giving an array of observed values whose ranks are within ``rank_error`` of ``probabilities``."""
+    # Half of the allowed error is kept in reserve for merging the sketches of many tasks.
+    return F.percentile_approx(value, list(probabilities), accuracy=round(2 / rank_error))
+
+
 def estimated_quantiles(
     rows: DataFrame, value: str, probabilities: Probabilities, rank_error: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`exact_quantiles`, from plain rows in one pass with a mergeable sketch per group."""
     sketch = quantile_sketch(value, list(probabilities.values()), rank_error)
-    return _unpack(rows.groupBy(*by).agg(sketch.alias("_quantiles")), by, probabilities)
+    return _name_quantiles(rows, by, sketch, list(probabilities))
 
 
-def quantile_sketch(value: str, probabilities: Sequence[float], rank_error: float) -> Column:
-    """An aggregate giving an array of observed values whose ranks are within ``rank_error`` of ``probabilities``."""
-    # Half of the allowed error is kept in reserve for merging the sketches of many tasks.
-    return F.expr(f"percentile_approx({value}, {_doubles(probabilities)}, {round(2 / rank_error)})")
+def weighted_mean(x: Column) -> Column:
+    """An aggregate over a frequency table giving the mean of ``x``."""
+    return F.sum(x * F.col("weight")) / F.sum("weight")
+
+
+def weighted_std(offset: Column) -> Column:
+    """An aggregate over a frequency table giving the sample standard deviation; null for fewer than two values.
+
+    Pass each value's ``offset`` from any number near the mean, so that large values cannot cancel the spread.
+    """
+    n, weighted = F.sum("weight"), F.col("weight") * offset
+    squares = F.sum(weighted * offset) - F.sum(weighted) ** 2 / n
+    return F.when(n > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / (n - 1)))
 
 
 def moments(frequencies: DataFrame) -> DataFrame:
     """One row over all values: ``n``, ``mean``, sample ``std``, ``min`` and ``max``."""
-    # Squares are taken around a first estimate of the mean, so that large offsets cannot cancel the spread.
-    centre = frequencies.selectExpr("sum(value * weight) / sum(weight)").scalar()
-    sums = frequencies.withColumn("_offset", F.col("value") - centre).selectExpr(
-        "coalesce(sum(weight), 0) AS n",
-        "sum(value * weight) / sum(weight) AS mean",
-        "sum(weight * _offset * _offset) - pow(sum(weight * _offset), 2) / sum(weight) AS _squares",
-        "min(value) AS min",
-        "max(value) AS max",
+    value = F.col("value")
+    mean = weighted_mean(value)
+    return frequencies.withColumn("_offset", value - frequencies.select(mean).scalar()).select(
+        F.zeroifnull(F.sum("weight")).alias("n"),
+        mean.alias("mean"),
+        weighted_std(F.col("_offset")).alias("std"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
     )
-    std = "CASE WHEN n > 1 THEN sqrt(greatest(_squares, 0) / (n - 1)) END AS std"
-    return sums.selectExpr("n", "mean", std, "min", "max")
 
 
 def describe(frequencies: DataFrame, probabilities: Probabilities = QUARTILES) -> DataFrame:
@@ -120,11 +139,11 @@ def describe(frequencies: DataFrame, probabilities: Probabilities = QUARTILES) -
 
 def count_above_quantile(frequencies: DataFrame, probability: float) -> DataFrame:
     """One row: the number of values ``n``, their quantile ``threshold`` and ``n_outliers`` strictly above it."""
-    threshold = exact_quantile(frequencies, probability)
-    return frequencies.withColumn("_threshold", threshold).select(
-        F.expr("coalesce(sum(weight), 0) AS n"),
+    threshold, weight = exact_quantile(frequencies, probability), F.col("weight")
+    return frequencies.select(
+        F.zeroifnull(F.sum(weight)).alias("n"),
         threshold.alias("threshold"),
-        F.expr("coalesce(sum(weight) FILTER (WHERE value > _threshold), 0) AS n_outliers"),
+        F.zeroifnull(F.sum(F.when(F.col("value") > threshold, weight))).alias("n_outliers"),
     )
 
 
@@ -137,4 +156,4 @@ def rows_below_quantile(rows: DataFrame, value: str, probability: float) -> Data
     """The rows whose ``value`` is strictly below its exact quantile, which is added as ``threshold``."""
     rows = materialize(rows)
     threshold = exact_quantile(frequency_table(rows, value), probability)
-    return rows.withColumn("threshold", threshold).where(f"{value} < threshold")
+    return rows.where(F.col(value) < threshold).withColumn("threshold", threshold)

@@ -5,48 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmill.operators.joins import fits_broadcast
 from salesmill.sources.scratch import materialize, pin
 
 Order = Sequence[Column | str]
 
 
-def with_position(summary: DataFrame, order: Order, name: str = "position", within: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of an aggregated, report-sized table from 1. Use :func:`rank_rows` for large tables."""
-    return summary.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
-
-
-def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` with their ``position``. Each task forwards only its own best ``k``."""
-    return with_position(rows.orderBy(*order).limit(k), order)
-
-
-def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``position``. Each task forwards only its best ``k`` per group."""
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(f"position <= {k}").withColumn("position", F.expr("bigint(position)"))
+def with_position(summary: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number from 1, in one task, a table that something bounds, such as the calendar. See :func:`rank_rows`."""
+    return summary.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def number_blocks(rows: DataFrame, block: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number ``rows`` from 1 to ``n_ranked`` per ``within``, by the column ``block`` and then in their present order.
+    """Number ``rows`` from 1 per ``within``, by the column ``block`` and then in their present order.
 
     The rows of one block must lie next to each other in one partition, as those of a file split or of a sorted
     range do. Only one row per block is sorted. The order is stored first, so a retried task cannot change it.
     """
     keys = [*within, block]
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = stored.groupBy(*keys).agg(F.expr("min(_row) AS _first_row"), F.expr("count(*) AS _size"))
-    scope = Window.partitionBy(*within)
-    shift = F.sum("_size").over(scope.orderBy(block)) - F.expr("_size + _first_row - 1")
-    shifts = pin(sizes.select(*keys, shift.alias("_shift"), F.sum("_size").over(scope).alias("n_ranked")))
-    return stored.join(shifts, keys).withColumn(name, F.expr("_row + _shift")).drop(block, "_row", "_shift")
+    blocks = stored.groupBy(*keys).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(block)) - F.col("_size")
+    shifts = pin(blocks.select(*keys, (rows_before + 1 - F.col("_first_row")).alias("_shift")))
+    return stored.join(shifts, keys).withColumn(name, F.col("_row") + F.col("_shift")).drop(block, "_row", "_shift")
+
 
+def rank_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number a table of any size from 1. ``order`` must not leave long runs of ties.
 
-def rank_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Give a table of any size a ``position`` from 1 to ``n_ranked``. ``order`` must not leave long runs of ties."""
-    return number_blocks(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "_range", "position")
+    Only a table known to be small is sorted in one task; any other is sorted in ranges.
+    """
+    if fits_broadcast(rows):
+        return with_position(rows, order, name)
+    return number_blocks(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "_range", name)
+
+
+def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` with their ``position``. Each task forwards only its own best ``k``."""
+    return with_position(rows.orderBy(*order).limit(k), order)
+
+
+def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group with their ``position``. Each task forwards only its best ``k`` per group."""
+    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("position") <= k).withColumn("position", F.col("position").cast("bigint"))
 
 
 def value_counts(rows: DataFrame, column: str, name: str = "n_rows") -> DataFrame:
-    """The row count of each value of a label column, with ``position`` 1 for the commonest; ties go by value."""
-    counts = rows.groupBy(column).agg(F.count("*").alias(name))
-    return with_position(counts, [F.desc(name), F.asc_nulls_last(column)])
+    """The row count of each value of ``column``, with ``position`` 1 for the commonest; ties go by value."""
+    counts = pin(rows.groupBy(column).agg(F.count("*").alias(name)))
+    return rank_rows(counts, [F.desc(name), F.asc_nulls_last(column)])

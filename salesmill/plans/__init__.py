@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of Parquet feeds.
+"""Ready-made queries over a folder of feeds (see :class:`salesmill.plans.feeds.Feeds`).
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where SQL can state the result, a
 constant named ``<QUERY>_SQL`` stands beside the function: a plain DuckDB statement over the same feeds, which

@@ -232,7 +232,8 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_PRODUCTS_SQL = f"""
-    SELECT seq, product_id, category, price_list FROM ({STAGE_JOB_SQL}) LEFT JOIN ({STAGE_PRODUCTS_SQL}) USING (product_id)
+    SELECT seq, product_id, category, price_list
+    FROM ({STAGE_JOB_SQL}) LEFT JOIN ({STAGE_PRODUCTS_SQL}) USING (product_id)
 """
 
 

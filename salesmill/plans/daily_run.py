@@ -7,7 +7,7 @@ from salesmill.jobs.counting import Counts
 from salesmill.jobs.publish import publish_table, read_published
 from salesmill.jobs.refresh import DailyRun
 from salesmill.jobs.report import central_report_cells, run_report
-from salesmill.jobs.transform import read_model
+from salesmill.jobs.transform import read_model_table
 from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL, publish_outputs
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.reports import (
@@ -55,7 +55,8 @@ FULL_REFRESH_SQL = f"""
     FROM ({STAGE_JOB_SQL})
     UNION ALL SELECT 'customers_cleaned', 'staging', count(*), NULL FROM ({STAGE_CUSTOMERS_SQL})
     UNION ALL SELECT 'products_cleaned', 'staging', count(*), NULL FROM ({STAGE_PRODUCTS_SQL})
-    UNION ALL SELECT 'fact_transactions', 'output', count(*), coalesce(sum(amount_usd), 0) FROM ({FACT_TRANSACTIONS_SQL})
+    UNION ALL SELECT 'fact_transactions', 'output', count(*), coalesce(sum(amount_usd), 0)
+              FROM ({FACT_TRANSACTIONS_SQL})
     UNION ALL SELECT 'agg_daily', 'output', count(*), coalesce(sum(total_usd), 0) FROM ({AGG_DAILY_SQL})
 """
 
@@ -66,7 +67,7 @@ class _DrillStop(Exception):
 
 class _RunStoppedWhilePublishing(DailyRun):
     def publish(self) -> Counts:
-        publish_table(layout.FACTS, read_model(self.spark, self.staging_dir)[layout.FACTS], self.output_dir)
+        publish_table(layout.FACTS, read_model_table(self.spark, self.staging_dir, layout.FACTS), self.output_dir)
         raise _DrillStop
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.jobs.delivered import report_malformed_lines, stage_delivered_files
+from salesmill.jobs.delivered import scan_delivery, stage_delivered_files
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import FIELDS, staging_sql
@@ -38,9 +38,7 @@ def _delivered(spark: SparkSession, data_dir: str) -> DeliveredFiles:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all files in one table, bound by header name. Malformed lines are reported."""
-    delivered = _delivered(spark, data_dir)
-    report_malformed_lines(delivered, scratch_folder(spark, "staging"))
-    return delivered.records()
+    return scan_delivery(_delivered(spark, data_dir), scratch_folder(spark, "staging"))
 
 
 CSV_SCAN_SQL = f"""

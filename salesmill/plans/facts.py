@@ -6,6 +6,7 @@ from salesmill.core import facts
 from salesmill.core.transactions import MIXED_FORMAT_RULES, stage_transactions
 from salesmill.jobs import layout
 from salesmill.jobs.publish import publish, publish_table, read_published
+from salesmill.jobs.transform import read_model_table, store_model_table, transform
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import (
@@ -38,9 +39,16 @@ def daily_aggregate_sql(fact_rows: str) -> str:
     """
 
 
+def _build_model_table(feeds: Feeds, name: str) -> DataFrame:
+    """Store one table of the transform phase straight from the raw feeds, log its row count and return it."""
+    staging_dir = scratch_folder(feeds.spark, "staging")
+    store_model_table(name, transform(feeds.extracted, key_source=feeds.raw)[name], staging_dir)
+    return read_model_table(feeds.spark, staging_dir, name)
+
+
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction joined with its product, customer and region."""
-    return Feeds(spark, data_dir).facts
+    return _build_model_table(Feeds(spark, data_dir), layout.FACTS)
 
 
 FACT_TRANSACTIONS_SQL = facts_sql()
@@ -48,7 +56,7 @@ FACT_TRANSACTIONS_SQL = facts_sql()
 
 def agg_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and USD revenue per day, region, country and category, from the raw feeds."""
-    return Feeds(spark, data_dir).agg_daily
+    return _build_model_table(Feeds(spark, data_dir), layout.AGG_DAILY)
 
 
 AGG_DAILY_SQL = daily_aggregate_sql(FACT_TRANSACTIONS_SQL)
@@ -62,7 +70,7 @@ def agg_daily_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGG_DAILY_MIXED_FORMATS_SQL = daily_aggregate_sql(
-    facts_sql(staging_sql(ts=f"coalesce({', '.join(sql.mixed_timestamps('ts'))})", amount=sql.amount("amount", ".")))
+    facts_sql(staging_sql(ts=sql.any_timestamp("ts"), amount=sql.amount("amount", ".")))
 )
 
 

@@ -1,8 +1,9 @@
-"""A folder of Parquet feeds and the tables derived from it."""
+"""A folder of feeds and the tables derived from it."""
 
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill import schemas
 from salesmill.analytics.reports import sales_cube
@@ -12,7 +13,8 @@ from salesmill.core.transactions import convert_to_usd, first_lines, valid_lines
 from salesmill.jobs import layout
 from salesmill.session import run_together
 from salesmill.sources import files
-from salesmill.sources.csv_tables import write_csv
+from salesmill.sources.csv_tables import read_csv, read_csv_in_order, write_csv
+from salesmill.sources.rates import default_rates
 from salesmill.sources.scratch import scratch_folder
 
 FEED_SCHEMAS = {
@@ -26,7 +28,7 @@ FEED_SCHEMAS = {
     "csv_lines": schemas.FILE_LINES,
 }
 
-_RAW_FILES = {
+RAW_FILES = {
     "raw_transactions": layout.RAW_TRANSACTIONS,
     "raw_customers": layout.RAW_CUSTOMERS,
     "raw_products": layout.RAW_PRODUCTS,
@@ -36,7 +38,10 @@ _RAW_FILES = {
 
 
 class Feeds:
-    """The feeds stored as ``<name>.parquet`` in ``data_dir``. A feed is opened only when something needs it."""
+    """The feeds in ``data_dir``, as ``<name>.parquet`` or as the CSV files of a raw folder.
+
+    A feed is opened only when something needs it, and every derived table is lazy.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -44,15 +49,30 @@ class Feeds:
 
     def read(self, name: str) -> DataFrame:
         """One of :data:`FEED_SCHEMAS`, as delivered."""
+        if name in RAW_FILES and self._is_raw_folder:
+            return self._read_csv(name)
         path = files.child(self.data_dir, f"{name}.parquet")
         return self.spark.read.schema(schemas.ddl(FEED_SCHEMAS[name])).parquet(path)
 
+    @cached_property
+    def _is_raw_folder(self) -> bool:
+        return files.exists(self.spark, files.child(self.data_dir, layout.RAW_TRANSACTIONS))
+
+    def _read_csv(self, name: str) -> DataFrame:
+        """A CSV feed with the columns of its schema; those that the file lacks are null."""
+        path, columns = files.child(self.data_dir, RAW_FILES[name]), FEED_SCHEMAS[name]
+        if name == "exchange_rates" and not files.exists(self.spark, path):
+            return default_rates(self.spark)
+        rows = read_csv_in_order(self.spark, path) if "seq" in columns else read_csv(self.spark, path)
+        absent = {column: F.lit(None).cast("string") for column in columns if column not in rows.columns}
+        return rows.withColumns(absent).select(*columns)
+
     def as_raw_folder(self, *names: str) -> str:
-        """Write the named feeds, or all five, unchanged to a scratch raw folder for the CSV jobs and return its path."""
+        """Export the named feeds, or all five, as a scratch raw folder for the CSV jobs and return its path."""
         raw_dir = scratch_folder(self.spark, "raw")
         writes = {
-            name: partial(write_csv, self.read(name), files.child(raw_dir, _RAW_FILES[name]))
-            for name in names or _RAW_FILES
+            name: partial(write_csv, self.read(name), files.child(raw_dir, RAW_FILES[name]))
+            for name in names or RAW_FILES
         }
         run_together(self.spark, writes)
         return raw_dir
@@ -64,22 +84,27 @@ class Feeds:
 
     @cached_property
     def rates(self) -> DataFrame:
+        """The numeric exchange rates."""
         return stage_rates(self.read("exchange_rates"))
 
     @cached_property
     def customers(self) -> DataFrame:
+        """The staged customers."""
         return stage_customers(self.read("raw_customers"))
 
     @cached_property
     def products(self) -> DataFrame:
+        """The staged products."""
         return stage_products(self.read("raw_products"))
 
     @cached_property
     def regions(self) -> DataFrame:
+        """The prepared country-to-region lookup."""
         return region_lookup(self.read("country_region"))
 
     @cached_property
     def lookups(self) -> Lookups:
+        """Products, customers and regions together."""
         return Lookups(self.products, self.customers, self.regions)
 
     @cached_property
@@ -94,18 +119,32 @@ class Feeds:
 
     @cached_property
     def staged(self) -> DataFrame:
+        """The staged transactions."""
         return convert_to_usd(self.cleaned, self.rates)
 
+    @cached_property
+    def extracted(self) -> dict[str, DataFrame]:
+        """The four inputs of the transform phase, named as the extract phase names them."""
+        return {
+            "transactions": self.staged,
+            "customers": self.customers,
+            "products": self.products,
+            "country_region": self.regions,
+        }
+
     @cached_property
     def facts(self) -> DataFrame:
+        """The fact table."""
         return build_facts(self.staged, self.lookups, key_source=self.raw)
 
     @cached_property
     def agg_daily(self) -> DataFrame:
+        """The daily aggregate."""
         return aggregate_daily(self.facts)
 
     @cached_property
     def report_rows(self) -> DataFrame:
+        """The complete facts that reports and charts use."""
         return report_rows(self.facts)
 
     def cube(self, *dimensions: str) -> DataFrame:

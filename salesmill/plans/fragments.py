@@ -26,6 +26,13 @@ def amount(text: str, comma: str = "") -> str:
     return number(f"replace(regexp_replace({text}, '[$€]', '', 'g'), ',', '{comma}')")
 
 
+def amount_by_position(text: str) -> str:
+    """The money amount in ``text`` if a comma before one or two last digits is the decimal point, or null."""
+    pattern = r" *[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9][0-9]? *"
+    is_continental = f"regexp_full_match(translate({text}, '$€', ''), '{pattern}')"
+    return amount(f"if({is_continental}, translate({text}, ',.', '.'), {text})")
+
+
 def timestamp(text: str, layout: str = "%Y-%m-%d %H:%M:%S") -> str:
     """The time in ``text`` if writing it in ``layout`` gives the same text again, or null."""
     value = f"try_strptime({text}, '{layout}')"
@@ -38,6 +45,11 @@ def mixed_timestamps(text: str) -> list[str]:
     return [timestamp(text, layout) for layout in layouts]
 
 
+def any_timestamp(text: str) -> str:
+    """The time in ``text`` under whichever known layout fits, or null."""
+    return f"coalesce({', '.join(mixed_timestamps(text))})"
+
+
 STATUS = """
     CASE WHEN status IN ('paid', 'Paid', 'PAID', 'refunded', 'Refunded', 'cancelled') THEN lower(status)
          ELSE 'unknown' END

@@ -50,7 +50,9 @@ def upsert_agg_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_AGG_DAILY_SQL = f"""
     SELECT whole.*,
-           CASE WHEN old.date IS NULL THEN 'inserted' WHEN new.date IS NULL THEN 'unchanged' ELSE 'updated' END AS change
+           CASE WHEN old.date IS NULL THEN 'inserted'
+                WHEN new.date IS NULL THEN 'unchanged'
+                ELSE 'updated' END AS change
     FROM ({daily_aggregate_sql(facts_sql(MERGE_NEW_TRANSACTIONS_SQL))}) whole
     LEFT JOIN ({AGG_DAILY_SQL}) old USING (date, region, country, category)
     LEFT JOIN ({daily_aggregate_sql(facts_sql(NEW_ROWS_SQL))}) new USING (date, region, country, category)
@@ -61,7 +63,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers after new and corrected records have been applied, with what changed."""
     feeds, warehouse = Feeds(spark, data_dir), scratch_warehouse(spark)
     customers.load_customers(warehouse, feeds.read("raw_customers"))
-    customers.upsert_customers(warehouse, "updates", feeds.read("customer_updates"))
+    customers.upsert_customers(warehouse, "updates", customers.latest_updates(feeds.read("customer_updates")))
     return with_effect_of(warehouse.customers, "updates")
 
 
@@ -83,7 +85,8 @@ def restate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), scratch_warehouse(spark)
     transactions.append_facts(warehouse, "raw", feeds.facts)
     transactions.upsert_agg_daily(warehouse, "raw", warehouse.facts.read())
-    customers.restate_facts(warehouse, "updates", feeds.read("customer_updates"), feeds.lookups)
+    latest = customers.latest_updates(feeds.read("customer_updates"))
+    customers.restate_facts(warehouse, "updates", latest, feeds.lookups)
     return warehouse.facts.read().select(*schemas.FACTS)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.models import countries, forecast, recommendations, segments, tickets
+from salesmill.models import countries, forecast, mixture, recommendations, segments, tickets
 from salesmill.plans.facts import REPORT_ROWS_SQL
 from salesmill.plans.feeds import Feeds
 
@@ -32,7 +32,7 @@ CLIPPED_TICKET_STATS_SQL = f"""
 
 def amount_scale_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of amounts that are about a hundred times too large for their product, from the facts alone."""
-    return tickets.amount_scale_mixture(Feeds(spark, data_dir).report_rows)
+    return mixture.amount_scale_mixture(Feeds(spark, data_dir).report_rows)
 
 
 def ticket_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ TICKET_PRICE_MODEL_SQL = f"""
 
 
 def implausible_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions more than four residual deviations from what their list price predicts, for a person to check."""
+    """The transactions more than four residual deviations from what their list price predicts, to be checked."""
     return tickets.implausible_tickets(Feeds(spark, data_dir).report_rows)
 
 

@@ -1,31 +1,24 @@
-"""Queries that measure the quality of the feeds and what cleaning makes of them."""
+"""Queries that count the duplicates, nulls and defects of the feeds, and how late their lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesmill.analytics import lateness, layouts, quality
-from salesmill.core.facts import build_facts
+from salesmill.analytics import lateness, quality
 from salesmill.functions.missing import nullify_markers
-from salesmill.functions.numbers import parse_amount
-from salesmill.functions.times import match_layout
 from salesmill.operators.dedup import count_duplicates
 from salesmill.operators.profiling import count_nulls, stack
 from salesmill.plans import fragments as sql
-from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL, REPORT_ROWS_SQL
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import (
     DEFECT_SQL,
     FIRST_LINES_SQL,
     LINES_SQL,
     OUTCOMES_SQL,
-    RATES_SQL,
     REGION_LOOKUP_SQL,
     STAGE_CUSTOMERS_SQL,
     STAGE_JOB_SQL,
     STAGE_PRODUCTS_SQL,
     null_counts_sql,
 )
-from salesmill.sources.scratch import materialize
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,158 +110,6 @@ DUPLICATE_CONFLICTS_SQL = f"""
 """
 
 
-def parse_amount_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every amount as staging reads it, beside its reading with the comma as the decimal point."""
-    return Feeds(spark, data_dir).raw.select(
-        "seq",
-        F.expr("amount AS amount_text"),
-        parse_amount("amount").alias("amount_staged"),
-        parse_amount("amount", decimal_comma=True).alias("amount_decimal_comma"),
-    )
-
-
-PARSE_AMOUNT_DECIMAL_COMMA_SQL = f"""
-    SELECT seq, amount AS amount_text, {sql.amount("amount")} AS amount_staged,
-           {sql.amount("amount", ".")} AS amount_decimal_comma
-    FROM raw_transactions
-"""
-
-
-def decimal_comma_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and currency: how much staged revenue comes from reading decimal commas as thousands separators."""
-    feeds = Feeds(spark, data_dir)
-    return quality.decimal_comma_impact(feeds.raw, feeds.rates)
-
-
-DECIMAL_COMMA_IMPACT_SQL = f"""
-    SELECT date, currency, count(*) AS n_transactions, count(*) FILTER (misread) AS n_misread,
-           sum(amount_usd) AS staged_usd,
-           sum(if(misread, amount_decimal_comma * rate_to_usd, amount_usd)) AS corrected_usd
-    FROM (
-        SELECT *, contains(amount_text, ',') AND amount_decimal_comma IS NOT NULL AS misread
-        FROM ({STAGE_JOB_SQL}) JOIN ({PARSE_AMOUNT_DECIMAL_COMMA_SQL}) USING (seq)
-    )
-    GROUP BY date, currency
-"""
-
-
-def parse_timestamp_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale time read under whichever known layout fits, with the number of that layout."""
-    matched = Feeds(spark, data_dir).raw.withColumn("matched", match_layout("ts"))
-    return matched.selectExpr("seq", "ts AS ts_text", "matched.*")
-
-
-PARSE_TIMESTAMP_MIXED_SQL = f"""
-    SELECT seq, ts_text, list_max(readings) AS ts, list_position([r IS NULL FOR r IN readings], false)::BIGINT AS layout
-    FROM (SELECT seq, ts AS ts_text, [{", ".join(sql.mixed_timestamps("ts"))}] AS readings FROM raw_transactions)
-"""
-
-
-def _time_columns(feeds: Feeds) -> dict[str, DataFrame]:
-    return {
-        "raw_transactions": feeds.raw.selectExpr("'ts' AS column_name", "txn_id AS row_id", "ts AS ts_text"),
-        "raw_customers": feeds.read("raw_customers").selectExpr(
-            "'signup_ts' AS column_name", "customer_id AS row_id", "signup_ts AS ts_text"
-        ),
-    }
-
-
-def guess_timestamp_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale and signup time, parsed with the layout that reads the most values of its column."""
-    columns = _time_columns(Feeds(spark, data_dir))
-    parsed = {table: layouts.parse_with_guessed_layout(values, "ts_text") for table, values in columns.items()}
-    return stack(parsed, "table_name")
-
-
-def timestamp_layout_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sale and signup times each candidate layout can read, to choose the layouts that staging accepts."""
-    columns = _time_columns(Feeds(spark, data_dir))
-    return stack({table: layouts.layout_votes(values, "ts_text") for table, values in columns.items()}, "table_name")
-
-
-def _listed_keys(feeds: Feeds) -> DataFrame:
-    return quality.listed_keys(feeds.customers, feeds.products, feeds.rates)
-
-
-_KEYS = f"""
-    staged AS ({STAGE_JOB_SQL}),
-    used AS (
-        SELECT lookup, key_value, count(*) AS n_transactions, sum(amount_usd) AS total_usd,
-               min(date) AS first_date, max(date) AS last_date
-        FROM (
-            SELECT unnest(['customer', 'product', 'currency']) AS lookup,
-                   unnest([customer_id, product_id, currency]) AS key_value, amount_usd, date
-            FROM staged
-        )
-        GROUP BY lookup, key_value
-    ),
-    listed AS (
-        SELECT 'customer' AS lookup, customer_id AS key_value FROM ({STAGE_CUSTOMERS_SQL})
-        UNION ALL SELECT 'product', product_id FROM ({STAGE_PRODUCTS_SQL})
-        UNION ALL SELECT 'currency', currency FROM ({RATES_SQL}) WHERE rate IS NOT NULL
-    ),
-    orphans AS (SELECT * FROM used ANTI JOIN listed USING (lookup, key_value))
-"""
-
-
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and currencies that transactions use but the lookups lack, with their revenue."""
-    feeds = Feeds(spark, data_dir)
-    return quality.orphan_keys(feeds.staged, _listed_keys(feeds))
-
-
-ORPHAN_KEYS_SQL = f"WITH {_KEYS} SELECT * FROM orphans"
-
-
-def repairable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphan keys that are a listed key in another case or with outer spaces, with the revenue a fix recovers."""
-    feeds = Feeds(spark, data_dir)
-    return quality.repairable_keys(feeds.staged, _listed_keys(feeds))
-
-
-REPAIRABLE_KEYS_SQL = f"""
-    WITH {_KEYS}
-    SELECT o.lookup, o.key_value, min(l.key_value) AS listed_key, n_transactions, total_usd
-    FROM orphans o JOIN listed l ON o.lookup = l.lookup AND lower(trim(o.key_value, ' ')) = lower(trim(l.key_value, ' '))
-    GROUP BY ALL HAVING count(DISTINCT l.key_value) = 1
-"""
-
-
-def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products listed more than once, with the fact rows and revenue that each counts twice."""
-    feeds = Feeds(spark, data_dir)
-    return quality.lookup_fanout(feeds.staged, _listed_keys(feeds))
-
-
-LOOKUP_FANOUT_SQL = f"""
-    WITH {_KEYS}
-    SELECT lookup, key_value, count(*) AS n_listings, n_transactions,
-           n_transactions * (count(*) - 1) AS n_surplus_rows, total_usd * (count(*) - 1) AS surplus_usd
-    FROM used JOIN listed USING (lookup, key_value)
-    GROUP BY lookup, key_value, n_transactions, total_usd HAVING count(*) > 1
-"""
-
-
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's count and revenue in staging, the facts, the daily aggregate and the report rows."""
-    feeds = Feeds(spark, data_dir)
-    staged = materialize(feeds.staged.select("txn_id", "customer_id", "product_id", "date", "amount_usd"))
-    return quality.reconcile_revenue(staged, build_facts(staged, feeds.lookups))
-
-
-REVENUE_RECONCILIATION_SQL = f"""
-    SELECT date, n_staged, staged_usd, n_fact, fact_usd, coalesce(n_agg, 0)::BIGINT AS n_agg,
-           coalesce(agg_usd, 0) AS agg_usd, coalesce(n_report, 0) AS n_report, coalesce(report_usd, 0) AS report_usd
-    FROM (SELECT date, count(*) AS n_staged, sum(amount_usd) AS staged_usd FROM ({STAGE_JOB_SQL}) GROUP BY date)
-    JOIN (SELECT date, count(*) AS n_fact, sum(amount_usd) AS fact_usd FROM ({FACT_TRANSACTIONS_SQL}) GROUP BY date)
-        USING (date)
-    LEFT JOIN (SELECT date, sum(n_transactions) AS n_agg, sum(total_usd) AS agg_usd FROM ({AGG_DAILY_SQL}) GROUP BY date)
-        USING (date)
-    LEFT JOIN (SELECT date, count(*) AS n_report, sum(amount_usd) AS report_usd FROM ({REPORT_ROWS_SQL}) GROUP BY date)
-        USING (date)
-"""
-
-
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late transactions reach the feed, to decide how far back incremental loads must restate."""
     return lateness.late_arrivals(Feeds(spark, data_dir).staged)

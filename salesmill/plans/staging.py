@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill import schemas
-from salesmill.analytics.quality import compare_rate_sets
+from salesmill.analytics.currencies import compare_rate_sets
 from salesmill.jobs import layout, raw_folder, stage
 from salesmill.jobs.extract import extract, inventory
 from salesmill.plans import fragments as sql

@@ -89,14 +89,19 @@ STREAM_QUALITY_COUNTS_SQL = f"SELECT currency, outcome, count(*) AS n_lines FROM
 def stream_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in 24-hour windows that start every six hours, kept current over the transaction stream."""
     feeds, table = Feeds(spark, data_dir), monitors.rolling_sales_table(spark, scratch_folder(spark, "rolling"))
-    _replay_in_order(feeds.raw, lambda lines, options: monitors.stream_rolling_sales(lines, feeds.rates, table, options))
+    _replay_in_order(
+        feeds.raw, lambda lines, options: monitors.stream_rolling_sales(lines, feeds.rates, table, options)
+    )
     return table.read().select(*monitors.ROLLING_SALES)
 
 
 STREAM_ROLLING_SALES_SQL = f"""
     SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS n_transactions,
            sum(amount_usd) AS total_usd, max(amount_usd) AS max_usd
-    FROM (SELECT date + to_hours((hour(ts) // 6 - unnest(range(4))) * 6) AS window_start, amount_usd FROM ({STAGE_JOB_SQL}))
+    FROM (
+        SELECT date + to_hours((hour(ts) // 6 - unnest(range(4))) * 6) AS window_start, amount_usd
+        FROM ({STAGE_JOB_SQL})
+    )
     GROUP BY window_start
 """
 

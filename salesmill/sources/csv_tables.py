@@ -1,5 +1,6 @@
 """Headed CSV tables: a single file, or a folder of files that share one header."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,20 +11,43 @@ from salesmill.functions.times import DATE_LAYOUT, STANDARD_LAYOUT, parse_timest
 from salesmill.operators.ranking import number_blocks
 from salesmill.schemas import Schema
 from salesmill.sources import files
+from salesmill.sources.csv_records import has_odd_quotes, read_records
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+log = logging.getLogger(__name__)
+
+_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 # A file up to this size is one task's work anyway, so nothing is lost by reading it whole.
 WHOLE_FILE_BYTES = 256 * 1024 * 1024
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """A file can be split between tasks only if no quoted field spans lines; large files are checked for that."""
+def _scan_natively(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    rows = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
+    return rows.withColumn("_block", F.struct("_metadata.file_path", "_metadata.file_block_start"))
+
+
+def _scan(spark: SparkSession, path: str, in_order: bool) -> DataFrame:
+    """The rows as text. With ``in_order``, they lie in runs that follow each other by the added column ``_block``."""
+    by_file = _scan_natively(spark, path, whole_files=True)
     if files.largest_file_size(spark, path) <= WHOLE_FILE_BYTES:
-        return True
-    ends_inside_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(ends_inside_quotes).isEmpty()
+        return by_file
+    if spark.read.text(path).where(has_odd_quotes("value")).isEmpty():
+        return _scan_natively(spark, path, whole_files=False)
+    records = read_records(spark, path)
+    if records is None:
+        log.warning("%s has quotes inside unquoted fields, so each of its files is read by one task", path)
+        return by_file
+    fields = F.from_csv("record", by_file.drop("_block").schema.toDDL(), _DIALECT)
+    records = records.orderBy("place") if in_order else records
+    return records.select(fields.alias("fields")).select("fields.*", F.spark_partition_id().alias("_block"))
+
+
+def _require_columns(rows: DataFrame, required: Sequence[str], path: str) -> DataFrame:
+    absent = [name for name in required if name not in rows.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return rows
 
 
 def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
@@ -34,19 +58,16 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Da
         ValueError: if the header lacks one of ``required``.
     """
     files.require(spark, path)
-    rows = spark.read.options(**_DIALECT, multiLine=_read_files_whole(spark, path), enforceSchema=False).csv(path)
-    absent = [name for name in required if name not in rows.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return rows
+    return _require_columns(_scan(spark, path, in_order=False), required, path).drop("_block")
 
 
-def with_file_order(scan: DataFrame) -> DataFrame:
-    """Give the result of :func:`read_csv` a numeric ``seq``: its own, or else its place by file name and line."""
-    if "seq" in scan.columns:
-        return scan.withColumn("seq", F.expr("bigint(seq)"))
-    split = F.expr("struct(_metadata.file_path, _metadata.file_block_start)")
-    return number_blocks(scan.withColumn("_split", split), "_split", "seq").drop("n_ranked")
+def read_csv_in_order(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """:func:`read_csv` with a numeric ``seq``: the table's own, or else each row's place by file name and line."""
+    files.require(spark, path)
+    rows = _require_columns(_scan(spark, path, in_order=True), required, path)
+    if "seq" in rows.columns:
+        return rows.withColumn("seq", F.col("seq").cast("bigint")).drop("_block")
+    return number_blocks(rows, "_block", "seq")
 
 
 def _restore_type(name: str, data_type: str) -> Column:

@@ -55,7 +55,7 @@ class DeliveredFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """Per file: ``header_line_no``, the column ``names``, the ``places`` of the required ones and ``loadable``."""
-        first = pin(self.lines.groupBy("file_name").agg(F.expr("min(line_no) AS line_no")))
+        first = pin(self.lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
         # The constant bound reaches the scan, which can then skip nearly all of the text.
         (last_header,) = first.selectExpr("coalesce(max(line_no), 0)").first()
         header_lines = self.lines.where(f"line_no <= {last_header}L").join(first, ["file_name", "line_no"], "left_semi")
@@ -83,7 +83,8 @@ class DeliveredFiles:
         """
         # Exploding an array of one stops Spark from copying the split into every filter on its result.
         fields = F.explode(F.array(split_fields(F.col("line"))))
-        return body.where("line_no > header_line_no").withColumn("fields", fields).withColumn("problem", F.expr(problem))
+        body = body.where("line_no > header_line_no")
+        return body.withColumn("fields", fields).withColumn("problem", F.expr(problem))
 
     def records(self, loadable_only: bool = False) -> DataFrame:
         """The well-formed records with the transaction fields bound by header name, unparsed.
@@ -131,8 +132,8 @@ class DeliveredFiles:
         fields = self._body.where("problem IS NULL").selectExpr("file_name", "posexplode(fields) AS (place, field)")
         values = fields.withColumn("text", unquote(F.col("field"))).withColumn("text", unless_marker("text"))
         counts = values.groupBy("file_name", "place").agg(
-            F.expr("count(*) AS n_fields"),
-            F.expr("count(text) AS n_values"),
+            F.count("*").alias("n_fields"),
+            F.count("text").alias("n_values"),
             F.count_if(F.rlike("text", F.lit(WHOLE_NUMBER))).alias("n_whole"),
             F.count(parse_number("text")).alias("n_numbers"),
         )

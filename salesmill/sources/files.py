@@ -52,6 +52,9 @@ def largest_file_size(spark: SparkSession, path: str) -> int:
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small UTF-8 file, creating its folder. Without ``overwrite`` an existing file is an error."""
     file_system, location = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would keep a hidden checksum beside a local file, and refuse to read the file once someone edits it.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, overwrite)
     try:
         stream.write(text.encode())

@@ -16,6 +16,11 @@ log = logging.getLogger(__name__)
 DEFAULT_RATES = (("USD", "1.0"), ("EUR", "1.08"), ("MXN", "0.058"), ("BRL", "0.18"))
 
 
+def default_rates(spark: SparkSession) -> DataFrame:
+    """The default rates as a raw rates feed."""
+    return literal_table(spark, DEFAULT_RATES, RAW_RATES)
+
+
 def read_rates_or_default(spark: SparkSession, path: str) -> DataFrame:
     """The raw rates in the CSV at ``path``; if it is absent, the default rates, which are saved there for later runs.
 
@@ -29,4 +34,4 @@ def read_rates_or_default(spark: SparkSession, path: str) -> DataFrame:
         files.write_text(spark, path, text, overwrite=False)
     except Py4JJavaError as error:
         log.warning("The default rates were not saved: %s", error.java_exception.getMessage())
-    return literal_table(spark, DEFAULT_RATES, RAW_RATES)
+    return default_rates(spark)

@@ -42,8 +42,8 @@ def stream_quality_counts(lines: DataFrame, table: StoredTable, options: StreamO
     """Keep running counts of the lines per currency and ``outcome``: ``kept``, ``duplicate`` or their defect."""
 
     def count(marked: DataFrame, batch: str) -> None:
-        counts = marked.groupBy("currency", F.expr(f"{OUTCOME} AS outcome")).agg(F.expr("count(*) AS n_lines"))
-        fold_totals(table, batch, lambda: counts, {"n_lines": "sum"})
+        counts = marked.groupBy("currency", F.expr(f"{OUTCOME} AS outcome")).agg(F.count("*").alias("n_lines"))
+        fold_totals(table, batch, lambda: counts, {"n_lines": F.sum})
 
     return start_marked_batches(lines, count, options, ["currency"])
 
@@ -56,7 +56,9 @@ def rolling_sales_table(spark: SparkSession, path: str) -> StoredTable:
 def rolling_sales(staged: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Count, revenue and largest ticket per sliding window of sale time."""
     windows = staged.groupBy(F.window("ts", length, slide)).agg(
-        F.expr("count(*) AS n_transactions"), F.expr("sum(amount_usd) AS total_usd"), F.expr("max(amount_usd) AS max_usd")
+        F.count("*").alias("n_transactions"),
+        F.sum("amount_usd").alias("total_usd"),
+        F.max("amount_usd").alias("max_usd"),
     )
     return windows.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
 
@@ -68,7 +70,7 @@ def stream_rolling_sales(
 
     def update(marked: DataFrame, batch: str) -> None:
         windows = rolling_sales(staged_survivors(marked, rates, options.rules))
-        measures = {"n_transactions": "sum", "total_usd": "sum", "max_usd": "max"}
+        measures = {"n_transactions": F.sum, "total_usd": F.sum, "max_usd": F.max}
         fold_totals(table, batch, lambda: windows.withColumn("month", month_of("window_start")), measures)
 
     return start_marked_batches(lines, update, options, _SALE_FIELDS)

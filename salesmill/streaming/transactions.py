@@ -12,12 +12,12 @@ from salesmill import schemas
 from salesmill.core.facts import build_facts
 from salesmill.core.lookups import Lookups
 from salesmill.core.transactions import CleaningRules, convert_to_usd, valid_lines
-from salesmill.incremental.transactions import append_facts, upsert_agg_daily
+from salesmill.incremental.transactions import append_facts, load_feed, upsert_agg_daily
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.operators.joins import equi_join
 from salesmill.sources.scratch import pin
 from salesmill.sources.stored_table import Rewrite, StoredTable
-from salesmill.streaming.batches import StreamOptions, start_marked_batches
+from salesmill.streaming.batches import StreamOptions, start_batches, start_marked_batches
 
 
 def staged_survivors(marked: DataFrame, rates: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -76,3 +76,17 @@ def stream_agg_daily(
         upsert_agg_daily(warehouse, batch, build_facts(staged_survivors(marked, rates, options.rules), lookups))
 
     return start_marked_batches(lines, upsert, options, schemas.TRANSACTION_FIELDS, warehouse.lines.read_stream())
+
+
+def stream_warehouse(
+    lines: DataFrame, rates: DataFrame, lookups: Lookups, warehouse: Warehouse, options: StreamOptions
+) -> StreamingQuery:
+    """Load each batch as a feed of its own, so that the warehouse's lines, facts and daily aggregate stay in step.
+
+    The two jobs above keep one table each and remember ids in their own state. This one remembers them in the
+    warehouse, so batch feeds and customer corrections may run between its runs; in return each batch reads the
+    id column of the whole history.
+    """
+    return start_batches(
+        lines, lambda batch, name: load_feed(warehouse, name, batch, rates, lookups, options.rules), options
+    )

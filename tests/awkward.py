@@ -23,7 +23,9 @@ HEADER = "txn_id,customer_id,product_id,ts,amount,currency,status"
 RECORD = "c1,p1,2025-03-01 10:00:00,5,USD,paid"
 FILES = {
     "a plain+1.csv": [HEADER, f"f1,{RECORD}", "", f"f2,{RECORD},surplus", "f3,c1", f'"f4,{RECORD}', ",,,,,,", " "],
-    "B marked.csv": ["\N{BYTE ORDER MARK}" + HEADER, f"f1,{RECORD}", f'"f""5",{RECORD}', f'f"6,{RECORD}', f'"f7"x,{RECORD}'],
+    "B marked.csv": [
+        "\N{BYTE ORDER MARK}" + HEADER, f"f1,{RECORD}", f'"f""5",{RECORD}', f'f"6,{RECORD}', f'"f7"x,{RECORD}',
+    ],
     "quoted.csv": [
         '"status","amount","ts","n,o","txn_id","amount","product_id","customer_id","currency","",n',
         '"NA","1,5","2025-03-01 10:00:00","a\\","f8",9,p2,c2,EUR,,12',

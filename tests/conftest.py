@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from salesmill.incremental.warehouse import Warehouse
 from salesmill.plans.feeds import Feeds
 from salesmill.session import build_session, temporary_settings
 from tests.awkward import awkward_feeds
+from tests.shop import SHOP
 from tests.support import write_feeds
 
 
@@ -44,6 +46,21 @@ def empty_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def shop(spark, tmp_path_factory) -> Feeds:
+    return Feeds(spark, write_feeds(tmp_path_factory.mktemp("shop"), SHOP))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Feeds:
+    return Feeds(spark, awkward_dir)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def make_feeds(spark, tmp_path_factory):
     """Builds a data folder from rows, given by feed name."""

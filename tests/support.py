@@ -1,8 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -10,8 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from salesmill.plans.feeds import FEED_SCHEMAS
-from salesmill.schemas import Schema
+from salesmill.incremental.warehouse import Warehouse
+from salesmill.plans.facts import daily_aggregate_sql
+from salesmill.plans.feeds import FEED_SCHEMAS, RAW_FILES
+from salesmill.schemas import AGG_DAILY, FACTS, Schema
+from salesmill.sources import files
 
 VALID_FIELDS = {
     "customer_id": "c1",
@@ -63,6 +69,36 @@ def write_feeds(folder: Path, feeds: Mapping[str, Sequence[Sequence]]) -> str:
     return str(folder)
 
 
+def write_raw_folder(folder: Path, feeds: Mapping[str, Sequence[Sequence]]) -> str:
+    """Write feeds as the CSV files of a raw folder, with their columns in alphabetical order and without ``seq``."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in feeds.items():
+        columns = FEED_SCHEMAS[name]
+        with open(folder / RAW_FILES[name], "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, sorted(columns.keys() - {"seq"}), extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(dict(zip(columns, row)) for row in rows)
+    return str(folder)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> None:
+    """Write a text file, creating its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+
+
+def stopping_before_marker(table: str) -> AbstractContextManager:
+    """Inside the block, a change to the stored table of that folder name stops after its rows have been written."""
+    write_text = files.write_text
+
+    def write_unless_marker(spark, path, text, **options):
+        if f"/{table}/_changes/" in path and path.endswith(".done"):
+            raise InterruptedError
+        write_text(spark, path, text, **options)
+
+    return mock.patch.object(files, "write_text", write_unless_marker)
+
+
 def line(seq: int, txn_id: str | None, **fields: str | None) -> tuple:
     """One raw transaction line, valid unless ``fields`` say otherwise."""
     return seq, txn_id, *{**VALID_FIELDS, **fields}.values()
@@ -107,3 +143,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [(name, DUCKDB_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == types, f"{result.dtypes} != {types}"
         assert_rows(result, expected.fetchall())
+
+
+def assert_warehouse_holds(warehouse: Warehouse, facts_sql: str, data_dir: str) -> None:
+    """The warehouse holds the facts that a DuckDB statement gives, and their daily aggregate."""
+    assert_matches_sql(warehouse.facts.read().select(*FACTS), facts_sql, data_dir)
+    assert_matches_sql(warehouse.agg_daily.read().select(*AGG_DAILY), daily_aggregate_sql(facts_sql), data_dir)

@@ -7,7 +7,7 @@ import pytest
 
 from salesmill.analytics import baskets, lateness, layouts, reports, spikes
 from salesmill.functions.times import LAYOUT_FIELD, STANDARD_LAYOUT
-from salesmill.plans import quality
+from salesmill.plans import formats
 from salesmill.plans.cleaning_steps import PARSE_TIMESTAMP_SQL
 from salesmill.session import temporary_settings
 from salesmill.sources.scratch import literal_table
@@ -54,11 +54,12 @@ def test_layout_votes_equal_trying_every_layout_on_every_value(spark, awkward_di
         for row in feeds[table]
         if row[place] and fits(row[place], layout)
     )
-    assert_rows(quality.timestamp_layout_votes(spark, awkward_dir).drop("position"), [(*k, n) for k, n in votes.items()])
+    expected = [(table, layout, n) for (table, layout), n in votes.items()]
+    assert_rows(formats.timestamp_layout_votes(spark, awkward_dir).drop("position"), expected)
 
 
 def test_a_feed_is_parsed_with_its_guessed_layout(spark, awkward_dir):
-    parsed = quality.guess_timestamp_format(spark, awkward_dir)
+    parsed = formats.guess_timestamp_format(spark, awkward_dir)
     assert_rows(parsed.select("layout").distinct(), [(STANDARD_LAYOUT,)])
     sales = parsed.where("table_name = 'raw_transactions'").select("ts_text", "ts")
     assert_matches_sql(sales, f"SELECT ts_text, ts FROM ({PARSE_TIMESTAMP_SQL})", awkward_dir)
@@ -113,9 +114,8 @@ def test_ties_go_to_the_first_name_and_the_earliest_weekday(spark):
 
 def test_gains_and_losses_stack_apart(spark):
     totals = {"a": 2e6, "b": -1e6, "c": 0.0, "d": 3e6}
-    cube = literal_table(
-        spark, [("r", source, 1, usd) for source, usd in totals.items()], {"region": "string", "marketing_source": "string", **CUBE}
-    )
+    cells = [("r", source, 1, usd) for source, usd in totals.items()]
+    cube = literal_table(spark, cells, {"region": "string", "marketing_source": "string", **CUBE})
     pivot = reports.region_marketing_pivot(cube)
     bars = reports.marketing_stacked_bars(pivot).select("marketing_source", "base", "top")
     assert_rows(bars, [("a", 0.0, 2.0), ("b", 0.0, -1.0), ("c", -1.0, -1.0), ("d", 2.0, 5.0)])
@@ -131,5 +131,6 @@ def test_a_matrix_too_wide_for_a_table_stays_whole_in_long_form(spark):
 def test_a_set_bought_by_exactly_two_percent_is_frequent(spark):
     bought = {"common": range(350), "rare": range(7), "too rare": range(6)}
     rows = [(f"c{n}", category) for category, buyers in bought.items() for n in buyers]
-    sets = baskets.frequent_category_sets(literal_table(spark, rows * 2, {"customer_id": "string", "category": "string"}))
+    purchases = literal_table(spark, rows * 2, {"customer_id": "string", "category": "string"})
+    sets = baskets.frequent_category_sets(purchases)
     assert_rows(sets, [(["common"], 1, 350, 1.0), (["rare"], 1, 7, 0.02), (["common", "rare"], 2, 7, 0.02)])

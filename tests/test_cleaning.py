@@ -3,43 +3,12 @@
 from dataclasses import replace
 from datetime import date
 
-import pytest
-
 from salesmill.analytics import quality, reports
 from salesmill.core.facts import build_facts
 from salesmill.core.transactions import CleaningRules, rejected_lines, stage_transactions
-from salesmill.plans.feeds import Feeds
+from salesmill.functions.numbers import Commas
 from salesmill.schemas import FACTS
-from tests.support import assert_rows, line, write_feeds
-
-
-@pytest.fixture(scope="module")
-def shop(spark, tmp_path_factory) -> Feeds:
-    tuesday, wednesday, thursday = "2025-03-04 09:00:00", "2025-03-05 10:00:00", "2025-03-06 10:00:00"
-    feeds = {
-        "raw_transactions": [
-            line(1, "t1", amount="$10.00", status="PAID"),
-            line(2, "t1", amount="99.00"),
-            line(3, "t2", customer_id="N/A"),
-            line(4, "t2"),
-            line(5, "t3", customer_id="c2", product_id="p2", ts=tuesday, amount="€12,50", currency="EUR", status="Refunded"),
-            line(6, "t4", ts="2025-02-30 09:00:00", amount="abc"),
-            line(7, "t5", amount="abc"),
-            line(8, "t6", customer_id="c3", ts=wednesday, amount="20", currency="GBP", status="REFUNDED"),
-            line(9, "t7", customer_id="c9", ts=wednesday, amount="100", currency="MXN"),
-            line(10, "t8", product_id="p9", ts=wednesday, amount="100", currency="BRL"),
-            line(11, "t9", customer_id="c4", product_id="p2", ts=thursday, amount="-4", currency=None, status=None),
-            line(12, None, amount="7", status="cancelled"),
-            line(13, "NULL", amount="8"),
-        ],
-        "raw_customers": [
-            ("c1", "US", None, "ads"), ("c2", "ES", None, "email"), ("c3", "NA", None, "social"), ("c4", "JP", None, None),
-        ],
-        "raw_products": [("p1", "books", "9"), ("p2", "toys", "12")],
-        "exchange_rates": [("USD", "1"), ("EUR", "1.08"), ("MXN", "0.058"), ("BRL", "0.18")],
-        "country_region": [("US", "NA"), ("ES", "EU")],
-    }
-    return Feeds(spark, write_feeds(tmp_path_factory.mktemp("shop"), feeds))
+from tests.support import assert_rows
 
 
 def test_each_dropped_line_has_its_first_failure_as_reason(shop):
@@ -63,7 +32,8 @@ def test_staged_values(shop):
 
 
 def test_rules_can_be_changed(shop):
-    rules = CleaningRules(decimal_comma=True, status_spellings={"back": ["Refunded", "REFUNDED"]}, fallback_rate=2.0)
+    spellings = {"back": ["Refunded", "REFUNDED"]}
+    rules = CleaningRules(commas=Commas.DECIMAL, status_spellings=spellings, fallback_rate=2.0)
     staged = stage_transactions(shop.raw, shop.rates, rules).where("status = 'back'")
     assert_rows(staged.select("seq", "amount_usd"), [(5, 13.5), (8, 40.0)])
 
@@ -104,7 +74,8 @@ def test_a_valid_copy_behind_an_invalid_first_is_reported_lost(shop):
 
 
 def test_repeated_lookup_rows_multiply_facts(shop):
-    lookups = replace(shop.lookups, products=shop.products.union(shop.products), regions=shop.regions.union(shop.regions))
+    products, regions = shop.products.union(shop.products), shop.regions.union(shop.regions)
+    lookups = replace(shop.lookups, products=products, regions=regions)
     assert build_facts(shop.staged, lookups).where("txn_id = 't1'").count() == 4
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmill.functions.csv_text import split_fields, unquote
 from salesmill.functions.missing import MISSING_MARKERS, nullify_markers
-from salesmill.functions.numbers import parse_amount, parse_number
+from salesmill.functions.numbers import Commas, parse_amount, parse_number
 from salesmill.functions.status import normalize_status
 from salesmill.functions.times import match_layout, month_of, parse_timestamp, weekday_of
 from salesmill.session import temporary_settings
@@ -28,16 +28,24 @@ def reads(request, spark):
 
 def test_only_finite_decimal_numbers_are_numbers(reads):
     unreadable = ["12d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "$1", "1,5", ".", "", "7\n", "\t7", "١٢", None]
-    reads(parse_number, {"12.5": 12.5, " -3 ": -3.0, "+.5": 0.5, "5.": 5.0, "1.25E+01": 12.5} | dict.fromkeys(unreadable))
+    readable = {"12.5": 12.5, " -3 ": -3.0, "+.5": 0.5, "5.": 5.0, "1.25E+01": 12.5}
+    reads(parse_number, readable | dict.fromkeys(unreadable))
 
 
 def test_commas_are_thousands_separators_by_default(reads):
-    reads(parse_amount, {"€12,50": 1250.0, "$1,234.56": 1234.56, "1.234,56": 1.23456, "-$4": -4.0, "R$5": None, "$": None})
+    expected = {"€12,50": 1250.0, "$1,234.56": 1234.56, "1.234,56": 1.23456, "-$4": -4.0, "R$5": None, "$": None}
+    reads(parse_amount, expected)
 
 
 def test_commas_can_be_decimal_points(reads):
     expected = {"12,50 €": 12.5, "12.50": 12.5, "1,234.56": None, "1.234,56": None}
-    reads(lambda text: parse_amount(text, decimal_comma=True), expected)
+    reads(lambda text: parse_amount(text, Commas.DECIMAL), expected)
+
+
+def test_a_comma_can_be_read_by_its_position(reads):
+    continental = {"12,50 €": 12.5, "-€3,5": -3.5, "1.234,56": 1234.56, "1234,56": 1234.56}
+    others = {"$1,234.56": 1234.56, "1,234": 1234.0, "1.234": 1.234, ",": None, None: None}
+    reads(lambda text: parse_amount(text, Commas.BY_POSITION), continental | others)
 
 
 def test_a_time_must_be_real_and_exactly_in_its_layout(reads):
@@ -45,7 +53,10 @@ def test_a_time_must_be_real_and_exactly_in_its_layout(reads):
         "2025-02-29 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00", "2025",
         " 2025-03-01 10:00:00", "2025-03-01 10:00:00\n", "2025-03-01T10:00:00", "0000-01-01 00:00:00", None,
     ]
-    readable = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)}
+    readable = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+    }
     reads(parse_timestamp, readable | dict.fromkeys(unreadable))
 
 

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from salesmill.models import tickets
 from salesmill.models.countries import impute_country
 from salesmill.models.forecast import backtest_daily_transactions
+from salesmill.models.mixture import amount_scale_mixture
 from salesmill.models.recommendations import backtest_recommendations
 from salesmill.models.segments import MEASURES, customer_segments
 from salesmill.plans import models
@@ -48,7 +48,7 @@ def test_the_scale_mixture_equals_brute_force(spark, request, feeds):
 def test_the_scale_mixture_keeps_a_least_deviation(spark):
     rows = literal_table(spark, [("a", 5.0, 5.0)] * 3 + [("a", 500.0, 5.0), ("a", -1.0, 5.0), ("a", 1.0, 0.0)], TICKETS)
     expected = [("ordinary", 0.75, 0.0, 0.01, 4), ("inflated", 0.25, 2.0, 0.01, 4)]
-    assert_rows(tickets.amount_scale_mixture(rows), expected)
+    assert_rows(amount_scale_mixture(rows), expected)
 
 
 def test_clipping_goes_on_until_nothing_is_removed(spark):

@@ -139,18 +139,20 @@ def test_density_curves_equal_the_sum_over_all_values(spark, values):
     assert np.abs(estimate - expected).max() <= 0.01 * expected.max()
 
 
-def test_large_tables_are_ranked_across_partitions(spark, many_partitions):
-    rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, hash(id)) AS score")
-    ranked = rows_of(rank_rows(rows, [F.desc("score"), "id"]).select("score", "id", "position", "n_ranked"))
-    ranked.sort(key=lambda row: (-row[0], row[1]))
-    assert [row[2:] for row in ranked] == [(position, 5000) for position in range(1, 5001)]
+def test_large_tables_are_ranked_across_partitions(spark, no_broadcasts, many_partitions):
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, 0, hash(id)) AS score", "id")
+    ranked = rank_rows(rows, [F.desc("score"), "id"])
+    assert len(ranked.inputFiles()) == 24
+    in_order = sorted(rows_of(rows), key=lambda row: (-row[0], row[1]))
+    assert_rows(ranked, [(*row, position) for position, row in enumerate(in_order, start=1)])
 
 
 def test_matrices_fill_gaps_and_keep_labels_that_differ_in_case(spark):
     cells = literal_table(
         spark, [("r1", "ads", 1), ("r2", "Ads", 2), ("r2", "a.b", 3)], {"r": "string", "c": "string", "n": "bigint"}
     )
-    assert_rows(fill_matrix(cells, "r", "c", "n").where("r = 'r1'").drop("r"), [("Ads", 0, 1), ("a.b", 0, 2), ("ads", 1, 3)])
+    first_row = fill_matrix(cells, "r", "c", "n").where("r = 'r1'").drop("r")
+    assert_rows(first_row, [("Ads", 0, 1), ("a.b", 0, 2), ("ads", 1, 3)])
     wide = wide_matrix(cells, "r", "c", "n")
     assert wide.columns == ["r", "Ads", "a.b", "ads (2)"]
     assert_rows(wide, [("r1", 0, 0, 1), ("r2", 2, 3, 0)])

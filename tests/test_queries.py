@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from salesmill.plans.catalog import all_queries
+from salesmill.plans.feeds import Feeds
 from salesmill.session import temporary_settings
 from salesmill.sources.scratch import scratch_scope
 from tests.support import assert_matches_sql, plan_of, rows_of
@@ -64,7 +65,7 @@ def test_results_do_not_change_when_nothing_is_small(spark, awkward_dir, no_broa
 
 
 def test_the_daily_aggregate_shuffles_twice_and_reads_only_what_it_needs(spark, data_dir):
-    plan = plan_of(QUERIES["agg_daily"].run(spark, data_dir))
+    plan = plan_of(Feeds(spark, data_dir).agg_daily)
     assert plan.count("Exchange hashpartitioning") == 2
     assert "row_number(), 1, Partial" in plan
     assert not [column for column in ("note", "status", "price_list", "signup_ts") if column in plan]

@@ -1,5 +1,6 @@
 """Reading and writing files, scratch space and stored tables. The corrupted texts are made up for the tests."""
 
+import csv
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,28 +8,31 @@ from urllib.parse import urlparse
 
 import pytest
 
+from salesmill.jobs.delivered import scan_folder
 from salesmill.session import temporary_settings
 from salesmill.sources import csv_tables, scratch
-from salesmill.sources.csv_tables import read_csv, read_typed_csv, with_file_order, write_csv
+from salesmill.sources.csv_tables import read_csv, read_csv_in_order, read_typed_csv, write_csv
 from salesmill.sources.delivered_files import DeliveredFiles
 from salesmill.sources.rates import DEFAULT_RATES, read_rates_or_default
 from salesmill.sources.scratch import literal_table, materialize, scratch_scope
 from salesmill.sources.stored_table import Rewrite, StoredTable
 from tests.awkward import FILES, LABELS
-from tests.support import assert_rows
+from tests.support import assert_rows, write_lines
 
 
 @pytest.fixture
 def tiny_splits(spark, monkeypatch):
     """Splits even small files between many tasks, as large files are."""
     monkeypatch.setattr(csv_tables, "WHOLE_FILE_BYTES", 0)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "20"}):
+    settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "20"}
+    with temporary_settings(spark, settings):
         yield
 
 
 def test_published_csv_reads_back_without_loss(spark, tmp_path):
     schema = {"text": "string", "ts": "timestamp_ntz", "day": "date", "x": "double", "n": "bigint", "last": "string"}
-    rows = [(text, datetime(2025, 3, 9, 2, 30), date(987, 1, 2), 0.1 + 0.2, -3, text) for text in (*LABELS, "null", " ")]
+    texts = (*LABELS, "null", " ")
+    rows = [(text, datetime(2025, 3, 9, 2, 30), date(987, 1, 2), 0.1 + 0.2, -3, text) for text in texts]
     rows += [(None,) * 6, ("tiny", None, None, 1e-300, None, None)]
     write_csv(literal_table(spark, rows, schema), str(tmp_path))
     assert_rows(read_typed_csv(spark, str(tmp_path), schema), rows, tolerance=0)
@@ -48,14 +52,27 @@ def test_a_byte_order_mark_and_windows_line_ends_are_accepted(spark, tmp_path):
 def test_file_order_survives_splitting(spark, tmp_path, tiny_splits):
     for name, numbers in (("b.csv", range(300, 350)), ("a.csv", range(300))):
         (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    scan = read_csv(spark, str(tmp_path))
-    assert scan.rdd.getNumPartitions() > 4
-    assert_rows(with_file_order(scan), [(str(n), n + 1) for n in range(350)])
+    assert read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 4
+    assert_rows(read_csv_in_order(spark, str(tmp_path)), [(str(n), n + 1) for n in range(350)])
 
 
-def test_a_large_file_with_line_breaks_in_fields_is_not_split(spark, tmp_path, tiny_splits):
-    (tmp_path / "t.csv").write_text("n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(100)))
-    assert_rows(read_csv(spark, str(tmp_path)), [(str(n), "two\nlines") for n in range(100)])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_fields_are_split_too(spark, tmp_path, tiny_splits, caplog, line_end):
+    notes = [*LABELS, "\n", '"\n"', "a gap\n\nand more", "spans splits\n" * 50]
+    rows = [(str(n), notes[n % len(notes)], notes[n * 7 % len(notes)]) for n in range(120)]
+    for name, part in (("a.csv", rows[:100]), ("b.csv", rows[100:]), ("c.csv", [])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "a.note", "two words"), *part, ()])
+    table = read_csv_in_order(spark, str(tmp_path), required=["n", "a.note", "two words"])
+    assert_rows(table, [(*row, place) for place, row in enumerate(rows, start=1)])
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+    assert "one task" not in caplog.text
+
+
+def test_stray_quotes_do_not_join_the_lines_between_them(spark, tmp_path, tiny_splits, caplog):
+    (tmp_path / "t.csv").write_text('n,note\n1,a 5" disk\n2,"two\nlines"\n3,a 7" disk\n')
+    assert_rows(read_csv(spark, str(tmp_path / "t.csv")), [("1", 'a 5" disk'), ("2", "two\nlines"), ("3", 'a 7" disk')])
+    assert "one task" in caplog.text
 
 
 def test_files_of_one_table_may_not_differ_in_column_order(spark, tmp_path):
@@ -86,7 +103,7 @@ def test_default_rates_apply_even_if_they_cannot_be_saved(spark, tmp_path):
 
 def test_a_folder_of_delivered_files_keeps_names_and_line_numbers(spark, tmp_path, tiny_splits):
     for name, lines in FILES.items():
-        (tmp_path / name).write_text("".join(f"{text}\n" for text in lines))
+        write_lines(tmp_path / name, lines)
     delivered = DeliveredFiles.from_folder(spark, str(tmp_path))
     expected = [
         (name, number, text.removeprefix("\N{BYTE ORDER MARK}"))
@@ -98,9 +115,15 @@ def test_a_folder_of_delivered_files_keeps_names_and_line_numbers(spark, tmp_pat
     assert_rows(malformed.select("line_no", "problem"), [(4, "too_many_fields"), (6, "broken_quoting")])
 
 
+def test_scanning_a_folder_reports_its_malformed_lines(spark, tmp_path, caplog):
+    write_lines(tmp_path / "inbox" / "a.csv", ["amount,txn_id", "5,f1", "6,f2,surplus"])
+    assert_rows(scan_folder(spark, str(tmp_path / "inbox"), str(tmp_path)).select("txn_id", "amount"), [("f1", "5")])
+    assert "1 malformed lines" in caplog.text
+
+
 def test_a_missing_folder_of_delivered_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        DeliveredFiles.from_folder(spark, str(tmp_path / "absent"))
+        scan_folder(spark, str(tmp_path / "absent"), str(tmp_path))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
