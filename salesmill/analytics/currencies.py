@@ -9,7 +9,7 @@ from salesmill.core.transactions import attach_rates
 from salesmill.operators.joins import equi_join
 from salesmill.operators.profiling import stack
 from salesmill.operators.quantiles import exact_quantile, exact_quantiles, frequency_table
-from salesmill.sources.scratch import pin
+from salesmill.sources.scratch import store_summary
 
 # A rate is suspect if it is this many times, or this fraction of, what the list prices imply.
 SUSPECT_RATE_FACTOR = 1.25
@@ -17,7 +17,9 @@ SUSPECT_RATE_FACTOR = 1.25
 
 def compare_rate_sets(cleaned: DataFrame, rate_sets: Mapping[str, DataFrame]) -> DataFrame:
     """Revenue per currency under each named set of rates. The transactions are summed once, before any conversion."""
-    totals = pin(cleaned.groupBy("currency").agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("amount")))
+    totals = store_summary(
+        cleaned.groupBy("currency").agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("amount"))
+    )
     converted = stack({name: attach_rates(totals, rates) for name, rates in rate_sets.items()}, "rate_source")
     return converted.select(
         "rate_source",
@@ -46,7 +48,7 @@ def implied_rates(priced: DataFrame, rates: DataFrame) -> DataFrame:
     usual_usd = exact_quantile(listed.withColumn("value", F.col("amount") * F.col("rate_to_usd")), 0.5)
 
     counts = tickets.groupBy("currency").agg(F.sum("weight").alias("n_sales"))
-    medians = pin(equi_join(counts, exact_quantiles(tickets, {"amount": 0.5}), ["currency"]))
+    medians = store_summary(equi_join(counts, exact_quantiles(tickets, {"amount": 0.5}), ["currency"]))
     applied, implied = F.col("rate_to_usd"), F.try_divide(usual_usd, "amount")
     verdict = (
         F.when(applied > implied * SUSPECT_RATE_FACTOR, "too_high")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 SEQ_BUCKETS = 8192
 
@@ -15,7 +15,7 @@ def with_days_late(staged: DataFrame) -> DataFrame:
     date first appears, so it is a step function with at most one step per calendar day. The steps are cut into
     buckets of ``seq`` and broadcast, and each row finds its own by an equi-join.
     """
-    days = pin(staged.groupBy("date").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+    days = store_summary(staged.groupBy("date").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
     lowest, highest = days.selectExpr("coalesce(min(first_seq), 0)", "coalesce(max(last_seq), 0)").first()
     width = (highest - lowest) // SEQ_BUCKETS + 1
     steps = (

@@ -15,7 +15,7 @@ from salesmill.functions.times import WEEKDAYS, weekday_of
 from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
 from salesmill.operators.profiling import stack
 from salesmill.operators.ranking import rank_rows, top_k, with_position
-from salesmill.sources.scratch import literal_table, pin
+from salesmill.sources.scratch import literal_table, store_summary
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def roll_up(cube: DataFrame, *dimensions: str) -> DataFrame:
 
 def category_stats(cube: DataFrame) -> DataFrame:
     """Mean ticket, revenue and count per category, ranked by revenue."""
-    ranked = rank_rows(pin(roll_up(cube, "category")), [F.desc("total_usd"), "category"])
+    ranked = rank_rows(store_summary(roll_up(cube, "category")), [F.desc("total_usd"), "category"])
     mean_usd = F.col("total_usd") / F.col("n_transactions")
     return ranked.select("category", mean_usd.alias("mean_usd"), "total_usd", "n_transactions", "position")
 
@@ -134,7 +134,7 @@ def in_top_countries(rows: DataFrame, cube: DataFrame, k: int = TOP_COUNTRIES) -
 
 def country_category_heatmap(cube: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """The crosstab cells of the ``k`` busiest countries, with their alphabetical row and column positions."""
-    cube = pin(roll_up(cube, "country", "category"))
+    cube = store_summary(roll_up(cube, "country", "category"))
     countries = with_position(top_countries(cube, k).select("country"), ["country"], "row_position")
     cells = _country_category_cells(cube).join(F.broadcast(countries), "country")
     return cells.select("country", "category", "n_transactions", "row_position", "column_position")
@@ -166,7 +166,7 @@ def peak_weekday(cube: DataFrame) -> DataFrame:
 
 
 def insights(cube: DataFrame, daily: DataFrame) -> DataFrame:
-    """The headline findings as ``insight``, ``subject`` and ``value``. Both inputs are read repeatedly; pin them."""
+    """The headline findings as ``insight``, ``subject`` and ``value``. Both inputs are read repeatedly; store them."""
     winners = {
         "top_category": best_selling(cube, "category"),
         "top_region": best_selling(cube, "region"),
@@ -185,5 +185,5 @@ def insights_from_facts(facts: DataFrame) -> DataFrame:
     """:func:`insights` from one pass over the facts, which sums them by day and by the other dimensions at once."""
     rows = facts.where(IS_AGGREGATED).withColumns({"weekday": weekday_of("ts"), "reported": F.expr(IS_REPORTED)})
     cells = [*INSIGHT_DIMENSIONS, "reported"]
-    totals = pin(_count_and_sum(rows.groupingSets([cells, ["date"]], *cells, "date")))
+    totals = store_summary(_count_and_sum(rows.groupingSets([cells, ["date"]], *cells, "date")))
     return insights(totals.where("reported"), totals.where("date IS NOT NULL"))

@@ -16,7 +16,7 @@ from salesmill.operators.quantiles import frequency_table
 from salesmill.session import run_together
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import write_parquet
-from salesmill.sources.scratch import materialize, pin, scratch_scope
+from salesmill.sources.scratch import materialize, scratch_scope, store_summary
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +35,18 @@ def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callabl
     cube, pivot, daily, amounts = run_together(
         spark,
         {
-            "cube": lambda: pin(reports.sales_cube(rows, *reports.INSIGHT_DIMENSIONS)),
-            "pivot": lambda: pin(reports.region_marketing_pivot(by_source)),
-            "daily": lambda: pin(reports.daily_sales(agg_daily)),
+            "cube": lambda: store_summary(reports.sales_cube(rows, *reports.INSIGHT_DIMENSIONS)),
+            "pivot": lambda: store_summary(reports.region_marketing_pivot(by_source)),
+            "daily": lambda: store_summary(reports.daily_sales(agg_daily)),
             "amounts": lambda: frequency_table(rows, "amount_usd", by=["category"]),
         },
     ).values()
     crosstab, trimmed, boxes = run_together(
         spark,
         {
-            "crosstab": lambda: pin(reports.country_category_crosstab(cube)),
+            "crosstab": lambda: store_summary(reports.country_category_crosstab(cube)),
             "trimmed": lambda: charts.without_long_tail(amounts),
-            "boxes": lambda: pin(boxplot(amounts, "category")),
+            "boxes": lambda: store_summary(boxplot(amounts, "category")),
         },
     ).values()
     return {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmill.operators.calendar import every_day
-from salesmill.sources.scratch import literal_table, pin
+from salesmill.sources.scratch import literal_table, store_summary
 
 BACKTEST = {"category": "string", "date": "date", "actual": "bigint", "baseline": "double", "forecast": "double"}
 
@@ -104,7 +104,7 @@ def backtest_daily_transactions(agg_daily: DataFrame, horizon: int = 28) -> Data
     Gives the ``actual`` count, the ``forecast`` and, as a ``baseline`` to beat, the category's mean per training
     day. Days without sales count as 0. There are no rows without a training day.
     """
-    counts = pin(agg_daily.groupBy("category", "date").agg(F.sum("n_transactions").alias("n")))
+    counts = store_summary(agg_daily.groupBy("category", "date").agg(F.sum("n_transactions").alias("n")))
     first, last = counts.select(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     if first is None or last - first < horizon:
         return literal_table(agg_daily.sparkSession, [], BACKTEST)

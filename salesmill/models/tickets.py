@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmill.operators.joins import join_lookup
 from salesmill.operators.quantiles import frequency_table, weighted_mean, weighted_std
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 IS_PRICED = "amount_usd > 0 AND price_list > 0"
 
@@ -30,7 +30,7 @@ def _clipping_state(kept: DataFrame) -> DataFrame:
         F.min(logarithm).alias("low"),
         F.max(logarithm).alias("high"),
     )
-    return pin(state)
+    return store_summary(state)
 
 
 def clipped_ticket_stats(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -77,7 +77,7 @@ def implausible_tickets(rows: DataFrame, deviations: float = 4.0) -> DataFrame:
     columns = ("txn_id", "date", "product_id", "category", "currency", "price_list", "amount_usd")
     tickets = materialize(rows.where(IS_PRICED).select(*columns))
     # A line that fits perfectly leaves only floating-point noise, which is no yardstick.
-    lines = pin(ticket_price_model(tickets).where("residual_std > 1e-6"))
+    lines = store_summary(ticket_price_model(tickets).where("residual_std > 1e-6"))
     expected = F.col("intercept") + F.col("slope") * F.ln("price_list")
     score = (F.ln("amount_usd") - expected) / F.col("residual_std")
     outliers = join_lookup(tickets, lines, "category", spread_by="txn_id", how="inner").where(F.abs(score) > deviations)

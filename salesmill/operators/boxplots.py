@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmill.operators.joins import join_lookup
 from salesmill.operators.quantiles import estimated_quantiles, exact_quantiles, frequency_table
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 BOX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -20,7 +20,7 @@ def _with_group_figures(rows: DataFrame, figures: DataFrame, group: str, value:
 def _add_whiskers(weighted: DataFrame, boxes: DataFrame, group: str) -> DataFrame:
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low, too_high = value < q1 - FENCE_DISTANCE * (q3 - q1), value > q3 + FENCE_DISTANCE * (q3 - q1)
-    groups = _with_group_figures(weighted, pin(boxes), group, "value").groupBy(group)
+    groups = _with_group_figures(weighted, store_summary(boxes), group, "value").groupBy(group)
     return groups.agg(
         F.sum("weight").alias("n"),
         *(F.max(name).alias(name) for name in BOX),
@@ -50,7 +50,8 @@ def outside_whiskers(rows: DataFrame, boxes: DataFrame, group: str, value: str)
     """The rows strictly beyond a whisker of their group in ``boxes``, with the ``side`` and the ``whisker`` passed."""
     low, high = F.col("whisker_lo"), F.col("whisker_hi")
     is_low, is_high = F.col(value) < low, F.col(value) > high
-    outliers = _with_group_figures(rows, pin(boxes.select(group, low, high)), group, value).where(is_low | is_high)
+    whiskers = store_summary(boxes.select(group, low, high))
+    outliers = _with_group_figures(rows, whiskers, group, value).where(is_low | is_high)
     return outliers.select(
         *rows.columns,
         F.when(is_low, "low").otherwise("high").alias("side"),
@@ -60,7 +61,7 @@ def outside_whiskers(rows: DataFrame, boxes: DataFrame, group: str, value: str)
 
 def group_thresholds(rows: DataFrame, group: str, value: str, probability: float) -> DataFrame:
     """Each group's exact quantile of ``value`` as ``threshold``."""
-    return pin(exact_quantiles(frequency_table(rows, value, by=[group]), {"threshold": probability}))
+    return store_summary(exact_quantiles(frequency_table(rows, value, by=[group]), {"threshold": probability}))
 
 
 def above_threshold(rows: DataFrame, thresholds: DataFrame, group: str, value: str) -> DataFrame:

@@ -25,13 +25,13 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def mark_repeats(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` with their key's ``n_copies`` in ``repeated``, and ``is_repeat`` if a copy has a lower ``seq``.
+    """All ``rows`` with ``is_repeat``, true if their key's ``first_seq`` in ``repeated`` is below their own ``seq``.
 
-    A window would gather every copy of a hot key in one task; a join with :func:`repeated_keys` can be salted.
+    Any further columns of ``repeated`` are added too. A window would gather every copy of a hot key in one task,
+    whereas a join with :func:`repeated_keys` can be salted.
     """
     marked = join_lookup(rows, repeated, key, spread_by="seq", match_nulls=True)
-    marks = {"n_copies": F.expr("coalesce(n_copies, 1)"), "is_repeat": F.expr("coalesce(first_seq < seq, false)")}
-    return marked.withColumns(marks).drop("first_seq")
+    return marked.withColumn("is_repeat", F.coalesce("first_seq", "seq") < F.col("seq")).drop("first_seq")
 
 
 def count_duplicates(rows: DataFrame, key: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmill.sources.scratch import pin
+from salesmill.sources.scratch import store_summary
 
 # Code tables of this size are broadcast even where the session has turned automatic broadcasts off.
 ALWAYS_BROADCAST_BYTES = 32 * 1024
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
+MIN_SAMPLE_HITS = 5
 SALTS_PER_PARTITION = 8
 
 _SIZE_UNITS = "kmgtp"
@@ -38,17 +39,36 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def hot_key_salts(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would fill over half a shuffle partition, each with a number of salts (``_salts``) that fits it.
+class HotKeys:
+    """The keys that would fill over half a shuffle partition, each with a number of salts that fits it.
 
     Shares are estimated from a sample, which decides only how work is spread and never which rows are joined.
-    At most twice as many keys as there are shuffle partitions can qualify.
+    At most twice as many keys as there are shuffle partitions can qualify, so they are safe to broadcast.
+    A hot key's salts count from 1, and all other keys have the one salt 0.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    load = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-    hot = counts.select(key, load.alias("_load")).where("_load > 0.5")
-    return pin(hot.selectExpr(key, f"ceil(_load * {SALTS_PER_PARTITION}) AS _salts"))
+
+    def __init__(self, rows: DataFrame, key: str):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+        loads = counts.withColumn("_load", F.col("count") * partitions / counts.select(F.sum("count")).scalar())
+        hot = loads.where((F.col("_load") > 0.5) & (F.col("count") >= MIN_SAMPLE_HITS))
+        self._key = key
+        self._salts = store_summary(hot.select(key, F.ceil(F.col("_load") * SALTS_PER_PARTITION).alias("_n_salts")))
+
+    def exist(self) -> bool:
+        """Whether any key is hot."""
+        return not self._salts.isEmpty()
+
+    def spread(self, rows: DataFrame, name: str, by: Column) -> DataFrame:
+        """Each row with one of its key's salts as the column ``name``, chosen by the whole number ``by``."""
+        return self._with_salt(rows, name, F.zeroifnull(F.pmod(by, "_n_salts") + 1))
+
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
+        """Each row once for every salt of its key, as the column ``name``."""
+        return self._with_salt(rows, name, F.explode(F.coalesce(F.sequence(F.lit(1), "_n_salts"), F.lit([0]))))
+
+    def _with_salt(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        return equi_join(rows, F.broadcast(self._salts), [self._key], "left").withColumn(name, salt).drop("_n_salts")
 
 
 def join_lookup(
@@ -61,27 +81,34 @@ def join_lookup(
     match_nulls: bool = False,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with ``lookup`` on ``key``, for any size of lookup and any skew of the key.
+    """Join ``rows`` with ``lookup`` on ``key``, for any size of lookup and any skew of the key on either side.
 
-    A lookup that fits the broadcast threshold is broadcast. A larger one is shuffled: the rows of each hot key are
-    then salted by a hash of the column ``spread_by``, so that a retried task routes them the same way, and only
-    the lookup rows of hot keys are repeated per salt.
+    A lookup that fits the broadcast threshold is broadcast. A larger one is shuffled. The rows of a key that is hot
+    on one side are then spread over salts, and only that key's rows on the other side are repeated per salt. No
+    salt is random, so a retried task routes its rows as before.
 
     Args:
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        spread_by: a column of ``rows`` with many values per key.
+        how: ``left`` or ``inner``; for a lookup of distinct keys also ``left_semi`` or ``left_anti``.
         match_nulls: whether a null key finds the lookup's null key.
         key_source: a table with about the same key shares as ``rows`` that is cheaper to scan for hot keys.
     """
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), [key], how, match_nulls)
-    salts = hot_key_salts(rows if key_source is None else key_source, key)
-    if salts.isEmpty():
-        return equi_join(rows, lookup, [key], how, match_nulls)
-
-    def salted(table: DataFrame, salt: str) -> DataFrame:
-        marked = equi_join(table, F.broadcast(salts), [key], "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
-
-    spread_rows = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1L))")
-    repeated_lookup = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    return equi_join(spread_rows, repeated_lookup, [key, "_salt"], how, match_nulls).drop("_salt")
+    if not match_nulls:
+        lookup = lookup.where(F.isnotnull(key))
+    hot_in_rows = HotKeys(rows if key_source is None else key_source, key)
+    hot_in_lookup = HotKeys(lookup, key) if how in ("left", "inner") else None
+
+    keys = [key]
+    if hot_in_rows.exist():
+        rows, lookup = hot_in_rows.spread(rows, "_salt", F.xxhash64(spread_by)), hot_in_rows.repeat(lookup, "_salt")
+        keys.append("_salt")
+    if hot_in_lookup is None or not hot_in_lookup.exist():
+        return equi_join(rows, lookup, keys, how, match_nulls).drop("_salt")
+
+    # Copies of a lookup row differ only in where they lie, so they are spread by their partition.
+    lookup = hot_in_lookup.spread(lookup, "_part", F.spark_partition_id()).withColumn("_found", F.lit(True))
+    joined = equi_join(hot_in_lookup.repeat(rows, "_part"), lookup, [*keys, "_part"], how, match_nulls)
+    # A row that was repeated has its matches in some parts, so it is not unmatched in the others.
+    return joined.where("_found OR _part = 0").drop("_salt", "_part", "_found")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.ranking import rank_rows
-from salesmill.sources.scratch import pin
+from salesmill.sources.scratch import store_summary
 
 
 class TooManyLabels(ValueError):
@@ -19,7 +19,7 @@ def fill_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFram
     Each row label expands to the column positions and finds its labels and cells by equi-joins, so the work is
     that of the result. Labels must not be null.
     """
-    cells = pin(cells.select(row, column, value))
+    cells = store_summary(cells.select(row, column, value))
     labels = cells.select(column).distinct()
     slots = cells.select(row).distinct().withColumn("_width", labels.select(F.count("*")).scalar())
     slots = slots.select(row, F.explode(F.sequence(F.lit(1), "_width")).alias("column_position"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import equi_join
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 Probabilities = Mapping[str, float]
 
@@ -53,7 +53,7 @@ def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> Dat
 
 def _range_spans(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and ``_range``: the positions it holds, from ``_start`` up to ``_stop``, of the group's ``_n``."""
-    sizes = pin(ranged.groupBy(*by, "_range").agg(F.sum("weight").alias("_size")))
+    sizes = store_summary(ranged.groupBy(*by, "_range").agg(F.sum("weight").alias("_size")))
     group = Window.partitionBy(*by)
     stop = F.sum("_size").over(group.orderBy("_range"))
     return sizes.withColumns({"_start": stop - F.col("_size"), "_stop": stop, "_n": F.sum("_size").over(group)})

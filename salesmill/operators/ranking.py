@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import fits_broadcast
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 Order = Sequence[Column | str]
 
@@ -26,7 +26,7 @@ def number_blocks(rows: DataFrame, block: str, name: str, within: Sequence[str]
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     blocks = stored.groupBy(*keys).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_size"))
     rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(block)) - F.col("_size")
-    shifts = pin(blocks.select(*keys, (rows_before + 1 - F.col("_first_row")).alias("_shift")))
+    shifts = store_summary(blocks.select(*keys, (rows_before + 1 - F.col("_first_row")).alias("_shift")))
     return stored.join(shifts, keys).withColumn(name, F.col("_row") + F.col("_shift")).drop(block, "_row", "_shift")
 
 
@@ -53,5 +53,5 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int)
 
 def value_counts(rows: DataFrame, column: str, name: str = "n_rows") -> DataFrame:
     """The row count of each value of ``column``, with ``position`` 1 for the commonest; ties go by value."""
-    counts = pin(rows.groupBy(column).agg(F.count("*").alias(name)))
+    counts = store_summary(rows.groupBy(column).agg(F.count("*").alias(name)))
     return rank_rows(counts, [F.desc(name), F.asc_nulls_last(column)])

@@ -6,7 +6,7 @@ from salesmill.analytics import reports, revenue
 from salesmill.jobs.report import write_report
 from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL, REPORT_ROWS_SQL
 from salesmill.plans.feeds import Feeds
-from salesmill.sources.scratch import pin, scratch_folder
+from salesmill.sources.scratch import scratch_folder, store_summary
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _matrix_sql(row: str, column: str, measure: str) -> str:
 
 def region_marketing_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region and marketing source in long form. The wide matrix is written as a report table."""
-    cells = pin(reports.region_marketing_pivot(Feeds(spark, data_dir).cube("region", "marketing_source")))
+    cells = store_summary(reports.region_marketing_pivot(Feeds(spark, data_dir).cube("region", "marketing_source")))
     write_report("region_marketing_matrix", reports.region_marketing_matrix(cells), scratch_folder(spark, "output"))
     return cells
 
@@ -88,7 +88,7 @@ WEEKDAY_SALES_SQL = f"""
 
 def country_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction counts by country and category in long form. The wide matrix is written as a report table."""
-    cells = pin(reports.country_category_crosstab(Feeds(spark, data_dir).cube("country", "category")))
+    cells = store_summary(reports.country_category_crosstab(Feeds(spark, data_dir).cube("country", "category")))
     write_report("country_category_matrix", reports.country_category_matrix(cells), scratch_folder(spark, "output"))
     return cells
 

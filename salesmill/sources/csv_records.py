@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.csv_text import ends_in_open_field
-from salesmill.sources.scratch import materialize, pin
+from salesmill.sources.scratch import materialize, store_summary
 
 _SPLIT = ["file", "split_start"]
 
@@ -38,7 +38,7 @@ def _count_toggles(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.row_number().over(in_file) == 1, F.col("first_row")).alias("header_row"),
     )
     earlier_lines = Window.partitionBy(_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    return lines.join(pin(splits), _SPLIT).select(
+    return lines.join(store_summary(splits), _SPLIT).select(
         F.struct(*_SPLIT, "row").alias("place"),
         "line",
         "toggles",

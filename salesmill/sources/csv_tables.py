@@ -15,7 +15,8 @@ from salesmill.sources.csv_records import has_odd_quotes, read_records
 
 log = logging.getLogger(__name__)
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# Quotes are escaped by doubling. Without the last option, Spark drops NUL characters from quoted fields.
+_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file up to this size is one task's work anyway, so nothing is lost by reading it whole.
 WHOLE_FILE_BYTES = 256 * 1024 * 1024

@@ -17,7 +17,7 @@ from salesmill.operators.joins import join_lookup
 from salesmill.operators.ranking import number_blocks
 from salesmill.schemas import FILE_LINES, TRANSACTION_FIELDS
 from salesmill.sources import files
-from salesmill.sources.scratch import pin
+from salesmill.sources.scratch import store_summary
 
 _REQUIRED = f"array({quote_texts(TRANSACTION_FIELDS)})"
 _MISSING_COLUMNS = f"concat_ws(',', sort_array(array_except({_REQUIRED}, names))) AS missing_columns"
@@ -55,13 +55,13 @@ class DeliveredFiles:
     @cached_property
     def headers(self) -> DataFrame:
         """Per file: ``header_line_no``, the column ``names``, the ``places`` of the required ones and ``loadable``."""
-        first = pin(self.lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+        first = store_summary(self.lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
         # The constant bound reaches the scan, which can then skip nearly all of the text.
         (last_header,) = first.selectExpr("coalesce(max(line_no), 0)").first()
         header_lines = self.lines.where(f"line_no <= {last_header}L").join(first, ["file_name", "line_no"], "left_semi")
         fields = split_fields(F.regexp_replace("line", "^\N{BYTE ORDER MARK}", ""))
         names = F.coalesce(F.transform(fields, unquote), F.array())
-        return pin(
+        return store_summary(
             header_lines.withColumn("names", names).selectExpr(
                 "file_name",
                 "line_no AS header_line_no",

@@ -43,6 +43,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of everything at and under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def largest_file_size(spark: SparkSession, path: str) -> int:
     """The size in bytes of the file ``path``, or of the largest file directly in that folder."""
     file_system, location = _locate(spark, path)

@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.schemas import Schema, ddl
-from salesmill.sources.files import OwnFolder, child
+from salesmill.sources.files import OwnFolder, child, total_size
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-MAX_PINNED_ROWS = 20_000
-MAX_PINNED_BYTES = 8 * 1024 * 1024
+MAX_SUMMARY_BYTES = 512 * 1024
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmill-"))
     return spark.sparkContext.getCheckpointDir()
@@ -53,30 +52,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write_scratch_table(rows: DataFrame) -> tuple[DataFrame, str]:
+    path = child(scratch_folder(rows.sparkSession, "table"), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of it.
 
     Later plans start from the table, read only the columns they need and know its true size.
     """
-    path = child(scratch_folder(rows.sparkSession, "table"), "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored, _ = _write_scratch_table(rows)
+    return stored
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a result that is expected to be small, such as one row per category, once.
+def store_summary(summary: DataFrame) -> DataFrame:
+    """:func:`materialize` a result that is expected to be small, such as one row per category.
 
-    If it is within the pinning limits it becomes an in-memory table of one partition, which later steps can group,
-    rank and broadcast without a shuffle. Otherwise it is materialized like any large table.
+    If it does turn out small it is read as one partition, which later steps can group and rank without a shuffle.
     """
-    summary.persist()
-    try:
-        head = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
-        if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
-            return materialize(summary)
-        return summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1)
-    finally:
-        summary.unpersist()
+    stored, path = _write_scratch_table(summary)
+    return stored.coalesce(1) if total_size(summary.sparkSession, path) <= MAX_SUMMARY_BYTES else stored
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from salesmill import schemas
 from salesmill.core.transactions import STANDARD_RULES, CleaningRules, parse_lines, repeated_ids
 from salesmill.operators.dedup import mark_repeats
 from salesmill.session import temporary_settings
-from salesmill.sources.scratch import pin, scratch_scope
+from salesmill.sources.scratch import scratch_scope, store_summary
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -24,8 +25,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_BEFORE_EVERY_LINE = "-9223372036854775808L"
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -49,9 +48,14 @@ class StreamOptions:
             raise ValueError(f"A stream's name may hold letters, digits, dots, dashes and underscores: {self.name!r}")
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for files as they land. By default Spark would skip those written a week before the newest one."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_line_stream(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The raw transaction lines in the Parquet files that land in ``inbox``. No ``seq`` may come twice."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.RAW_TRANSACTIONS))
+    """The raw transaction lines in the Parquet files that land in ``inbox``. No batch may hold a ``seq`` twice."""
+    reader = inbox_reader(spark).schema(schemas.ddl(schemas.RAW_TRANSACTIONS))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
@@ -70,6 +74,19 @@ def start_batches(stream: DataFrame, handle: BatchHandler, options: StreamOption
         return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
+def _mark_lines(batch: DataFrame) -> DataFrame:
+    """Mark the lines of a batch that also holds, told apart by ``first_seq``, the state of its ids that repeat."""
+    ids = batch.groupBy("txn_id").agg(
+        F.max("first_seq").alias("first_seq"), (F.max("n_copies") > F.count("seq")).alias("seen_before")
+    )
+    # This reads the batch in full, without which Spark would not commit its state.
+    repeated = store_summary(ids.where("first_seq IS NOT NULL"))
+    marked = mark_repeats(batch.where("first_seq IS NULL").drop("first_seq", "n_copies"), repeated, "txn_id")
+    has_lower_copy, seen_before = F.col("is_repeat"), F.col("seen_before").eqNullSafe(True)
+    marks = {"is_repeat": has_lower_copy | seen_before, "overtakes": seen_before & ~has_lower_copy}
+    return marked.withColumns(marks).drop("seen_before")
+
+
 def start_marked_batches(
     lines: DataFrame,
     handle: BatchHandler,
@@ -77,7 +94,10 @@ def start_marked_batches(
     fields: Sequence[str],
     known_ids: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of parsed lines, marked by :func:`mark_repeats` against all lines so far.
+    """Call ``handle`` with each batch of parsed lines, marked against all lines so far.
+
+    A line ``is_repeat`` if its id came in an earlier batch, or with a lower ``seq`` in the same one. A repeat
+    ``overtakes`` the copies of earlier batches if none of them has a lower ``seq``.
 
     The state is one lowest ``seq`` and one count per id, kept without a time limit, so the cost of a batch does not
     grow with the history. It is a streaming aggregate rather than ``dropDuplicates``, which would keep an arbitrary
@@ -90,17 +110,13 @@ def start_marked_batches(
     parsed = parse_lines(lines, options.rules).select(*dict.fromkeys(("seq", "txn_id", "defect", *fields)))
     ids = lines.select("txn_id", "seq")
     if known_ids is not None:
-        ids = ids.unionByName(known_ids.selectExpr("txn_id", f"{_BEFORE_EVERY_LINE} AS seq"))
+        ids = ids.unionByName(known_ids.select("txn_id"), allowMissingColumns=True)
 
-    def mark(batch: DataFrame, name: str) -> None:
+    def handle_marked(batch: DataFrame, name: str) -> None:
         batch.persist()
         try:
-            # Spark commits the state only if the batch is read in full, also when its tables already have it.
-            batch.count()
-            repeated = pin(batch.where("first_seq IS NOT NULL").select("txn_id", "first_seq", "n_copies"))
-            handle(mark_repeats(batch.where("first_seq IS NULL").select(*parsed.columns), repeated, "txn_id"), name)
+            handle(_mark_lines(batch), name)
         finally:
             batch.unpersist()
 
-    # Each batch holds its lines and, told apart by first_seq, the updated state of those of its ids that repeat.
-    return start_batches(parsed.unionByName(repeated_ids(ids), allowMissingColumns=True), mark, options)
+    return start_batches(parsed.unionByName(repeated_ids(ids), allowMissingColumns=True), handle_marked, options)

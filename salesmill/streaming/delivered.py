@@ -8,7 +8,7 @@ from salesmill.schemas import FILE_LINES, TRANSACTION_FIELDS
 from salesmill.sources import files
 from salesmill.sources.delivered_files import DeliveredFiles, locate_lines, number_lines
 from salesmill.sources.stored_table import StoredTable
-from salesmill.streaming.batches import StreamOptions, start_batches
+from salesmill.streaming.batches import StreamOptions, inbox_reader, start_batches
 
 RECORDS = {"file_name": "string", "line_no": "bigint", **dict.fromkeys(TRANSACTION_FIELDS, "string")}
 
@@ -35,5 +35,5 @@ def stream_file_lines(lines: DataFrame, landing: Landing, options: StreamOptions
 
 def stream_folder(spark: SparkSession, inbox: str, landing: Landing, options: StreamOptions) -> StreamingQuery:
     """Land the CSV files that appear in ``inbox``. Each must be complete when it appears under its name."""
-    located = locate_lines(spark.readStream.text(inbox))
+    located = locate_lines(inbox_reader(spark).text(inbox))
     return start_batches(located, lambda lines, batch: landing.land(number_lines(lines), batch), options)

@@ -1,4 +1,4 @@
-"""Streaming jobs that watch the transaction stream, which must arrive in ``seq`` order from batch to batch."""
+"""Streaming jobs that watch the transaction stream. Of the copies of an id, the one that arrives first counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,8 @@
 """Streaming jobs that keep the staged table, the facts and the daily aggregate current.
 
-No line is dropped for being late, and no result depends on batch sizes or restarts. Only :func:`stream_staging`
-allows any order of arrival; for the other jobs, no batch may hold a lower ``seq`` than an earlier one.
+No line is dropped for being late, and no id counts twice. While lines arrive in ``seq`` order, each result equals
+that of the batch job, whatever the batch sizes and restarts. If a copy with a lower ``seq`` comes in a later batch,
+:func:`stream_staging` lets it replace the stored one; the other jobs keep the copy that arrived first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,14 @@ from salesmill.core.transactions import CleaningRules, convert_to_usd, valid_lin
 from salesmill.incremental.transactions import append_facts, load_feed, upsert_agg_daily
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.operators.joins import equi_join
-from salesmill.sources.scratch import pin
+from salesmill.sources.scratch import store_summary
 from salesmill.sources.stored_table import Rewrite, StoredTable
 from salesmill.streaming.batches import StreamOptions, start_batches, start_marked_batches
 
 
 def staged_survivors(marked: DataFrame, rates: DataFrame, rules: CleaningRules) -> DataFrame:
     """The staged rows of one marked batch: its valid lines that repeat no earlier id."""
-    return convert_to_usd(valid_lines(marked.where("NOT is_repeat").drop("is_repeat", "n_copies")), rates, rules)
+    return convert_to_usd(valid_lines(marked.where("NOT is_repeat").drop("is_repeat", "overtakes")), rates, rules)
 
 
 def staged_table(spark: SparkSession, path: str) -> StoredTable:
@@ -33,13 +34,9 @@ def staged_table(spark: SparkSession, path: str) -> StoredTable:
 def _withdraw_overtaken(table: StoredTable, marked: DataFrame) -> Rewrite | None:
     """Take out the stored rows whose id has now come with a lower ``seq``, valid or not.
 
-    Such an id has its first line in this batch and further copies in earlier ones. While lines arrive in order
-    there is none, and the table is not read at all.
+    While lines arrive in order there is none, and the table is not read at all.
     """
-    ids = marked.where("n_copies > 1").groupBy("txn_id").agg(
-        F.expr("NOT bool_and(is_repeat) AND count(*) < max(n_copies) AS overtakes")
-    )
-    overtaking = pin(ids.where("overtakes").select("txn_id"))
+    overtaking = store_summary(marked.where("overtakes").select("txn_id"))
     if overtaking.isEmpty():
         return None
     touched = table.partitions_of(equi_join(table.read(), overtaking, ["txn_id"], "left_semi"))
@@ -51,7 +48,9 @@ def stream_staging(lines: DataFrame, rates: DataFrame, table: StoredTable, optio
 
     def stage(marked: DataFrame, batch: str) -> None:
         table.rewrite(f"{batch} withdrawals", lambda: _withdraw_overtaken(table, marked))
-        table.add(batch, lambda: staged_survivors(marked, rates, options.rules).withColumn("batch", F.lit(batch)))
+        lowest_copies = marked.withColumn("is_repeat", F.col("is_repeat") & ~F.col("overtakes"))
+        staged = staged_survivors(lowest_copies, rates, options.rules)
+        table.add(batch, lambda: staged.withColumn("batch", F.lit(batch)))
 
     return start_marked_batches(lines, stage, options, list(schemas.RAW_TRANSACTIONS))
 

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -125,15 +126,22 @@ def _same(actual, expected, tolerance: float) -> bool:
     return actual == expected
 
 
+def _multiset(rows: DataFrame | Iterable) -> Counter:
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else list(map(tuple, rows))
+    if rows and any(isinstance(value, list) for value in rows[0]):
+        rows = [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]
+    return Counter(rows)
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """Both sides hold the same rows in any order; doubles may differ by the order in which they were added."""
-    actual, expected = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)
-    )
-    for got, wanted in zip(actual, expected):
+    actual, expected = _multiset(actual), _multiset(expected)
+    sizes = f"{actual.total()} rows, {expected.total()} expected"
+    surplus, missing = (sorted(rest.elements(), key=_sort_key) for rest in (actual - expected, expected - actual))
+    for got, wanted in zip(surplus, missing):
         matches = len(got) == len(wanted) and all(_same(*values, tolerance) for values in zip(got, wanted))
-        assert matches, f"{got} != {wanted} ({len(actual)} rows, {len(expected)} expected)"
-    assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
+        assert matches, f"{got} != {wanted} ({sizes})"
+    assert len(surplus) == len(missing), sizes
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

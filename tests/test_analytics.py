@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from salesmill.analytics import baskets, lateness, layouts, reports, spikes
+from salesmill.analytics import baskets, currencies, lateness, layouts, reports, spikes
 from salesmill.functions.times import LAYOUT_FIELD, STANDARD_LAYOUT
 from salesmill.plans import formats
 from salesmill.plans.cleaning_steps import PARSE_TIMESTAMP_SQL
@@ -134,3 +134,16 @@ def test_a_set_bought_by_exactly_two_percent_is_frequent(spark):
     purchases = literal_table(spark, rows * 2, {"customer_id": "string", "category": "string"})
     sets = baskets.frequent_category_sets(purchases)
     assert_rows(sets, [(["common"], 1, 350, 1.0), (["rare"], 1, 7, 0.02), (["common", "rare"], 2, 7, 0.02)])
+
+
+def test_list_prices_reveal_missing_and_wrong_rates(spark):
+    units_per_usd = {"USD": 1, "EUR": 0.8, "MXN": 20, "JPY": 150}
+    sales = [(code, 10.0 * quantity * units, 10.0) for code, units in units_per_usd.items() for quantity in (1, 1, 2)]
+    unusable = [("USD", -5.0, 10.0), ("USD", 5.0, 0.0), ("CHF", 5.0, None)]
+    priced = literal_table(spark, sales + unusable, {"currency": "string", "amount": "double", "price_list": "double"})
+    listed = [("USD", 1.0), ("EUR", 1.25), ("MXN", 0.005)]
+    rates = literal_table(spark, listed, {"currency": "string", "rate_to_usd": "double"})
+    assert_rows(
+        currencies.implied_rates(priced, rates).select("currency", "implied_rate", "verdict"),
+        [("USD", 1.0, "plausible"), ("EUR", 1.25, "plausible"), ("MXN", 0.05, "too_low"), ("JPY", 1 / 150, "too_high")],
+    )

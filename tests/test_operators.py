@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.operators import quantiles
+from salesmill.operators import joins, quantiles
 from salesmill.operators.boxplots import boxplot
 from salesmill.operators.histograms import density_curve, histogram
-from salesmill.operators.joins import fits_broadcast, join_lookup
+from salesmill.operators.joins import equi_join, fits_broadcast, join_lookup
 from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
 from salesmill.operators.quantiles import describe, exact_quantiles, frequency_table, rows_below_quantile
 from salesmill.operators.ranking import rank_rows
@@ -43,6 +43,26 @@ def test_a_key_on_a_third_of_the_rows_is_spread_over_the_tasks(spark, no_broadca
     assert max(sizes) < 2 * 300_000 / 24
 
 
+def test_copies_that_fill_a_third_of_a_lookup_are_spread_over_the_tasks(spark, no_broadcasts, many_partitions):
+    lookup = spark.range(300_000, numPartitions=96).selectExpr("if(id % 3 = 0, 0, id) AS key", "'same' AS detail")
+    joined = join_lookup(spark.range(300_000).selectExpr("id AS key", "id"), lookup, "key", spread_by="id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("detail")).collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 2 * 300_000 / 24
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_join_salted_on_both_sides_equals_the_plain_one(spark, no_broadcasts, monkeypatch, how, match_nulls):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_FRACTION", 1.0)
+    rows = spark.range(200).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END AS key", "id")
+    key = "CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END"
+    lookup = spark.range(100, numPartitions=3).selectExpr(f"{key} AS key", "nullif(id % 3, 0) AS detail")
+    joined = join_lookup(rows, lookup, "key", spread_by="id", how=how, match_nulls=match_nulls)
+    assert "_salt" in plan_of(joined) and "_part" in plan_of(joined)
+    assert_rows(joined, equi_join(rows, lookup, ["key"], how, match_nulls))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, no_broadcasts, how):
     rows = spark.range(6000).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id % 90 END AS key", "id")
@@ -142,7 +162,7 @@ def test_density_curves_equal_the_sum_over_all_values(spark, values):
 def test_large_tables_are_ranked_across_partitions(spark, no_broadcasts, many_partitions):
     rows = spark.range(5000).selectExpr("if(id % 3 = 0, 0, hash(id)) AS score", "id")
     ranked = rank_rows(rows, [F.desc("score"), "id"])
-    assert len(ranked.inputFiles()) == 24
+    assert len(ranked.inputFiles()) == 24 + 1, "one file per sorted range, and one of their offsets"
     in_order = sorted(rows_of(rows), key=lambda row: (-row[0], row[1]))
     assert_rows(ranked, [(*row, position) for position, row in enumerate(in_order, start=1)])
 

@@ -1,6 +1,8 @@
 """Every ready-made query against the DuckDB statement beside it, on ordinary, awkward and empty feeds."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -58,7 +60,8 @@ def test_query_gives_its_result(running_checks, name, feeds):
     ],
 )
 def test_results_do_not_change_when_nothing_is_small(spark, awkward_dir, no_broadcasts, monkeypatch, name):
-    monkeypatch.setattr("salesmill.sources.scratch.MAX_PINNED_ROWS", 1)
+    monkeypatch.setattr("salesmill.sources.scratch.MAX_SUMMARY_BYTES", 0)
+    monkeypatch.setattr("salesmill.operators.joins.HOT_KEY_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("salesmill.operators.quantiles.MAX_VALUES_IN_ONE_TASK", 1)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         check(spark, name, awkward_dir)
@@ -69,3 +72,8 @@ def test_the_daily_aggregate_shuffles_twice_and_reads_only_what_it_needs(spark,
     assert plan.count("Exchange hashpartitioning") == 2
     assert "row_number(), 1, Partial" in plan
     assert not [column for column in ("note", "status", "price_list", "signup_ts") if column in plan]
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == list(QUERIES)

@@ -1,6 +1,7 @@
 """Reading and writing files, scratch space and stored tables. The corrupted texts are made up for the tests."""
 
 import csv
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,6 +39,15 @@ def test_published_csv_reads_back_without_loss(spark, tmp_path):
     assert_rows(read_typed_csv(spark, str(tmp_path), schema), rows, tolerance=0)
 
 
+@pytest.mark.parametrize("reading", ["spark", "tiny_splits"], ids=["whole_files", "split_files"])
+def test_any_text_survives_a_round_trip(spark, tmp_path, request, reading):
+    request.getfixturevalue(reading)
+    chance, characters = random.Random(3), "a ,\"'\\\n\r\t\0#;é😀\u2028\N{BYTE ORDER MARK}"
+    rows = [["".join(chance.choices(characters, k=chance.randint(1, 5))) for _ in "xyz"] for _ in range(500)]
+    write_csv(literal_table(spark, rows, dict.fromkeys("xyz", "string")), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
 def test_unreadable_values_come_back_null(spark, tmp_path):
     (tmp_path / "t.csv").write_text("x,day,ts\nNaN,2025-02-30,yesterday\n")
     typed = read_typed_csv(spark, str(tmp_path / "t.csv"), {"ts": "timestamp_ntz", "day": "date", "x": "double"})

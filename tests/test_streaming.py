@@ -1,5 +1,7 @@
 """The streaming jobs when lines come out of order, batches fail halfway or files land in a folder."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,7 @@ from salesmill.sources.delivered_files import DeliveredFiles
 from salesmill.streaming import delivered, monitors, transactions
 from salesmill.streaming.batches import StreamOptions, read_line_stream
 from salesmill.streaming.replay import delivery_by_hash, delivery_by_seq, replay
-from tests.awkward import FILES
+from tests.awkward import FILES, HEADER, RECORD
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -69,6 +71,24 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, options):
     assert_rows(table.read().select("outcome", "n_lines"), [("kept", 2), ("bad_timestamp", 1), ("duplicate", 2)])
 
 
+def test_an_id_counts_once_even_if_it_is_sent_again_or_with_a_lower_seq(spark, tmp_path, options):
+    table = monitors.quality_table(spark, str(tmp_path / "quality"))
+    for name, lines in (("first", [line(5, "t1"), line(6, "t2")]), ("second", [line(5, "t1"), line(1, "t2")])):
+        write_feed(tmp_path / "inbox" / f"{name}.parquet", RAW_TRANSACTIONS, lines)
+        stream = read_line_stream(spark, str(tmp_path / "inbox"))
+        monitors.stream_quality_counts(stream, table, options).awaitTermination()
+    assert_rows(table.read().select("outcome", "n_lines"), [("kept", 2), ("duplicate", 2)])
+
+
+def test_a_file_written_long_before_it_arrives_is_not_ignored(spark, tmp_path, options):
+    inbox, landing = tmp_path / "inbox", delivered.Landing(spark, str(tmp_path / "landing"))
+    for name, written_at in (("recent.csv", 1_700_000_000), ("old.csv", 1_600_000_000)):
+        write_lines(inbox / name, [HEADER, f"f1,{RECORD}"])
+        os.utime(inbox / name, (written_at, written_at))
+        delivered.stream_folder(spark, str(inbox), landing, options).awaitTermination()
+    assert_rows(landing.records.read().select("file_name"), [("recent.csv",), ("old.csv",)])
+
+
 def test_one_stream_keeps_the_whole_warehouse_in_step(awkward, warehouse):
     replay(
         awkward.raw,
