@@ -22,15 +22,15 @@ SLUMP_RATIO = 0.5
 
 PEAK_DIMENSIONS = ("txn_id", "customer_id", "product_id", "country", "currency")
 
-# A ticket of this many list prices is no ordinary purchase.
+# A ticket of this many list prices is no ordinary purchase. A product without a price counts as one of mean price.
 OVERSIZED_TICKET = 20
 # A minute is a burst if it holds this many transactions, and this many times the day's mean per minute.
 BURST_TRANSACTIONS = 20
 BURST_FACTOR = 50
 MINUTES_PER_DAY = 24 * 60
 
-# The part of a day's revenue that speaks for each verdict; ties go to the earlier one.
-VERDICT_PARTS = {"sales_event": "regular", "bulk_load": "bulk", "data_error": "error"}
+# Ties go to the earlier verdict.
+VERDICTS = ("sales_event", "bulk_load", "data_error")
 
 
 def flag_spikes(daily: DataFrame) -> DataFrame:
@@ -68,10 +68,12 @@ def peak_day_breakdown(facts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _revenue_by_minute(rows: DataFrame) -> DataFrame:
+def _revenue_by_minute(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Per date and minute: ``n`` transactions, and their revenue split into errors, bulk orders and the rest."""
-    price, corrected, rate_assumed = F.col("price_list"), F.col("corrected_usd"), F.col("rate_assumed")
-    oversized = price.isNotNull() & (price > 0) & (corrected >= OVERSIZED_TICKET * price)
+    listed_price = F.when(F.col("price_list") > 0, F.col("price_list"))
+    rows = rows.withColumn("price", F.coalesce(listed_price, products.select(F.avg(listed_price)).scalar()))
+    price, corrected, rate_assumed = F.col("price"), F.col("corrected_usd"), F.col("rate_assumed")
+    oversized = price.isNotNull() & (corrected >= OVERSIZED_TICKET * price)
     true_usd = F.when(oversized & rate_assumed, price).otherwise(corrected)
     bulk_order = oversized & ~rate_assumed
     return rows.groupBy("date", F.hour("ts"), F.minute("ts")).agg(
@@ -88,51 +90,73 @@ def revenue_parts(raw: DataFrame, rates: DataFrame, lookups: Lookups) -> DataFra
 
     ``error_usd`` never happened: decimal commas read as thousands, and oversized tickets in a currency that was
     taken for USD for want of a rate. ``bulk_usd`` is other oversized tickets, and bursts of transactions stamped
-    within one minute. ``regular_usd`` is the rest.
+    within one minute. ``regular_usd`` is the rest, and ``n_regular`` counts the transactions outside bursts.
     """
     staged = attach_rates(stage_with_comma_correction(raw, rates).drop("rate_to_usd"), rates)
-    minutes = _revenue_by_minute(enrich(staged, lookups, key_source=raw).where(IS_AGGREGATED))
+    minutes = _revenue_by_minute(enrich(staged, lookups, key_source=raw).where(IS_AGGREGATED), lookups.products)
     mean_per_minute = F.sum("n").over(Window.partitionBy("date")) / MINUTES_PER_DAY
     is_burst = (F.col("n") >= BURST_TRANSACTIONS) & (F.col("n") >= BURST_FACTOR * mean_per_minute)
-    minutes = minutes.withColumn("burst_usd", F.when(is_burst, F.col("other_usd")).otherwise(0))
-    return minutes.groupBy("date").agg(
+    other_usd, burst_usd = F.col("other_usd"), F.when(F.col("is_burst"), F.col("other_usd")).otherwise(0)
+    days = minutes.withColumn("is_burst", is_burst).groupBy("date")
+    return days.agg(
         F.sum("n").alias("n_transactions"),
+        F.sum(F.when(F.col("is_burst"), 0).otherwise(F.col("n"))).alias("n_regular"),
         F.sum("total_usd").alias("total_usd"),
-        F.sum(F.col("other_usd") - F.col("burst_usd")).alias("regular_usd"),
-        F.sum(F.col("orders_usd") + F.col("burst_usd")).alias("bulk_usd"),
+        F.sum(other_usd - burst_usd).alias("regular_usd"),
+        F.sum(F.col("orders_usd") + burst_usd).alias("bulk_usd"),
         F.sum("error_usd").alias("error_usd"),
     )
 
 
-def _usual_on_this_weekday(measure: str) -> Column:
+def _usual(measure: str) -> Column:
+    """The median of ``measure`` on the same weekday of the four weeks before."""
     earlier_weeks = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-(BASELINE_DAYS // 7), -1)
     return F.percentile(measure, 0.5).over(earlier_weeks)
 
 
+def _brought_by_volume(part: str) -> Column:
+    """How much of ``part`` a day's extra transactions would bring along, at the rate of the four weeks before."""
+    before = Window.orderBy("date").rowsBetween(-BASELINE_DAYS, -1)
+    per_transaction = F.zeroifnull(F.try_divide(F.sum(part).over(before), F.sum("n_regular").over(before)))
+    extra_transactions = F.col("n_regular") - _usual("n_regular")
+    # Counts stray by chance by a few times their root, and no more can have been brought along than did come.
+    expected = F.when(extra_transactions > 3 * F.sqrt(_usual("n_regular")), extra_transactions * per_transaction)
+    return F.greatest(F.least(F.zeroifnull(expected), F.col(part) - _usual(part)), F.lit(0.0))
+
+
+def _with_excesses(days: DataFrame) -> DataFrame:
+    """Add the ``volume_ratio``, and split the revenue beyond a usual such weekday into one column per verdict."""
+    regular, bulk, error = (F.col(part) - _usual(part) for part in ("regular_usd", "bulk_usd", "error_usd"))
+    ordinary_bulk, ordinary_error = _brought_by_volume("bulk_usd"), _brought_by_volume("error_usd")
+    return days.withColumns(
+        {
+            "volume_ratio": F.try_divide("n_transactions", _usual("n_transactions")),
+            "sales_event_usd": regular + ordinary_bulk + ordinary_error,
+            "bulk_load_usd": bulk - ordinary_bulk,
+            "data_error_usd": error - ordinary_error,
+        }
+    )
+
+
 def explain_spikes(parts: DataFrame) -> DataFrame:
     """A ``verdict`` for each peak day of :func:`revenue_parts`: ``sales_event``, ``bulk_load`` or ``data_error``.
 
-    Each part is compared with its own median on the same weekday of the four weeks before. The part with the
-    largest excess gives the verdict; ``verdict_share`` is its share of all positive excess.
+    Each part is compared with its median on the same weekday of the four weeks before. More sales bring more errors
+    and bulk orders at their usual rate, so those count towards the sales event. The largest excess gives the
+    verdict, and ``verdict_share`` is its share of all positive excess.
     """
-    days = flag_spikes(parts).select(
+    excesses = {verdict: F.col(f"{verdict}_usd") for verdict in VERDICTS}
+    largest = F.greatest(*excesses.values())
+    all_positive = reduce(add, (F.greatest(excess, F.lit(0.0)) for excess in excesses.values()))
+    peaks = _with_excesses(flag_spikes(parts)).where("flag = 'peak'")
+    return peaks.select(
         "date",
-        "flag",
         "total_usd",
         "baseline_usd",
         "ratio",
         "n_transactions",
-        F.try_divide("n_transactions", _usual_on_this_weekday("n_transactions")).alias("volume_ratio"),
-        *(
-            (F.col(f"{part}_usd") - _usual_on_this_weekday(f"{part}_usd")).alias(f"{part}_excess_usd")
-            for part in VERDICT_PARTS.values()
-        ),
+        "volume_ratio",
+        *excesses.values(),
+        F.coalesce(*(F.when(excess == largest, verdict) for verdict, excess in excesses.items())).alias("verdict"),
+        F.try_divide(largest, all_positive).alias("verdict_share"),
     )
-    excesses = {verdict: F.col(f"{part}_excess_usd") for verdict, part in VERDICT_PARTS.items()}
-    largest = F.greatest(*excesses.values())
-    all_positive = reduce(add, (F.greatest(excess, F.lit(0.0)) for excess in excesses.values()))
-    decision = {
-        "verdict": F.coalesce(*(F.when(excess == largest, verdict) for verdict, excess in excesses.items())),
-        "verdict_share": F.try_divide(largest, all_positive),
-    }
-    return days.where("flag = 'peak'").drop("flag").withColumns(decision)

@@ -13,7 +13,8 @@ from salesmill.functions.missing import unless_marker
 from salesmill.functions.times import month_of
 from salesmill.incremental.changes import fold_totals
 from salesmill.incremental.warehouse import Warehouse
-from salesmill.operators.joins import equi_join, fits_broadcast
+from salesmill.operators.joins import equi_join
+from salesmill.operators.sizes import fits_broadcast
 
 
 def merge_lines(

@@ -2,32 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.operators.sizes import fits_broadcast
 from salesmill.sources.scratch import store_summary
 
-# Code tables of this size are broadcast even where the session has turned automatic broadcasts off.
-ALWAYS_BROADCAST_BYTES = 32 * 1024
-
 HOT_KEY_SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 5
 SALTS_PER_PARTITION = 8
 
-_SIZE_UNITS = "kmgtp"
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
-    unit = 1024 ** (_SIZE_UNITS.find(setting[-1]) + 1)
-    return max(int(setting.rstrip(_SIZE_UNITS)) * unit, ALWAYS_BROADCAST_BYTES)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold. Runs no job."""
-    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimated_bytes) <= _broadcast_limit(table.sparkSession)
-
 
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmill.operators.joins import fits_broadcast
+from salesmill.operators.sizes import fits_broadcast
 from salesmill.sources.scratch import materialize, store_summary
 
 Order = Sequence[Column | str]

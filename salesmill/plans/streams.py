@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill import schemas
 from salesmill.core.facts import build_facts
 from salesmill.incremental.transactions import append_facts, merge_lines
+from salesmill.operators.sizes import useful_partitions
 from salesmill.plans.delivered import CSV_SCAN_SQL
 from salesmill.plans.facts import AGG_DAILY_SQL, facts_sql
 from salesmill.plans.feeds import Feeds
@@ -19,8 +20,10 @@ DELIVERIES = 3
 RUNS = ([0], range(1, DELIVERIES))
 
 
-def _replay_in_order(lines: DataFrame, start_job: StartJob) -> None:
-    replay(lines, delivery_by_seq(lines, DELIVERIES), RUNS, start_job)
+def _replay_in_order(feeds: Feeds, name: str, start_job: StartJob) -> None:
+    """Replay one transaction feed. Its job's state is sized for the ids of the first feed, the larger one."""
+    lines = feeds.read(name)
+    replay(lines, delivery_by_seq(lines, DELIVERIES), RUNS, start_job, useful_partitions(feeds.raw))
 
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,11 @@ STREAM_CSV_FILES_SQL = CSV_SCAN_SQL
 def stream_stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table after the transactions have been cleaned and deduplicated as a stream."""
     feeds, table = Feeds(spark, data_dir), transactions.staged_table(spark, scratch_folder(spark, "staged"))
-    _replay_in_order(feeds.raw, lambda lines, options: transactions.stream_staging(lines, feeds.rates, table, options))
+    _replay_in_order(
+        feeds,
+        "raw_transactions",
+        lambda lines, options: transactions.stream_staging(lines, feeds.rates, table, options),
+    )
     return table.read().select(*schemas.STAGED_TRANSACTIONS)
 
 
@@ -54,7 +61,8 @@ def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_lines(warehouse, "raw", feeds.raw, feeds.rates)
     append_facts(warehouse, "raw", build_facts(warehouse.staged(), feeds.lookups))
     _replay_in_order(
-        feeds.read("new_transactions"),
+        feeds,
+        "new_transactions",
         lambda lines, options: transactions.stream_facts(lines, feeds.rates, feeds.lookups, warehouse, options),
     )
     return warehouse.facts.read().select(*schemas.FACTS)
@@ -67,7 +75,8 @@ def stream_agg_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily aggregate after all transactions, late ones included, have streamed in."""
     feeds, warehouse = Feeds(spark, data_dir), scratch_warehouse(spark)
     _replay_in_order(
-        feeds.raw,
+        feeds,
+        "raw_transactions",
         lambda lines, options: transactions.stream_agg_daily(lines, feeds.rates, feeds.lookups, warehouse, options),
     )
     return warehouse.agg_daily.read().select(*schemas.AGG_DAILY)
@@ -79,7 +88,11 @@ STREAM_AGG_DAILY_SQL = AGG_DAILY_SQL
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final running counts of kept, repeated and invalid lines per currency."""
     feeds, table = Feeds(spark, data_dir), monitors.quality_table(spark, scratch_folder(spark, "quality"))
-    _replay_in_order(feeds.raw, lambda lines, options: monitors.stream_quality_counts(lines, table, options))
+    _replay_in_order(
+        feeds,
+        "raw_transactions",
+        lambda lines, options: monitors.stream_quality_counts(lines, table, options),
+    )
     return table.read().select(*monitors.QUALITY_COUNTS)
 
 
@@ -90,7 +103,9 @@ def stream_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in 24-hour windows that start every six hours, kept current over the transaction stream."""
     feeds, table = Feeds(spark, data_dir), monitors.rolling_sales_table(spark, scratch_folder(spark, "rolling"))
     _replay_in_order(
-        feeds.raw, lambda lines, options: monitors.stream_rolling_sales(lines, feeds.rates, table, options)
+        feeds,
+        "raw_transactions",
+        lambda lines, options: monitors.stream_rolling_sales(lines, feeds.rates, table, options),
     )
     return table.read().select(*monitors.ROLLING_SALES)
 
@@ -112,7 +127,8 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = monitors.alerts_table(spark, scratch_folder(spark, "alerts"))
     merge_lines(history, "raw", feeds.raw, feeds.rates)
     _replay_in_order(
-        feeds.read("new_transactions"),
+        feeds,
+        "new_transactions",
         lambda lines, options: monitors.stream_outlier_alerts(lines, feeds.rates, history, table, options),
     )
     return table.read().select(*monitors.ALERTS)

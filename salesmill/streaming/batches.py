@@ -1,6 +1,7 @@
 """Reading transaction lines as a stream, and recognising repeated ids across all of its micro-batches."""
 
 import re
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -36,12 +39,15 @@ class StreamOptions:
         interval: the time between batches, such as ``"1 minute"``. Without one, the job works through what has
             arrived and stops.
         rules: how transaction lines are read.
+        partitions: the number of partitions of the job's state, fixed at its first start. By default the session's
+            number of shuffle partitions.
     """
 
     checkpoint_dir: str
     name: str = "stream"
     interval: str | None = None
     rules: CleaningRules = STANDARD_RULES
+    partitions: int | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9._-]+", self.name):
@@ -69,8 +75,10 @@ def start_batches(stream: DataFrame, handle: BatchHandler, options: StreamOption
             handle(batch, f"{options.name}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    partitioning = {"spark.sql.shuffle.partitions": str(options.partitions)} if options.partitions else {}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", options.checkpoint_dir)
-    with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+    # A stream copies the session's settings when it starts; the lock keeps two starts from mixing theirs.
+    with _STARTING, temporary_settings(stream.sparkSession, _STATE_SETTINGS | partitioning):
         return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 

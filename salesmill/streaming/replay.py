@@ -25,11 +25,13 @@ def delivery_by_hash(column: str, n_deliveries: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_deliveries))
 
 
-def replay(rows: DataFrame, delivery: Column, runs: Sequence[Sequence[int]], start_job: StartJob) -> None:
+def replay(
+    rows: DataFrame, delivery: Column, runs: Sequence[Sequence[int]], start_job: StartJob, partitions: int | None = None
+) -> None:
     """Feed ``rows`` to a job as a stream, one micro-batch per value of ``delivery``.
 
     ``runs`` lists the deliveries that arrive during each run of the job, and must name them all. Between two runs
-    the job is stopped and then resumed from its checkpoint.
+    the job is stopped and then resumed from its checkpoint. For ``partitions`` see :class:`StreamOptions`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -37,8 +39,9 @@ def replay(rows: DataFrame, delivery: Column, runs: Sequence[Sequence[int]], sta
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    options = StreamOptions(files.child(folder, "checkpoint"), interval="0 seconds", partitions=partitions)
     for run in runs:
-        job = start_job(stream, StreamOptions(files.child(folder, "checkpoint"), interval="0 seconds"))
+        job = start_job(stream, options)
         try:
             for name in (f"delivery={number}" for number in run):
                 if files.exists(spark, files.child(waiting, name)):

@@ -88,6 +88,20 @@ def test_each_kind_of_spike_gets_its_verdict(make_feeds):
     assert_rows(verdicts.select("date", "verdict"), [(day(number), verdict) for number, verdict in expected.items()])
 
 
+def test_a_busy_day_is_no_data_error_just_because_errors_are_always_common(spark):
+    def parts(number: int, n: int, error_usd: float) -> tuple:
+        return day(number), n, n, n + error_usd, float(n), 0.0, error_usd
+
+    days = [*(parts(number, 100, 150.0) for number in range(30)), parts(30, 500, 750.0), parts(31, 100, 750.0)]
+    counts = dict.fromkeys(["n_transactions", "n_regular"], "bigint")
+    sums = dict.fromkeys(["total_usd", "regular_usd", "bulk_usd", "error_usd"], "double")
+    verdicts = spikes.explain_spikes(literal_table(spark, days, {"date": "date", **counts, **sums}))
+    assert_rows(
+        verdicts.select("date", "sales_event_usd", "data_error_usd", "verdict"),
+        [(day(30), 1000.0, 0.0, "sales_event"), (day(31), 0.0, 600.0, "data_error")],
+    )
+
+
 def test_spike_flags_begin_after_four_weeks_and_include_their_limits(spark):
     totals = [(day(n), 10.0) for n in range(28)] + [(day(28), 20.0), (day(30), 5.0), (day(31), 19.0)]
     flagged = spikes.flag_spikes(literal_table(spark, totals, {"date": "date", "total_usd": "double"}))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from salesmill.operators import joins, quantiles
 from salesmill.operators.boxplots import boxplot
 from salesmill.operators.histograms import density_curve, histogram
-from salesmill.operators.joins import equi_join, fits_broadcast, join_lookup
+from salesmill.operators.joins import equi_join, join_lookup
 from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
 from salesmill.operators.quantiles import describe, exact_quantiles, frequency_table, rows_below_quantile
 from salesmill.operators.ranking import rank_rows
+from salesmill.operators.sizes import fits_broadcast
 from salesmill.operators.sketches import frequent_values
 from salesmill.session import temporary_settings
 from salesmill.sources.scratch import literal_table, materialize

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from salesmill.plans.facts import FACT_TRANSACTIONS_SQL
 from salesmill.plans.staging import STAGE_JOB_SQL
 from salesmill.schemas import RAW_TRANSACTIONS, STAGED_TRANSACTIONS
+from salesmill.session import temporary_settings
 from salesmill.sources.delivered_files import DeliveredFiles
 from salesmill.streaming import delivered, monitors, transactions
 from salesmill.streaming.batches import StreamOptions, read_line_stream
@@ -89,6 +90,17 @@ def test_a_file_written_long_before_it_arrives_is_not_ignored(spark, tmp_path, o
     assert_rows(landing.records.read().select("file_name"), [("recent.csv",), ("old.csv",)])
 
 
+def test_a_large_month_of_streamed_facts_is_written_by_several_tasks(spark, shop, warehouse, tmp_path, options):
+    for part in range(6):
+        lines = [line(seq, f"t{seq}") for seq in range(part * 500, part * 500 + 500)]
+        write_feed(tmp_path / "inbox" / f"{part}.parquet", RAW_TRANSACTIONS, lines)
+    stream = read_line_stream(spark, str(tmp_path / "inbox"))
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        transactions.stream_facts(stream, shop.rates, shop.lookups, warehouse, options).awaitTermination()
+    assert warehouse.facts.read().count() == 3000
+    assert len(warehouse.facts.read().inputFiles()) > 1
+
+
 def test_one_stream_keeps_the_whole_warehouse_in_step(awkward, warehouse):
     replay(
         awkward.raw,
