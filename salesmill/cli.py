@@ -104,7 +104,7 @@ def _correct_customers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    options = StreamOptions(args.checkpoint, args.name, args.interval, _rules(args))
+    options = StreamOptions(args.checkpoint, args.interval, _rules(args))
     lines = read_line_stream(spark, args.inbox, args.max_files_per_batch)
     rates = raw_folder.read_rates(spark, args.raw)
     warehouse, path = Warehouse(spark, args.warehouse), files.child(args.warehouse, args.job)
@@ -133,7 +133,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of the CSV files that arrive in the inbox to the landing table, each file once."""
-    options = StreamOptions(args.checkpoint, args.name, args.interval)
+    options = StreamOptions(args.checkpoint, args.interval)
     delivered.stream_folder(spark, args.inbox, delivered.Landing(spark, args.landing), options).awaitTermination()
 
 
@@ -191,7 +191,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--max-files-per-batch", type=int, help="by default a batch takes all files that wait")
     for job in (stream, add("land-files", _land_files, "inbox", "landing", "checkpoint", cleans=False)):
-        job.add_argument("--name", default="stream", help="use a new name with every new checkpoint folder")
         job.add_argument("--interval", help="time between batches, such as '1 minute'; by default catch up and stop")
 
     query = add("query", _query, "data", cleans=False)

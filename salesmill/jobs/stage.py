@@ -1,6 +1,8 @@
 """The staging phase: clean the raw feeds, store them as Parquet and profile the result."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +59,8 @@ def write_staged_transactions(
     n_first = counts["transactions_staged"] + sum(counts[defect] for defect in DEFECTS)
     counts = {"transactions_read": n_read, "duplicate": n_read - n_first, **counts}
     log.info("Staged transactions: %s", counts)
+    if counts["bad_timestamp"] > counts["transactions_staged"]:
+        log.warning("Most sale times do not have the layout %s", " or ".join(rules.timestamp_layouts))
     return counts
 
 
@@ -105,26 +109,27 @@ def write_quarantine(raw: DataFrame, staging_dir: str, rules: CleaningRules = ST
 def write_profile(spark: SparkSession, staging_dir: str) -> None:
     """Replace the tables under ``profile``: amount summaries, outliers, daily totals and signup cohorts."""
     staged = read_parquet(spark, files.child(staging_dir, layout.STAGED_TRANSACTIONS))
+    customers = read_parquet(spark, files.child(staging_dir, layout.STAGED_CUSTOMERS))
 
-    def save(name: str, table: DataFrame) -> DataFrame:
-        return write_parquet(table, files.child(staging_dir, layout.PROFILE, name))
+    def save(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return write_parquet(build(), files.child(staging_dir, layout.PROFILE, name))
 
-    def local_amounts() -> None:
-        amounts = frequency_table(staged, "amount")
-        save("describe_amount", describe(amounts, AMOUNT_QUANTILES))
-        save("outlier_count", count_above_quantile(amounts, OUTLIER_QUANTILE))
-
-    def usd_amounts() -> None:
-        save("describe_amount_usd", describe(frequency_table(staged, "amount_usd")))
-
-    def days() -> None:
-        totals = save("daily_sales", daily_sales(sales_cube(staged, "date")))
-        save("describe_daily_sales", describe(frequency_table(totals, "total_usd")))
-
-    def cohorts() -> None:
-        save("signup_cohorts", signup_cohorts(read_parquet(spark, files.child(staging_dir, layout.STAGED_CUSTOMERS))))
-
-    run_together(spark, {part.__name__: part for part in (local_amounts, usd_amounts, days, cohorts)})
+    local, usd, daily = run_together(
+        spark,
+        {
+            "local": lambda: frequency_table(staged, "amount"),
+            "usd": lambda: frequency_table(staged, "amount_usd"),
+            "daily": lambda: save("daily_sales", lambda: daily_sales(sales_cube(staged, "date"))),
+        },
+    ).values()
+    builders = {
+        "describe_amount": lambda: describe(local, AMOUNT_QUANTILES),
+        "outlier_count": lambda: count_above_quantile(local, OUTLIER_QUANTILE),
+        "describe_amount_usd": lambda: describe(usd),
+        "describe_daily_sales": lambda: describe(frequency_table(daily, "total_usd")),
+        "signup_cohorts": lambda: signup_cohorts(customers),
+    }
+    run_together(spark, {name: partial(save, name, build) for name, build in builders.items()})
     log.info("Profile written to %s", files.child(staging_dir, layout.PROFILE))
 
 

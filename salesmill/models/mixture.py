@@ -28,20 +28,22 @@ _FIRST_COMPONENTS = [_Component("ordinary", weight=0.5, mean=0.0), _Component("i
 _FIRST_STD = 0.5
 
 
-def _memberships(components: list[_Component], std: float) -> list[Column]:
-    """How many of a value's rows belong to each component. With a shared deviation, the log odds are linear."""
+def _log_odds(components: list[_Component], std: float) -> Column:
+    """The log odds that a ``value`` belongs to the second component. With a shared deviation they are linear."""
     first, second = components
     intercept = second.log_density_at_zero(std) - first.log_density_at_zero(std)
-    log_odds = intercept + F.col("value") * ((second.mean - first.mean) / std**2)
-    return [F.col("weight") / (1 + F.exp(against)) for against in (log_odds, -log_odds)]
+    return intercept + F.col("value") * ((second.mean - first.mean) / std**2)
 
 
 def _improve(ratios: DataFrame, n: int, components: list[_Component], std: float) -> list[_Component]:
     """One expectation-maximisation step, as a single aggregate of two sums per component."""
-    sums = [F.array(F.sum(members), F.sum(members * F.col("value"))) for members in _memberships(components, std)]
+    memberships = ("weight / (1 + exp(log_odds))", "weight / (1 + exp(-log_odds))")
+    sums = ratios.withColumn("log_odds", _log_odds(components, std)).selectExpr(
+        *(f"array(sum({members}), sum({members} * value))" for members in memberships)
+    )
     return [
         _Component(component.name, size / n, total / size if size else component.mean)
-        for component, (size, total) in zip(components, ratios.select(sums).first())
+        for component, (size, total) in zip(components, sums.first())
     ]
 
 

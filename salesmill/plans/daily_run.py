@@ -1,5 +1,7 @@
 """Queries that run the report phase or the whole daily run in scratch folders and return what it stored."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.jobs import layout
@@ -18,7 +20,7 @@ from salesmill.plans.reports import (
     WEEKDAY_SALES_SQL,
 )
 from salesmill.plans.staging import STAGE_CUSTOMERS_SQL, STAGE_JOB_SQL, STAGE_PRODUCTS_SQL
-from salesmill.sources.scratch import scratch_folder
+from salesmill.sources.scratch import scratch_folder, scratch_scope
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +40,12 @@ REPORT_JOB_SQL = f"""
 """
 
 
-def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    return Feeds(spark, data_dir).as_raw_folder(), scratch_folder(spark, "staging"), scratch_folder(spark, "output")
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all phases on the feeds as CSV, and return the row count and revenue of each stored table."""
-    run = DailyRun(spark, *_folders(spark, data_dir), retry_delay=0)
-    run.run()
+    staging_dir, output_dir = scratch_folder(spark, "staging"), scratch_folder(spark, "output")
+    with scratch_scope():
+        run = DailyRun(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir, output_dir, retry_delay=0)
+        run.run()
     return run.stored_totals()
 
 
@@ -73,11 +73,12 @@ class _RunStoppedWhilePublishing(DailyRun):
 
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the daily run between its two outputs, resume it, and return the published aggregate."""
-    raw_dir, staging_dir, output_dir = _folders(spark, data_dir)
-    try:
-        _RunStoppedWhilePublishing(spark, raw_dir, staging_dir, output_dir, retries=0).run()
-    except _DrillStop:
-        DailyRun(spark, raw_dir, staging_dir, output_dir, retry_delay=0).run(resume=True)
+    output_dir = scratch_folder(spark, "output")
+    with scratch_scope():
+        folders = Feeds(spark, data_dir).as_raw_folder(), scratch_folder(spark, "staging"), output_dir
+        with suppress(_DrillStop):
+            _RunStoppedWhilePublishing(spark, *folders, retries=0).run()
+        DailyRun(spark, *folders, retry_delay=0).run(resume=True)
     return read_published(spark, output_dir, layout.AGG_DAILY)
 
 

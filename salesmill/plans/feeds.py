@@ -35,6 +35,7 @@ RAW_FILES = {
     "exchange_rates": layout.RAW_RATES,
     "country_region": layout.RAW_REGIONS,
 }
+_OPTIONAL_COLUMNS = ("seq", "note", "marketing_source", "category")
 
 
 class Feeds:
@@ -59,11 +60,12 @@ class Feeds:
         return files.exists(self.spark, files.child(self.data_dir, layout.RAW_TRANSACTIONS))
 
     def _read_csv(self, name: str) -> DataFrame:
-        """A CSV feed with the columns of its schema; those that the file lacks are null."""
+        """A CSV feed with the columns of its schema; optional ones that the file lacks are null."""
         path, columns = files.child(self.data_dir, RAW_FILES[name]), FEED_SCHEMAS[name]
         if name == "exchange_rates" and not files.exists(self.spark, path):
             return default_rates(self.spark)
-        rows = read_csv_in_order(self.spark, path) if "seq" in columns else read_csv(self.spark, path)
+        read = read_csv_in_order if "seq" in columns else read_csv
+        rows = read(self.spark, path, required=[column for column in columns if column not in _OPTIONAL_COLUMNS])
         absent = {column: F.lit(None).cast("string") for column in columns if column not in rows.columns}
         return rows.withColumns(absent).select(*columns)
 

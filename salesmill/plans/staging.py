@@ -10,7 +10,7 @@ from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import read_parquet
-from salesmill.sources.scratch import scratch_folder
+from salesmill.sources.scratch import scratch_folder, scratch_scope
 
 FIELDS = ("txn_id", "customer_id", "product_id", "ts", "amount", "currency", "status")
 LINES_SQL = f"SELECT seq, {sql.present(*FIELDS, 'note')} FROM raw_transactions"
@@ -46,7 +46,8 @@ def staging_sql(
 def stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging phase on the feeds as CSV, and return the staged transactions it stored."""
     staging_dir = scratch_folder(spark, "staging")
-    stage.run_stage(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir)
+    with scratch_scope():
+        stage.run_stage(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir)
     return read_parquet(spark, files.child(staging_dir, layout.STAGED_TRANSACTIONS))
 
 

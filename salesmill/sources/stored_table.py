@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that take each named change exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -11,6 +12,8 @@ from salesmill.schemas import Schema, ddl
 from salesmill.sources import files
 from salesmill.sources.scratch import literal_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -62,8 +65,7 @@ class StoredTable:
 
     def add(self, change: str, make_rows: Callable[[], DataFrame]) -> None:
         """Add rows that lie in partitions of their own, unless ``change`` has been applied."""
-        self.finish_pending()
-        if not self.has_applied(change):
+        if self._begin(change):
             self._replace_partitions(make_rows().select(*self.schema))
             files.write_text(self.spark, self._marker(change), "")
 
@@ -73,8 +75,7 @@ class StoredTable:
         The new rows are saved beside the table before any old ones are replaced. After a stop they are copied in
         again rather than recomputed from a half-changed table. ``make_rewrite`` gives None if nothing changes.
         """
-        self.finish_pending()
-        if self.has_applied(change):
+        if not self._begin(change):
             return
         rewrite = make_rewrite()
         if rewrite is None or not rewrite.partitions:
@@ -100,6 +101,14 @@ class StoredTable:
             no_rows.write.mode("overwrite").partitionBy(self.partition_by[1:]).parquet(files.child(self.path, folder))
         files.write_text(self.spark, self._marker(pending["change"]), "")
 
+    def _begin(self, change: str) -> bool:
+        """Finish what an earlier run left undone, and say whether ``change`` is still to be applied."""
+        self.finish_pending()
+        if self.has_applied(change):
+            log.info("Skipping %s, which %s has already taken", change, self.path)
+            return False
+        return True
+
     @property
     def _note(self) -> str:
         return files.child(self.path, "_changes", "pending.json")

@@ -1,7 +1,7 @@
 """Reading transaction lines as a stream, and recognising repeated ids across all of its micro-batches."""
 
-import re
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from salesmill import schemas
 from salesmill.core.transactions import STANDARD_RULES, CleaningRules, parse_lines, repeated_ids
 from salesmill.operators.dedup import mark_repeats
 from salesmill.session import temporary_settings
+from salesmill.sources import files
 from salesmill.sources.scratch import scratch_scope, store_summary
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -34,8 +35,8 @@ class StreamOptions:
     """How a streaming job runs.
 
     Attributes:
-        checkpoint_dir: where the job saves its progress. Started again with the same folder, it resumes.
-        name: names the job's changes to its tables. Use a new name whenever you use a new checkpoint folder.
+        checkpoint_dir: where the job saves its progress. Started again with the same folder, it resumes; with a new
+            folder it is a new job, which reads its whole inbox.
         interval: the time between batches, such as ``"1 minute"``. Without one, the job works through what has
             arrived and stops.
         rules: how transaction lines are read.
@@ -44,15 +45,10 @@ class StreamOptions:
     """
 
     checkpoint_dir: str
-    name: str = "stream"
     interval: str | None = None
     rules: CleaningRules = STANDARD_RULES
     partitions: int | None = None
 
-    def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z0-9._-]+", self.name):
-            raise ValueError(f"A stream's name may hold letters, digits, dots, dashes and underscores: {self.name!r}")
-
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for files as they land. By default Spark would skip those written a week before the newest one."""
@@ -67,12 +63,22 @@ def read_line_stream(spark: SparkSession, inbox: str, max_files_per_batch: int |
     return reader.parquet(inbox)
 
 
+def _job_name(spark: SparkSession, checkpoint_dir: str) -> str:
+    """A name that is saved with the job's progress, and tells its batches from those of other jobs."""
+    path = files.child(checkpoint_dir, "job.json")
+    if not (note := files.read_note(spark, path)):
+        note = {"name": f"stream-{uuid.uuid4().hex[:12]}"}
+        files.write_note(spark, path, note)
+    return note["name"]
+
+
 def start_batches(stream: DataFrame, handle: BatchHandler, options: StreamOptions) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its name. A batch replayed after a stop has the same name again."""
+    job = _job_name(stream.sparkSession, options.checkpoint_dir)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle(batch, f"{options.name}-{batch_id}")
+            handle(batch, f"{job}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitioning = {"spark.sql.shuffle.partitions": str(options.partitions)} if options.partitions else {}

@@ -11,6 +11,8 @@ from salesmill.incremental.changes import CHANGE_COLUMNS, fold_totals
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.operators.boxplots import above_threshold, group_thresholds
 from salesmill.sources import files
+from salesmill.sources.parquet_tables import read_parquet, write_parquet
+from salesmill.sources.scratch import scratch_scope
 from salesmill.sources.stored_table import StoredTable
 from salesmill.streaming.batches import StreamOptions, start_marked_batches
 from salesmill.streaming.transactions import staged_survivors
@@ -83,15 +85,13 @@ def alerts_table(spark: SparkSession, path: str) -> StoredTable:
 
 def _fixed_thresholds(history: Warehouse, options: StreamOptions) -> DataFrame:
     """The threshold per currency, computed at the first start and saved with the job's progress."""
-    schema = {"currency": "string", "threshold": "double", "stream": "string"}
-    saved = StoredTable(history.lines.spark, files.child(options.checkpoint_dir, "thresholds"), schema, ["stream"])
-
-    def thresholds() -> DataFrame:
-        quantiles = group_thresholds(history.staged(), "currency", "amount", ALERT_QUANTILE)
-        return quantiles.withColumn("stream", F.lit(options.name))
-
-    saved.add("thresholds", thresholds)
-    return saved.read().drop("stream")
+    spark, path = history.lines.spark, files.child(options.checkpoint_dir, "thresholds")
+    complete = files.child(path, "_complete")
+    if not files.exists(spark, complete):
+        with scratch_scope():
+            write_parquet(group_thresholds(history.staged(), "currency", "amount", ALERT_QUANTILE), path)
+        files.write_text(spark, complete, "")
+    return read_parquet(spark, path)
 
 
 def stream_outlier_alerts(

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.sources import files
-from salesmill.sources.scratch import scratch_folder
+from salesmill.sources.scratch import scratch_folder, scratch_scope
 from salesmill.streaming.batches import StreamOptions
 
 StartJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 
 
 def delivery_by_seq(lines: DataFrame, n_deliveries: int) -> Column:
-    """Numbers deliveries from 0 so that each holds the next range of ``seq``, all of equal width."""
-    lowest, highest = lines.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
-    ends = (lowest + (highest - lowest) * (place + 1) // n_deliveries for place in range(n_deliveries))
-    return F.expr(" + ".join(f"int(seq > {end}L)" for end in ends))
+    """Numbers deliveries from 0 so that each holds the next range of ``seq``, all with about as many lines."""
+    ends = lines.approxQuantile("seq", [place / n_deliveries for place in range(1, n_deliveries)], relativeError=0.01)
+    return sum(((F.col("seq") > end).cast("int") for end in ends), F.lit(0))
 
 
 def delivery_by_hash(column: str, n_deliveries: int) -> Column:
@@ -25,6 +24,7 @@ def delivery_by_hash(column: str, n_deliveries: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_deliveries))
 
 
+@scratch_scope()
 def replay(
     rows: DataFrame, delivery: Column, runs: Sequence[Sequence[int]], start_job: StartJob, partitions: int | None = None
 ) -> None:

@@ -106,3 +106,6 @@ def test_queries_are_listed_shown_and_saved(salesmill, shop, tmp_path):
 
 def test_queries_also_run_on_a_raw_folder(salesmill, tmp_path):
     assert "1350.0" in salesmill("query", "top_region", f"--data={tmp_path / 'raw'}")
+    write_lines(tmp_path / "raw" / "transactions.csv", [HEADER.replace("amount", "Amount")])
+    with pytest.raises(ValueError, match="lacks the columns amount"):
+        salesmill("query", "top_region", f"--data={tmp_path / 'raw'}")

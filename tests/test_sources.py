@@ -69,8 +69,8 @@ def test_file_order_survives_splitting(spark, tmp_path, tiny_splits):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_large_files_with_line_breaks_in_fields_are_split_too(spark, tmp_path, tiny_splits, caplog, line_end):
     notes = [*LABELS, "\n", '"\n"', "a gap\n\nand more", "spans splits\n" * 50]
-    rows = [(str(n), notes[n % len(notes)], notes[n * 7 % len(notes)]) for n in range(120)]
-    for name, part in (("a.csv", rows[:100]), ("b.csv", rows[100:]), ("c.csv", [])):
+    rows = [(str(n), note, notes[n * 7 % len(notes)]) for n, note in enumerate(notes)]
+    for name, part in (("a.csv", rows[:12]), ("b.csv", rows[12:]), ("c.csv", [])):
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=line_end).writerows([("n", "a.note", "two words"), *part, ()])
     table = read_csv_in_order(spark, str(tmp_path), required=["n", "a.note", "two words"])

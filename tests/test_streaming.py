@@ -123,6 +123,10 @@ def test_files_that_land_in_a_folder_are_read_once_each(spark, tmp_path, options
     assert_rows(landing.malformed.read().drop("batch"), at_once.malformed_lines())
 
 
-def test_a_name_that_cannot_stand_in_a_folder_name_is_refused():
-    with pytest.raises(ValueError, match="name"):
-        StreamOptions("checkpoint", name="a/b")
+def test_a_second_job_adds_to_a_table_instead_of_being_taken_for_a_replay(spark, tmp_path):
+    landing = delivered.Landing(spark, str(tmp_path / "landing"))
+    for shop in ("north", "south"):
+        write_lines(tmp_path / shop / f"{shop}.csv", [HEADER, f"f1,{RECORD}"])
+        options = StreamOptions(str(tmp_path / f"{shop} checkpoint"))
+        delivered.stream_folder(spark, str(tmp_path / shop), landing, options).awaitTermination()
+    assert_rows(landing.records.read().select("file_name"), [("north.csv",), ("south.csv",)])
