@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These can be set only before a session starts.
+# The jobs run many short queries and add no jars, so generated code is shared and little is recorded per query.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
