@@ -8,6 +8,14 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(taken: Iterable[str], stem: str) -> str:
+    """A name for a working column that none of the columns ``taken`` has, in any letter case."""
+    lowered, name = {column.lower() for column in taken}, f"_{stem}"
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
 def quote_texts(texts: Iterable[str]) -> str:
     """Texts as a comma-separated list of string literals."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

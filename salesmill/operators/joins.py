@@ -1,17 +1,23 @@
 """Lookup joins that broadcast only behind a size check and otherwise spread hot keys over many tasks."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.operators.sizes import fits_broadcast
-from salesmill.sources.scratch import store_summary
+from salesmill.session import run_together
+from salesmill.sources.scratch import materialize
 
 HOT_KEY_SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 5
 SALTS_PER_PARTITION = 8
 
+# A number that tells the rows of a Parquet scan apart, exact copies too, and is the same for a retried task.
+STORED_PLACE = "xxhash64(_metadata.file_path, _metadata.row_index)"
+
 
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
@@ -23,76 +29,93 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-class HotKeys:
-    """The keys that would fill over half a shuffle partition, each with a number of salts that fits it.
+def find_hot_keys(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[dict[str, Column]]:
+    """For each table and those of its listed key columns that have hot values: a row's number of salts, or null.
 
-    Shares are estimated from a sample, which decides only how work is spread and never which rows are joined.
-    At most twice as many keys as there are shuffle partitions can qualify, so they are safe to broadcast.
-    A hot key's salts count from 1, and all other keys have the one salt 0.
+    A value is hot if it would fill over half a shuffle partition, so a column has at most twice as many of them as
+    there are partitions. Shares are estimated in one pass from a sample, which decides only how work is spread and
+    never which rows are joined.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.select(key).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-        loads = counts.withColumn("_load", F.col("count") * partitions / counts.select(F.sum("count")).scalar())
-        hot = loads.where((F.col("_load") > 0.5) & (F.col("count") >= MIN_SAMPLE_HITS))
-        self._key = key
-        self._salts = store_summary(hot.select(key, F.ceil(F.col("_load") * SALTS_PER_PARTITION).alias("_n_salts")))
+    def sampled(place: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        hashes = ", ".join(f"struct({place} AS place, '{key}' AS key, xxhash64({key}) AS hash)" for key in keys)
+        return table.select(*keys).sample(HOT_KEY_SAMPLE_FRACTION, seed=0).selectExpr(f"inline(array({hashes}))")
+
+    samples = reduce(lambda one, other: one.union(other), (sampled(n, *table) for n, table in enumerate(tables)))
+    counts = samples.groupBy("place", "key", "hash").count()
+    totals = F.broadcast(counts.groupBy("place", "key").agg(F.sum("count").alias("total")))
+    load = F.col("count") / F.col("total") * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = counts.join(totals, ["place", "key"]).where((load > 0.5) & (F.col("count") >= MIN_SAMPLE_HITS))
+    # Powers of two leave few different numbers of salts, each found by one set lookup.
+    tiers = hot.groupBy("place", "key", F.ceil(F.log2(load * SALTS_PER_PARTITION))).agg(F.collect_list("hash"))
+
+    cases = [defaultdict(str) for _ in tables]
+    for place, key, power, hashes in tiers.collect():
+        cases[place][key] += f" WHEN xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)}) THEN {2**power}"
+    return [{key: F.expr(f"CASE{whens} END") for key, whens in found.items()} for found in cases]
 
-    def exist(self) -> bool:
-        """Whether any key is hot."""
-        return not self._salts.isEmpty()
 
-    def spread(self, rows: DataFrame, name: str, by: Column) -> DataFrame:
-        """Each row with one of its key's salts as the column ``name``, chosen by the whole number ``by``."""
-        return self._with_salt(rows, name, F.zeroifnull(F.pmod(by, "_n_salts") + 1))
+def _spread(n_salts: Column, by: Column) -> Column:
+    """One of a hot key's salts, which count from 1, chosen by a whole number. All other keys have the salt 0."""
+    return F.zeroifnull(F.pmod(by, n_salts) + 1)
 
-    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
-        """Each row once for every salt of its key, as the column ``name``."""
-        return self._with_salt(rows, name, F.explode(F.coalesce(F.sequence(F.lit(1), "_n_salts"), F.lit([0]))))
 
-    def _with_salt(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
-        return equi_join(rows, F.broadcast(self._salts), [self._key], "left").withColumn(name, salt).drop("_n_salts")
+def _repeat(n_salts: Column) -> Column:
+    """Every salt of a row's key, each on a copy of the row."""
+    return F.explode(F.coalesce(F.sequence(F.lit(1), n_salts), F.lit([0])))
 
 
-def join_lookup(
+def join_lookups(
     rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
+    lookups: Mapping[str, DataFrame],
     *,
     spread_by: str,
     how: str = "left",
     match_nulls: bool = False,
     key_source: DataFrame | None = None,
+    distinct_keys: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` with ``lookup`` on ``key``, for any size of lookup and any skew of the key on either side.
+    """Join ``rows`` with a lookup for each of some of its columns, for any size of lookup and any skew on either side.
 
-    A lookup that fits the broadcast threshold is broadcast. A larger one is shuffled. The rows of a key that is hot
-    on one side are then spread over salts, and only that key's rows on the other side are repeated per salt. No
-    salt is random, so a retried task routes its rows as before.
+    A lookup whose rows fit the broadcast threshold is broadcast. A larger one is shuffled, however small its files
+    are. The rows of a key that is hot on one side are then spread over salts, and only that key's rows on the other
+    side are repeated per salt. No salt is random, so a retried task routes its rows as before.
 
     Args:
         spread_by: a column of ``rows`` with many values per key.
-        how: ``left`` or ``inner``; for a lookup of distinct keys also ``left_semi`` or ``left_anti``.
+        how: ``left`` or ``inner``; for lookups of distinct keys also ``left_semi`` or ``left_anti``.
         match_nulls: whether a null key finds the lookup's null key.
         key_source: a table with about the same key shares as ``rows`` that is cheaper to scan for hot keys.
+        distinct_keys: whether the lookups are known to hold each key once, which saves sampling them.
     """
-    if fits_broadcast(lookup):
-        return equi_join(rows, F.broadcast(lookup), [key], how, match_nulls)
-    if not match_nulls:
-        lookup = lookup.where(F.isnotnull(key))
-    hot_in_rows = HotKeys(rows if key_source is None else key_source, key)
-    hot_in_lookup = HotKeys(lookup, key) if how in ("left", "inner") else None
-
-    keys = [key]
-    if hot_in_rows.exist():
-        rows, lookup = hot_in_rows.spread(rows, "_salt", F.xxhash64(spread_by)), hot_in_rows.repeat(lookup, "_salt")
-        keys.append("_salt")
-    if hot_in_lookup is None or not hot_in_lookup.exist():
-        return equi_join(rows, lookup, keys, how, match_nulls).drop("_salt")
-
-    # Copies of a lookup row differ only in where they lie, so they are spread by their partition.
-    lookup = hot_in_lookup.spread(lookup, "_part", F.spark_partition_id()).withColumn("_found", F.lit(True))
-    joined = equi_join(hot_in_lookup.repeat(rows, "_part"), lookup, [*keys, "_part"], how, match_nulls)
-    # A row that was repeated has its matches in some parts, so it is not unmatched in the others.
-    return joined.where("_found OR _part = 0").drop("_salt", "_part", "_found")
+    small = run_together(rows.sparkSession, {key: partial(fits_broadcast, table) for key, table in lookups.items()})
+    large = {key: table.where(F.isnotnull(key) | match_nulls) for key, table in lookups.items() if not small[key]}
+    hot_in_rows, hot_in_lookups = {}, {}
+    if large:
+        repeating = {} if distinct_keys or how not in ("left", "inner") else large
+        sources = [(key_source or rows, list(large)), *((table, [key]) for key, table in repeating.items())]
+        hot_in_rows, *others = find_hot_keys(sources)
+        hot_in_lookups = {key: n_salts for found in others for key, n_salts in found.items()}
+
+    for key, lookup in lookups.items():
+        if small[key]:
+            rows = equi_join(rows, F.broadcast(lookup), [key], how, match_nulls)
+            continue
+        lookup, keys = large[key], [key]
+        if key in hot_in_lookups:
+            parts = {"_part": _spread(hot_in_lookups[key], F.expr(STORED_PLACE)), "_found": F.lit(True)}
+            rows, lookup = rows.withColumn("_part", _repeat(hot_in_lookups[key])), materialize(lookup).withColumns(parts)
+            keys.append("_part")
+        if key in hot_in_rows:
+            rows = rows.withColumn("_salt", _spread(hot_in_rows[key], F.xxhash64(spread_by)))
+            lookup = lookup.withColumn("_salt", _repeat(hot_in_rows[key]))
+            keys.append("_salt")
+        rows = equi_join(rows, lookup.hint("merge"), keys, how, match_nulls)
+        # A row that was repeated has its matches in some parts, so it is not unmatched in the others.
+        rows = (rows.where("_found OR _part = 0") if "_part" in keys else rows).drop("_salt", "_part", "_found")
+    return rows
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, **options) -> DataFrame:
+    """:func:`join_lookups` for one lookup."""
+    return join_lookups(rows, {key: lookup}, **options)

@@ -1,11 +1,11 @@
-"""How large a table is, as far as Spark can tell without running a job."""
+"""How large a table is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Code tables of this size are broadcast even where the session has turned automatic broadcasts off.
-ALWAYS_BROADCAST_BYTES = 32 * 1024
+from salesmill.functions.quoting import quote_name
 
 _SIZE_UNITS = "kmgtp"
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:
@@ -15,14 +15,25 @@ def _bytes_setting(spark: SparkSession, key: str) -> int:
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate: the one that ``explain("cost")`` prints and Spark's own broadcasts go by."""
+    """The optimizer's size estimate. It goes by compressed files, so the rows may take any multiple of it."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _row_bytes(small_table: DataFrame) -> int:
+    """The measured size of the rows in memory: eight bytes per field, and the content of those that vary."""
+    fields = small_table.dtypes
+    varying = (quote_name(name) for name, kind in fields if kind.startswith(_VARIABLE_WIDTH))
+    width = " + ".join([f"{8 * (len(fields) + 1)}L", *(f"zeroifnull(octet_length(string({name})))" for name in varying)])
+    return small_table.coalesce(1).selectExpr(f"zeroifnull(sum({width}))").collect()[0][0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold."""
+    """Whether the rows of ``table`` are within the session's broadcast threshold.
+
+    Only a table whose files are that small is measured, so the check never reads more than the threshold.
+    """
     threshold = _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(table) <= max(threshold, ALWAYS_BROADCAST_BYTES)
+    return estimated_bytes(table) <= threshold and _row_bytes(table) <= threshold
 
 
 def useful_partitions(table: DataFrame) -> int:

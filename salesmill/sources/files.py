@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
@@ -56,14 +62,19 @@ def largest_file_size(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
-    """Write a small UTF-8 file, creating its folder. Without ``overwrite`` an existing file is an error."""
+    """:func:`write_bytes` for text, in UTF-8."""
+    write_bytes(spark, path, text.encode(), overwrite)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file, creating its folder. Without ``overwrite`` an existing file is an error."""
     file_system, location = _locate(spark, path)
     if file_system.getUri().getScheme() == "file":
         # Hadoop would keep a hidden checksum beside a local file, and refuse to read the file once someone edits it.
         file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, overwrite)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -68,8 +68,7 @@ def make_feeds(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
+def no_broadcasts(spark):
     """Treats every table as too large to broadcast, as on a big cluster."""
-    monkeypatch.setattr("salesmill.operators.sizes.ALWAYS_BROADCAST_BYTES", -1)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
