@@ -46,6 +46,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 _ARTICLE_BONUS = 20
 _SIBLING_SHARE = 0.2
+_FULL_PARAGRAPH_POINTS = 3
 _MAX_PROSE_LINK_DENSITY = 1 / 3
 
 
@@ -196,7 +197,7 @@ def _belongs_with(best: _Element, sibling: _Element, blocks: list[str]) -> bool:
         return False
     if sibling.tag in _TEXT_BLOCKS or sibling.tag in _PROSE_GROUPS or sibling.tag == "#text":
         return sibling.chars >= 80 or blocks[sibling.end_block - 1].endswith((".", "!", "?", "。"))
-    return sibling.score >= max(_SIBLING_SHARE * best.score, min(best.score, 4))
+    return sibling.score >= max(_SIBLING_SHARE * best.score, min(best.score, _FULL_PARAGRAPH_POINTS))
 
 
 def main_text(html: str | None) -> str:
