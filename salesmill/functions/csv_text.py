@@ -28,5 +28,10 @@ def unquote(field: Column) -> Column:
 
 
 def ends_in_open_field(line: Column) -> Column:
-    """Whether a line is well quoted up to a last field whose quote is still open."""
-    return line.rlike(rf"^(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
+    """Whether a line ends inside a quoted field. A quote opens one only at a field's start, so ``5" disk`` does not."""
+    return line.contains('"') & line.rlike(rf'^(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z')
+
+
+def closes_field_badly(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field closes it and then goes on without a comma."""
+    return F.concat(F.lit('"'), line).rlike(rf'^{_OPEN_FIELD}"[^,\r\n]')

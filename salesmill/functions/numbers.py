@@ -40,6 +40,11 @@ def parse_number(text: Column | str) -> Column:
     return F.nanvl(value + value * 0.0, F.lit(None))
 
 
+def as_type(text: Column, data_type: str) -> Column:
+    """Text as a ``bigint`` with all its digits, as a ``double``, or unchanged as a ``string``."""
+    return parse_number(text) if data_type == "double" else text.try_cast(data_type)
+
+
 def parse_amount(text: Column | str, commas: Commas = Commas.THOUSANDS) -> Column:
     """A money amount, ignoring ``$`` and ``€``. By default ``12,50`` is read as 1250; see :class:`Commas`."""
     for symbol in CURRENCY_SYMBOLS:

@@ -16,6 +16,19 @@ def unused_name(taken: Iterable[str], stem: str) -> str:
     return name
 
 
+def distinct_names(labels: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """``labels`` as column names beside ``taken``. Spark ignores case in names, so one that would clash gets a number."""
+    names, lowered = [], {name.lower() for name in taken}
+    for label in labels:
+        name, copy = label, 1
+        while not name or name.lower() in lowered:
+            copy += 1
+            name = f"{label} ({copy})"
+        lowered.add(name.lower())
+        names.append(name)
+    return names
+
+
 def quote_texts(texts: Iterable[str]) -> str:
     """Texts as a comma-separated list of string literals."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

@@ -1,7 +1,9 @@
 """Strict reading of zone-free times, and calendar fields that never depend on the session's time zone.
 
-A layout is written with the zero-padded fields ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``. Every other
-character stands for itself, and single quotes are ignored, so ``yyyy-MM-dd'T'HH:mm`` reads as it does in Spark.
+A layout is written with the zero-padded fields ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``. A single letter,
+as in ``M/d/yyyy H:mm``, also takes an unpadded field. ``S`` is a fraction of one to nine digits, kept to the
+microsecond. ``XXX`` is ``Z`` or a zone offset, which is checked and then left out: times stay as they were written.
+Every other character, and anything in single quotes, stands for itself.
 """
 
 import re
@@ -18,29 +20,32 @@ KNOWN_LAYOUTS = (STANDARD_LAYOUT, "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd HH:mm:ss"
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-LAYOUT_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
+ZONE_OFFSET = r"Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?"
+
+_LAYOUT_PART = re.compile("(yyyy|MM?|dd?|HH?|mm?|ss?|S+|X+)|'([^']*)'|(.)")
+_FIELD_PATTERNS = {"y": r"(?!0000)\d{4}", "S": r"\d{1,9}", "X": f"(?:{ZONE_OFFSET})"}
 
 
 def _layout_pattern(layout: str, capture: bool = False) -> Column:
-    """A regular expression for whole texts in ``layout``; with ``capture``, each field is a group of its name."""
+    """A regular expression for whole texts in ``layout``; with ``capture``, each field is a group named by its letter."""
     pattern = ""
-    for part in LAYOUT_FIELD.split(layout.replace("'", "")):
-        if LAYOUT_FIELD.fullmatch(part):
-            digits = ("(?!0000)" if part == "yyyy" else "") + r"\d" * len(part)
-            pattern += f"(?<{part}>{digits})" if capture else digits
+    for field, quoted, plain in _LAYOUT_PART.findall(layout):
+        if field:
+            digits = _FIELD_PATTERNS.get(field[0], r"\d\d" if len(field) == 2 else r"\d\d?")
+            pattern += f"(?<{field[0]}>{digits})" if capture else digits
         else:
-            pattern += re.escape(part)
+            pattern += re.escape(quoted + plain)
     return F.lit(rf"^{pattern}\z")
 
 
 def parse_timestamp(text: Column | str, layout: str = STANDARD_LAYOUT) -> Column:
     """The time if the whole untrimmed text is a real date and time in ``layout``, else null."""
-    fields = LAYOUT_FIELD.findall(layout)
-    if not {"yyyy", "MM", "dd"} <= set(fields) or len(fields) != len(set(fields)):
+    letters = [field[0] for field, _, _ in _LAYOUT_PART.findall(layout) if field]
+    if not set("yMd") <= set(letters) or len(letters) != len(set(letters)):
         raise ValueError(f"A layout needs yyyy, MM and dd, and no field twice: {layout!r}")
     standard_text = F.col(text) if isinstance(text, str) else text
     if layout not in (STANDARD_LAYOUT, DATE_LAYOUT):
-        template = LAYOUT_FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in fields else "00", STANDARD_LAYOUT)
+        template = re.sub(r"\w", lambda letter: f"${{{letter[0]}}}" if letter[0] in letters else "00", "y-M-d H:m:s.S")
         standard_text = F.regexp_replace(text, _layout_pattern(layout, capture=True), F.lit(template))
     return F.when(F.rlike(text, _layout_pattern(layout)), standard_text.try_cast("timestamp_ntz"))
 

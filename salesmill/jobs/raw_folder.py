@@ -17,9 +17,9 @@ from salesmill.sources.rates import read_rates_or_default
 log = logging.getLogger(__name__)
 
 
-def read_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The transaction lines as text, with their order as ``seq``."""
-    return read_csv_in_order(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS)
+def read_transactions(spark: SparkSession, raw_dir: str, order_column: str | None = None) -> DataFrame:
+    """The transaction lines as text, with their order as ``seq``: that of the files, or the named column."""
+    return read_csv_in_order(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS, order_column)
 
 
 def read_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,73 +1,87 @@
-"""Reading large CSV files whose quoted fields hold line breaks.
+"""Putting CSV records whose quoted fields hold line breaks back together, with many tasks per file.
 
 Spark's own reader gives such a file to a single task, because a task that starts in the middle cannot know whether
-it is inside quotes. That follows from the number of quotes before it, so the quotes are counted per split first.
-Every task can then tell which of its lines belong together.
+it is inside quotes. Here each split follows its lines under both assumptions. Going through the splits in order then
+settles which one holds, and so which record every line belongs to.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.csv_text import ends_in_open_field
-from salesmill.sources.scratch import materialize, store_summary
+from salesmill.functions.csv_text import closes_field_badly, ends_in_open_field
+from salesmill.sources.scratch import literal_table, materialize
 
-_SPLIT = ["file", "split_start"]
+MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+_SPLIT = ["file", "split_start"]
+_SPLIT_STATES = {"file": "string", "split_start": "bigint", "inside": "boolean", "earlier": "bigint", "base": "bigint"}
 
-def has_odd_quotes(line: str) -> Column:
-    """Whether the named text column holds an odd number of double quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
+def _follow_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its end and ``row``, and a reading of it for a split that starts ``outside`` or ``within`` quotes.
 
-def _count_toggles(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``place``, whether it ``toggles`` the quoting, and how many of its file's did before."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-            has_odd_quotes("value").alias("toggles"),
-        )
-    )
-    splits = lines.groupBy(_SPLIT).agg(F.count_if("toggles").alias("n"), F.min("row").alias("first_row"))
-    in_file = Window.partitionBy("file").orderBy("split_start")
-    splits = splits.select(
-        *_SPLIT,
-        (F.sum("n").over(in_file) - F.col("n")).alias("before_split"),
-        F.when(F.row_number().over(in_file) == 1, F.col("first_row")).alias("header_row"),
-    )
-    earlier_lines = Window.partitionBy(_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    return lines.join(store_summary(splits), _SPLIT).select(
-        F.struct(*_SPLIT, "row").alias("place"),
-        "line",
-        "toggles",
-        (F.col("before_split") + F.count_if("toggles").over(earlier_lines)).alias("toggles_before"),
-        F.col("row").eqNullSafe(F.col("header_row")).alias("is_header"),
+    A reading says whether a field is open ``before`` and ``after`` the line, and how many records have ``begun``.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.explode(F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")).alias("line"),
     )
+    line = F.col("line")
+    opens, stays_open = ends_in_open_field(line), ends_in_open_field(F.concat(F.lit('"'), line))
+    lines = lines.withColumns({"row": F.monotonically_increasing_id(), "opens": opens, "stays_open": stays_open})
+
+    # A line leaves the state alone, flips it, or sets it whatever it was.
+    in_order = Window.partitionBy(_SPLIT).orderBy("row")
+    lines = lines.withColumn("flipped", F.count_if(F.col("opens") & ~F.col("stays_open")).over(in_order) % 2 == 1)
+    setting = F.expr("CASE WHEN opens = stays_open THEN opens <> flipped END")
+    lines = lines.withColumn("last_set", F.last(setting, ignorenulls=True).over(in_order))
+    readings = {}
+    for name, starts_open in (("outside", False), ("within", True)):
+        after = F.coalesce("last_set", F.lit(starts_open)) != F.col("flipped")
+        before = F.lag(after, default=starts_open).over(in_order)
+        begun = F.count_if(~before & line.rlike(r"[^\x00-\x20]")).over(in_order)
+        readings[name] = F.struct(before.alias("before"), after.alias("after"), begun.alias("begun"))
+    return materialize(lines.withColumns(readings).select(*_SPLIT, "row", "line", *readings))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of every ``record`` below a header, with a ``place`` that sorts by file name and line.
+def _settle_splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it starts ``inside`` quotes, its file's ``earlier`` records, and the rows of earlier files.
 
-    Gives None if a quote stands inside an unquoted field, since counting quotes then says nothing.
+    This is one row per split, of which Spark already keeps a list to plan the scan.
     """
-    lines = _count_toggles(spark, path)
-    starts_record = F.col("toggles_before") % 2 == 0
-    if not lines.where(starts_record & F.col("toggles") & ~ends_in_open_field(F.col("line"))).isEmpty():
-        return None
-
-    is_whole = starts_record & ~F.col("toggles")
-    whole = lines.where(is_whole).select("place", F.col("line").alias("record"), "is_header")
-    # The lines of a file's n-th broken record run from its toggle 2n - 1 to its toggle 2n.
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("place.file", F.shiftright("toggles_before", 1))
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("record"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-    )
-    records = whole.unionByName(rejoined.select(whole.columns)).where("NOT is_header")
-    return records.select("place", F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
+    ends = lines.groupBy(_SPLIT).agg(F.max(F.struct("row", "outside", "within")).alias("last")).collect()
+    states, base = [], 0
+    for file, splits in groupby(sorted(ends), key=lambda split: split.file):
+        inside, earlier = False, 0
+        for split in splits:
+            states.append((file, split.split_start, inside, earlier, base))
+            reading = split.last.within if inside else split.last.outside
+            inside, earlier = reading.after, earlier + reading.begun
+        base += max(earlier - 1, 0)
+    return F.broadcast(literal_table(lines.sparkSession, states, _SPLIT_STATES))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record``, with its ``file``, its ``number`` there (0 for the header) and ``seq`` in all files.
+
+    Raises:
+        ValueError: if a quote is left open, and so would swallow the records after it.
+    """
+    lines = _follow_quotes(spark, path)
+    lines = lines.join(_settle_splits(lines), _SPLIT).withColumn("reading", F.expr("if(inside, `within`, outside)"))
+    lines = lines.selectExpr("file", "earlier + reading.begun - 1 AS number", "base", "split_start", "row", "line", "reading.*")
+    record_key = ["file", "number", "base"]
+
+    continued = lines.where("before OR after").groupBy(record_key)
+    is_broken = F.bool_and("after") | F.bool_or(F.col("before") & closes_field_badly(F.col("line")))
+    checked = continued.agg((is_broken | (F.sum(F.octet_length("line")) > MAX_RECORD_BYTES)).alias("is_broken"))
+    if broken := checked.where("is_broken").orderBy(record_key).first():
+        raise ValueError(f"A quote in record {broken.number} of {broken.file} is never closed")
+
+    whole = lines.where(r"NOT (before OR after) AND line RLIKE '[^\\x00-\\x20]'").select(*record_key, "line")
+    rejoined = continued.agg(F.expr("array_join(sort_array(collect_list(struct(split_start, row, line))).line, '')"))
+    record = F.regexp_replace("line", r"\r?\n?\z", "").alias("record")
+    return whole.union(rejoined).select("file", "number", (F.col("base") + F.col("number")).alias("seq"), record)

@@ -1,79 +1,108 @@
-"""Headed CSV tables: a single file, or a folder of files that share one header."""
+"""Headed CSV tables: a single file, or a folder of files that each have their own header.
 
-import logging
+Files of every size are split between tasks, and each is bound by the names in its own header.
+"""
+
+import csv
+import io
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.csv_text import ends_in_open_field
 from salesmill.functions.numbers import parse_number
-from salesmill.functions.times import DATE_LAYOUT, STANDARD_LAYOUT, parse_timestamp
+from salesmill.functions.quoting import distinct_names, quote_name
+from salesmill.functions.times import DATE_LAYOUT, STANDARD_LAYOUT, parse_mixed_timestamp, parse_timestamp
 from salesmill.operators.ranking import number_blocks
 from salesmill.schemas import Schema
 from salesmill.sources import files
-from salesmill.sources.csv_records import has_odd_quotes, read_records
-
-log = logging.getLogger(__name__)
+from salesmill.sources.csv_records import read_records
 
 # Quotes are escaped by doubling. Without the last option, Spark drops NUL characters from quoted fields.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A file up to this size is one task's work anyway, so nothing is lost by reading it whole.
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def _scan_natively(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    rows = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
-    return rows.withColumn("_block", F.struct("_metadata.file_path", "_metadata.file_block_start"))
-
+def _survey(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
+    """The first line of each file that has one, and whether any line anywhere ends inside a quoted field."""
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.withColumn("row", F.monotonically_increasing_id()).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    first_line = F.min(F.struct("file_block_start", "row", "value"))["value"]
+    # With a set among the aggregates Spark hashes the few groups, where it would otherwise sort all lines.
+    found = lines.groupBy("file_path").agg(first_line, F.collect_set(ends_in_open_field(F.col("value")))).collect()
+    return {file: header for file, header, _ in found}, any(True in open_ends for _, _, open_ends in found)
 
-def _scan(spark: SparkSession, path: str, in_order: bool) -> DataFrame:
-    """The rows as text. With ``in_order``, they lie in runs that follow each other by the added column ``_block``."""
-    by_file = _scan_natively(spark, path, whole_files=True)
-    if files.largest_file_size(spark, path) <= WHOLE_FILE_BYTES:
-        return by_file
-    if spark.read.text(path).where(has_odd_quotes("value")).isEmpty():
-        return _scan_natively(spark, path, whole_files=False)
-    records = read_records(spark, path)
-    if records is None:
-        log.warning("%s has quotes inside unquoted fields, so each of its files is read by one task", path)
-        return by_file
-    fields = F.from_csv("record", by_file.drop("_block").schema.toDDL(), _DIALECT)
-    records = records.orderBy("place") if in_order else records
-    return records.select(fields.alias("fields")).select("fields.*", F.spark_partition_id().alias("_block"))
 
-
-def _require_columns(rows: DataFrame, required: Sequence[str], path: str) -> DataFrame:
-    absent = [name for name in required if name not in rows.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return rows
+def _read(spark: SparkSession, path: str, required: Sequence[str], numbered: bool) -> DataFrame:
+    files.require(spark, path)
+    headers, has_line_breaks = _survey(spark, path)
+    if has_line_breaks:
+        records = read_records(spark, path)
+        headers = dict(records.where("number = 0").select("file", "record").collect())
+
+    layouts = defaultdict(list)
+    for file, header in sorted(headers.items()):
+        layouts[tuple(distinct_names(next(csv.reader(io.StringIO(header, newline="")))))].append(file)
+    for names, same in layouts.items() or [((), [path])]:
+        if absent := [name for name in required if name not in names]:
+            raise ValueError(f"{same[0]} lacks the columns {', '.join(absent)}")
+    if not layouts:
+        raise ValueError(f"{path} has no header")
+    # Columns go by number until the end, so that no name in a header can clash with a working column.
+    columns = list(dict.fromkeys(name for names in layouts for name in names))
+
+    def parse(names: Sequence[str], same: Sequence[str]) -> DataFrame:
+        schema = ", ".join(f"c{columns.index(name)} string" for name in names)
+        if has_line_breaks:
+            own = records.where((F.col("number") > 0) & F.col("file").isin(same))
+            return own.select(F.from_csv("record", schema, _DIALECT).alias("fields"), "seq").select("fields.*", "seq")
+        paths = path if len(layouts) == 1 else [files.without_wildcards(unquote(file)) for file in same]
+        scan = spark.read.options(**_DIALECT).schema(schema).csv(paths)
+        return scan.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
+
+    parts = (parse(names, same) for names, same in layouts.items())
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    if numbered and not has_line_breaks:
+        rows = number_blocks(rows, "split", "seq")
+    added = ["seq"] if numbered else []
+    return rows.select(*(f"c{place}" for place in range(len(columns))), *added).toDF(*distinct_names(columns, added), *added)
 
 
 def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Every column as text under its header name. Only an empty field is null; ``NA`` and the like stay text.
+    """Every column of any file as text under its header name, null in the rows of a file that lacks it.
+
+    Otherwise only an empty field is null; ``NA`` and the like stay text. A quote inside an unquoted field is text too.
 
     Raises:
         FileNotFoundError: if nothing lies at ``path``.
-        ValueError: if the header lacks one of ``required``.
+        ValueError: if a header lacks one of ``required``, or a quote is never closed.
     """
-    files.require(spark, path)
-    return _require_columns(_scan(spark, path, in_order=False), required, path).drop("_block")
+    return _read(spark, path, required, numbered=False)
 
 
-def read_csv_in_order(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """:func:`read_csv` with a numeric ``seq``: the table's own, or else each row's place by file name and line."""
-    files.require(spark, path)
-    rows = _require_columns(_scan(spark, path, in_order=True), required, path)
-    if "seq" in rows.columns:
-        return rows.withColumn("seq", F.col("seq").cast("bigint")).drop("_block")
-    return number_blocks(rows, "_block", "seq")
+def read_csv_in_order(
+    spark: SparkSession, path: str, required: Sequence[str] = (), order_column: str | None = None
+) -> DataFrame:
+    """:func:`read_csv` with a numeric ``seq``: each row's place by file name and line, or the named ``order_column``.
+
+    Any other input column of that name is kept as ``seq (2)``.
+    """
+    if order_column is None:
+        return _read(spark, path, required, numbered=True)
+    rows = read_csv(spark, path, [*required, order_column])
+    others = [name for name in rows.columns if name != order_column]
+    ordered = rows.select(F.col(quote_name(order_column)).cast("bigint"), *map(quote_name, others))
+    return ordered.toDF("seq", *distinct_names(others, ["seq"]))
 
 
 def _restore_type(name: str, data_type: str) -> Column:
     if data_type == "timestamp_ntz":
-        return parse_timestamp(name)
+        return parse_mixed_timestamp(name, [STANDARD_LAYOUT, f"{STANDARD_LAYOUT}.S"])
     if data_type == "date":
         return F.to_date(parse_timestamp(name, DATE_LAYOUT))
     if data_type == "double":
@@ -90,11 +119,12 @@ def read_typed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with headed UTF-8 files that read back without loss; null is an empty field."""
-    rows.write.mode("overwrite").options(
+    # As text, a time shows a fraction of a second only if it has one.
+    times = {name: F.col(quote_name(name)).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat=STANDARD_LAYOUT,
         dateFormat=DATE_LAYOUT,
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
     ).csv(path)

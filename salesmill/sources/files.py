@@ -2,7 +2,10 @@
 
 import json
 import posixpath
+import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,11 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` such that Spark's readers take it literally instead of as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -45,7 +53,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give the file or folder ``source`` the unused name ``target``, in one step where the file system can."""
     file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
@@ -55,10 +65,19 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the file ``path``, or of the largest file directly in that folder."""
-    file_system, location = _locate(spark, path)
-    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, relative to ``folder``, of the files under it that Spark would read; none if it does not exist."""
+    if not exists(spark, folder):
+        return []
+    listing = spark.read.option("recursiveFileLookup", True).text(without_wildcards(folder)).inputFiles()
+    return relative_paths(spark, folder, listing)
+
+
+def relative_paths(spark: SparkSession, folder: str, uris: Iterable[str]) -> list[str]:
+    """The paths below ``folder`` of files that Spark names by their URI."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location).toUri().getPath()
+    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in uris)
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
