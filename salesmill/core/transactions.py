@@ -8,9 +8,10 @@ a missing critical field, an unreadable time, an unreadable amount.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.core.extras import ExtraColumns
 from salesmill.functions.missing import nullify_markers, unless_marker
 from salesmill.functions.numbers import Commas, parse_amount
 from salesmill.functions.status import STATUS_SPELLINGS, normalize_status
@@ -37,6 +38,8 @@ class CleaningRules:
         commas: what a comma in ``amount`` means. By default ``12,50`` is read as 1250.
         status_spellings: the exact spellings accepted for each status.
         fallback_rate: the USD rate of a currency that has none.
+        order_column: a numeric CSV column that says which copy of a transaction came first; by default, file order.
+        type_extras: whether extra columns that hold only numbers are staged as numbers instead of text.
     """
 
     timestamp_layouts: Sequence[str] = (STANDARD_LAYOUT,)
@@ -44,6 +47,8 @@ class CleaningRules:
     commas: Commas = Commas.THOUSANDS
     status_spellings: Mapping[str, Sequence[str]] = field(default_factory=STATUS_SPELLINGS.copy)
     fallback_rate: float = 1.0
+    order_column: str | None = None
+    type_extras: bool = False
 
 
 STANDARD_RULES = CleaningRules()
@@ -51,16 +56,19 @@ MIXED_FORMAT_RULES = CleaningRules(timestamp_layouts=KNOWN_LAYOUTS, commas=Comma
 LENIENT_RULES = CleaningRules(timestamp_layouts=KNOWN_LAYOUTS, signup_layouts=KNOWN_LAYOUTS, commas=Commas.BY_POSITION)
 
 
-def parse_lines(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, verbatim: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    raw: DataFrame, rules: CleaningRules = STANDARD_RULES, verbatim: Sequence[str] = (), ts: Column | None = None
+) -> DataFrame:
     """Type every line on its own and name its first ``defect``, null for a valid line.
 
-    Missing markers become null in every text column but those named in ``verbatim``.
+    Missing markers become null in every text column but those named in ``verbatim``. Pass ``ts`` where the time
+    is read in another way than by the layouts of ``rules``.
     """
     incomplete = " OR ".join(f"{name} IS NULL" for name in CRITICAL_FIELDS)
     parsed = nullify_markers(raw, keep=verbatim).withColumns(
         {
             "_incomplete": F.expr(incomplete),
-            "ts": parse_mixed_timestamp("ts", rules.timestamp_layouts),
+            "ts": parse_mixed_timestamp("ts", rules.timestamp_layouts) if ts is None else ts,
             "amount": parse_amount("amount", rules.commas),
             "status": normalize_status(F.col("status"), rules.status_spellings),
         }
@@ -109,8 +117,10 @@ def convert_to_usd(lines: DataFrame, rates: DataFrame, rules: CleaningRules = ST
 def stage_transactions(
     raw: DataFrame, rates: DataFrame, rules: CleaningRules = STANDARD_RULES, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Deduplicate, validate, type and convert raw lines, in one shuffle. Extra columns stay."""
-    return convert_to_usd(valid_lines(first_lines(raw, rules, order)), rates, rules)
+    """Deduplicate, validate, type and convert raw lines, in one shuffle. Extra columns stay, whatever their names."""
+    extras = ExtraColumns(raw, [*TRANSACTION_FIELDS, *order])
+    lines = extras.hidden(rules.type_extras)
+    return extras.restore(convert_to_usd(valid_lines(first_lines(lines, rules, order)), rates, rules))
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:

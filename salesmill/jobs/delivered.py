@@ -1,19 +1,26 @@
 """Checking, reading and staging the transaction files that outside shops deliver."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill.core.transactions import STANDARD_RULES, CleaningRules, stage_transactions
+from salesmill.functions.quoting import quote_name
 from salesmill.jobs import layout
 from salesmill.jobs.counting import count_written
+from salesmill.operators.joins import join_lookup
 from salesmill.session import run_together
 from salesmill.sources import files
-from salesmill.sources.delivered_files import DeliveredFiles
+from salesmill.sources.delivered_files import DeliveredFiles, ExtraColumn
 from salesmill.sources.parquet_tables import write_parquet
 
 log = logging.getLogger(__name__)
 
+_VALUE_COLUMNS = {"string": "text_value", "bigint": "bigint_value", "double": "double_value"}
+
 
 def _set_aside(rows: DataFrame, folder: str, name: str) -> None:
     path = files.child(folder, name)
@@ -39,13 +46,19 @@ def check_delivery(delivered: DeliveredFiles, report_dir: str) -> DataFrame:
 
 
 def stage_delivered_files(
-    delivered: DeliveredFiles, rates: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES
+    delivered: DeliveredFiles,
+    rates: DataFrame,
+    staging_dir: str,
+    rules: CleaningRules = STANDARD_RULES,
+    extras: Sequence[ExtraColumn] = (),
 ) -> DataFrame:
     """Stage the loadable files as one feed, ordered by file name and line, and return the stored table.
 
     Files that lack a required column are refused whole. They and the malformed lines are listed in tables beside it.
+    Pass the files' ``extras`` to keep those columns too.
     """
-    staged = stage_transactions(delivered.records(loadable_only=True), rates, rules, order=("file_name", "line_no"))
+    records = delivered.records(loadable_only=True, extras=extras)
+    staged = stage_transactions(records, rates, replace(rules, type_extras=False), order=("file_name", "line_no"))
     written = run_together(
         rates.sparkSession,
         {
@@ -55,3 +68,20 @@ def stage_delivered_files(
         },
     )
     return written["staged"]
+
+
+def extra_values(staged: DataFrame, delivered: DeliveredFiles, extras: Sequence[ExtraColumn]) -> DataFrame:
+    """One row per staged record and extra column of its own file, with the value in the column of its stored type."""
+    stored_types = dict(staged.dtypes)
+
+    def cell(header: str | None, stored_type: str, value: Column) -> Column:
+        values = ((value if kind == stored_type else F.lit(None)).cast(kind).alias(name) for kind, name in _VALUE_COLUMNS.items())
+        return F.struct(F.lit(header).cast("string").alias("column_name"), F.lit(stored_type).alias("stored_type"), *values)
+
+    cells = [cell(extra.header, stored_types[extra.name], F.col(quote_name(extra.name))) for extra in extras]
+    cells = F.array(cells or [cell(None, "string", F.lit(None))])
+    records = staged.select("file_name", "line_no", "txn_id", "amount_usd", cells.alias("cells"))
+    headers = delivered.headers.select("file_name", "names")
+    records = join_lookup(records, headers, "file_name", spread_by="line_no", distinct_keys=True)
+    own = records.select("*", F.inline("cells")).where("array_contains(names, column_name)")
+    return own.select("file_name", "line_no", "column_name", "txn_id", "amount_usd", "stored_type", *_VALUE_COLUMNS.values())

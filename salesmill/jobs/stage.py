@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.analytics.charts import AMOUNT_QUANTILES, OUTLIER_QUANTILE
 from salesmill.analytics.customers import signup_cohorts
 from salesmill.analytics.reports import daily_sales, sales_cube
+from salesmill.core.extras import ExtraColumns
 from salesmill.core.lookups import stage_customers, stage_products
 from salesmill.core.transactions import (
     CRITICAL_FIELDS,
@@ -26,6 +27,7 @@ from salesmill.functions.status import UNKNOWN_STATUS
 from salesmill.jobs import layout, raw_folder
 from salesmill.jobs.counting import Counts, count_during
 from salesmill.operators.quantiles import count_above_quantile, describe, frequency_table
+from salesmill.schemas import CUSTOMER_FIELDS, RAW_PRODUCTS, TRANSACTION_FIELDS
 from salesmill.session import run_together
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import read_parquet, write_parquet
@@ -44,7 +46,8 @@ def write_staged_transactions(
     path = files.child(staging_dir, layout.STAGED_TRANSACTIONS)
     # Parsing makes unreadable fields null too, so the missing ones are flagged before it.
     null_flags = {f"_null_{name}": unless_marker(name).isNull() for name in CRITICAL_FIELDS}
-    lines = convert_to_usd(first_lines(raw.withColumns(null_flags), rules), rates, rules)
+    extras = ExtraColumns(raw, [*TRANSACTION_FIELDS, "seq"])
+    lines = convert_to_usd(first_lines(extras.hidden(rules.type_extras).withColumns(null_flags), rules), rates, rules)
     conditions = {
         **{defect: f"defect = '{defect}'" for defect in DEFECTS},
         "transactions_staged": "defect IS NULL",
@@ -54,8 +57,12 @@ def write_staged_transactions(
             for status in (*rules.status_spellings, UNKNOWN_STATUS)
         },
     }
-    counts = count_during(lines, conditions, lambda rows: write_parquet(valid_lines(rows).drop(*null_flags), path))
-    n_read = raw.count()
+
+    def write(rows: DataFrame) -> None:
+        write_parquet(extras.restore(valid_lines(rows).drop(*null_flags)), path)
+
+    actions = {"counts": lambda: count_during(lines, conditions, write), "n_read": raw.count}
+    counts, n_read = run_together(raw.sparkSession, actions).values()
     n_first = counts["transactions_staged"] + sum(counts[defect] for defect in DEFECTS)
     counts = {"transactions_read": n_read, "duplicate": n_read - n_first, **counts}
     log.info("Staged transactions: %s", counts)
@@ -67,18 +74,22 @@ def write_staged_transactions(
 def write_staged_customers(raw: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES) -> Counts:
     """Replace the staged customers. Counts the rows and the countries that were filled in."""
     path = files.child(staging_dir, layout.STAGED_CUSTOMERS)
-    customers = stage_customers(raw.withColumn("_no_country", unless_marker("country").isNull()), rules.signup_layouts)
+    extras = ExtraColumns(raw, CUSTOMER_FIELDS)
+    flagged = extras.hidden(rules.type_extras).withColumn("_no_country", unless_marker("country").isNull())
     conditions = {"customers_read": "true", "countries_filled": "_no_country"}
-    counts = count_during(customers, conditions, lambda rows: write_parquet(rows.drop("_no_country"), path))
+    staged = stage_customers(flagged, rules.signup_layouts)
+    counts = count_during(staged, conditions, lambda rows: write_parquet(extras.restore(rows.drop("_no_country")), path))
     log.info("Staged customers: %s", counts)
     return counts
 
 
-def write_staged_products(raw: DataFrame, staging_dir: str) -> Counts:
+def write_staged_products(raw: DataFrame, staging_dir: str, rules: CleaningRules = STANDARD_RULES) -> Counts:
     """Replace the staged products. Counts the rows and those left without a price."""
     path = files.child(staging_dir, layout.STAGED_PRODUCTS)
     conditions = {"products_read": "true", "products_without_price": "price_list IS NULL"}
-    counts = count_during(stage_products(raw), conditions, lambda rows: write_parquet(rows, path))
+    extras = ExtraColumns(raw, list(RAW_PRODUCTS))
+    staged = stage_products(extras.hidden(rules.type_extras))
+    counts = count_during(staged, conditions, lambda rows: write_parquet(extras.restore(rows), path))
     log.info("Staged products: %s", counts)
     return counts
 
@@ -95,7 +106,7 @@ def write_staging(
     writes = {
         "transactions": lambda: write_staged_transactions(transactions, rates, staging_dir, rules),
         "customers": lambda: write_staged_customers(customers, staging_dir, rules),
-        "products": lambda: write_staged_products(products, staging_dir),
+        "products": lambda: write_staged_products(products, staging_dir, rules),
     }
     written = run_together(transactions.sparkSession, writes)
     return {name: count for counts in written.values() for name, count in counts.items()}
@@ -140,9 +151,15 @@ def run_stage(spark: SparkSession, raw_dir: str, staging_dir: str, rules: Cleani
         FileNotFoundError: before anything is written, if the transactions, customers or products are missing.
             Missing exchange rates are replaced by the default rates.
     """
-    customers, products = raw_folder.read_customers(spark, raw_dir), raw_folder.read_products(spark, raw_dir)
+    readers = {
+        "transactions": lambda: raw_folder.read_transactions(spark, raw_dir, rules.order_column),
+        "customers": lambda: raw_folder.read_customers(spark, raw_dir),
+        "products": lambda: raw_folder.read_products(spark, raw_dir),
+        "rates": lambda: raw_folder.read_rates(spark, raw_dir),
+    }
+    required = (layout.RAW_TRANSACTIONS, layout.RAW_CUSTOMERS, layout.RAW_PRODUCTS)
+    files.require(spark, *(files.child(raw_dir, name) for name in required))
     with scratch_scope():
-        transactions, rates = raw_folder.read_transactions(spark, raw_dir), raw_folder.read_rates(spark, raw_dir)
-        counts = write_staging(transactions, customers, products, rates, staging_dir, rules)
+        counts = write_staging(**run_together(spark, readers), staging_dir=staging_dir, rules=rules)
         write_profile(spark, staging_dir)
     return counts

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.jobs.delivered import scan_delivery, stage_delivered_files
+from salesmill.jobs.delivered import extra_values, scan_delivery, stage_delivered_files
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import FIELDS, staging_sql
@@ -121,3 +121,34 @@ STAGE_CSV_FILES_SQL = staging_sql(
     """,
     order="file_name, line_no",
 )
+
+
+def stage_typed_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the loadable files with their extra columns typed, and return each stored extra value."""
+    delivered = _delivered(spark, data_dir)
+    rates, extras = Feeds(spark, data_dir).rates, delivered.extra_columns()
+    staged = stage_delivered_files(delivered, rates, scratch_folder(spark, "staging"), extras=extras)
+    return extra_values(staged, delivered, extras)
+
+
+STAGE_TYPED_EXTRAS_SQL = f"""
+    WITH {_PARSED_FILES},
+    extras AS (
+        SELECT file_name, column_name,
+               CASE WHEN bool_or(inferred_type = 'string') OVER named THEN 'string'
+                    WHEN bool_and(inferred_type = 'integer') OVER named THEN 'bigint'
+                    ELSE 'double' END AS stored_type
+        FROM ({CSV_TYPE_INFERENCE_SQL}) JOIN headers USING (file_name)
+        WHERE list_has_all(names, {_REQUIRED}) AND column_name NOT IN {_REQUIRED}
+        WINDOW named AS (PARTITION BY column_name)
+    ),
+    cells AS (
+        SELECT file_name, line_no, column_name, stored_type, fields[list_position(names, column_name)] AS cell
+        FROM records JOIN extras USING (file_name)
+    )
+    SELECT file_name, line_no, column_name, txn_id, amount_usd, stored_type,
+           CASE WHEN stored_type = 'string' THEN cell END AS text_value,
+           CASE WHEN stored_type = 'bigint' THEN trim(cell)::BIGINT END AS bigint_value,
+           CASE WHEN stored_type = 'double' THEN {sql.number("cell")} END AS double_value
+    FROM (SELECT * REPLACE ({sql.present("cell")}) FROM cells) JOIN ({STAGE_CSV_FILES_SQL}) USING (file_name, line_no)
+"""

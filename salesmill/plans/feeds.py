@@ -9,7 +9,7 @@ from salesmill import schemas
 from salesmill.analytics.reports import sales_cube
 from salesmill.core.facts import aggregate_daily, build_facts, report_rows
 from salesmill.core.lookups import Lookups, region_lookup, stage_customers, stage_products, stage_rates
-from salesmill.core.transactions import convert_to_usd, first_lines, valid_lines
+from salesmill.core.transactions import CleaningRules, convert_to_usd, first_lines, valid_lines
 from salesmill.jobs import layout
 from salesmill.session import run_together
 from salesmill.sources import files
@@ -26,6 +26,7 @@ FEED_SCHEMAS = {
     "new_transactions": schemas.RAW_TRANSACTIONS,
     "customer_updates": schemas.CUSTOMER_UPDATES,
     "csv_lines": schemas.FILE_LINES,
+    "partner_transactions": schemas.PARTNER_TRANSACTIONS,
 }
 
 RAW_FILES = {
@@ -37,6 +38,9 @@ RAW_FILES = {
 }
 _OPTIONAL_COLUMNS = ("seq", "note", "marketing_source", "category")
 
+# For :meth:`Feeds.as_raw_folder`, whose files carry the order of the lines in a column.
+EXPORT_RULES = CleaningRules(order_column="seq")
+
 
 class Feeds:
     """The feeds in ``data_dir``, as ``<name>.parquet`` or as the CSV files of a raw folder.

@@ -7,11 +7,13 @@ from salesmill.analytics.currencies import compare_rate_sets
 from salesmill.jobs import layout, raw_folder, stage
 from salesmill.jobs.extract import extract, inventory
 from salesmill.plans import fragments as sql
-from salesmill.plans.feeds import Feeds
+from salesmill.plans.feeds import EXPORT_RULES, Feeds
 from salesmill.sources import files
 from salesmill.sources.parquet_tables import read_parquet
 from salesmill.sources.scratch import scratch_folder, scratch_scope
 
+_STAGED_FEEDS = ("raw_transactions", "raw_customers", "raw_products", "exchange_rates")
+
 FIELDS = ("txn_id", "customer_id", "product_id", "ts", "amount", "currency", "status")
 LINES_SQL = f"SELECT seq, {sql.present(*FIELDS, 'note')} FROM raw_transactions"
 RATES_SQL = f"SELECT currency, {sql.number('rate_to_usd')} AS rate FROM exchange_rates"
@@ -47,7 +49,7 @@ def stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging phase on the feeds as CSV, and return the staged transactions it stored."""
     staging_dir = scratch_folder(spark, "staging")
     with scratch_scope():
-        stage.run_stage(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir)
+        stage.run_stage(spark, Feeds(spark, data_dir).as_raw_folder(*_STAGED_FEEDS), staging_dir, EXPORT_RULES)
     return read_parquet(spark, files.child(staging_dir, layout.STAGED_TRANSACTIONS))
 
 

@@ -13,6 +13,7 @@ RAW_PRODUCTS = {"product_id": "string", "category": "string", "price_list": "str
 RAW_RATES = {"currency": "string", "rate_to_usd": "string"}
 RAW_REGIONS = {"country": "string", "region": "string"}
 CUSTOMER_UPDATES = {"seq": "bigint", **RAW_CUSTOMERS}
+PARTNER_TRANSACTIONS = {"seq": "bigint", "partner": "string", **RAW_TRANSACTIONS}
 FILE_LINES = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 STAGED_TRANSACTIONS = {

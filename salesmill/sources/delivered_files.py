@@ -4,18 +4,20 @@ The files are handled as one table of *lines* (``file_name``, ``line_no``, ``lin
 out once and joined to its lines, so a file of any size is parsed by many tasks.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.csv_text import split_fields, unquote
 from salesmill.functions.missing import nullify_markers, unless_marker
-from salesmill.functions.numbers import WHOLE_NUMBER, parse_number
-from salesmill.functions.quoting import quote_texts
+from salesmill.functions.numbers import WHOLE_NUMBER, as_type, parse_number
+from salesmill.functions.quoting import distinct_names, quote_name, quote_texts
 from salesmill.operators.joins import join_lookup
 from salesmill.operators.ranking import number_blocks
-from salesmill.schemas import FILE_LINES, TRANSACTION_FIELDS
+from salesmill.schemas import FILE_LINES, STAGED_TRANSACTIONS, TRANSACTION_FIELDS
 from salesmill.sources import files
 from salesmill.sources.scratch import store_summary
 
@@ -40,6 +42,18 @@ def _field_at(place: Column) -> Column:
     return unquote(F.get("fields", place))
 
 
+def _field_named(header: str) -> Column:
+    return _field_at(F.array_position("names", header).cast("int") - 1)
+
+
+class ExtraColumn(NamedTuple):
+    """A column's ``header`` in the files, the ``name`` it is stored under, which clashes with no other, and its type."""
+
+    header: str
+    name: str
+    data_type: str
+
+
 class DeliveredFiles:
     """A set of delivered files. A file's first line is its header and every other non-empty line is a record."""
 
@@ -74,8 +88,8 @@ class DeliveredFiles:
     @cached_property
     def _body(self) -> DataFrame:
         """The lines after each header with their ``fields``, the header's ``width`` and any ``problem``."""
-        layouts = self.headers.selectExpr("file_name", "header_line_no", "size(names) AS width", "places", "loadable")
-        body = join_lookup(self.lines, layouts, "file_name", spread_by="line_no", how="inner")
+        layouts = self.headers.withColumn("width", F.size("names"))
+        body = join_lookup(self.lines, layouts, "file_name", spread_by="line_no", how="inner", distinct_keys=True)
         problem = """
             CASE WHEN line = '' THEN 'blank'
                  WHEN fields IS NULL THEN 'broken_quoting'
@@ -86,15 +100,32 @@ class DeliveredFiles:
         body = body.where("line_no > header_line_no")
         return body.withColumn("fields", fields).withColumn("problem", F.expr(problem))
 
-    def records(self, loadable_only: bool = False) -> DataFrame:
+    def records(self, loadable_only: bool = False, extras: Sequence[ExtraColumn] = ()) -> DataFrame:
         """The well-formed records with the transaction fields bound by header name, unparsed.
 
         A field is null if the file lacks the column, the record ends early or it holds a missing marker. With
-        ``loadable_only``, files that lack a required column give no records.
+        ``loadable_only``, files that lack a required column give no records. Any of the :meth:`extra_columns` can be
+        added with their types.
         """
         body = self._body.where("problem IS NULL AND loadable" if loadable_only else "problem IS NULL")
         bound = (_field_at(F.expr(f"places[{place}]")).alias(name) for place, name in enumerate(TRANSACTION_FIELDS))
-        return nullify_markers(body.select("file_name", "line_no", *bound), keep=["file_name"])
+        texts = (_field_named(extra.header).alias(extra.name) for extra in extras)
+        records = nullify_markers(body.select("file_name", "line_no", *bound, *texts), keep=["file_name"])
+        typed = {extra.name: as_type(F.col(quote_name(extra.name)), extra.data_type) for extra in extras}
+        return records.withColumns(typed)
+
+    def extra_columns(self) -> list[ExtraColumn]:
+        """The columns of the loadable files beyond the required ones, each with a type that suits all its files."""
+        profiles = self.column_types().join(self.headers.where("loadable"), "file_name", "left_semi")
+        data_type = """
+            CASE WHEN bool_or(inferred_type = 'string') THEN 'string'
+                 WHEN bool_and(inferred_type = 'integer') THEN 'bigint'
+                 ELSE 'double' END
+        """
+        extras = profiles.where(~F.col("column_name").isin(*TRANSACTION_FIELDS))
+        types = dict(sorted(extras.groupBy("column_name").agg(F.expr(data_type)).collect()))
+        taken = {*FILE_LINES, *STAGED_TRANSACTIONS} - {"line", "seq", "note"}
+        return list(map(ExtraColumn, types, distinct_names(types, taken), types.values()))
 
     def malformed_lines(self) -> DataFrame:
         """The lines whose ``problem`` is ``broken_quoting`` or ``too_many_fields``, as they came."""

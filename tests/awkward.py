@@ -31,6 +31,7 @@ FILES = {
         '"NA","1,5","2025-03-01 10:00:00","a\\","f8",9,p2,c2,EUR,,12',
         'paid, 7 ,2025-03-02 10:00:00,"",f9,x,p2,"c2","",, +3 ',
     ],
+    "extras.csv": [f"{HEADER},Amount,date,defect,n,big", f"f12,{RECORD},007,x,,1.5,123456789012345678"],
     "numbers.csv": ["txn_id,big,gap,real", "f9,1234567890123456789,1,1e3", "f10,1,,2"],
     "header only.csv": [HEADER],
     "broken header.csv": ['txn_id,"customer', f"f11,{RECORD}", ""],
