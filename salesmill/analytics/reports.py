@@ -1,24 +1,21 @@
 """The standard sales reports and the headline findings.
 
 Reports take a *cube*: report rows summed by :func:`sales_cube` over at least the dimensions they use. One pass
-over the facts can thus feed all of them, and everything here works on report-sized tables.
+over the facts can thus feed all of them, and everything here works on report-sized tables. The matrices read their
+cube several times, so store it first.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesmill.core.facts import IS_AGGREGATED, IS_REPORTED
 from salesmill.functions.numbers import in_millions
 from salesmill.functions.times import WEEKDAYS, weekday_of
-from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
+from salesmill.operators.matrix import fill_matrix
 from salesmill.operators.profiling import stack
 from salesmill.operators.ranking import rank_rows, top_k, with_position
 from salesmill.sources.scratch import literal_table, store_summary
 
-log = logging.getLogger(__name__)
-
 INSIGHT_DIMENSIONS = ("region", "country", "category", "weekday")
 TOP_COUNTRIES = 20
 
@@ -51,19 +48,6 @@ def region_marketing_pivot(cube: DataFrame) -> DataFrame:
     return cells.drop("column_position").withColumn("region_total_usd", region_total)
 
 
-def _wide_if_possible(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    try:
-        return wide_matrix(cells, row, column, value)
-    except TooManyLabels as error:
-        log.warning("The matrix of %s by %s stays in long form: %s", row, column, error)
-        return cells.select(row, column, value)
-
-
-def region_marketing_matrix(pivot: DataFrame) -> DataFrame:
-    """:func:`region_marketing_pivot` with one column per marketing source."""
-    return _wide_if_possible(pivot, "region", "marketing_source", "total_usd")
-
-
 def marketing_stacked_bars(pivot: DataFrame) -> DataFrame:
     """The bar segments of :func:`region_marketing_pivot` in millions; gains stack upward, losses downward."""
     earlier = Window.partitionBy("region").orderBy("marketing_source").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,8 +87,8 @@ def weekday_sales(cube: DataFrame) -> DataFrame:
     return on_every_weekday(cube).drop("n_transactions").withColumn("total_millions", in_millions(F.col("total_usd")))
 
 
-def _country_category_cells(cube: DataFrame) -> DataFrame:
-    return fill_matrix(roll_up(cube, "country", "category"), "country", "category", "n_transactions")
+def _country_category_cells(cube: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+    return fill_matrix(roll_up(cube, "country", "category"), "country", "category", "n_transactions", countries)
 
 
 def country_category_crosstab(cube: DataFrame) -> DataFrame:
@@ -112,11 +96,6 @@ def country_category_crosstab(cube: DataFrame) -> DataFrame:
     return _country_category_cells(cube).drop("column_position")
 
 
-def country_category_matrix(crosstab: DataFrame) -> DataFrame:
-    """:func:`country_category_crosstab` with one column per category."""
-    return _wide_if_possible(crosstab, "country", "category", "n_transactions")
-
-
 def crosstab_shape(cube: DataFrame) -> DataFrame:
     """One row: ``n_countries`` and ``n_categories`` of the country-by-category matrix."""
     return cube.selectExpr("count(DISTINCT country) AS n_countries", "count(DISTINCT category) AS n_categories")
@@ -134,10 +113,8 @@ def in_top_countries(rows: DataFrame, cube: DataFrame, k: int = TOP_COUNTRIES) -
 
 def country_category_heatmap(cube: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
     """The crosstab cells of the ``k`` busiest countries, with their alphabetical row and column positions."""
-    cube = store_summary(roll_up(cube, "country", "category"))
     countries = with_position(top_countries(cube, k).select("country"), ["country"], "row_position")
-    cells = _country_category_cells(cube).join(F.broadcast(countries), "country")
-    return cells.select("country", "category", "n_transactions", "row_position", "column_position")
+    return _country_category_cells(cube, countries)
 
 
 def country_category_anomalies(crosstab: DataFrame, limit: float = 3.0) -> DataFrame:

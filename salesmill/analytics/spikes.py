@@ -14,7 +14,6 @@ from salesmill.core.lookups import Lookups
 from salesmill.core.transactions import attach_rates
 from salesmill.operators.calendar import every_day
 from salesmill.operators.ranking import top_k_per_group
-from salesmill.sources.scratch import materialize
 
 BASELINE_DAYS = 28
 PEAK_RATIO = 2.0
@@ -49,10 +48,11 @@ def flag_spikes(daily: DataFrame) -> DataFrame:
 
 def peak_day_breakdown(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` transactions, customers, products, countries and currencies with the most revenue on the peak day."""
-    rows = materialize(facts.where(IS_AGGREGATED).select("date", "amount_usd", *PEAK_DIMENSIONS))
-    peak = best_selling(sales_cube(rows, "date"), "date").withColumnRenamed("total_usd", "day_usd")
+    rows = facts.where(IS_AGGREGATED)
+    peak_date, day_usd = best_selling(sales_cube(rows, "date"), "date").first() or (None, None)
     members = (
-        rows.join(F.broadcast(peak), "date")
+        rows.where(F.col("date") == F.lit(peak_date))
+        .withColumn("day_usd", F.lit(day_usd).cast("double"))
         .unpivot(["date", "day_usd", "amount_usd"], list(PEAK_DIMENSIONS), "dimension", "member")
         .transform(sales_cube, "dimension", "member", "date", "day_usd")
     )

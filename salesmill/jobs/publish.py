@@ -4,8 +4,10 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill import schemas
+from salesmill.core.facts import DAILY_KEYS, aggregate_daily
 from salesmill.jobs import layout
 from salesmill.jobs.counting import Counts, count_written
 from salesmill.sources import files
@@ -34,6 +36,21 @@ def publish(tables: Mapping[str, DataFrame | None], output_dir: str) -> Counts:
     return counts
 
 
+def publish_facts(facts: DataFrame, output_dir: str) -> DataFrame:
+    """Replace both outputs from facts that are not stored, computing them once, and return them as read back."""
+    publish_table(layout.FACTS, facts, output_dir)
+    published = read_published(facts.sparkSession, output_dir, layout.FACTS)
+    publish_table(layout.AGG_DAILY, aggregate_daily(published), output_dir)
+    return published
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The output ``name`` with its types restored; raises ``FileNotFoundError`` if it is missing."""
     return read_typed_csv(spark, files.child(output_dir, name), OUTPUT_SCHEMAS[name])
+
+
+def reconcile_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each daily group in either output: its ``n_facts`` and ``fact_usd`` beside the published aggregate's figures."""
+    facts = read_published(spark, output_dir, layout.FACTS).selectExpr(*DAILY_KEYS, "1L n_facts", "amount_usd fact_usd")
+    both = facts.unionByName(read_published(spark, output_dir, layout.AGG_DAILY), allowMissingColumns=True)
+    return both.groupBy(*DAILY_KEYS).agg(*(F.sum(name).alias(name) for name in both.drop(*DAILY_KEYS).columns))

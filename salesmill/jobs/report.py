@@ -11,6 +11,7 @@ from salesmill.core.facts import report_rows
 from salesmill.jobs import layout
 from salesmill.jobs.publish import read_published
 from salesmill.operators.boxplots import boxplot
+from salesmill.operators.matrix import write_wide_matrix
 from salesmill.operators.profiling import stack
 from salesmill.operators.quantiles import frequency_table
 from salesmill.session import run_together
@@ -22,10 +23,17 @@ log = logging.getLogger(__name__)
 
 _USED_COLUMNS = tuple(dict.fromkeys((*charts.OUTLIER_COLUMNS, *reports.INSIGHT_DIMENSIONS, "marketing_source")))
 
+# The rows, columns and values of each wide matrix, and the report table that holds it in long form.
+MATRICES = {
+    "region_marketing_matrix": ("region", "marketing_source", "total_usd"),
+    "country_category_matrix": ("country", "category", "n_transactions"),
+}
+_LONG_FORMS = dict(zip(MATRICES, ("region_marketing_pivot", "country_category_crosstab")))
 
-def write_report(name: str, table: DataFrame, output_dir: str) -> DataFrame:
-    """Replace one table under ``reports`` and return it."""
-    return write_parquet(table, files.child(output_dir, layout.REPORTS, name))
+
+def write_matrix(name: str, cube: DataFrame, output_dir: str) -> None:
+    """Replace one of :data:`MATRICES` under ``reports``, from a stored cube with its two dimensions."""
+    write_wide_matrix(cube, *MATRICES[name], files.child(output_dir, layout.REPORTS, name))
 
 
 def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -36,7 +44,7 @@ def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callabl
         spark,
         {
             "cube": lambda: store_summary(reports.sales_cube(rows, *reports.INSIGHT_DIMENSIONS)),
-            "pivot": lambda: store_summary(reports.region_marketing_pivot(by_source)),
+            "pivot": lambda: store_summary(reports.region_marketing_pivot(store_summary(by_source))),
             "daily": lambda: store_summary(reports.daily_sales(agg_daily)),
             "amounts": lambda: frequency_table(rows, "amount_usd", by=["category"]),
         },
@@ -60,10 +68,8 @@ def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callabl
         "daily_sales_series": lambda: reports.daily_sales_series(daily),
         "weekday_sales": lambda: reports.weekday_sales(cube),
         "region_marketing_pivot": lambda: pivot,
-        "region_marketing_matrix": lambda: reports.region_marketing_matrix(pivot),
         "marketing_stacked_bars": lambda: reports.marketing_stacked_bars(pivot),
         "country_category_crosstab": lambda: crosstab,
-        "country_category_matrix": lambda: reports.country_category_matrix(crosstab),
         "country_category_heatmap": lambda: reports.country_category_heatmap(cube),
     }
 
@@ -71,7 +77,8 @@ def _report_builders(rows: DataFrame, agg_daily: DataFrame) -> dict[str, Callabl
 def run_report(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """Replace every table under ``reports`` in ``output_dir``, log the findings and return the tables by name.
 
-    The published facts are parsed once, into a narrow scratch table that all reports share.
+    The published facts are parsed once, into a narrow scratch table that all reports share. The wide matrices
+    are written too, and returned in their long form.
 
     Raises:
         FileNotFoundError: if either published output is missing.
@@ -80,11 +87,12 @@ def run_report(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     agg_daily = read_published(spark, output_dir, layout.AGG_DAILY)
 
     def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_report(name, build(), output_dir)
+        return write_parquet(build(), files.child(output_dir, layout.REPORTS, name))
 
     with scratch_scope():
         builders = _report_builders(materialize(report_rows(facts).select(*_USED_COLUMNS)), agg_daily)
         tables = run_together(spark, {name: partial(write, name, build) for name, build in builders.items()})
+    run_together(spark, {name: partial(write_matrix, name, tables[long], output_dir) for name, long in _LONG_FORMS.items()})
     for insight, subject, value in tables["insights"].collect():
         log.info("Finding %s: %s", insight, f"{subject} ({value:,.2f} USD)" if subject else int(value))
     return tables

@@ -1,63 +1,49 @@
-"""Two-key aggregates as matrices whose labels are found from the data."""
+"""Two-key aggregates as matrices whose labels are found from the data. Labels must not be null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.functions.quoting import distinct_names
 from salesmill.operators.ranking import rank_rows
-from salesmill.sources.scratch import store_summary
 
+COLUMNS_PER_BLOCK = 1000
 
-class TooManyLabels(ValueError):
-    """A column has more distinct values than one side of a matrix can hold."""
 
+def fill_matrix(cells: DataFrame, row: str, column: str, value: str, rows: DataFrame | None = None) -> DataFrame:
+    """Complete stored, aggregated ``cells`` to a matrix in long form, with 0 in the gaps and a ``column_position``.
 
-def fill_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Complete aggregated ``cells`` to the whole matrix in long form, with 0 in the gaps and a ``column_position``.
-
-    Each row label expands to the column positions and finds its labels and cells by equi-joins, so the work is
-    that of the result. Labels must not be null.
+    With ``rows``, only those row labels are filled, still across all columns. Each row label expands to the column
+    positions and finds its labels and cells by equi-joins, so the work is that of the result.
     """
-    cells = store_summary(cells.select(row, column, value))
-    labels = cells.select(column).distinct()
-    slots = cells.select(row).distinct().withColumn("_width", labels.select(F.count("*")).scalar())
-    slots = slots.select(row, F.explode(F.sequence(F.lit(1), "_width")).alias("column_position"))
+    labels, rows = cells.select(column).distinct(), rows or cells.select(row).distinct()
+    slots = rows.withColumn("_width", labels.select(F.count("*")).scalar())
+    slots = slots.withColumn("column_position", F.explode(F.sequence(F.lit(1), "_width")))
     grid = slots.join(rank_rows(labels, [column], "column_position"), "column_position")
-    filled = grid.join(cells, [row, column], "left").withColumn(value, F.zeroifnull(value))
-    return filled.select(row, column, value, "column_position")
-
-
-def sorted_labels(rows: DataFrame, column: str, limit: int) -> list[str]:
-    """The distinct labels of ``column`` in code-point order; more than ``limit`` are an error, never cut off."""
-    labels = [label for (label,) in rows.select(column).distinct().take(limit + 1)]
-    if len(labels) > limit:
-        raise TooManyLabels(f"{column} has more than {limit} distinct values")
-    return sorted(labels)
-
-
-def _distinct_headings(labels: Sequence[str]) -> list[str]:
-    """Spark and most file formats ignore case in column names, so labels that would clash get a number."""
-    headings, taken = [], set()
-    for label in labels:
-        heading, copy = label, 1
-        while heading.lower() in taken:
-            copy += 1
-            heading = f"{label} ({copy})"
-        taken.add(heading.lower())
-        headings.append(heading)
-    return headings
+    filled = grid.join(cells.select(row, column, value), [row, column], "left").withColumn(value, F.zeroifnull(value))
+    return filled.select(row, column, value, *rows.drop(row).columns, "column_position")
 
 
-def wide_matrix(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """One row per ``row`` label and one column per ``column`` label in sorted order, with 0 in the gaps.
+def wide_blocks(cells: DataFrame, row: str, column: str, value: str) -> Iterator[DataFrame]:
+    """The matrix of stored ``cells`` with one column per label in sorted order, cut into numbered blocks of columns.
 
-    Raises:
-        TooManyLabels: if there are more column labels than ``spark.sql.pivotMaxValues``.
+    Every ``block`` has all rows, 0 in the gaps, and at most :data:`COLUMNS_PER_BLOCK` labels. No others are collected.
     """
-    labels = sorted_labels(cells, column, int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues")))
-    if not labels:
-        return cells.select(row)
-    places = [f"_{place}" for place in range(len(labels))]
-    wide = cells.groupBy(row).pivot(column, labels).sum(value).toDF(row, *places).fillna(0)
-    return wide.toDF(*_distinct_headings([row, *labels]))
+    remaining, number = cells.select(column).distinct(), 0
+    while labels := [label for (label,) in remaining.orderBy(column).take(COLUMNS_PER_BLOCK)]:
+        places = [f"_{place}" for place in range(len(labels))]
+        wide = cells.groupBy(row).pivot(column, labels).sum(value).toDF(row, *places).fillna(0)
+        yield wide.toDF(row, *distinct_names(labels, [row, "block"])).withColumn("block", F.lit(number))
+        if len(labels) < COLUMNS_PER_BLOCK:
+            return
+        remaining, number = cells.select(column).distinct().where(F.col(column) > labels[-1]), number + 1
+
+
+def write_wide_matrix(cells: DataFrame, row: str, column: str, value: str, path: str) -> None:
+    """Replace ``path`` with the :func:`wide_blocks` as the Parquet tables ``block=0``, ``block=1`` and so on."""
+    blocks = wide_blocks(cells, row, column, value)
+    first = next(blocks, None) or cells.select(row, F.lit(0).alias("block"))
+    first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("block").parquet(path)
+    for block in blocks:
+        block.write.mode("append").partitionBy("block").parquet(path)

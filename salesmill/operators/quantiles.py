@@ -9,18 +9,19 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmill.operators.joins import equi_join
+from salesmill.operators.sizes import estimated_bytes
 from salesmill.sources.scratch import materialize, store_summary
 
 Probabilities = Mapping[str, float]
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Spark's percentile holds a group's distinct values in one task; beyond this many, they are ranked by range.
-MAX_VALUES_IN_ONE_TASK = 300_000
+# A frequency table whose files are larger than this is ranked by many tasks. Both ways find the same values.
+MAX_BYTES_IN_ONE_TASK = 4 * 1024 * 1024
 
 
 def frequency_table(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
@@ -43,12 +44,28 @@ def _name_quantiles(rows: DataFrame, by: Sequence[str], quantiles: Column, names
 def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> DataFrame:
     """One row per group with a column for each named probability; an empty ungrouped table gives nulls.
 
-    Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values, counted from 0.
+    Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values, counted from 0. It steps
+    from the nearer of the two neighbouring values, as numpy does.
     """
-    if frequencies.count() > MAX_VALUES_IN_ONE_TASK:
-        return _quantiles_by_range(frequencies, probabilities)
-    quantiles = F.percentile("value", list(probabilities.values()), F.col("weight"))
-    return _name_quantiles(frequencies, group_keys(frequencies), quantiles, list(probabilities))
+    by = group_keys(frequencies)
+    positions = {name: f"({probability!r}D * (_n - 1))" for name, probability in probabilities.items()}
+    if estimated_bytes(frequencies) > MAX_BYTES_IN_ONE_TASK:
+        ranked = _rank_by_range(frequencies, by, list(map(F.expr, positions.values())))
+    else:
+        whole = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {"_n_up_to": F.sum("weight").over(_up_to_here(by)), "_n": F.sum("weight").over(whole)}
+        ranked = frequencies.coalesce(1).withColumns(sums)
+
+    def interpolate(position: str) -> Column:
+        lower, upper = (f"min(value) FILTER (WHERE _n_up_to > {end}{position})" for end in ("floor", "ceil"))
+        part, gap = f"max({position} % 1)", f"({upper} - {lower})"
+        return F.expr(f"if({part} < 0.5, {lower} + {gap} * {part}, {upper} - {gap} * (1 - {part}))")
+
+    return ranked.groupBy(*by).agg(*(interpolate(position).alias(name) for name, position in positions.items()))
+
+
+def _up_to_here(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _range_spans(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -59,27 +76,12 @@ def _range_spans(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
     return sizes.withColumns({"_start": stop - F.col("_size"), "_stop": stop, "_n": F.sum("_size").over(group)})
 
 
-def _quantiles_by_range(frequencies: DataFrame, probabilities: Probabilities) -> DataFrame:
+def _rank_by_range(frequencies: DataFrame, by: Sequence[str], positions: Sequence[Column]) -> DataFrame:
     """Cut the values into balanced ranges, find the ranges that hold a wanted position and rank only within those."""
-    by = group_keys(frequencies)
     ranged = materialize(frequencies.repartitionByRange(*by, "value").withColumn("_range", F.spark_partition_id()))
-
-    positions = {name: probability * (F.col("_n") - 1) for name, probability in probabilities.items()}
-    holds_position = [(F.ceil(at) >= F.col("_start")) & (F.floor(at) < F.col("_stop")) for at in positions.values()]
-    wanted = _range_spans(ranged, by).where(reduce(or_, holds_position))
-
-    in_range = Window.partitionBy(*by, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = equi_join(ranged, wanted, [*by, "_range"])
-    ranked = candidates.withColumn("_n_up_to", F.col("_start") + F.sum("weight").over(in_range))
-
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_n_up_to") > position, F.col("value")))
-
-    def interpolate(position: Column) -> Column:
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
-
-    return ranked.groupBy(*by).agg(*(interpolate(position).alias(name) for name, position in positions.items()))
+    holds_position = [(F.ceil(at) >= F.col("_start")) & (F.floor(at) < F.col("_stop")) for at in positions]
+    candidates = equi_join(ranged, _range_spans(ranged, by).where(reduce(or_, holds_position)), [*by, "_range"])
+    return candidates.withColumn("_n_up_to", F.col("_start") + F.sum("weight").over(_up_to_here([*by, "_range"])))
 
 
 def exact_quantile(frequencies: DataFrame, probability: float) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.jobs import layout
 from salesmill.jobs.counting import Counts
-from salesmill.jobs.publish import publish_table, read_published
+from salesmill.jobs.publish import publish_facts, publish_table, read_published
 from salesmill.jobs.refresh import DailyRun
 from salesmill.jobs.report import central_report_cells, run_report
 from salesmill.jobs.transform import read_model_table
-from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL, publish_outputs
-from salesmill.plans.feeds import Feeds
+from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL
+from salesmill.plans.feeds import EXPORT_RULES, Feeds
 from salesmill.plans.reports import (
     CATEGORY_STATS_SQL,
     COUNTRY_CATEGORY_CROSSTAB_SQL,
@@ -25,7 +25,9 @@ from salesmill.sources.scratch import scratch_folder, scratch_scope
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outputs, write every report from them and return the five central ones, one row per cell."""
-    return central_report_cells(run_report(spark, publish_outputs(Feeds(spark, data_dir))))
+    output_dir = scratch_folder(spark, "output")
+    publish_facts(Feeds(spark, data_dir).facts, output_dir)
+    return central_report_cells(run_report(spark, output_dir))
 
 
 REPORT_JOB_SQL = f"""
@@ -44,7 +46,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all phases on the feeds as CSV, and return the row count and revenue of each stored table."""
     staging_dir, output_dir = scratch_folder(spark, "staging"), scratch_folder(spark, "output")
     with scratch_scope():
-        run = DailyRun(spark, Feeds(spark, data_dir).as_raw_folder(), staging_dir, output_dir, retry_delay=0)
+        raw_dir = Feeds(spark, data_dir).as_raw_folder()
+        run = DailyRun(spark, raw_dir, staging_dir, output_dir, EXPORT_RULES, retry_delay=0)
         run.run()
     return run.stored_totals()
 
@@ -77,8 +80,8 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         folders = Feeds(spark, data_dir).as_raw_folder(), scratch_folder(spark, "staging"), output_dir
         with suppress(_DrillStop):
-            _RunStoppedWhilePublishing(spark, *folders, retries=0).run()
-        DailyRun(spark, *folders, retry_delay=0).run(resume=True)
+            _RunStoppedWhilePublishing(spark, *folders, EXPORT_RULES, retries=0).run()
+        DailyRun(spark, *folders, EXPORT_RULES, retry_delay=0).run(resume=True)
     return read_published(spark, output_dir, layout.AGG_DAILY)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmill.core import facts
 from salesmill.core.transactions import MIXED_FORMAT_RULES, stage_transactions
 from salesmill.jobs import layout
-from salesmill.jobs.publish import publish, publish_table, read_published
+from salesmill.jobs.publish import publish_facts, publish_table, read_published
 from salesmill.jobs.transform import read_model_table, store_model_table, transform
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
@@ -16,7 +16,7 @@ from salesmill.plans.staging import (
     STAGE_PRODUCTS_SQL,
     staging_sql,
 )
-from salesmill.sources.scratch import materialize, scratch_folder, scratch_scope
+from salesmill.sources.scratch import scratch_folder
 
 
 def facts_sql(staged: str = STAGE_JOB_SQL, customers: str = STAGE_CUSTOMERS_SQL) -> str:
@@ -74,18 +74,9 @@ AGG_DAILY_MIXED_FORMATS_SQL = daily_aggregate_sql(
 )
 
 
-def publish_outputs(feeds: Feeds) -> str:
-    """Publish the fact table and the daily aggregate to a scratch output folder and return its path."""
-    output_dir = scratch_folder(feeds.spark, "output")
-    with scratch_scope():
-        fact_table = materialize(feeds.facts)
-        publish({layout.FACTS: fact_table, layout.AGG_DAILY: facts.aggregate_daily(fact_table)}, output_dir)
-    return output_dir
-
-
 def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table and the daily aggregate as CSV, and return the facts as read back."""
-    return read_published(spark, publish_outputs(Feeds(spark, data_dir)), layout.FACTS)
+    return publish_facts(Feeds(spark, data_dir).facts, scratch_folder(spark, "output"))
 
 
 PUBLISH_JOB_SQL = FACT_TRANSACTIONS_SQL

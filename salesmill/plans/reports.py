@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.analytics import reports, revenue
-from salesmill.jobs.report import write_report
+from salesmill.jobs.report import write_matrix
 from salesmill.plans.facts import AGG_DAILY_SQL, FACT_TRANSACTIONS_SQL, REPORT_ROWS_SQL
 from salesmill.plans.feeds import Feeds
 from salesmill.sources.scratch import scratch_folder, store_summary
@@ -36,9 +36,9 @@ def _matrix_sql(row: str, column: str, measure: str) -> str:
 
 def region_marketing_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region and marketing source in long form. The wide matrix is written as a report table."""
-    cells = store_summary(reports.region_marketing_pivot(Feeds(spark, data_dir).cube("region", "marketing_source")))
-    write_report("region_marketing_matrix", reports.region_marketing_matrix(cells), scratch_folder(spark, "output"))
-    return cells
+    cube = store_summary(Feeds(spark, data_dir).cube("region", "marketing_source"))
+    write_matrix("region_marketing_matrix", cube, scratch_folder(spark, "output"))
+    return reports.region_marketing_pivot(cube)
 
 
 REGION_MARKETING_PIVOT_SQL = f"""
@@ -49,7 +49,7 @@ REGION_MARKETING_PIVOT_SQL = f"""
 
 def marketing_stacked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments of the stacked bar chart of revenue by marketing source within each region, in millions."""
-    cube = Feeds(spark, data_dir).cube("region", "marketing_source")
+    cube = store_summary(Feeds(spark, data_dir).cube("region", "marketing_source"))
     return reports.marketing_stacked_bars(reports.region_marketing_pivot(cube))
 
 
@@ -88,9 +88,9 @@ WEEKDAY_SALES_SQL = f"""
 
 def country_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction counts by country and category in long form. The wide matrix is written as a report table."""
-    cells = store_summary(reports.country_category_crosstab(Feeds(spark, data_dir).cube("country", "category")))
-    write_report("country_category_matrix", reports.country_category_matrix(cells), scratch_folder(spark, "output"))
-    return cells
+    cube = store_summary(Feeds(spark, data_dir).cube("country", "category"))
+    write_matrix("country_category_matrix", cube, scratch_folder(spark, "output"))
+    return reports.country_category_crosstab(cube)
 
 
 COUNTRY_CATEGORY_CROSSTAB_SQL = _matrix_sql("country", "category", "count(amount_usd) AS n_transactions")
@@ -109,7 +109,7 @@ TOP_COUNTRIES_SQL = f"""
 
 def country_category_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the heatmap: transaction counts per category for the 20 busiest countries."""
-    return reports.country_category_heatmap(Feeds(spark, data_dir).cube("country", "category"))
+    return reports.country_category_heatmap(store_summary(Feeds(spark, data_dir).cube("country", "category")))
 
 
 COUNTRY_CATEGORY_HEATMAP_SQL = f"""
@@ -121,7 +121,7 @@ COUNTRY_CATEGORY_HEATMAP_SQL = f"""
 
 def country_category_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country and category against what the sizes of both would suggest, with unusual cells flagged."""
-    crosstab = reports.country_category_crosstab(Feeds(spark, data_dir).cube("country", "category"))
+    crosstab = reports.country_category_crosstab(store_summary(Feeds(spark, data_dir).cube("country", "category")))
     return reports.country_category_anomalies(crosstab)
 
 

@@ -8,15 +8,16 @@ import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from salesmill.core.transactions import MIXED_FORMAT_RULES
+from salesmill.core.transactions import MIXED_FORMAT_RULES, CleaningRules
 from salesmill.jobs.extract import extract
 from salesmill.jobs.publish import publish, read_published
 from salesmill.jobs.refresh import PHASES, DailyRun, full_refresh
 from salesmill.jobs.report import run_report
 from salesmill.jobs.stage import run_stage, write_staging
 from salesmill.schemas import FACTS
+from tests.awkward import HEADER, RECORD
 from tests.shop import SHOP
-from tests.support import assert_rows, line, write_raw_folder
+from tests.support import assert_rows, line, write_lines, write_raw_folder
 
 SHOP_TOTALS = [
     ("txns_cleaned", "staging", 7, 1406.8),
@@ -91,7 +92,7 @@ class TestAFinishedRun:
     def test_writes_the_findings_and_the_wide_matrices(self, root):
         reports = root / "output" / "reports"
         assert set(pd.read_parquet(reports / "insights").subject) == {"toys", "EU", "2025-03-04", "Tuesday", None}
-        matrix = pd.read_parquet(reports / "country_category_matrix")
+        matrix = pd.read_parquet(reports / "country_category_matrix" / "block=0")
         assert list(matrix.columns) == ["country", "books", "toys"]
         assert_rows(matrix.itertuples(index=False), [("ES", 0, 1), ("US", 2, 0), ("Unknown", 1, 0)])
 
@@ -117,6 +118,16 @@ def test_a_resumed_run_reuses_staging_and_a_later_run_leaves_nothing_stale(run,
     assert earlier_files.isdisjoint(tmp_path.rglob("part-*"))
 
 
+def test_extra_columns_keep_their_values_whatever_their_names_and_can_be_typed(spark, run, tmp_path):
+    lines = [f"{HEADER},seq,defect,date,_place,a.b", f"t1,{RECORD},9,scratch,today,1.5,007", f"t1,{RECORD},1,,,NA,x"]
+    write_lines(tmp_path / "raw" / "transactions.csv", lines)
+    run_stage(spark, run.raw_dir, run.staging_dir, CleaningRules(type_extras=True))
+    staged = spark.read.parquet(str(tmp_path / "staging" / "txns_cleaned"))
+    extras = staged.select("seq", "seq (2)", "defect", "date (2)", "_place", "`a.b`")
+    assert_rows(extras, [(1, 9, "scratch", "today", 1.5, "007")])
+    assert [kind for _, kind in extras.dtypes] == ["bigint", "bigint", "string", "string", "double", "string"]
+
+
 @dataclass
 class ScriptedRun(DailyRun):
     """A run whose phases only note that they were called, and fail once for each mention in ``failures``."""
