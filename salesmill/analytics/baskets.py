@@ -7,27 +7,16 @@ basket is no larger than the list of categories, and customers with equal basket
 import math
 from fractions import Fraction
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.matrix import sorted_labels
+from salesmill.operators.joins import join_lookups
 from salesmill.sources.scratch import literal_table, materialize
 
-# The co-purchase matrix has one row of this many doubles per category.
-MAX_CATEGORIES = 100_000
-
-CROSS_SELL = {
-    "category": "string",
-    "other_category": "string",
-    "n_both": "bigint",
-    "confidence": "double",
-    "lift": "double",
-    "n_prospects": "bigint",
-}
+# A large basket is paired with itself in slices of this many categories, which go to different tasks.
+SLICE_CATEGORIES = 256
+
 CATEGORY_SETS = {"categories": "array<string>", "set_size": "bigint", "n_buyers": "bigint", "support": "double"}
 
 
@@ -37,48 +26,39 @@ def customer_baskets(rows: DataFrame) -> DataFrame:
 
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
-    """Each distinct basket with its ``n_buyers``, stored."""
-    return materialize(baskets.groupBy("categories").agg(F.count("*").alias("n_buyers")))
+    """Each distinct basket with its ``n_buyers`` and a number as ``basket``, stored."""
+    counted = baskets.groupBy("categories").agg(F.count("*").alias("n_buyers"))
+    return materialize(counted.withColumn("basket", F.monotonically_increasing_id()))
 
 
-def category_names(baskets: DataFrame) -> list[str]:
-    """The categories that occur in ``baskets``, sorted."""
-    return sorted_labels(baskets.selectExpr("explode(categories) AS category"), "category", MAX_CATEGORIES)
+def category_buyers(distinct: DataFrame) -> DataFrame:
+    """Each ``category`` of the :func:`distinct_baskets` with its ``n_buyers``, stored."""
+    owned = distinct.selectExpr("explode(categories) AS category", "n_buyers")
+    return materialize(owned.groupBy("category").agg(F.sum("n_buyers").alias("n_buyers")))
 
 
-def co_purchases(distinct: DataFrame, names: list[str]) -> DataFrame:
-    """Per ``category``: its ``n_buyers`` and, as the vector ``together``, how many of them bought each of ``names``.
+def co_purchases(distinct: DataFrame) -> DataFrame:
+    """Each ``category`` and ``other_category`` that have common buyers, with their number as ``n_both``.
 
-    Baskets are summed as sparse indicator vectors, so the pairs within a basket are never listed.
+    Only pairs that occur are ever made, and each task sums its own before the shuffle.
     """
-    indicators = CountVectorizerModel.from_vocabulary(names, "categories", "indicator").transform(distinct)
-    return indicators.selectExpr("explode(categories) AS category", "indicator", "n_buyers").groupBy("category").agg(
-        Summarizer.sum(F.col("indicator"), F.expr("double(n_buyers)")).alias("together"),
-        F.sum("n_buyers").alias("n_buyers"),
-    )
+    starts = f"explode(sequence(1, size(categories), {SLICE_CATEGORIES})) AS start"
+    n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = distinct.where("size(categories) > 1").selectExpr("*", starts).repartition(n_tasks, "basket", "start")
+    pairs = slices.selectExpr("*", f"explode(slice(categories, start, {SLICE_CATEGORIES})) AS category")
+    pairs = pairs.selectExpr("category", "explode(categories) AS other_category", "n_buyers")
+    different = pairs.where("category <> other_category")
+    return different.groupBy("category", "other_category").agg(F.sum("n_buyers").alias("n_both"))
 
 
 def category_cross_sell(rows: DataFrame) -> DataFrame:
     """For each ordered pair of categories with a common buyer: confidence, lift and the buyers still to be won."""
     baskets = distinct_baskets(customer_baskets(rows))
-    names = category_names(baskets)
-    if not names:
-        return literal_table(rows.sparkSession, [], CROSS_SELL)
-    cells = (
-        co_purchases(baskets, names)
-        .select("category", "n_buyers", F.posexplode(vector_to_array(F.col("together"))).alias("place", "n_both"))
-        .where("n_both > 0")
-        .withColumns(
-            {
-                "other_category": F.get(F.lit(names), "place"),
-                "n_both": F.expr("bigint(rint(n_both))"),
-                "n_all": baskets.selectExpr("sum(n_buyers)").scalar(),
-            }
-        )
-        # The largest cell of a column lies on the diagonal, and counts that category's own buyers.
-        .withColumn("n_other", F.expr("max(n_both) OVER (PARTITION BY place)"))
-    )
-    return cells.where("category <> other_category").selectExpr(
+    buyers = category_buyers(baskets)
+    sizes = {"category": buyers, "other_category": buyers.toDF("other_category", "n_other")}
+    pairs = materialize(co_purchases(baskets)).withColumn("pair", F.xxhash64("category", "other_category"))
+    sized = join_lookups(pairs, sizes, spread_by="pair", distinct_keys=True)
+    return sized.withColumn("n_all", baskets.selectExpr("sum(n_buyers)").scalar()).selectExpr(
         "category",
         "other_category",
         "n_both",

@@ -1,50 +1,52 @@
 """Categories to offer each customer next, by item-to-item collaborative filtering."""
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.analytics.baskets import category_names, co_purchases, distinct_baskets
+from salesmill.analytics.baskets import category_buyers, co_purchases, distinct_baskets
 from salesmill.operators.joins import join_lookup
+from salesmill.operators.ranking import rank_rows, top_k_per_group
 from salesmill.sources.scratch import materialize
 
 
-def _score_baskets(distinct: DataFrame, names: list[str]) -> DataFrame:
-    """Each distinct basket with the ``scores`` of all ``names``."""
-    owned = distinct.select("categories", F.explode("categories").alias("category"))
-    affinities = join_lookup(owned, materialize(co_purchases(distinct, names)), "category", spread_by="categories")
-    summed_shares = Summarizer.sum(F.col("together"), 1 / F.col("n_buyers"))
-    return affinities.groupBy("categories").agg(vector_to_array(summed_shares).alias("scores"))
+def _candidates(distinct: DataFrame, k: int) -> DataFrame:
+    """Per ``basket``: each ``category`` it lacks that shares a buyer with it, and at least ``k`` popular ones if any.
 
+    The former have a positive ``score``, and the latter their place in ``popularity``.
+    """
+    buyers = category_buyers(distinct)
+    n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owned = distinct.select("basket", F.explode("categories").alias("category"))
+    weighted = join_lookup(owned, buyers, "category", spread_by="basket", distinct_keys=True)
+    weighted, pairs = weighted.repartition(n_tasks, "basket", "category"), materialize(co_purchases(distinct))
+    related = join_lookup(weighted, pairs, "category", spread_by="basket", how="inner", key_source=owned)
+    related = related.selectExpr("basket", "other_category AS category", "n_both / n_buyers AS share")
 
-def _best_offers(names: list[str], k: int) -> Column:
-    """The ``k`` categories outside a scored basket with the highest scores; ties go to the first name."""
-
-    def candidate(score: Column, name: Column) -> Column:
-        return F.struct((-F.round(score, 12)).alias("rank"), name.alias("name"))
+    ranking = rank_rows(buyers, [F.desc("n_buyers"), "category"], "popularity").drop("n_buyers")
+    places = distinct.selectExpr("basket", f"explode(sequence(1L, size(categories) + {k})) AS popularity")
+    popular = join_lookup(places, ranking, "popularity", spread_by="basket", how="inner", distinct_keys=True)
 
-    candidates = F.zip_with("scores", F.lit(names), candidate)
-    lacking = F.filter(candidates, lambda offer: ~F.array_contains("categories", offer["name"]))
-    return F.slice(F.sort_array(lacking), 1, k)["name"]
+    evidence = related.unionByName(popular, True).unionByName(owned.withColumn("owned", F.lit(True)), True)
+    candidates = evidence.groupBy("basket", "category").agg(
+        F.round(F.sum("share"), 12).alias("score"), F.min("popularity").alias("popularity"), F.max("owned").alias("owned")
+    )
+    return candidates.where("owned IS NULL")
 
 
 def recommend(baskets: DataFrame, k: int = 3) -> DataFrame:
     """Each row of ``baskets`` once per recommended ``category`` that it lacks, with ``position`` 1 for the best.
 
-    A candidate scores the share of each owned category's buyers who also bought it, summed over the basket. Scores
-    are computed once per distinct basket and joined back to the customers.
+    A candidate scores the share of each owned category's buyers who also bought it, summed over the basket. If fewer
+    than ``k`` score at all, the categories with the most buyers fill up. Scores are computed once per distinct
+    basket, from the pairs that occur, and joined back to the customers.
     """
     distinct = distinct_baskets(baskets)
-    names = category_names(distinct)
-    if not names:
-        return baskets.selectExpr("*", "0L AS position", "'' AS category").limit(0)
-    offers = materialize(_score_baskets(distinct, names).select("categories", _best_offers(names, k).alias("offers")))
-    return (
-        join_lookup(baskets, offers, "categories", spread_by="customer_id", how="inner")
-        .select(*baskets.columns, F.posexplode("offers").alias("position", "category"))
-        .withColumn("position", F.col("position").cast("bigint") + 1)
-    )
+    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "category"]
+    best = top_k_per_group(_candidates(distinct, k), ["basket"], order, k).groupBy("basket")
+    offers = best.agg(F.collect_list(F.struct("position", "category")).alias("offers")).join(distinct, "basket")
+    offers = materialize(offers.select("categories", "offers"))
+    offered = join_lookup(baskets, offers, "categories", spread_by="customer_id", how="inner", distinct_keys=True)
+    return offered.select(*baskets.columns, F.inline("offers"))
 
 
 def backtest_recommendations(rows: DataFrame, held_out_days: int = 60, k: int = 3) -> DataFrame:

@@ -47,6 +47,8 @@ def customer_segments(staged: DataFrame, n_segments: int = 5, seed: int = 1) ->
 
     points = profiles.withColumn("features", array_to_vector(F.array(features)))
     model = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments had not settled after {MAX_ITERATIONS} rounds")
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment_of_cluster = [by_spending.index(cluster) for cluster in range(len(centres))]

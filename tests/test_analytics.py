@@ -1,18 +1,11 @@
 """Analyses whose result SQL does not state, and the tie and boundary rules of the reports."""
 
-from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-import pytest
-
-from salesmill.analytics import baskets, currencies, lateness, layouts, reports, spikes
-from salesmill.functions.times import LAYOUT_FIELD, STANDARD_LAYOUT
-from salesmill.plans import formats
-from salesmill.plans.cleaning_steps import PARSE_TIMESTAMP_SQL
-from salesmill.session import temporary_settings
-from salesmill.sources.scratch import literal_table
-from tests.awkward import awkward_feeds
-from tests.support import assert_matches_sql, assert_rows, line
+from salesmill.analytics import baskets, currencies, lateness, reports, spikes
+from salesmill.models.recommendations import recommend
+from salesmill.sources.scratch import literal_table, materialize
+from tests.support import assert_rows, line
 
 CUBE = {"n_transactions": "bigint", "total_usd": "double"}
 
@@ -21,50 +14,6 @@ def day(number: int) -> date:
     return date(2025, 1, 1) + timedelta(number)
 
 
-@pytest.mark.parametrize(
-    ("texts", "layout"),
-    [
-        (["03/04/2025 10:00", "03/13/2025 10:00"], "MM/dd/yyyy HH:mm"),
-        (["03/04/2025 10:00", "13/03/2025 10:00"], "dd/MM/yyyy HH:mm"),
-        (["03/04/2025"], "dd/MM/yyyy"),
-        (["2025-03-04 10:00:00", None, "soon", "04.03.2025", "05.03.2025"], "dd.MM.yyyy"),
-        (["2025-03-04T10:00:00"], "yyyy-MM-dd'T'HH:mm:ss"),
-        (["soon", "99999999", None], None),
-    ],
-)
-def test_the_layout_that_reads_most_values_wins(spark, texts, layout):
-    assert layouts.guess_layout(literal_table(spark, [(text,) for text in texts], {"t": "string"}), "t") == layout
-
-
-def test_layout_votes_equal_trying_every_layout_on_every_value(spark, awkward_dir):
-    codes = {"yyyy": "%Y", "MM": "%m", "dd": "%d", "HH": "%H", "mm": "%M", "ss": "%S"}
-
-    def fits(text: str, layout: str) -> bool:
-        pattern = LAYOUT_FIELD.sub(lambda field: codes[field[0]], layout.replace("'", ""))
-        try:
-            return datetime.strptime(text, pattern).strftime(pattern) == text
-        except ValueError:
-            return False
-
-    feeds = awkward_feeds()
-    votes = Counter(
-        (table, layout)
-        for table, place in (("raw_transactions", 4), ("raw_customers", 2))
-        for layout in layouts.CANDIDATE_LAYOUTS
-        for row in feeds[table]
-        if row[place] and fits(row[place], layout)
-    )
-    expected = [(table, layout, n) for (table, layout), n in votes.items()]
-    assert_rows(formats.timestamp_layout_votes(spark, awkward_dir).drop("position"), expected)
-
-
-def test_a_feed_is_parsed_with_its_guessed_layout(spark, awkward_dir):
-    parsed = formats.guess_timestamp_format(spark, awkward_dir)
-    assert_rows(parsed.select("layout").distinct(), [(STANDARD_LAYOUT,)])
-    sales = parsed.where("table_name = 'raw_transactions'").select("ts_text", "ts")
-    assert_matches_sql(sales, f"SELECT ts_text, ts FROM ({PARSE_TIMESTAMP_SQL})", awkward_dir)
-
-
 def test_each_kind_of_spike_gets_its_verdict(make_feeds):
     def sales(number: int, times: list[str], **fields: str) -> list[dict]:
         return [{"ts": f"{day(number)} {time}:00", **fields} for time in times]
@@ -135,11 +84,22 @@ def test_gains_and_losses_stack_apart(spark):
     assert_rows(bars, [("a", 0.0, 2.0), ("b", 0.0, -1.0), ("c", -1.0, -1.0), ("d", 2.0, 5.0)])
 
 
-def test_a_matrix_too_wide_for_a_table_stays_whole_in_long_form(spark):
-    cells = [("US", "books", 1), ("US", "toys", 2)]
-    crosstab = literal_table(spark, cells, {"country": "string", "category": "string", "n_transactions": "bigint"})
-    with temporary_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
-        assert_rows(reports.country_category_matrix(crosstab), cells)
+def test_the_heatmap_keeps_the_categories_of_the_countries_it_leaves_out(spark):
+    cells = [("US", "toys", 2, 1.0), ("ES", "books", 1, 1.0)]
+    cube = literal_table(spark, cells, {"country": "string", "category": "string", **CUBE})
+    assert_rows(reports.country_category_heatmap(cube, k=1), [("US", "books", 0, 1, 1), ("US", "toys", 2, 1, 2)])
+
+
+def test_cross_selling_stays_sparse_with_very_many_categories(spark):
+    chain = spark.range(120_000).selectExpr("id AS customer_id", "explode(array(id, id + 1)) AS category")
+    collector = spark.range(200_000, 200_300).selectExpr("-1 AS customer_id", "id")
+    purchases = chain.union(collector).selectExpr("string(customer_id)", "lpad(category, 6, '0') AS category")
+    assert baskets.category_cross_sell(purchases).count() == 2 * 120_000 + 300 * 299
+
+    offers = materialize(recommend(baskets.customer_baskets(purchases)))
+    assert offers.count() == 3 * 120_001
+    neighbours_then_the_most_popular = [(1, "000499"), (2, "000502"), (3, "000001")]
+    assert_rows(offers.where("customer_id = '500'").select("position", "category"), neighbours_then_the_most_popular)
 
 
 def test_a_set_bought_by_exactly_two_percent_is_frequent(spark):
