@@ -14,24 +14,34 @@ from salesmill.incremental.changes import change_columns
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.operators.dedup import keep_first
 from salesmill.operators.joins import join_lookup
+from salesmill.sources import files
 from salesmill.sources.scratch import materialize, scratch_scope
 from salesmill.sources.stored_table import Rewrite
 
-CUSTOMER_BUCKETS = 16
+MIN_CUSTOMER_BUCKETS = 16
+CUSTOMERS_PER_BUCKET = 250_000
 FIRST_LOAD = "first load"
 
 _TRANSACTION_COLUMNS = [name for name in schemas.FACTS if name in schemas.STAGED_TRANSACTIONS]
 
 
-def _with_bucket(customers: DataFrame) -> DataFrame:
-    return customers.withColumn("bucket", F.expr(f"int(pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}))"))
+def _with_bucket(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Add each customer's ``bucket``. The first customers that the table gets fix the number of buckets."""
+    spark, path = customers.sparkSession, files.child(warehouse.customers.path, "_buckets.json")
+    if not (note := files.read_note(spark, path)):
+        note = {"n_buckets": max(MIN_CUSTOMER_BUCKETS, customers.count() // CUSTOMERS_PER_BUCKET)}
+        files.write_note(spark, path, note)
+    return customers.withColumn("bucket", F.expr(f"int(pmod(xxhash64(customer_id), {note['n_buckets']}))"))
+
+
+def _match_updated(stored: DataFrame, latest: DataFrame, how: str) -> DataFrame:
+    return join_lookup(stored, latest.select("customer_id"), "customer_id", spread_by="_place", how=how)
 
 
 def load_customers(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> None:
     """Stage the whole customer feed into the warehouse, unless it has been loaded before."""
-    customers = _with_bucket(stage_customers(raw, rules.signup_layouts))
-    stamped = customers.withColumns(change_columns(FIRST_LOAD, existed=F.lit(False)))
-    warehouse.customers.add(FIRST_LOAD, lambda: stamped.hint("rebalance", "bucket"))
+    stamped = stage_customers(raw, rules.signup_layouts).withColumns(change_columns(FIRST_LOAD, existed=F.lit(False)))
+    warehouse.customers.add(FIRST_LOAD, lambda: _with_bucket(warehouse, stamped).hint("rebalance", "bucket"))
 
 
 def latest_updates(updates: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -41,50 +51,57 @@ def latest_updates(updates: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
 
 
 def upsert_customers(warehouse: Warehouse, change: str, latest: DataFrame) -> None:
-    """Replace all stored rows of each customer in :func:`latest_updates` with that one row, or add it."""
+    """Replace all stored rows of each customer in :func:`latest_updates` with that one row, or add it.
+
+    Only their buckets are read, and only the files that hold one of them are rewritten.
+    """
+    warehouse.require_in_step()
     table = warehouse.customers
 
     def apply() -> Rewrite:
-        updates = _with_bucket(latest)
-        buckets = table.partitions_of(updates)
-        stored = table.read_partitions(buckets)
-        kept = join_lookup(stored, latest.select("customer_id"), "customer_id", spread_by="signup_ts", how="left_anti")
-        listed = stored.select("customer_id", F.lit(True).alias("listed")).distinct()
+        updates = _with_bucket(warehouse, latest)
+        stored = table.read_placed().where(F.col("bucket").isin(table.partitions_of(updates)))
+        outdated = materialize(_match_updated(stored, latest, "left_semi").select("customer_id", "_file").distinct())
+        touched = table.files_of(outdated)
+        listed = outdated.select("customer_id", F.lit(True).alias("listed")).distinct()
         written = updates.join(listed, "customer_id", "left").withColumns(change_columns(change, F.col("listed")))
-        return Rewrite(buckets, kept.unionByName(written.drop("listed")).hint("rebalance", "bucket"))
+        kept = _match_updated(table.read_files(touched), latest, "left_anti").select(*table.schema)
+        return Rewrite([], kept.unionByName(written.drop("listed")).hint("rebalance", "bucket"), touched)
 
     with scratch_scope():
         table.rewrite(change, apply)
 
 
 def restate_facts(warehouse: Warehouse, change: str, latest: DataFrame, lookups: Lookups) -> None:
-    """Rebuild the stored facts of the customers in :func:`latest_updates`, then the daily totals of their months.
+    """Rebuild the stored facts of the customers in :func:`latest_updates`, then the daily totals that they are in.
 
-    Only the products and regions of ``lookups`` are used; the customers' new details come from ``latest``.
+    Only the fact files that hold one of these customers are rewritten. Of ``lookups`` only the products and regions
+    are used; the customers' new details come from ``latest``.
     """
+    warehouse.require_in_step()
+    facts = warehouse.facts
 
-    def match_updated(facts: DataFrame, how: str) -> DataFrame:
-        return join_lookup(facts, latest.select("customer_id"), "customer_id", spread_by="txn_id", how=how)
-
-    def new_facts(months: list[str]) -> Rewrite:
-        stored = warehouse.facts.read_partitions(months)
-        outdated = match_updated(stored, "left_semi")
+    def new_facts(outdated: DataFrame) -> Rewrite:
+        touched = facts.files_of(outdated)
         # Staged ids are unique, so the copies made by repeated lookup rows collapse to one per transaction.
         transactions = outdated.select(*_TRANSACTION_COLUMNS, "month", "feed").distinct()
         rebuilt = enrich(transactions, replace(lookups, customers=latest), key_source=outdated)
-        return Rewrite(months, match_updated(stored, "left_anti").unionByName(rebuilt.hint("rebalance", "month")))
+        kept = _match_updated(facts.read_files(touched), latest, "left_anti").select(*facts.schema)
+        return Rewrite([], kept.unionByName(rebuilt.hint("rebalance", "month")), touched)
 
-    def new_totals(months: list[str]) -> Rewrite:
-        totals = aggregate_daily(warehouse.facts.read_partitions(months))
+    def new_totals(outdated: DataFrame) -> Rewrite:
+        months, days = facts.partitions_of(outdated), F.broadcast(outdated.select("date").distinct())
+        totals = aggregate_daily(facts.read_partitions(months).join(days, "date", "left_semi"))
         stamped = totals.withColumns({"month": month_of("date"), **change_columns(change, existed=F.lit(True))})
-        return Rewrite(months, stamped.hint("rebalance", "month"))
+        kept = warehouse.agg_daily.read_partitions(months).join(days, "date", "left_anti")
+        return Rewrite(months, kept.unionByName(stamped).hint("rebalance", "month"))
 
     with scratch_scope():
-        warehouse.facts.finish_pending()
-        # Restating moves no transaction to another month, so a restart finds the same months.
-        touched = warehouse.facts.partitions_of(match_updated(warehouse.facts.read(), "left_semi"))
-        warehouse.facts.rewrite(change, lambda: new_facts(touched))
-        warehouse.agg_daily.rewrite(change, lambda: new_totals(touched))
+        facts.finish_pending()
+        # Restating moves no transaction to another day, so a restart finds the same days.
+        affected = materialize(_match_updated(facts.read_placed(), latest, "left_semi"))
+        facts.rewrite(change, lambda: new_facts(affected))
+        warehouse.agg_daily.rewrite(change, lambda: new_totals(affected))
 
 
 def correct_customers(

@@ -14,7 +14,7 @@ from salesmill.functions.times import month_of
 from salesmill.incremental.changes import fold_totals
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.operators.joins import equi_join
-from salesmill.operators.sizes import fits_broadcast
+from salesmill.operators.sketches import possible_matches
 
 
 def merge_lines(
@@ -22,14 +22,14 @@ def merge_lines(
 ) -> None:
     """Stage the lines whose id no earlier feed has used, however late they are. Stored rows never change.
 
-    Of the history only the id column is read. While the feed's ids fit a broadcast, it is not shuffled either.
+    Of the history only the id column is read. A Bloom filter of the feed's ids keeps most of it out of the shuffle.
     """
+    warehouse.require_in_step()
 
     def new_lines() -> DataFrame:
         known = warehouse.lines.read().where(F.col("feed") != feed).select("txn_id")
         arriving = raw.select(unless_marker("txn_id").alias("txn_id"))
-        if fits_broadcast(arriving):
-            known = F.broadcast(equi_join(known, F.broadcast(arriving.distinct()), ["txn_id"], "left_semi"))
+        known = possible_matches(known, arriving, "txn_id").hint("merge")
         unseen = equi_join(first_lines(raw, rules), known, ["txn_id"], "left_anti")
         note = F.col("note") if "note" in raw.columns else F.expr("string(NULL)")
         return convert_to_usd(unseen, rates, rules).withColumns({"feed": F.lit(feed), "note": note})

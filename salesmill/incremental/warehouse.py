@@ -24,6 +24,7 @@ class Warehouse:
         def table(name: str, schema: schemas.Schema, **partitions: str) -> StoredTable:
             return StoredTable(spark, files.child(folder, name), {**schema, **partitions}, list(partitions))
 
+        self._spark, self._claim = spark, files.child(folder, "_single_table_stream.json")
         self.lines = table("lines", {**schemas.STAGED_TRANSACTIONS, "defect": "string"}, feed="string")
         self.customers = table("customers", {**schemas.STAGED_CUSTOMERS, **CHANGE_COLUMNS}, bucket="int")
         self.facts = table("fact_transactions", schemas.FACTS, month="string", feed="string")
@@ -33,3 +34,17 @@ class Warehouse:
         """The staged transactions of one feed or of all, led by their ``feed``."""
         lines = self.lines.read() if feed is None else self.lines.read_partitions([feed])
         return valid_lines(lines).select("feed", *schemas.STAGED_TRANSACTIONS)
+
+    def claim_for_stream(self, checkpoint_dir: str) -> None:
+        """Hand the warehouse to the one stream with that checkpoint, which keeps a single table and its own ids."""
+        if files.read_note(self._spark, self._claim).get("checkpoint") != checkpoint_dir:
+            self.require_in_step()
+            files.write_note(self._spark, self._claim, {"checkpoint": checkpoint_dir})
+
+    def require_in_step(self) -> None:
+        """Raise ``RuntimeError`` if such a stream has claimed it: any other change would double or lose its rows."""
+        if claim := files.read_note(self._spark, self._claim):
+            raise RuntimeError(
+                f"The stream at {claim['checkpoint']} keeps only one table of this warehouse, so no other job can use "
+                "it. Stream into the whole warehouse to mix streams, feeds and corrections."
+            )

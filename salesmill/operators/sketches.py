@@ -10,6 +10,8 @@ from salesmill.sources.scratch import literal_table
 # 2^14 registers give a relative standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+BLOOM_WORDS = 1 << 22
+
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values on at least ``min_share`` of all rows, per text column, without shuffling the rare ones.
@@ -40,3 +42,15 @@ def distinct_sketch(column: str) -> Column:
 def merged_distinct_count(sketch: str) -> Column:
     """An aggregate giving the estimated number of distinct values behind a group's sketches."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key``, null included, occurs in ``others``, and few of the rest. ``rows`` is not shuffled.
+
+    The keys of ``others`` set three bits each in one word of a Bloom filter, whose :data:`BLOOM_WORDS` words bound
+    the broadcast. About 3% of the rest pass with 30 million keys, and a third with 100 million.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")

@@ -1,15 +1,26 @@
 """Queries that replay a feed through a streaming job, stopping and resuming it, and return the table it keeps."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill import schemas
 from salesmill.core.facts import build_facts
-from salesmill.incremental.transactions import append_facts, merge_lines
+from salesmill.core.lookups import Lookups
+from salesmill.incremental.customers import correct_customers, load_customers
+from salesmill.incremental.outputs import publish_warehouse
+from salesmill.incremental.transactions import append_facts, load_feed, merge_lines
+from salesmill.jobs.publish import reconcile_published
 from salesmill.operators.sizes import useful_partitions
 from salesmill.plans.delivered import CSV_SCAN_SQL
 from salesmill.plans.facts import AGG_DAILY_SQL, facts_sql
 from salesmill.plans.feeds import Feeds
-from salesmill.plans.incremental import MERGE_NEW_TRANSACTIONS_SQL, NEW_ROWS_SQL, scratch_warehouse
+from salesmill.plans.incremental import (
+    MERGE_NEW_TRANSACTIONS_SQL,
+    NEW_ROWS_SQL,
+    UPSERT_CUSTOMERS_SQL,
+    scratch_warehouse,
+)
 from salesmill.plans.staging import OUTCOMES_SQL, STAGE_JOB_SQL
 from salesmill.sources.scratch import scratch_folder
 from salesmill.streaming import delivered, monitors, transactions
@@ -141,3 +152,31 @@ STREAM_OUTLIER_ALERTS_SQL = f"""
       ON new.currency IS NOT DISTINCT FROM history.currency
     WHERE amount > threshold
 """
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published facts and daily totals after a stream, customer corrections and a repeated delivery."""
+    feeds, warehouse, output_dir = Feeds(spark, data_dir), scratch_warehouse(spark), scratch_folder(spark, "output")
+
+    def lookups() -> Lookups:
+        return replace(feeds.lookups, customers=warehouse.customers.read())
+
+    load_customers(warehouse, feeds.read("raw_customers"))
+    load_feed(warehouse, "raw", feeds.raw, feeds.rates, lookups())
+    _replay_in_order(
+        feeds,
+        "new_transactions",
+        lambda lines, options: transactions.stream_warehouse(lines, feeds.rates, lookups(), warehouse, options),
+    )
+    correct_customers(warehouse, "updates", feeds.read("customer_updates"), lookups())
+    load_feed(warehouse, "sent again", feeds.read("new_transactions"), feeds.rates, lookups())
+    publish_warehouse(warehouse, output_dir)
+    return reconcile_published(spark, output_dir)
+
+
+INCREMENTAL_REFRESH_SQL = f"""
+    SELECT date, region, country, category, count(*) AS n_facts, sum(amount_usd) AS fact_usd,
+           CASE WHEN country IS NOT NULL AND category IS NOT NULL THEN count(txn_id) END AS n_transactions,
+           CASE WHEN country IS NOT NULL AND category IS NOT NULL THEN sum(amount_usd) END AS total_usd
+    FROM ({facts_sql(MERGE_NEW_TRANSACTIONS_SQL, UPSERT_CUSTOMERS_SQL)}) GROUP BY date, region, country, category
+"""

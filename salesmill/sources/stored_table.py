@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.operators.joins import STORED_PLACE
 from salesmill.schemas import Schema, ddl
 from salesmill.sources import files
 from salesmill.sources.scratch import literal_table
@@ -17,13 +18,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new content of some partitions, given by values of the leading partition column.
+    """The ``rows`` that take the place of some whole ``partitions`` and of some single ``files``.
 
-    The values must be plain enough to stand in a folder name: letters, digits, dots, dashes and underscores.
+    Partitions are values of the leading partition column, plain enough to stand in a folder name: letters, digits,
+    dots, dashes and underscores. Files are named as :meth:`StoredTable.files_of` names them.
     """
 
     partitions: Sequence[int | str]
     rows: DataFrame
+    files: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,9 @@ class StoredTable:
 
     Every change has a name, such as that of a delivery or micro-batch. A marker file records it once it is
     complete, so a repeated change is skipped and a stopped one is finished. One writer at a time is assumed.
+
+    A rewrite deletes nothing. The files it replaces are kept under ``_changes/replaced``, where nothing reads them,
+    for as long as the owner's retention rules say.
     """
 
     spark: SparkSession
@@ -59,6 +65,20 @@ class StoredTable:
         """The rows whose leading partition column has one of ``values``; other partitions are not opened."""
         return self.read().where(F.col(self.partition_by[0]).isin(list(values)))
 
+    def read_placed(self) -> DataFrame:
+        """The table with each row's ``_file``, and a ``_place`` that differs even between exact copies."""
+        if not files.exists(self.spark, self.path):
+            return literal_table(self.spark, [], {**self.schema, "_file": "string", "_place": "bigint"})
+        return self.read().selectExpr("*", "_metadata.file_path AS _file", f"{STORED_PLACE} AS _place")
+
+    def files_of(self, placed_rows: DataFrame) -> list[str]:
+        """The files that hold some rows of :meth:`read_placed`."""
+        return [file for (file,) in placed_rows.select("_file").distinct().collect()]
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of :meth:`read_placed` in the named files; other files are not opened."""
+        return self.read_placed().where(F.col("_file").isin(list(names)))
+
     def has_applied(self, change: str) -> bool:
         """Whether the change of that name is complete."""
         return files.exists(self.spark, self._marker(change))
@@ -66,41 +86,47 @@ class StoredTable:
     def add(self, change: str, make_rows: Callable[[], DataFrame]) -> None:
         """Add rows that lie in partitions of their own, unless ``change`` has been applied."""
         if self._begin(change):
-            self._replace_partitions(make_rows().select(*self.schema))
+            writer = make_rows().select(*self.schema).write.partitionBy(*self.partition_by)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
             files.write_text(self.spark, self._marker(change), "")
 
     def rewrite(self, change: str, make_rewrite: Callable[[], Rewrite | None]) -> None:
-        """Replace partitions with rows computed from the table itself, unless ``change`` has been applied.
+        """Replace parts of the table with rows computed from the table itself, unless ``change`` has been applied.
 
-        The new rows are saved beside the table before any old ones are replaced. After a stop they are copied in
-        again rather than recomputed from a half-changed table. ``make_rewrite`` gives None if nothing changes.
+        The new rows are written once, beside the table, and then moved in. After a stop the moves are completed
+        rather than the rows recomputed from a half-changed table. ``make_rewrite`` gives None if nothing changes.
         """
         if not self._begin(change):
             return
-        rewrite = make_rewrite()
-        if rewrite is None or not rewrite.partitions:
+        if (rewrite := make_rewrite()) is None:
             files.write_text(self.spark, self._marker(change), "")
             return
         saved = files.OwnFolder(self.spark, files.child(self.path, "_changes"), "rows")
         saved_rows = files.child(saved.path, "table")
         rewrite.rows.select(*self.schema).write.partitionBy(*self.partition_by).parquet(saved_rows)
-        folders = (f"{self.partition_by[0]}={value}" for value in rewrite.partitions)
-        emptied = [folder for folder in folders if not files.exists(self.spark, files.child(saved_rows, folder))]
-        files.write_note(self.spark, self._note, {"change": change, "rows": saved_rows, "emptied": emptied})
+        folders = tuple(f"{self.partition_by[0]}={value}/" for value in rewrite.partitions)
+        old = [name for name in files.data_files(self.spark, self.path) if name.startswith(folders)]
+        old += files.relative_paths(self.spark, self.path, rewrite.files)
+        note = {"change": change, "saved": saved_rows, "new": files.data_files(self.spark, saved_rows), "old": old}
+        files.write_note(self.spark, self._note, note)
         self.finish_pending()
         saved.remove()
 
     def finish_pending(self) -> None:
-        """Complete the rewrite, if there is one, whose rows have been saved but not yet all copied in."""
+        """Complete the rewrite, if there is one, whose rows have been saved but not yet all moved in."""
         pending = files.read_note(self.spark, self._note)
         if not pending or self.has_applied(pending["change"]):
             return
-        self._replace_partitions(self._scan(pending["rows"]))
-        for folder in pending["emptied"]:
-            no_rows = literal_table(self.spark, [], self.schema).drop(self.partition_by[0])
-            no_rows.write.mode("overwrite").partitionBy(self.partition_by[1:]).parquet(files.child(self.path, folder))
+        self._move(pending["old"], self.path, files.child(self.path, "_changes", "replaced"))
+        self._move(pending["new"], pending["saved"], self.path)
         files.write_text(self.spark, self._marker(pending["change"]), "")
 
+    def _move(self, names: Sequence[str], source: str, target: str) -> None:
+        """Move those of the named files that are still in ``source``. Spark never gives two files the same name."""
+        for name in names:
+            if files.exists(self.spark, files.child(source, name)):
+                files.move(self.spark, files.child(source, name), files.child(target, name))
+
     def _begin(self, change: str) -> bool:
         """Finish what an earlier run left undone, and say whether ``change`` is still to be applied."""
         self.finish_pending()
@@ -118,7 +144,3 @@ class StoredTable:
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)

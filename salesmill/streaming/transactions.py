@@ -39,8 +39,8 @@ def _withdraw_overtaken(table: StoredTable, marked: DataFrame) -> Rewrite | None
     overtaking = store_summary(marked.where("overtakes").select("txn_id"))
     if overtaking.isEmpty():
         return None
-    touched = table.partitions_of(equi_join(table.read(), overtaking, ["txn_id"], "left_semi"))
-    return Rewrite(touched, equi_join(table.read_partitions(touched), overtaking, ["txn_id"], "left_anti"))
+    touched = table.files_of(equi_join(table.read_placed(), overtaking, ["txn_id"], "left_semi"))
+    return Rewrite([], equi_join(table.read_files(touched), overtaking, ["txn_id"], "left_anti"), touched)
 
 
 def stream_staging(lines: DataFrame, rates: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
@@ -58,7 +58,8 @@ def stream_staging(lines: DataFrame, rates: DataFrame, table: StoredTable, optio
 def stream_facts(
     lines: DataFrame, rates: DataFrame, lookups: Lookups, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
-    """Append the facts of each batch to the warehouse. Ids that it has merged before count as repeats."""
+    """Append the facts of each batch to the warehouse, and claim it. Ids that it has merged count as repeats."""
+    warehouse.claim_for_stream(options.checkpoint_dir)
 
     def append(marked: DataFrame, batch: str) -> None:
         append_facts(warehouse, batch, build_facts(staged_survivors(marked, rates, options.rules), lookups))
@@ -69,7 +70,8 @@ def stream_facts(
 def stream_agg_daily(
     lines: DataFrame, rates: DataFrame, lookups: Lookups, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingQuery:
-    """Upsert each batch into the warehouse's daily aggregate. Ids that it has merged before count as repeats."""
+    """Upsert each batch into the warehouse's daily aggregate, and claim it. Ids that it has merged count as repeats."""
+    warehouse.claim_for_stream(options.checkpoint_dir)
 
     def upsert(marked: DataFrame, batch: str) -> None:
         upsert_agg_daily(warehouse, batch, build_facts(staged_survivors(marked, rates, options.rules), lookups))
@@ -82,9 +84,9 @@ def stream_warehouse(
 ) -> StreamingQuery:
     """Load each batch as a feed of its own, so that the warehouse's lines, facts and daily aggregate stay in step.
 
-    The two jobs above keep one table each and remember ids in their own state. This one remembers them in the
-    warehouse, so batch feeds and customer corrections may run between its runs; in return each batch reads the
-    id column of the whole history.
+    The two jobs above keep one table each and remember ids in their own state, so they shut out all other jobs. This
+    one remembers ids in the warehouse, so batch feeds and customer corrections may run between its runs; in return
+    each batch reads the id column of the whole history.
     """
     return start_batches(
         lines, lambda batch, name: load_feed(warehouse, name, batch, rates, lookups, options.rules), options

@@ -3,12 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesmill.incremental import customers
 from salesmill.incremental.customers import correct_customers, load_customers
 from salesmill.incremental.transactions import load_feed
 from salesmill.plans.facts import facts_sql
 from salesmill.plans.incremental import MERGE_NEW_TRANSACTIONS_SQL, RESTATE_FACTS_SQL, UPSERT_CUSTOMERS_SQL
 from salesmill.schemas import AGG_DAILY, STAGED_CUSTOMERS
+from salesmill.session import temporary_settings
 from tests.support import assert_matches_sql, assert_rows, assert_warehouse_holds, line, stopping_before_marker
 
 
@@ -46,8 +49,8 @@ def test_stopped_corrections_can_be_restarted(awkward, warehouse, stopped_table)
     with stopping_before_marker(stopped_table), pytest.raises(InterruptedError):
         correct()
     correct()
-    customers = warehouse.customers.read().select(*STAGED_CUSTOMERS)
-    assert_matches_sql(customers, f"SELECT * EXCLUDE (change) FROM ({UPSERT_CUSTOMERS_SQL})", awkward.data_dir)
+    corrected = warehouse.customers.read().select(*STAGED_CUSTOMERS)
+    assert_matches_sql(corrected, f"SELECT * EXCLUDE (change) FROM ({UPSERT_CUSTOMERS_SQL})", awkward.data_dir)
     assert_warehouse_holds(warehouse, RESTATE_FACTS_SQL, awkward.data_dir)
 
 
@@ -60,3 +63,31 @@ def test_corrections_empty_and_create_groups_however_often_they_are_sent(shop, w
         warehouse.agg_daily.read().where("region <> 'Unknown'").select("date", "country", "total_usd"),
         [(date(2025, 3, 3), "US", 17.0), (date(2025, 3, 4), "US", 1350.0), (date(2025, 3, 5), "ES", 5.8)],
     )
+
+
+def test_correcting_one_customer_leaves_the_files_of_others_alone(shop, warehouse, make_feeds):
+    load_customers(warehouse, shop.read("raw_customers"))
+    for customer in ("c1", "c2"):
+        feed = make_feeds(raw_transactions=[line(1, f"sale of {customer}", customer_id=customer)]).raw
+        load_feed(warehouse, customer, feed, shop.rates, shop.lookups)
+    tables = (warehouse.facts, warehouse.customers)
+    before = [(set(table.read().inputFiles()), table.read().count()) for table in tables]
+    updates = make_feeds(customer_updates=[(1, "c2", "US", None, None)]).read("customer_updates")
+    correct_customers(warehouse, "moved", updates, shop.lookups)
+    for table, (old_files, n_rows) in zip(tables, before):
+        assert len(old_files) > len(old_files - set(table.read().inputFiles())) == 1
+        assert table.read().count() == n_rows
+    assert_rows(warehouse.agg_daily.read().select("country", "n_transactions"), [("US", 2)])
+
+
+def test_exact_copies_of_one_customer_are_spread_and_buckets_follow_the_size(spark, warehouse, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(customers, "CUSTOMERS_PER_BUCKET", 7500)
+    details = ("'US' AS country", "'2025-01-01 00:00:00' AS signup_ts", "'ads' AS marketing_source")
+    load_customers(warehouse, spark.range(150_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS customer_id", *details))
+    assert warehouse.customers.read().select("bucket").distinct().count() == 20
+
+    latest = spark.range(1, 2).selectExpr("string(id) AS customer_id")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = customers._match_updated(warehouse.customers.read_placed(), latest, "left_anti")
+        sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 149_999 and max(sizes) < 2 * sum(sizes) / len(sizes)

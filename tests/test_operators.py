@@ -1,18 +1,22 @@
 """The general operators against brute force, and their behaviour under skew."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.operators import joins, quantiles
+from salesmill.operators import joins, matrix, quantiles
 from salesmill.operators.boxplots import boxplot
 from salesmill.operators.histograms import density_curve, histogram
 from salesmill.operators.joins import equi_join, join_lookup
-from salesmill.operators.matrix import TooManyLabels, fill_matrix, wide_matrix
+from salesmill.operators.matrix import fill_matrix, write_wide_matrix
 from salesmill.operators.quantiles import describe, exact_quantiles, frequency_table, rows_below_quantile
 from salesmill.operators.ranking import rank_rows
 from salesmill.operators.sizes import fits_broadcast
-from salesmill.operators.sketches import frequent_values
+from salesmill.operators.sketches import frequent_values, possible_matches
 from salesmill.session import temporary_settings
 from salesmill.sources.scratch import literal_table, materialize
 from tests.support import assert_rows, plan_of, rows_of
@@ -45,7 +49,7 @@ def test_a_key_on_a_third_of_the_rows_is_spread_over_the_tasks(spark, no_broadca
 
 
 def test_copies_that_fill_a_third_of_a_lookup_are_spread_over_the_tasks(spark, no_broadcasts, many_partitions):
-    lookup = spark.range(300_000, numPartitions=96).selectExpr("if(id % 3 = 0, 0, id) AS key", "'same' AS detail")
+    lookup = spark.range(300_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key", "'same' AS detail")
     joined = join_lookup(spark.range(300_000).selectExpr("id AS key", "id"), lookup, "key", spread_by="id")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("detail")).collect()]
     assert sum(sizes) == 300_000
@@ -78,11 +82,26 @@ def test_broadcasts_follow_the_session_threshold(spark, threshold, fits):
     table = materialize(spark.range(100_000).selectExpr("xxhash64(id) AS noise"))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert fits_broadcast(table) is fits
+        assert fits_broadcast(spark.range(1)) is (threshold != "-1")
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
+    lookup = materialize(spark.range(20_000_000).selectExpr("id DIV 100000 AS key", "'same' AS detail"))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in lookup.inputFiles()) < 1_000_000
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(9).selectExpr("id AS key", "id"), lookup, "key", spread_by="id"))
+
+
+def test_a_bloom_filter_keeps_every_match_and_shuffles_none_of_the_rest(spark, no_broadcasts):
+    history = spark.range(500_000).selectExpr("nullif(string(id), '7') AS key")
+    arriving = spark.range(0, 600_000, 7).selectExpr("nullif(string(id), '7') AS key")
+    passed = possible_matches(history, arriving, "key")
+    assert plan_of(passed).count("Exchange hashpartitioning") == 1
+    assert_rows(passed, history.intersect(arriving))
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["by_range", "in_one_task"])
 def test_quantiles_equal_numpy_in_every_group(spark, many_partitions, monkeypatch, limit):
-    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_ONE_TASK", limit)
+    monkeypatch.setattr(quantiles, "MAX_BYTES_IN_ONE_TASK", limit)
     chance = np.random.default_rng(1)
     groups = {
         "long tail": chance.lognormal(3, 2, 5000),
@@ -94,7 +113,10 @@ def test_quantiles_equal_numpy_in_every_group(spark, many_partitions, monkeypatc
     probabilities = {f"p{place}": p for place, p in enumerate((0.0, 0.01, 0.25, 0.5, 0.95, 0.999, 1.0))}
     rows = literal_table(spark, ((name, x) for name in groups for x in groups[name]), {"g": "string", "x": "double"})
     expected = [(name, *np.quantile(values, list(probabilities.values())).tolist()) for name, values in groups.items()]
-    assert_rows(exact_quantiles(frequency_table(rows, "x", ["g"]), probabilities), expected, tolerance=1e-12)
+    assert_rows(exact_quantiles(frequency_table(rows, "x", ["g"]), probabilities), expected, tolerance=0)
+
+    on_the_fence = frequencies(spark, [0.7, 1.6, 1.9, 2.1, 2.4, 5.4]).selectExpr("*", "'all' AS g")
+    assert rows_of(boxplot(on_the_fence, "g").select("whisker_lo", "n_outliers")) == [(0.7, 1)]
 
 
 def test_the_deviation_survives_a_large_offset(spark):
@@ -168,17 +190,23 @@ def test_large_tables_are_ranked_across_partitions(spark, no_broadcasts, many_pa
     assert_rows(ranked, [(*row, position) for position, row in enumerate(in_order, start=1)])
 
 
-def test_matrices_fill_gaps_and_keep_labels_that_differ_in_case(spark):
+def test_matrices_fill_gaps_and_keep_labels_that_differ_in_case(spark, tmp_path, monkeypatch):
     cells = literal_table(
         spark, [("r1", "ads", 1), ("r2", "Ads", 2), ("r2", "a.b", 3)], {"r": "string", "c": "string", "n": "bigint"}
     )
     first_row = fill_matrix(cells, "r", "c", "n").where("r = 'r1'").drop("r")
     assert_rows(first_row, [("Ads", 0, 1), ("a.b", 0, 2), ("ads", 1, 3)])
-    wide = wide_matrix(cells, "r", "c", "n")
-    assert wide.columns == ["r", "Ads", "a.b", "ads (2)"]
-    assert_rows(wide, [("r1", 0, 0, 1), ("r2", 2, 3, 0)])
-    with temporary_settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(TooManyLabels):
-        wide_matrix(cells, "r", "c", "n")
+
+    def written_blocks() -> list[dict]:
+        write_wide_matrix(cells, "r", "c", "n", str(tmp_path))
+        return [pd.read_parquet(block).sort_values("r").to_dict("list") for block in sorted(tmp_path.glob("block=*"))]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(matrix, "COLUMNS_PER_BLOCK", 2)
+        assert written_blocks() == [{"r": ["r1", "r2"], "Ads": [0, 2], "a.b": [0, 3]}, {"r": ["r1", "r2"], "ads": [1, 0]}]
+    with temporary_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
+        (block,) = written_blocks()
+    assert list(block.items()) == [("r", ["r1", "r2"]), ("Ads", [0, 2]), ("a.b", [0, 3]), ("ads (2)", [1, 0])]
 
 
 def test_a_value_exactly_at_the_share_is_found_among_unique_ones(spark):

@@ -5,13 +5,15 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmill.jobs.delivered import scan_folder
 from salesmill.session import temporary_settings
-from salesmill.sources import csv_tables, scratch
+from salesmill.sources import files, scratch
 from salesmill.sources.csv_tables import read_csv, read_csv_in_order, read_typed_csv, write_csv
 from salesmill.sources.delivered_files import DeliveredFiles
 from salesmill.sources.rates import DEFAULT_RATES, read_rates_or_default
@@ -22,9 +24,8 @@ from tests.support import assert_rows, write_lines
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
+def tiny_splits(spark):
     """Splits even small files between many tasks, as large files are."""
-    monkeypatch.setattr(csv_tables, "WHOLE_FILE_BYTES", 0)
     settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "20"}
     with temporary_settings(spark, settings):
         yield
@@ -34,7 +35,7 @@ def test_published_csv_reads_back_without_loss(spark, tmp_path):
     schema = {"text": "string", "ts": "timestamp_ntz", "day": "date", "x": "double", "n": "bigint", "last": "string"}
     texts = (*LABELS, "null", " ")
     rows = [(text, datetime(2025, 3, 9, 2, 30), date(987, 1, 2), 0.1 + 0.2, -3, text) for text in texts]
-    rows += [(None,) * 6, ("tiny", None, None, 1e-300, None, None)]
+    rows += [(None,) * 6, ("tiny", datetime(2025, 3, 1, microsecond=120), None, 1e-300, None, None)]
     write_csv(literal_table(spark, rows, schema), str(tmp_path))
     assert_rows(read_typed_csv(spark, str(tmp_path), schema), rows, tolerance=0)
 
@@ -67,7 +68,7 @@ def test_file_order_survives_splitting(spark, tmp_path, tiny_splits):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_files_with_line_breaks_in_fields_are_split_too(spark, tmp_path, tiny_splits, caplog, line_end):
+def test_large_files_with_line_breaks_in_fields_are_split_too(spark, tmp_path, tiny_splits, line_end):
     notes = [*LABELS, "\n", '"\n"', "a gap\n\nand more", "spans splits\n" * 50]
     rows = [(str(n), note, notes[n * 7 % len(notes)]) for n, note in enumerate(notes)]
     for name, part in (("a.csv", rows[:12]), ("b.csv", rows[12:]), ("c.csv", [])):
@@ -76,20 +77,41 @@ def test_large_files_with_line_breaks_in_fields_are_split_too(spark, tmp_path, t
     table = read_csv_in_order(spark, str(tmp_path), required=["n", "a.note", "two words"])
     assert_rows(table, [(*row, place) for place, row in enumerate(rows, start=1)])
     assert_rows(read_csv(spark, str(tmp_path)), rows)
-    assert "one task" not in caplog.text
 
 
-def test_stray_quotes_do_not_join_the_lines_between_them(spark, tmp_path, tiny_splits, caplog):
-    (tmp_path / "t.csv").write_text('n,note\n1,a 5" disk\n2,"two\nlines"\n3,a 7" disk\n')
-    assert_rows(read_csv(spark, str(tmp_path / "t.csv")), [("1", 'a 5" disk'), ("2", "two\nlines"), ("3", 'a 7" disk')])
-    assert "one task" in caplog.text
+def test_stray_quotes_do_not_join_the_lines_between_them(spark, tmp_path, tiny_splits):
+    (tmp_path / "t.csv").write_text("n,note\n" + '1,a 5" disk\n2,"two\nlines"\n3",x\n4","ends with a break\n"\n' * 40)
+    rows = [("1", 'a 5" disk'), ("2", "two\nlines"), ('3"', "x"), ('4"', "ends with a break\n")] * 40
+    assert_rows(read_csv_in_order(spark, str(tmp_path / "t.csv")), [(*row, n) for n, row in enumerate(rows, start=1)])
 
 
-def test_files_of_one_table_may_not_differ_in_column_order(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+@pytest.mark.parametrize("reading", ["spark", "tiny_splits"], ids=["whole_files", "split_files"])
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, request, reading, note):
+    request.getfixturevalue(reading)
+    (tmp_path / "a [1]%.csv").write_text("customer,product,note\n" + f'c1,p1,"{note}"\n' * 30)
+    (tmp_path / "b.csv").write_text("\nproduct,till,customer\r\n" + "p2,7,c2\r\n\r\n" * 30 + "product,till,customer")
+    (tmp_path / "c.csv").touch()
+    table = read_csv_in_order(spark, str(tmp_path), ["customer", "product"])
+    rows = [("c1", "p1", note, None)] * 30 + [("c2", "p2", None, "7")] * 30 + [("customer", "product", None, "till")]
+    assert table.columns == ["customer", "product", "note", "till", "seq"]
+    assert_rows(table, [(*row, n) for n, row in enumerate(rows, start=1)])
+    with pytest.raises(ValueError, match="b.csv lacks the columns note"):
+        read_csv(spark, str(tmp_path), ["note"])
+
+
+@pytest.mark.parametrize("later_note", ["plain", '"a, b"'], ids=["to_the_end", "to_the_next_quote"])
+def test_an_unclosed_quote_is_an_error_instead_of_swallowing_records(spark, tmp_path, tiny_splits, later_note):
+    write_lines(tmp_path / "t.csv", ["n,note", "1,fine", '2,"cut off', *["3,plain"] * 200, f"4,{later_note}"])
+    with pytest.raises(ValueError, match="record 2 of .*t.csv is never closed"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_column_named_seq_orders_the_rows_only_if_asked_to(spark, tmp_path, tiny_splits):
+    write_lines(tmp_path / "t.csv", ["seq,place", "A-9,20", "A-1,10"])
+    in_file_order, by_place = (read_csv_in_order(spark, str(tmp_path), order_column=name) for name in (None, "place"))
+    assert_rows(in_file_order.select("seq", "seq (2)"), [(1, "A-9"), (2, "A-1")])
+    assert_rows(by_place.select("seq", "seq (2)"), [(20, "A-9"), (10, "A-1")])
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -149,6 +171,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_context():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:/")
+
+
 class TestStoredTable:
     SCHEMA = {"n": "bigint", "part": "string"}
 
@@ -173,16 +200,24 @@ class TestStoredTable:
         table.rewrite("clear", lambda: Rewrite(["01"], table.read().limit(0)))
         assert_rows(table.read(), [(10, "02")])
 
-    @pytest.mark.parametrize("copied", [False, True], ids=["while_copying", "before_the_marker"])
-    def test_a_stopped_change_is_finished_before_the_next(self, table, monkeypatch, copied):
-        copy_in = StoredTable._replace_partitions
+    def test_rewritten_rows_are_written_once_and_replaced_files_are_kept(self, table):
+        (old,) = Path(table.path, "part=01").glob("*.parquet")
+        with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+            self.increment(table, "one more")
+        assert write.call_count == 1
+        assert Path(table.path, "_changes", "replaced", "part=01", old.name).exists()
+
+    @pytest.mark.parametrize("n_moves", [1, 2], ids=["between_the_moves", "before_the_marker"])
+    def test_a_stopped_change_is_finished_before_the_next(self, table, monkeypatch, n_moves):
+        move, done = files.move, []
 
-        def stop(self, rows):
-            copy_in(self, rows if copied else rows.selectExpr("-99L AS n", "part"))
-            raise InterruptedError
+        def move_then_stop(*arguments):
+            done.append(move(*arguments))
+            if len(done) == n_moves:
+                raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(StoredTable, "_replace_partitions", stop)
+            patch.setattr(files, "move", move_then_stop)
             self.increment(table, "stopped")
         self.increment(table, "next")
         self.increment(table, "stopped")

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesmill.incremental.customers import correct_customers
+from salesmill.incremental.transactions import load_feed
 from salesmill.plans.facts import FACT_TRANSACTIONS_SQL
 from salesmill.plans.staging import STAGE_JOB_SQL
 from salesmill.schemas import RAW_TRANSACTIONS, STAGED_TRANSACTIONS
@@ -101,6 +103,20 @@ def test_a_large_month_of_streamed_facts_is_written_by_several_tasks(spark, shop
     assert len(warehouse.facts.read().inputFiles()) > 1
 
 
+@pytest.mark.parametrize("start", [transactions.stream_facts, transactions.stream_agg_daily])
+def test_a_single_table_stream_shuts_out_jobs_that_would_double_its_rows(spark, shop, warehouse, tmp_path, options, start):
+    (tmp_path / "inbox").mkdir()
+    stream = read_line_stream(spark, str(tmp_path / "inbox"))
+    start(stream, shop.rates, shop.lookups, warehouse, options).awaitTermination()
+    for other_job in (
+        lambda: load_feed(warehouse, "again", shop.raw, shop.rates, shop.lookups),
+        lambda: correct_customers(warehouse, "moved", shop.read("customer_updates"), shop.lookups),
+        lambda: start(stream, shop.rates, shop.lookups, warehouse, StreamOptions(str(tmp_path / "another"))),
+    ):
+        with pytest.raises(RuntimeError, match="keeps only one table"):
+            other_job()
+
+
 def test_one_stream_keeps_the_whole_warehouse_in_step(awkward, warehouse):
     replay(
         awkward.raw,
