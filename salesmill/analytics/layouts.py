@@ -1,63 +1,85 @@
-"""Finding the timestamp layout of a feed that does not declare one.
+"""Finding the timestamp layout of feeds that do not declare one.
 
-Every value votes for each candidate layout under which it is a real time, so a stray first row cannot decide the
-result, and ``03/04/2025`` is settled by the other days of the column.
+Every value votes for each layout under which it is a real time, so a stray first row cannot decide the result, and
+``03/04/2025`` is settled by the other days of the column. If they all read both ways, the layout wins under which the
+feed covers the shorter period. Remaining ties go to year first, then day first, and to padded fields.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.times import LAYOUT_FIELD, parse_timestamp
-from salesmill.operators.ranking import with_position
-from salesmill.sources.scratch import literal_table
+from salesmill.functions.times import ZONE_OFFSET, parse_timestamp
+from salesmill.operators.joins import join_lookup
 
-# Ties go to the earlier layout: year first, then day first, then month first.
-_DATE_PARTS = (
-    "yyyy-MM-dd", "yyyy/MM/dd", "yyyy.MM.dd", "yyyyMMdd",
-    "dd/MM/yyyy", "dd-MM-yyyy", "dd.MM.yyyy",
-    "MM/dd/yyyy", "MM-dd-yyyy",
+# The groups are three date fields with their separator, what comes before the time, its fields, and the zone.
+_SEPARATED = (
+    r"^(\d{1,4})([-/.])(\d\d?)\2(\d{1,4})"
+    rf"(?:([ T])(\d\d?):(\d\d?)(?::(\d\d?)(?:\.(\d{{1,9}}))?)?({ZONE_OFFSET})?)?\z"
 )
-_TIME_PARTS = (" HH:mm:ss", "'T'HH:mm:ss", " HH:mm", "'T'HH:mm", "")
-CANDIDATE_LAYOUTS = (*(date + time for date in _DATE_PARTS for time in _TIME_PARTS), "yyyyMMddHHmmss")
+_PARTS = ("first", "dash", "middle", "last", "gap", "hour", "minute", "second", "fraction", "zone")
+_DATE_ORDERS = (("yyyy", "MM", "dd"), ("dd", "MM", "yyyy"), ("MM", "dd", "yyyy"))
+_COMPACT_LAYOUTS = [f"yyyyMMdd{time}" for time in (" HH:mm:ss", "'T'HH:mm:ss", " HH:mm", "'T'HH:mm", "", "HHmmss")]
 
-_FIELDS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH", "minute": "mm", "second": "ss"}
+_TIME_LAYOUT = """
+    concat(decode(_parts.gap, 'T', "'T'HH:mm", ' ', ' HH:mm', ''), if(_parts.second = '', '', ':ss'),
+           if(_parts.fraction = '', '', '.S'), if(_parts.zone = '', '', 'XXX'))
+"""
+_TIME_TEXT = """
+    concat(lpad(_parts.hour, 2, '0'), ':', lpad(_parts.minute, 2, '0'), ':', lpad(_parts.second, 2, '0'), '.',
+           rpad(_parts.fraction, 6, '0'))
+"""
+_OFFSET_MINUTES = """
+    CASE WHEN _parts.zone = 'Z' THEN 0L WHEN _parts.zone <> '' THEN if(_parts.zone LIKE '-%', -1, 1) *
+         (60 * bigint(substr(_parts.zone, 2, 2)) + if(length(_parts.zone) > 3, bigint(right(_parts.zone, 2)), 0)) END
+"""
 
 
-def _candidate_table(rows: DataFrame, layouts: Sequence[str]) -> DataFrame:
-    """Each layout with the ``shape`` its texts have once digits are masked, and where each field starts (0: absent)."""
-    candidates = []
-    for preference, layout in enumerate(layouts):
-        plain = layout.replace("'", "")
-        shape = LAYOUT_FIELD.sub(lambda field: "9" * len(field[0]), plain)
-        candidates.append((layout, shape, preference, *(plain.find(field) + 1 for field in _FIELDS.values())))
-    schema = {"layout": "string", "shape": "string", "preference": "int", **{f"{name}_at": "int" for name in _FIELDS}}
-    return literal_table(rows.sparkSession, candidates, schema)
+def _reading(layout: Column, ts: Column, preference: int) -> Column:
+    return F.struct(layout.alias("layout"), ts.alias("ts"), F.lit(preference).alias("preference"))
 
 
-def layout_votes(rows: DataFrame, column: str, layouts: Sequence[str] = CANDIDATE_LAYOUTS) -> DataFrame:
-    """Each ``layout`` that reads some value of ``column``, with ``n_parsed`` and its ``position``, 1 for the best.
+def _with_readings(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``_parts`` of each text, and as ``_readings`` each ``layout`` that reads it with the ``ts`` it gives.
 
-    A value is tried only against the layouts of its own shape, so more candidates cost nothing per row.
+    A text is taken apart once and its layouts are derived from the parts, so no list of candidates is tried.
     """
-    values = rows.selectExpr(f"{column} AS text", f"translate({column}, '012345678', '999999999') AS shape")
-    tried = values.join(F.broadcast(_candidate_table(rows, layouts)), "shape").selectExpr(
-        "layout",
-        "preference",
-        *(
-            f"if({name}_at = 0, 0, try_cast(substring(text, {name}_at, {len(field)}) AS int)) AS {name}"
-            for name, field in _FIELDS.items()
-        ),
-    )
-    real = tried.where(f"year > 0 AND second < 60 AND try_make_timestamp_ntz({', '.join(_FIELDS)}) IS NOT NULL")
-    votes = real.groupBy("layout", "preference").agg(F.count("*").alias("n_parsed"))
-    return with_position(votes, [F.desc("n_parsed"), "preference"]).drop("preference")
-
-
-def guess_layout(rows: DataFrame, column: str, layouts: Sequence[str] = CANDIDATE_LAYOUTS) -> str | None:
+    template = "|".join(f"${number}" for number in range(1, len(_PARTS) + 1))
+    pieces = F.when(F.col(column).rlike(_SEPARATED), F.split(F.regexp_replace(column, _SEPARATED, template), r"\|"))
+    named = F.struct(*(F.col("_parts")[place].alias(name) for place, name in enumerate(_PARTS)))
+    # Exploding an array of one stops Spark from copying the split into every expression that uses it.
+    rows = rows.withColumn("_parts", F.explode(F.array(pieces))).withColumn("_parts", named)
+
+    is_padded = " AND ".join(f"length(_parts.{name}) <> 1" for name in ("first", "middle", "last", *_PARTS[5:8]))
+    readings = []
+    for place, order in enumerate(_DATE_ORDERS):
+        fields = dict(zip(order, ("_parts.first", "_parts.middle", "_parts.last")))
+        year, month, day = (fields[field] for field in _DATE_ORDERS[0])
+        ts = F.expr(f"""
+            CASE WHEN length({year}) = 4 AND {year} <> '0000' AND length({month}) < 3 AND length({day}) < 3
+                 THEN try_cast(concat({year}, '-', {month}, '-', {day}, ' ', {_TIME_TEXT}) AS timestamp_ntz) END
+        """)
+        padded = F.concat(F.expr(f"replace('{'_'.join(order)}', '_', _parts.dash)"), F.expr(_TIME_LAYOUT))
+        readings.append(_reading(padded, F.when(F.expr(is_padded), ts), 2 * place))
+        readings.append(_reading(F.regexp_replace(padded, r"([MdHms])\1", "$1"), ts, 2 * place + 1))
+    compact = [_reading(F.lit(layout), parse_timestamp(column, layout), 0) for layout in _COMPACT_LAYOUTS]
+    possible = F.when(F.isnotnull("_parts.first"), F.array(readings)).otherwise(F.array(compact))
+    return rows.withColumn("_readings", F.filter(possible, lambda reading: reading["ts"].isNotNull()))
+
+
+def layout_votes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per feed ``by``: each ``layout`` that reads some value of ``column``, its ``n_parsed`` and ``position``, from 1."""
+    readings = _with_readings(rows.select(*by, column), column).select(*by, F.inline("_readings"))
+    span = F.timestamp_diff("SECOND", F.min("ts"), F.max("ts"))
+    votes = readings.groupBy(*by, "layout", "preference").agg(F.count("*").alias("n_parsed"), span.alias("span"))
+    best_first = Window.partitionBy(*by).orderBy(F.desc("n_parsed"), "span", "preference", "layout")
+    return votes.select(*by, "layout", "n_parsed", F.row_number().over(best_first).cast("bigint").alias("position"))
+
+
+def guess_layout(rows: DataFrame, column: str) -> str | None:
     """The layout that reads the most values of ``column``; None if none reads any."""
-    best = layout_votes(rows, column, layouts).where("position = 1").first()
+    best = layout_votes(rows, column).where("position = 1").first()
     return best.layout if best else None
 
 
@@ -66,3 +88,15 @@ def parse_with_guessed_layout(rows: DataFrame, column: str) -> DataFrame:
     layout = guess_layout(rows, column)
     ts = parse_timestamp(column, layout) if layout else F.lit(None).cast("timestamp_ntz")
     return rows.withColumns({"layout": F.lit(layout).cast("string"), "ts": ts})
+
+
+def parse_per_feed(rows: DataFrame, column: str, layouts: DataFrame, feed: str) -> DataFrame:
+    """Add ``parsed_ts``, the time as written under its feed's ``layout``, and the zone's ``offset_minutes`` if any.
+
+    The layouts are joined as data, so there may be any number of feeds.
+    """
+    laid_out = join_lookup(rows, layouts.selectExpr(feed, "layout AS _layout"), feed, spread_by="seq", distinct_keys=True)
+    ts = F.get(F.filter("_readings", lambda reading: reading["layout"] == F.col("_layout")), 0)["ts"]
+    parsed = _with_readings(laid_out, column).withColumn("parsed_ts", ts)
+    offset = F.when(F.isnotnull("parsed_ts"), F.expr(_OFFSET_MINUTES))
+    return parsed.withColumn("offset_minutes", offset).drop("_layout", "_parts", "_readings")

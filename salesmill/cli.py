@@ -13,10 +13,12 @@ from salesmill.core.transactions import CleaningRules
 from salesmill.functions.numbers import Commas
 from salesmill.functions.times import STANDARD_LAYOUT
 from salesmill.incremental.customers import correct_customers, load_customers
+from salesmill.incremental.outputs import publish_warehouse
 from salesmill.incremental.transactions import load_feed
 from salesmill.incremental.warehouse import Warehouse
 from salesmill.jobs import raw_folder
 from salesmill.jobs.delivered import check_delivery, stage_delivered_files
+from salesmill.jobs.partners import stage_partner_feeds
 from salesmill.jobs.refresh import PHASES, DailyRun
 from salesmill.jobs.stage import write_quarantine
 from salesmill.plans.catalog import all_queries
@@ -48,7 +50,7 @@ _PATH_HELP = {
 
 def _rules(args: argparse.Namespace) -> CleaningRules:
     layouts = tuple(args.timestamp_layout or [STANDARD_LAYOUT])
-    return CleaningRules(timestamp_layouts=layouts, signup_layouts=layouts, commas=args.commas)
+    return CleaningRules(layouts, layouts, args.commas, order_column=args.order_column, type_extras=args.type_extras)
 
 
 def _lookups(spark: SparkSession, args: argparse.Namespace, warehouse: Warehouse) -> Lookups:
@@ -68,7 +70,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the transaction lines that staging drops, each with its reason."""
-    rejected = write_quarantine(raw_folder.read_transactions(spark, args.raw), args.staging, _rules(args))
+    lines = raw_folder.read_transactions(spark, args.raw, args.order_column)
+    rejected = write_quarantine(lines, args.staging, _rules(args))
     print(f"{rejected.count()} lines quarantined")
 
 
@@ -83,13 +86,21 @@ def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stage_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a folder of delivered transaction files with differing layouts."""
     delivery, rates = DeliveredFiles.from_folder(spark, args.inbox), raw_folder.read_rates(spark, args.raw)
-    print(f"{stage_delivered_files(delivery, rates, args.staging, _rules(args)).count()} transactions staged")
+    extras = delivery.extra_columns() if args.type_extras else ()
+    print(f"{stage_delivered_files(delivery, rates, args.staging, _rules(args), extras).count()} transactions staged")
+
+
+def _stage_partners(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage transaction lines with a partner column, finding each partner's time layout from its values."""
+    lines = read_csv_in_order(spark, args.lines, ["partner", *TRANSACTION_FIELDS], args.order_column)
+    staged = stage_partner_feeds(lines, raw_folder.read_rates(spark, args.raw), args.staging, _rules(args))
+    print(f"{staged.count()} transactions staged")
 
 
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new transaction lines into the warehouse's staged table, facts and daily aggregate."""
     warehouse = Warehouse(spark, args.warehouse)
-    lines = read_csv_in_order(spark, args.lines, TRANSACTION_FIELDS)
+    lines = read_csv_in_order(spark, args.lines, TRANSACTION_FIELDS, args.order_column)
     rates = raw_folder.read_rates(spark, args.raw)
     load_feed(warehouse, args.name, lines, rates, _lookups(spark, args, warehouse), _rules(args))
     print(f"Feed {args.name} holds {warehouse.staged(args.name).count()} transactions")
@@ -98,11 +109,16 @@ def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _correct_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply customer updates to the warehouse and restate the facts and daily totals that they change."""
     warehouse = Warehouse(spark, args.warehouse)
-    updates = read_csv_in_order(spark, args.updates, CUSTOMER_FIELDS)
+    updates = read_csv_in_order(spark, args.updates, CUSTOMER_FIELDS, args.order_column)
     correct_customers(warehouse, args.name, updates, _lookups(spark, args, warehouse), _rules(args))
     print(f"Customer updates {args.name} are applied")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the outputs and the reports with those of the warehouse, without a rebuild."""
+    print(json.dumps(publish_warehouse(Warehouse(spark, args.warehouse), args.output), indent=2))
+
+
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     options = StreamOptions(args.checkpoint, args.interval, _rules(args))
     lines = read_line_stream(spark, args.inbox, args.max_files_per_batch)
@@ -155,6 +171,8 @@ def _add_cleaning_options(parser: argparse.ArgumentParser) -> None:
         help="what a comma in an amount means; the default, thousands, reads 12,50 as 1250",
     )
     parser.add_argument("--timestamp-layout", action="append", help=f"repeatable; by default {STANDARD_LAYOUT}")
+    parser.add_argument("--order-column", help="numeric CSV column that orders the lines; by default their place does")
+    parser.add_argument("--type-extras", action="store_true", help="stage extra columns of numbers as numbers")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -181,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("quarantine", _quarantine, "raw", "staging")
     add("check-files", _check_files, "inbox", "staging", cleans=False)
     add("stage-files", _stage_files, "inbox", "raw", "staging")
+    add("stage-partners", _stage_partners, "lines", "raw", "staging")
+    add("publish", _publish, "warehouse", "output", cleans=False)
     for change in (
         add("load-feed", _load_feed, "lines", "raw", "warehouse"),
         add("correct-customers", _correct_customers, "updates", "raw", "warehouse"),

@@ -11,6 +11,8 @@ STAGED_CUSTOMERS = "customers_cleaned"
 STAGED_PRODUCTS = "products_cleaned"
 REJECTED_TRANSACTIONS = "txns_rejected"
 DELIVERED_TRANSACTIONS = "delivered_txns_cleaned"
+PARTNER_TRANSACTIONS = "partner_txns_cleaned"
+PARTNER_FEEDS = "partner_feeds"
 REFUSED_FILES = "refused_files"
 MALFORMED_LINES = "malformed_lines"
 FILE_VALIDATION = "file_validation"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmill.operators.joins import join_lookup
 
 
-def keep_first(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: str | list[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row per ``key`` in ``order``.
 
     Spark plans a rank-one filter as a group limit on both sides of the shuffle, so each map task sends at most one

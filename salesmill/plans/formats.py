@@ -7,10 +7,12 @@ from salesmill.analytics import layouts, quality
 from salesmill.core.transactions import LENIENT_RULES, MIXED_FORMAT_RULES, STANDARD_RULES
 from salesmill.functions.numbers import Commas, parse_amount
 from salesmill.functions.times import match_layout
+from salesmill.jobs import partners
 from salesmill.operators.profiling import stack
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import DEFECT_SQL, FIRST_LINES_SQL, RATES_SQL, STAGE_JOB_SQL
+from salesmill.sources.scratch import scratch_folder
 
 
 def parse_amount_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,9 @@ def timestamp_layout_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sale and signup times each candidate layout can read, to choose the layouts that staging accepts."""
     columns = _time_columns(Feeds(spark, data_dir))
     return stack({table: layouts.layout_votes(values, "ts_text") for table, values in columns.items()}, "table_name")
+
+
+def stage_partner_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each partner's feed in the timestamp layout found from its values, and return the stored table."""
+    feeds = Feeds(spark, data_dir)
+    return partners.stage_partner_feeds(feeds.read("partner_transactions"), feeds.rates, scratch_folder(spark, "staging"))

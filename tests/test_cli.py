@@ -41,6 +41,18 @@ def test_staging_can_guess_layouts_and_read_decimal_commas(salesmill, tmp_path):
     assert stored(tmp_path / "staging" / "customers_cleaned", "signup_month") == ["2025-01"]
 
 
+def test_a_feed_with_milliseconds_is_guessed_and_staged_whole(salesmill, tmp_path):
+    sales = [line(1, "t1", ts="2025-03-01 10:00:00.123"), line(2, "t2", ts="2025-03-01 10:00:01.5")]
+    write_raw_folder(tmp_path / "raw", {"raw_transactions": sales})
+    salesmill("refresh", "--only=stage", "--guess-layouts", folders="raw staging output")
+    assert [ts.microsecond for ts in stored(tmp_path / "staging" / "txns_cleaned", "ts")] == [123_000, 500_000]
+
+
+def test_partner_lines_are_staged(salesmill, tmp_path):
+    write_lines(tmp_path / "lines" / "day.csv", [f"partner,{HEADER}", f"oak,f1,{RECORD}", f"elm,f1,{RECORD}"])
+    assert salesmill("stage-partners", folders="lines raw staging") == "2 transactions staged\n"
+
+
 def test_quarantined_lines_carry_their_place_in_the_file(salesmill, tmp_path):
     assert salesmill("quarantine", folders="raw staging") == "6 lines quarantined\n"
     assert stored(tmp_path / "staging" / "txns_rejected", "seq") == [2, 3, 4, 6, 7, 13]
