@@ -12,6 +12,7 @@ from salesmill.functions.missing import LOOKUP_MISSING_MARKERS, nullify_markers
 from salesmill.jobs import layout
 from salesmill.jobs.publish import publish_table, read_published
 from salesmill.operators.dedup import keep_first
+from salesmill.operators.joins import join_lookup
 from salesmill.plans import fragments as sql
 from salesmill.plans.facts import AGG_DAILY_SQL, REPORT_ROWS_SQL
 from salesmill.plans.feeds import Feeds
@@ -171,27 +172,39 @@ def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_UNKNOWN_SQL = f"SELECT customer_id, country FROM ({STAGE_CUSTOMERS_SQL})"
 
 
+def _with_lookup_rows(feeds: Feeds, regions: DataFrame) -> DataFrame:
+    customers = feeds.customers.select("customer_id", "country")
+    return join_lookup(customers, regions, "country", spread_by="customer_id")
+
+
 def recode_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer row's region code as delivered, beside the code with ``NA`` spelt out."""
+    """Every customer row with its region code as delivered and with ``NA`` spelt out; one row per match, or nulls."""
     feeds = Feeds(spark, data_dir)
-    regions = spell_out_north_america(feeds.read("country_region").selectExpr("*", "region AS region_text"))
-    return feeds.customers.join(regions, "country").select("customer_id", "country", "region_text", "region")
+    regions = feeds.read("country_region").selectExpr("country", "region AS region_text", "region")
+    return _with_lookup_rows(feeds, spell_out_north_america(regions))
 
 
 RECODE_REGION_SQL = f"""
     SELECT customer_id, country, region AS region_text, if(region = 'NA', 'NORTHAMERICA', region) AS region
-    FROM ({STAGE_CUSTOMERS_SQL}) JOIN country_region USING (country)
+    FROM ({STAGE_CUSTOMERS_SQL}) LEFT JOIN country_region USING (country)
 """
 
 
 def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer feed under the lookup's narrower missing markers, which keep the country code ``NA``."""
-    return nullify_markers(Feeds(spark, data_dir).read("raw_customers"), LOOKUP_MISSING_MARKERS)
+    """Every region lookup row as delivered and with its five missing markers as null, and the customers it serves."""
+    feeds, texts = Feeds(spark, data_dir), ["country_text", "region_text"]
+    regions = feeds.read("country_region").selectExpr("country AS country_text", "region AS region_text", "*")
+    served = feeds.customers.groupBy("country").agg(F.count("*").alias("n_customers"))
+    counted = nullify_markers(regions, LOOKUP_MISSING_MARKERS, keep=texts).join(served, "country", "left")
+    return counted.select(*regions.columns, F.zeroifnull("n_customers").alias("n_customers"))
 
 
 NULLIFY_TOKENS_SQL = f"""
-    SELECT {sql.present("customer_id", "country", "signup_ts", "marketing_source", markers=LOOKUP_MARKERS)}
-    FROM raw_customers
+    SELECT *, (SELECT count(*) FROM ({STAGE_CUSTOMERS_SQL}) c WHERE c.country = r.country) AS n_customers
+    FROM (
+        SELECT country AS country_text, region AS region_text, {sql.present("country", "region", markers=LOOKUP_MARKERS)}
+        FROM country_region
+    ) r
 """
 
 
@@ -228,7 +241,7 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the category and list price of each matching product row."""
     feeds = Feeds(spark, data_dir)
     joined = facts.join_products(feeds.cleaned, feeds.products, key_source=feeds.raw)
-    return joined.select("seq", "product_id", *facts.PRODUCT_DETAILS)
+    return joined.select("seq", "product_id", *facts.DETAILS["product_id"])
 
 
 JOIN_PRODUCTS_SQL = f"""
@@ -241,7 +254,7 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the country, source and signup time of each matching customer row."""
     feeds = Feeds(spark, data_dir)
     joined = facts.join_customers(feeds.cleaned, feeds.customers, key_source=feeds.raw)
-    return joined.select("seq", "customer_id", *facts.CUSTOMER_DETAILS)
+    return joined.select("seq", "customer_id", *facts.DETAILS["customer_id"])
 
 
 JOIN_CUSTOMERS_SQL = f"""
@@ -280,11 +293,12 @@ def _published_aggregate(spark: SparkSession, data_dir: str) -> str:
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and counts of the published daily aggregate as the text that the CSV holds."""
-    return read_csv(spark, files.child(_published_aggregate(spark, data_dir), layout.AGG_DAILY)).drop("total_usd")
+    """The published daily aggregate as the text that the CSV holds, with the unrounded total read as a number."""
+    published = read_csv(spark, files.child(_published_aggregate(spark, data_dir), layout.AGG_DAILY))
+    return published.withColumn("total_usd", F.col("total_usd").cast("double"))
 
 
-CSV_SINK_SQL = f"SELECT COLUMNS(* EXCLUDE (total_usd))::VARCHAR FROM ({AGG_DAILY_SQL})"
+CSV_SINK_SQL = f"SELECT COLUMNS(* EXCLUDE (total_usd))::VARCHAR, total_usd FROM ({AGG_DAILY_SQL})"
 
 
 def csv_rescan_typed(spark: SparkSession, data_dir: str) -> DataFrame:

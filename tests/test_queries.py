@@ -3,25 +3,49 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from salesmill.plans.catalog import all_queries
 from salesmill.plans.feeds import Feeds
 from salesmill.session import temporary_settings
-from salesmill.sources.scratch import scratch_scope
+from salesmill.sources.scratch import materialize, scratch_scope
 from tests.support import assert_matches_sql, plan_of, rows_of
 
 QUERIES = all_queries()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Checks the plan of every table that a query stores on the way, and not only the one it returns."""
+    start_writer = DataFrameWriter.__init__
+
+    def start_checked_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        start_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", start_checked_writer):
+        yield
+
+
+def test_a_cross_join_is_noticed_even_if_its_result_is_stored(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def check(spark, name: str, folder: str) -> None:
     query = QUERIES[name]
     with scratch_scope():
         result = query.run(spark, folder)
-        plan = plan_of(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
         if query.sql:
             assert_matches_sql(result, query.sql, folder)
         else:
@@ -57,12 +81,13 @@ def test_query_gives_its_result(running_checks, name, feeds):
         "boxplot_outliers",
         "country_category_heatmap",
         "revenue_concentration",
+        "category_cross_sell",
     ],
 )
 def test_results_do_not_change_when_nothing_is_small(spark, awkward_dir, no_broadcasts, monkeypatch, name):
     monkeypatch.setattr("salesmill.sources.scratch.MAX_SUMMARY_BYTES", 0)
     monkeypatch.setattr("salesmill.operators.joins.HOT_KEY_SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("salesmill.operators.quantiles.MAX_VALUES_IN_ONE_TASK", 1)
+    monkeypatch.setattr("salesmill.operators.quantiles.MAX_BYTES_IN_ONE_TASK", 1)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         check(spark, name, awkward_dir)
 
