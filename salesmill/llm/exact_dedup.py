@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmill.llm.common.storage import store
 from salesmill.operators.joins import join_lookup
+from salesmill.operators.sketches import possible_matches
 from salesmill.session import temporary_settings
 from salesmill.sources import files
 
@@ -43,7 +44,7 @@ def _locator() -> Column:
 
 
 class ExactDeduplicator:
-    """Finds the documents (``doc_id``, ``text``) in the Parquet file or folder ``source`` that are equal but for white space.
+    """Finds the documents in the Parquet file or folder ``source`` whose ``text`` is equal but for white space.
 
     Progress and state lie in ``work_folder``. Call :meth:`ingest` whenever files were added, from any application;
     after a stop or a lost executor it goes on without counting a row twice. Ingested files must stay where they are.
@@ -72,7 +73,8 @@ class ExactDeduplicator:
         reader = spark.readStream.schema(spark.read.parquet(self._source).select("doc_id", "text").schema)
         claim = F.struct(-F.zeroifnull(F.length("text")), F.isnull("doc_id"), "doc_id", _locator()).cast(_CLAIM)
         arrivals = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
-        arrivals = arrivals.select(self.digest(without_white_space(F.col("text"))).alias("digest"), claim.alias("claim"))
+        digest = self.digest(without_white_space(F.col("text")))
+        arrivals = arrivals.select(digest.alias("digest"), claim.alias("claim"))
         self._run(arrivals.writeStream.format("parquet").option("path", self._ledger), "ledger")
 
         def save_changes(changed: DataFrame, batch: int) -> None:
@@ -93,8 +95,9 @@ class ExactDeduplicator:
         return store(rows.withColumn("keeper", F.coalesce("keeper", "claim")).fillna({"group_size": 1}))
 
     def _with_content(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``content`` that their locators point to."""
+        """``rows`` with the ``content`` that their locators point to. Few other texts are shuffled to find it."""
         texts = self._spark.read.parquet(self._source).select(_locator().alias("locator"), "text")
+        texts = possible_matches(texts, rows.select("claim.locator"), "locator")
         found = rows.join(texts, F.col("claim.locator") == F.col("locator"))
         return store(found.select(*rows.columns, without_white_space(F.col("text")).alias("content")))
 
@@ -116,7 +119,7 @@ class ExactDeduplicator:
             regrouped = join_lookup(mixed, groups, "content", spread_by="claim", distinct_keys=True).drop("content")
             rows = rows.join(collisions, "digest", "left_anti").unionByName(regrouped)
         return rows.selectExpr(
-            "claim.doc_id", "keeper.doc_id AS keep_id", "group_size", "claim = keeper AS kept", "digest", "claim.locator"
+            "claim.doc_id", "keeper.doc_id keep_id", "group_size", "claim = keeper AS kept", "digest", "claim.locator"
         )
 
     def kept_documents(self) -> DataFrame:
