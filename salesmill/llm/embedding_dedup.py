@@ -43,7 +43,7 @@ class CollisionSearch:
 
     Attributes:
         threshold: the least cosine of a link, between 0 and 1. No pair below it is ever linked.
-        recall: the chance of finding a pair exactly at the threshold, for a label of any size. Closer pairs fare better.
+        recall: the chance of finding a pair exactly at the threshold, in a label of any size. Closer ones fare better.
         n_projections: the lines on which collisions are counted, at most 255.
         cell_rows: the average size of a cell. It trades shuffled copies of a vector against counting work.
     """

@@ -124,7 +124,8 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int =
     sets = store(described.withColumns({"kind": F.expr(kind), "profile": F.expr(profile)}))
 
     candidates = sets.where("profile IS NOT NULL")
-    distinct = store(candidates.drop("doc_id").dropDuplicates(["profile"]).withColumn("id", F.monotonically_increasing_id()))
+    distinct = candidates.drop("doc_id").dropDuplicates(["profile"])
+    distinct = store(distinct.withColumn("id", F.monotonically_increasing_id()))
     weight = f"length(shared) DIV 8 + {_SET_OVERHEAD} AS weight"
     members = distinct.selectExpr("explode(routes) AS group", "id", "n_shingles", "shared", "kind", weight)
     labels = link_groups(members, partial(_join_sets, threshold=exact), SHINGLES_PER_BLOCK)

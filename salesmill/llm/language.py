@@ -45,7 +45,7 @@ def _present_grams(texts: pa.Array, max_n: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _presence_matrices(texts: pa.Array, max_n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each slice of ``texts``: its presence vectors at unit length, and the n-grams that their columns stand for."""
+    """For each slice of ``texts``: its presence vectors at unit length, and the n-gram of each of their columns."""
     for part in byte_slices(texts, row_bytes=SLICE_BYTES // _TEXTS_PER_PRODUCT):
         rows, grams = _present_grams(texts[part], max_n)
         seen = np.zeros(_N_GRAMS, bool)
@@ -107,7 +107,7 @@ class LanguageModel:
 
         The score, from 0 to 1, is the winner's share of the positive regression outputs; ties go to the first
         language by name. A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was
-        learned. Every row is scored on its own, so repeated rows and empty tables need no care, and nothing is shuffled.
+        learned. Every row is scored on its own, so repeated rows and empty tables need no care. Nothing is shuffled.
         """
         shipped = docs.sparkSession.sparkContext.broadcast(self)
         result_type, name = "struct<lang_pred: string, score: double>", unused_name(docs.columns, "prediction")

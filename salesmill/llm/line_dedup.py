@@ -48,7 +48,7 @@ def _sign_lines(batches: Batches) -> Iterator[dict]:
 
 
 def _link_signatures(members: pa.Table, inner_masks: np.ndarray, max_distance: int) -> Forest:
-    """Connect the signatures of each tile that are close, by pigeonhole blocks of the bits that the tile leaves open."""
+    """Connect the close signatures of each tile, by pigeonhole blocks of the bits that the tile leaves open."""
     signatures, tables = members["id"].to_numpy().view(np.uint64), members["table"].to_numpy()
     tiles, forest = members["tile"].to_numpy().view(np.uint64), Forest(len(members))
     row_bits, rows = len(members).bit_length(), np.arange(len(members), dtype=np.uint64)
@@ -73,7 +73,8 @@ def _neighbourhoods(signatures: DataFrame, max_distance: int) -> DataFrame:
     key_bits = math.log2(max(2, 4 * signatures.count() / SIGNATURES_PER_BLOCK))
     masks = pigeonhole_masks(ALL_BITS, max_distance, max(1, math.ceil(max_distance * key_bits / (64 - key_bits))))
     inner_masks = np.array([pigeonhole_masks(ALL_BITS ^ mask, max_distance, 2) for mask in masks], np.uint64)
-    keyed = signatures.select("id", F.posexplode(F.lit(np.array(masks, np.uint64).view(np.int64))).alias("table", "mask"))
+    tables = F.posexplode(F.lit(np.array(masks, np.uint64).view(np.int64)))
+    keyed = signatures.select("id", tables.alias("table", "mask"))
     members = keyed.selectExpr("xxhash64(`table`, id & mask) AS group", "id", "`table`", "1 AS weight", "0 AS kind")
     link = partial(_link_signatures, inner_masks=inner_masks, max_distance=max_distance)
     return link_groups(members, link, SIGNATURES_PER_BLOCK)
@@ -121,7 +122,8 @@ def find_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity:
     weight = F.octet_length("line") + _LINE_OVERHEAD_BYTES
     members = suspects.select("group", "id", "signature", "line", weight.alias("weight"), F.lit(0).alias("kind"))
     verify = partial(_verify_lines, max_distance=max_distance, min_similarity=min_similarity)
-    linked = store(suspects.select("id", "form", "first").join(link_groups(members, verify, LINE_BYTES_PER_BLOCK), "id"))
+    components = link_groups(members, verify, LINE_BYTES_PER_BLOCK)
+    linked = store(suspects.select("id", "form", "first").join(components, "id"))
 
     keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
     fuzzy = join_lookup(linked, keepers, "component", spread_by="id", distinct_keys=True).select("form", "keeper")

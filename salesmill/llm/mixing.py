@@ -93,7 +93,8 @@ def _draw(sized: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     epochs = F.explode(F.expr("sequence(0L, (budget_tokens - 1) DIV source_tokens)"))
     visits = equi_join(blocks, weights.where("budget_tokens > 0"), ["source"]).withColumn("epoch", epochs)
     block_order = [F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"]
-    block_start = F.col("epoch") * F.col("source_tokens") + total_before("block_tokens", ["source", "epoch"], block_order)
+    earlier_blocks = total_before("block_tokens", ["source", "epoch"], block_order)
+    block_start = F.col("epoch") * F.col("source_tokens") + earlier_blocks
     visits = visits.withColumn("block_start", block_start).where("block_start < budget_tokens")
 
     row_order = [F.xxhash64(F.lit(seed), "epoch", "key"), "key"]

@@ -55,7 +55,8 @@ def test_state_outlives_runs_and_a_stopped_batch_counts_once(spark, tmp_path, de
     decisions = deduplicator.ingest().decisions()
     assert_rows(decisions.drop("digest", "locator"), EXPECTED)
     assert decisions.where("doc_id = 11").first().digest == hashlib.sha256(b"ab").digest()
-    assert_rows(deduplicator.kept_documents().select("doc_id", "row"), [(n, "extra") for n in (2, 8, 9, 10, 11, 20, 21)])
+    kept = deduplicator.kept_documents().select("doc_id", "row")
+    assert_rows(kept, [(doc_id, "extra") for doc_id in (2, 8, 9, 10, 11, 20, 21)])
     assert list((tmp_path / "work" / "checkpoints" / "state").rglob("*.changelog")), "the state is kept in RocksDB"
 
 

@@ -12,6 +12,7 @@ ONE, TWO, THREE, NOISE = (f"{prose(n, 12)}, {prose(-n, 12)}." for n in range(1,
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 20)}, more, and more</a></li>' for n in range(9))
 TALK = f"<p>{NOISE}</p>" * 12
+MARKUP = "< > </ <! <![ <!-- <? &# &#x ; p a li td article nav script svg html / = ' 9 ,".split()
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{TALK}</aside><footer>c",
@@ -32,7 +33,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == "\n\n".join(["Title", ONE, TWO, "Short", THREE])
+    page = f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}"
+    assert main_text(page) == "\n\n".join(["Title", ONE, TWO, "Short", THREE])
 
 
 def test_references_inline_markup_and_white_space():
@@ -41,7 +43,7 @@ def test_references_inline_markup_and_white_space():
 
 
 def test_commas_and_links_decide_between_containers():
-    plain, listed, linked = (f"<div><div><p>{text}</p></div>x</div>" for text in ("a b " * 9, "c,d " * 9, "<a>e,f,</a>" * 9))
+    plain, listed, linked = (f"<div><div><p>{text * 9}</p></div>x</div>" for text in ("a b ", "c,d ", "<a>e,f,</a>"))
     assert main_text(plain + linked + listed) == ("c,d " * 9).strip()
 
 
@@ -51,7 +53,7 @@ def test_very_long_and_very_deep_pages_stay_whole():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? &# &#x ; p a li td article nav script svg html / = ' 9 ,".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_raises(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

@@ -75,7 +75,8 @@ def test_chains_crowds_and_templates_equal_brute_force(spark, monkeypatch, thres
 def test_odd_rows_equal_brute_force(spark):
     long = prose("long", 100_000)
     rows = [*enumerate(ODD_TEXTS * 2), (20, "A b\tC"), (21, "a B c"), (22, "a b"), (23, "É"), (24, "é"), (None, "a b")]
-    rows += [(30, "a b c d e f g"), (31, "a b c d e f g h"), (32, "a b c d e f g x y"), (40, long), (41, f"{long} more")]
+    rows += [(30, "a b c d e f g"), (31, "a b c d e f g h"), (32, "a b c d e f g x y")]
+    rows += [(40, long), (41, f"{long} more")]
     rows += [(50, "twice"), (50, "twice"), (50, "a b")]
     docs, expected = with_clashes(table(spark, rows)), brute_force(rows)
     assert {(31, 4, 30), (32, 5, 32), (50, 1, 22)} <= set(expected)

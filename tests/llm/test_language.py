@@ -49,7 +49,8 @@ def test_with_every_text_a_landmark_the_model_is_exact_kernel_ridge_regression(s
     grams = {text: set(_present_grams(pa.array([text]), 3)[1]) for text in texts + queries}
 
     def kernel(rows):
-        return np.array([[len(grams[a] & grams[b]) / (len(grams[a]) * len(grams[b])) ** 0.5 for b in texts] for a in rows])
+        common = np.array([[len(grams[a] & grams[b]) for b in texts] for a in rows])
+        return common / np.outer([len(grams[a]) for a in rows], [len(grams[b]) for b in texts]) ** 0.5
 
     targets = np.array([[name == language for language in LETTERS] for _, name in TRAINING], float)
     outputs = np.maximum(kernel(queries) @ np.linalg.solve(kernel(texts) + 0.5 * np.eye(len(texts)), targets), 0)

@@ -14,6 +14,8 @@ from salesmill.llm.suffix_arrays import Run, common_prefixes, merge_runs, suffix
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tests.support import assert_rows, rows_of
 
+PIECES = [b"\0", b"\xff", b"a", b"ab" * 9, b"a" * 30]
+
 
 def brute_force(rows, width):
     """Per row: its id, its removed spans as text and its kept bytes."""
@@ -36,7 +38,7 @@ def assert_equals_brute_force(docs, rows, width, shard_bytes=SHARD_BYTES):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"a" * 30]), min_size=1), st.sampled_from([9, 50, 999]))
+@given(st.lists(st.sampled_from(PIECES), min_size=1), st.sampled_from([9, 50, 999]))
 def test_suffixes_and_common_prefixes_equal_plain_sorting(pieces, depth):
     text = b"".join(pieces)
     data = np.frombuffer(text, np.uint8)
@@ -60,7 +62,7 @@ def test_merging_reports_the_windows_that_a_smaller_id_holds(shards):
 def test_copies_of_copies_equal_brute_force(spark, width, shard_bytes):
     chance, texts = random.Random(width), [prose(n, 80, "abcé漢") for n in range(10)]
     for place in range(150):
-        cuts = [text[(start := chance.randrange(200)) : start + chance.randrange(150)] for text in chance.sample(texts, 4)]
+        cuts = [text[chance.randrange(200) :][: chance.randrange(150)] for text in chance.sample(texts, 4)]
         texts.append(texts[0] if place % 3 == 0 else prose(place, 3).join(cuts))
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
     assert_equals_brute_force(table(spark, rows), rows, width, shard_bytes)

@@ -1,9 +1,9 @@
 """The corpus queries on a thousand documents, against their SQL or a plain recomputation."""
 
-import hashlib
 import html
 import re
 import zlib
+from hashlib import sha256
 from itertools import accumulate
 
 import duckdb
@@ -63,7 +63,7 @@ def test_predicted_languages(spark, data_dir, select):
 
 def test_repeated_passages(spark, data_dir, texts):
     expected = [
-        (doc_id, size := len(texts[doc_id].encode()), size - len(kept), spans.count("{"), hashlib.sha256(kept).hexdigest())
+        (doc_id, size := len(texts[doc_id].encode()), size - len(kept), spans.count("{"), sha256(kept).hexdigest())
         for doc_id, spans, kept in remove_passages(texts.items(), 50)
     ]
     assert_rows(queries.repeated_passages(spark, data_dir), expected)
