@@ -69,7 +69,7 @@ def _with_readings(rows: DataFrame, column: str) -> DataFrame:
 
 
 def layout_votes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per feed ``by``: each ``layout`` that reads some value of ``column``, its ``n_parsed`` and ``position``, from 1."""
+    """Per feed ``by``: each ``layout`` that reads some value of ``column``, its ``n_parsed`` and its ``position``."""
     readings = _with_readings(rows.select(*by, column), column).select(*by, F.inline("_readings"))
     span = F.timestamp_diff("SECOND", F.min("ts"), F.max("ts"))
     votes = readings.groupBy(*by, "layout", "preference").agg(F.count("*").alias("n_parsed"), span.alias("span"))
@@ -95,7 +95,8 @@ def parse_per_feed(rows: DataFrame, column: str, layouts: DataFrame, feed: str)
 
     The layouts are joined as data, so there may be any number of feeds.
     """
-    laid_out = join_lookup(rows, layouts.selectExpr(feed, "layout AS _layout"), feed, spread_by="seq", distinct_keys=True)
+    chosen = layouts.selectExpr(feed, "layout AS _layout")
+    laid_out = join_lookup(rows, chosen, feed, spread_by="seq", distinct_keys=True)
     ts = F.get(F.filter("_readings", lambda reading: reading["layout"] == F.col("_layout")), 0)["ts"]
     parsed = _with_readings(laid_out, column).withColumn("parsed_ts", ts)
     offset = F.when(F.isnotnull("parsed_ts"), F.expr(_OFFSET_MINUTES))

@@ -17,7 +17,7 @@ def unused_name(taken: Iterable[str], stem: str) -> str:
 
 
 def distinct_names(labels: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """``labels`` as column names beside ``taken``. Spark ignores case in names, so one that would clash gets a number."""
+    """``labels`` as column names beside ``taken``. One that would clash, in any letter case, gets a number."""
     names, lowered = [], {name.lower() for name in taken}
     for label in labels:
         name, copy = label, 1

@@ -27,7 +27,7 @@ _FIELD_PATTERNS = {"y": r"(?!0000)\d{4}", "S": r"\d{1,9}", "X": f"(?:{ZONE_OFFSE
 
 
 def _layout_pattern(layout: str, capture: bool = False) -> Column:
-    """A regular expression for whole texts in ``layout``; with ``capture``, each field is a group named by its letter."""
+    """A regular expression for whole texts in ``layout``; with ``capture``, each field is a group of its letter."""
     pattern = ""
     for field, quoted, plain in _LAYOUT_PART.findall(layout):
         if field:

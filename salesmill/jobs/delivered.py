@@ -75,8 +75,10 @@ def extra_values(staged: DataFrame, delivered: DeliveredFiles, extras: Sequence[
     stored_types = dict(staged.dtypes)
 
     def cell(header: str | None, stored_type: str, value: Column) -> Column:
-        values = ((value if kind == stored_type else F.lit(None)).cast(kind).alias(name) for kind, name in _VALUE_COLUMNS.items())
-        return F.struct(F.lit(header).cast("string").alias("column_name"), F.lit(stored_type).alias("stored_type"), *values)
+        fields = {"column_name": F.lit(header).cast("string"), "stored_type": F.lit(stored_type)}
+        fields |= {name: F.lit(None).cast(kind) for kind, name in _VALUE_COLUMNS.items()}
+        fields[_VALUE_COLUMNS[stored_type]] = value
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     cells = [cell(extra.header, stored_types[extra.name], F.col(quote_name(extra.name))) for extra in extras]
     cells = F.array(cells or [cell(None, "string", F.lit(None))])
@@ -84,4 +86,6 @@ def extra_values(staged: DataFrame, delivered: DeliveredFiles, extras: Sequence[
     headers = delivered.headers.select("file_name", "names")
     records = join_lookup(records, headers, "file_name", spread_by="line_no", distinct_keys=True)
     own = records.select("*", F.inline("cells")).where("array_contains(names, column_name)")
-    return own.select("file_name", "line_no", "column_name", "txn_id", "amount_usd", "stored_type", *_VALUE_COLUMNS.values())
+    return own.select(
+        "file_name", "line_no", "column_name", "txn_id", "amount_usd", "stored_type", *_VALUE_COLUMNS.values()
+    )

@@ -92,7 +92,8 @@ def run_report(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     with scratch_scope():
         builders = _report_builders(materialize(report_rows(facts).select(*_USED_COLUMNS)), agg_daily)
         tables = run_together(spark, {name: partial(write, name, build) for name, build in builders.items()})
-    run_together(spark, {name: partial(write_matrix, name, tables[long], output_dir) for name, long in _LONG_FORMS.items()})
+    matrices = {name: partial(write_matrix, name, tables[long], output_dir) for name, long in _LONG_FORMS.items()}
+    run_together(spark, matrices)
     for insight, subject, value in tables["insights"].collect():
         log.info("Finding %s: %s", insight, f"{subject} ({value:,.2f} USD)" if subject else int(value))
     return tables

@@ -78,7 +78,9 @@ def write_staged_customers(raw: DataFrame, staging_dir: str, rules: CleaningRule
     flagged = extras.hidden(rules.type_extras).withColumn("_no_country", unless_marker("country").isNull())
     conditions = {"customers_read": "true", "countries_filled": "_no_country"}
     staged = stage_customers(flagged, rules.signup_layouts)
-    counts = count_during(staged, conditions, lambda rows: write_parquet(extras.restore(rows.drop("_no_country")), path))
+    counts = count_during(
+        staged, conditions, lambda rows: write_parquet(extras.restore(rows.drop("_no_country")), path)
+    )
     log.info("Staged customers: %s", counts)
     return counts
 

@@ -28,7 +28,7 @@ def _candidates(distinct: DataFrame, k: int) -> DataFrame:
 
     evidence = related.unionByName(popular, True).unionByName(owned.withColumn("owned", F.lit(True)), True)
     candidates = evidence.groupBy("basket", "category").agg(
-        F.round(F.sum("share"), 12).alias("score"), F.min("popularity").alias("popularity"), F.max("owned").alias("owned")
+        F.round(F.sum("share"), 12).alias("score"), *(F.max(name).alias(name) for name in ("popularity", "owned"))
     )
     return candidates.where("owned IS NULL")
 

@@ -104,7 +104,8 @@ def join_lookups(
         lookup, keys = large[key], [key]
         if key in hot_in_lookups:
             parts = {"_part": _spread(hot_in_lookups[key], F.expr(STORED_PLACE)), "_found": F.lit(True)}
-            rows, lookup = rows.withColumn("_part", _repeat(hot_in_lookups[key])), materialize(lookup).withColumns(parts)
+            lookup = materialize(lookup).withColumns(parts)
+            rows = rows.withColumn("_part", _repeat(hot_in_lookups[key]))
             keys.append("_part")
         if key in hot_in_rows:
             rows = rows.withColumn("_salt", _spread(hot_in_rows[key], F.xxhash64(spread_by)))

@@ -52,7 +52,7 @@ def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> Dat
     if estimated_bytes(frequencies) > MAX_BYTES_IN_ONE_TASK:
         ranked = _rank_by_range(frequencies, by, list(map(F.expr, positions.values())))
     else:
-        whole = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = _up_to_here(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {"_n_up_to": F.sum("weight").over(_up_to_here(by)), "_n": F.sum("weight").over(whole)}
         ranked = frequencies.coalesce(1).withColumns(sums)
 

@@ -23,7 +23,8 @@ def _row_bytes(small_table: DataFrame) -> int:
     """The measured size of the rows in memory: eight bytes per field, and the content of those that vary."""
     fields = small_table.dtypes
     varying = (quote_name(name) for name, kind in fields if kind.startswith(_VARIABLE_WIDTH))
-    width = " + ".join([f"{8 * (len(fields) + 1)}L", *(f"zeroifnull(octet_length(string({name})))" for name in varying)])
+    contents = (f"zeroifnull(octet_length(string({name})))" for name in varying)
+    width = " + ".join([f"{8 * (len(fields) + 1)}L", *contents])
     return small_table.coalesce(1).selectExpr(f"zeroifnull(sum({width}))").collect()[0][0]
 
 

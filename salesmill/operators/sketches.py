@@ -51,6 +51,8 @@ def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     the broadcast. About 3% of the rest pass with 30 million keys, and a third with 100 million.
     """
     word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52)))
+    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (40, 46, 52))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    all_set = bits.bitwiseAND(F.col("_bits")) == bits
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")

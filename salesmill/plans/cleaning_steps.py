@@ -202,7 +202,8 @@ def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 NULLIFY_TOKENS_SQL = f"""
     SELECT *, (SELECT count(*) FROM ({STAGE_CUSTOMERS_SQL}) c WHERE c.country = r.country) AS n_customers
     FROM (
-        SELECT country AS country_text, region AS region_text, {sql.present("country", "region", markers=LOOKUP_MARKERS)}
+        SELECT country AS country_text, region AS region_text,
+               {sql.present("country", "region", markers=LOOKUP_MARKERS)}
         FROM country_region
     ) r
 """

@@ -113,4 +113,5 @@ def timestamp_layout_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_partner_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each partner's feed in the timestamp layout found from its values, and return the stored table."""
     feeds = Feeds(spark, data_dir)
-    return partners.stage_partner_feeds(feeds.read("partner_transactions"), feeds.rates, scratch_folder(spark, "staging"))
+    staging_dir = scratch_folder(spark, "staging")
+    return partners.stage_partner_feeds(feeds.read("partner_transactions"), feeds.rates, staging_dir)

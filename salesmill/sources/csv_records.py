@@ -20,7 +20,7 @@ _SPLIT_STATES = {"file": "string", "split_start": "bigint", "inside": "boolean",
 
 
 def _follow_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its end and ``row``, and a reading of it for a split that starts ``outside`` or ``within`` quotes.
+    """Each ``line`` with its end and ``row``, read as if its split began ``outside`` and ``within`` quotes.
 
     A reading says whether a field is open ``before`` and ``after`` the line, and how many records have ``begun``.
     """
@@ -65,14 +65,14 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record``, with its ``file``, its ``number`` there (0 for the header) and ``seq`` in all files.
+    """Every ``record`` as text, with its ``file``, its ``number`` there (0 for the header) and ``seq`` in all files.
 
     Raises:
         ValueError: if a quote is left open, and so would swallow the records after it.
     """
     lines = _follow_quotes(spark, path)
     lines = lines.join(_settle_splits(lines), _SPLIT).withColumn("reading", F.expr("if(inside, `within`, outside)"))
-    lines = lines.selectExpr("file", "earlier + reading.begun - 1 AS number", "base", "split_start", "row", "line", "reading.*")
+    lines = lines.selectExpr(*_SPLIT, "earlier + reading.begun - 1 AS number", "base", "row", "line", "reading.*")
     record_key = ["file", "number", "base"]
 
     continued = lines.where("before OR after").groupBy(record_key)

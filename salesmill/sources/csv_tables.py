@@ -70,7 +70,8 @@ def _read(spark: SparkSession, path: str, required: Sequence[str], numbered: boo
     if numbered and not has_line_breaks:
         rows = number_blocks(rows, "split", "seq")
     added = ["seq"] if numbered else []
-    return rows.select(*(f"c{place}" for place in range(len(columns))), *added).toDF(*distinct_names(columns, added), *added)
+    rows = rows.select(*(f"c{place}" for place in range(len(columns))), *added)
+    return rows.toDF(*distinct_names(columns, added), *added)
 
 
 def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:

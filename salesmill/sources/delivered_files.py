@@ -47,7 +47,7 @@ def _field_named(header: str) -> Column:
 
 
 class ExtraColumn(NamedTuple):
-    """A column's ``header`` in the files, the ``name`` it is stored under, which clashes with no other, and its type."""
+    """A column's ``header`` in the files, the unique ``name`` that it is stored under, and its type."""
 
     header: str
     name: str

@@ -80,7 +80,7 @@ def test_correcting_one_customer_leaves_the_files_of_others_alone(shop, warehous
     assert_rows(warehouse.agg_daily.read().select("country", "n_transactions"), [("US", 2)])
 
 
-def test_exact_copies_of_one_customer_are_spread_and_buckets_follow_the_size(spark, warehouse, no_broadcasts, monkeypatch):
+def test_copies_of_a_customer_are_spread_and_buckets_follow_the_size(spark, warehouse, no_broadcasts, monkeypatch):
     monkeypatch.setattr(customers, "CUSTOMERS_PER_BUCKET", 7500)
     details = ("'US' AS country", "'2025-01-01 00:00:00' AS signup_ts", "'ads' AS marketing_source")
     load_customers(warehouse, spark.range(150_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS customer_id", *details))

@@ -57,7 +57,8 @@ def test_the_layout_that_reads_most_values_wins(spark, texts, layout):
 
 def test_layout_votes_equal_trying_every_layout_on_every_value(spark, awkward_dir):
     feeds, columns = awkward_feeds(), (("raw_transactions", 4), ("raw_customers", 2))
-    votes = Counter((table, layout) for table, place in columns for row in feeds[table] for layout in readings(row[place]))
+    texts = [(table, row[place]) for table, place in columns for row in feeds[table]]
+    votes = Counter((table, layout) for table, text in texts for layout in readings(text))
     expected = [(table, layout, n) for (table, layout), n in votes.items()]
     assert_rows(formats.timestamp_layout_votes(spark, awkward_dir).drop("position"), expected)
 

@@ -88,7 +88,8 @@ def test_broadcasts_follow_the_session_threshold(spark, threshold, fits):
 def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
     lookup = materialize(spark.range(20_000_000).selectExpr("id DIV 100000 AS key", "'same' AS detail"))
     assert sum(Path(urlparse(file).path).stat().st_size for file in lookup.inputFiles()) < 1_000_000
-    assert "Broadcast" not in plan_of(join_lookup(spark.range(9).selectExpr("id AS key", "id"), lookup, "key", spread_by="id"))
+    rows = spark.range(9).selectExpr("id AS key", "id")
+    assert "Broadcast" not in plan_of(join_lookup(rows, lookup, "key", spread_by="id"))
 
 
 def test_a_bloom_filter_keeps_every_match_and_shuffles_none_of_the_rest(spark, no_broadcasts):
@@ -203,7 +204,9 @@ def test_matrices_fill_gaps_and_keep_labels_that_differ_in_case(spark, tmp_path,
 
     with monkeypatch.context() as patch:
         patch.setattr(matrix, "COLUMNS_PER_BLOCK", 2)
-        assert written_blocks() == [{"r": ["r1", "r2"], "Ads": [0, 2], "a.b": [0, 3]}, {"r": ["r1", "r2"], "ads": [1, 0]}]
+        first, second = written_blocks()
+        assert first == {"r": ["r1", "r2"], "Ads": [0, 2], "a.b": [0, 3]}
+        assert second == {"r": ["r1", "r2"], "ads": [1, 0]}
     with temporary_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
         (block,) = written_blocks()
     assert list(block.items()) == [("r", ["r1", "r2"]), ("Ads", [0, 2]), ("a.b", [0, 3]), ("ads (2)", [1, 0])]

@@ -104,7 +104,7 @@ def test_a_large_month_of_streamed_facts_is_written_by_several_tasks(spark, shop
 
 
 @pytest.mark.parametrize("start", [transactions.stream_facts, transactions.stream_agg_daily])
-def test_a_single_table_stream_shuts_out_jobs_that_would_double_its_rows(spark, shop, warehouse, tmp_path, options, start):
+def test_a_stream_of_a_single_table_shuts_out_other_jobs(spark, shop, warehouse, tmp_path, options, start):
     (tmp_path / "inbox").mkdir()
     stream = read_line_stream(spark, str(tmp_path / "inbox"))
     start(stream, shop.rates, shop.lookups, warehouse, options).awaitTermination()

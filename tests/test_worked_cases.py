@@ -12,7 +12,8 @@ JANUARY, MARCH = date(2025, 1, 20), date(2025, 3, 2)
 
 
 def sale(seq, txn_id, customer_id, product_id, day, amount, **fields):
-    return line(seq, txn_id, customer_id=customer_id, product_id=product_id, ts=f"{day} 10:00:00", amount=amount, **fields)
+    fields |= {"customer_id": customer_id, "product_id": product_id, "ts": f"{day} 10:00:00", "amount": amount}
+    return line(seq, txn_id, **fields)
 
 
 # ann is listed twice, so each of ann's sales is two facts. cy has no source, and so is in no report.
