@@ -137,8 +137,8 @@ def find_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity:
 def remove_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity: float = 0.85) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines in ``docs`` (``doc_id``, ``text``).
 
-    Lines are compared in lower case and without ASCII punctuation. They link exactly when their 64-bit signatures
-    differ in at most ``max_distance`` bits and one minus their edit distance over the longer length is at least
+    Lines are compared in lower case and without ASCII punctuation. They link when their 64-bit signatures differ in at
+    most ``max_distance`` bits and :func:`within_edits` finds them alike in a share of the longer one of at least
     ``min_similarity``. The first occurrence by ``doc_id`` and line stays, also within one document; a hash of the text
     breaks ties between rows with one id. Every row is returned, with its ``text`` rebuilt and the ``removed_lines``
     numbered from 0, which replace a column of that name.

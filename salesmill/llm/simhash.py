@@ -1,7 +1,8 @@
 """What a task needs to compare lines: normal forms, SimHash signatures, pigeonhole blocks and edit distance."""
 
 import string
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import accumulate, combinations, starmap
 from os.path import commonprefix
 
 import numpy as np
@@ -12,6 +13,8 @@ from salesmill.llm.common.arrays import expand_ranges, flat_bytes, offsets_of, p
 
 ALL_BITS = (1 << 64) - 1
 
+_SECTION_CHARS = 4096
+_MARK_CHARS = 24
 _GRAM_BYTES = 5
 _GRAM_MASK = (1 << 8 * _GRAM_BYTES) - 1
 _SPACE = ord(" ")
@@ -61,15 +64,14 @@ def pigeonhole_masks(bits: int, max_distance: int, matching: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, matching)]
 
 
-def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by the bit-parallel method of Myers (1999)."""
+def edit_distance(left: str, right: str) -> int:
+    """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
+    if left == right:
+        return 0
     for _ in ("start", "end"):
         shared = len(commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
     text, pattern = sorted([left, right], key=len)
-    if len(pattern) <= limit or len(pattern) - len(text) > limit:
-        return len(pattern) <= limit
-
     places: dict[str, int] = {}
     for place, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << place
@@ -82,4 +84,28 @@ def within_edits(left: str, right: str, limit: int) -> bool:
         distance += (gained >> last) - (lost >> last)
         gained = gained << 1 | 1
         rising, falling = (lost << 1 | ~(level | gained)) & whole, level & gained
-    return distance <= limit
+    return distance
+
+
+def _aligned_sections(left: str, right: str) -> Iterator[tuple[str, str]]:
+    """Both texts in as many sections, cut where they agree near the expected place, or else at that place."""
+    start = other_start = 0
+    while min(len(left) - start, len(right) - other_start) > _SECTION_CHARS:
+        end, expected = start + _SECTION_CHARS, other_start + _SECTION_CHARS
+        mark = left[end : end + _MARK_CHARS]
+        behind = right.rfind(mark, other_start, expected + _MARK_CHARS)
+        found = [place for place in (behind, right.find(mark, expected, expected + 8 * _SECTION_CHARS)) if place >= 0]
+        other_end = min(found, key=lambda place: abs(place - expected), default=expected)
+        yield left[start:end], right[other_start:other_end]
+        start, other_start = end, other_end
+    yield left[start:], right[other_start:]
+
+
+def within_edits(left: str, right: str, limit: int) -> bool:
+    """Whether ``limit`` edits turn one text into the other.
+
+    Texts of over 4,096 characters are aligned section by section, in linear time. That can overstate their distance
+    but never understate it.
+    """
+    totals = accumulate(starmap(edit_distance, _aligned_sections(*sorted([left, right], key=lambda x: (len(x), x)))))
+    return abs(len(left) - len(right)) <= limit and all(total <= limit for total in totals)

@@ -32,6 +32,14 @@ def test_the_bit_parallel_distance_is_the_edit_distance(left, right):
     assert within_edits(left, right, distance) and not within_edits(left, right, distance - 1)
 
 
+def test_very_long_lines_are_judged_in_linear_time():
+    one, other = (prose(seed, 150_000, "ab") for seed in ("one", "other"))
+    original = prose("long", 150_000)
+    edited = "new start " + "x".join(original[start : start + 8999] for start in range(0, len(original), 9000))
+    assert within_edits(original, edited, 10 + len(original) // 9000)
+    assert not within_edits(one, other, len(one) // 10)
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.integers(0, 63), max_size=6), st.integers(1, 3))
 def test_close_signatures_agree_under_some_mask(flipped, matching):
