@@ -16,6 +16,7 @@ from salesmill.operators.joins import join_lookup
 from salesmill.operators.sketches import possible_matches
 from salesmill.session import temporary_settings
 from salesmill.sources import files
+from salesmill.streaming.batches import inbox_reader
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -70,7 +71,7 @@ class ExactDeduplicator:
         spark = self._spark
         # A stream takes a pattern, but not the plain name of a single file.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self._source)
-        reader = spark.readStream.schema(spark.read.parquet(self._source).select("doc_id", "text").schema)
+        reader = inbox_reader(spark).schema(spark.read.parquet(self._source).select("doc_id", "text").schema)
         claim = F.struct(-F.zeroifnull(F.length("text")), F.isnull("doc_id"), "doc_id", _locator()).cast(_CLAIM)
         arrivals = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
         digest = self.digest(without_white_space(F.col("text")))

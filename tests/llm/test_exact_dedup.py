@@ -1,6 +1,7 @@
 """Streaming exact deduplication over several deliveries, with a stop and with colliding digests."""
 
 import hashlib
+import os
 from unittest import mock
 
 import pytest
@@ -44,7 +45,10 @@ def deliver(spark, tmp_path):
 
 def test_state_outlives_runs_and_a_stopped_batch_counts_once(spark, tmp_path, deliver):
     assert deliver(FIRST).ingest(max_bytes_per_batch=1).decisions().where("doc_id = 6").first().keep_id == 5
+    earlier_files = set((tmp_path / "docs").iterdir())
     deduplicator, write = deliver(SECOND), DataFrameWriter.parquet
+    for written_long_ago in set((tmp_path / "docs").iterdir()) - earlier_files:
+        os.utime(written_long_ago, (1_000_000_000, 1_000_000_000))
 
     def write_then_stop(writer, path):
         write(writer, path)
