@@ -2,7 +2,7 @@
 
 Each paragraph earns points for its length and its commas and passes them up to its ancestors, fewer the further up.
 An element's points are discounted by the share of its text that is links. The best element is kept, along with those
-siblings that score well or read like prose.
+siblings that score well or read like prose, but without any lists of links inside them.
 """
 
 import re
@@ -48,6 +48,7 @@ _ARTICLE_BONUS = 20
 _SIBLING_SHARE = 0.2
 _FULL_PARAGRAPH_POINTS = 3
 _MAX_PROSE_LINK_DENSITY = 1 / 3
+_MENU_LINK_DENSITY = 0.8
 
 
 @dataclass(eq=False, slots=True)
@@ -69,6 +70,10 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_menu(self) -> bool:
+        return self.tag in ("ul", "ol", "div") and self.link_density > _MENU_LINK_DENSITY
+
     @property
     def score(self) -> float:
         return self.points * (1 - self.link_density)
@@ -97,7 +102,7 @@ class _PageReader(HTMLParser):
         # The header of an article holds its headline; any other belongs to the site.
         site_header = (tag == "header" or "header" in words) and not parent.in_article
         furniture = hidden or site_header or tag in _NOT_CONTENT or not words.isdisjoint(_FURNITURE_WORDS)
-        furniture = parent.is_furniture or furniture and tag not in ("html", "body", "main")
+        furniture = (parent.is_furniture or furniture) and tag not in ("html", "body", "main")
         return _Element(tag, parent, len(self.blocks), furniture, named_article, parent.in_article or tag == "article")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -210,7 +215,10 @@ def main_text(html: str | None) -> str:
         return ""
     siblings = (element for element in page.elements if element.parent is best.parent)
     kept = (element for element in siblings if element is best or _belongs_with(best, element, page.blocks))
-    return "\n\n".join(block for element in kept for block in page.blocks[element.first_block : element.end_block])
+    places = {place for element in kept for place in range(element.first_block, element.end_block)}
+    for menu in (element for element in page.elements if element.is_menu and not element.parent.is_menu):
+        places.difference_update(range(menu.first_block, menu.end_block) if menu.chars < best.chars else ())
+    return "\n\n".join(page.blocks[place] for place in sorted(places))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

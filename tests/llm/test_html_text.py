@@ -19,6 +19,7 @@ LAYOUTS = {
     "named": f'<div id="topMenu">{NOISE}</div><div class="post">{STORY}</div><div class="comment-list">{TALK}</div>',
     "nameless": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>All rights reserved.</div>",
     "bare": f"<head><title>{NOISE}</title><style>p{{}}</style><script>a='<p>{NOISE}</p>'</script></head>{STORY}",
+    "flat": f'<div class="sidebar-layout"><main><ul>{LINKS}</ul>{STORY}<div><a href="/2">Next page</a></div></main>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Page 1</table>",
     "split": f"<h1>Title</h1><div><p>{ONE}<p>{TWO}<p>Short</div><div class=ad>{NOISE}</div><div><p>{THREE}</div>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section>Short<div>{THREE}</div>",
