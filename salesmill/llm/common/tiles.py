@@ -5,7 +5,7 @@ whatever the comparison needs. A heavy group is cut into blocks by a hash of the
 a light group, a block, or two blocks of one group.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmill.llm.common.components import EDGES, Forest, connected_components
 from salesmill.llm.common.storage import store, stores_result
-from salesmill.llm.common.tasks import map_batches, whole_runs
+from salesmill.llm.common.tasks import Batches, map_batches, whole_runs
 from salesmill.operators.joins import join_lookup
 
 # Bits of a member's ``kind``. Two members that share a bit need not meet.
@@ -51,15 +51,21 @@ def pair_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     return placed.withColumns(ends).drop("cuts", "partner")
 
 
-def _link_tiles(members: DataFrame, tile: Column, link: Callable[[pa.Table], Forest], block_weight: int) -> DataFrame:
-    """The spanning edges of every tile. Light tiles reach ``link`` several at a time."""
+def map_tiles(
+    members: DataFrame, tile: Column, compare: Callable[[pa.Table], Iterable[dict]], schema: str, block_weight: int
+) -> DataFrame:
+    """What ``compare`` makes of the members of every ``tile``. Light tiles reach it several at a time."""
     tiled = members.withColumn("tile", tile).drop("group", "n_blocks", "deal", "block", "low_block", "high_block")
 
-    def spanning_edges(batches):
-        return (link(rows).edges(rows["id"].to_numpy()) for rows in whole_runs(batches, "tile", block_weight))
+    def compare_all(batches: Batches) -> Iterator[dict]:
+        return (found for rows in whole_runs(batches, "tile", block_weight) for found in compare(rows))
 
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(tiled.repartition(n_tasks, "tile").sortWithinPartitions("tile"), spanning_edges, EDGES)
+    return map_batches(tiled.repartition(n_tasks, "tile").sortWithinPartitions("tile"), compare_all, schema)
+
+
+def _link_tiles(members: DataFrame, tile: Column, link: Callable[[pa.Table], Forest], block_weight: int) -> DataFrame:
+    return map_tiles(members, tile, lambda rows: [link(rows).edges(rows["id"].to_numpy())], EDGES, block_weight)
 
 
 @stores_result

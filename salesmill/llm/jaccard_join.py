@@ -6,6 +6,7 @@ distinct set travels to the routes of its prefix, a handful since a copied passa
 possible partners there in a size-aware join. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -29,7 +30,7 @@ from salesmill.llm.common.arrays import (
 from salesmill.llm.common.components import Forest, connected_components
 from salesmill.llm.common.fingerprints import SharedFingerprints, map_with_shared
 from salesmill.llm.common.storage import store, stores_result
-from salesmill.llm.common.tiles import PASSIVE, link_groups
+from salesmill.llm.common.tiles import PASSIVE, link_groups, map_tiles, pair_blocks
 from salesmill.llm.size_aware import SizeAwareJoin, prefix_lengths
 from salesmill.operators.joins import join_lookup
 
@@ -83,63 +84,109 @@ def _describe_sets(docs: pa.Table, shared: SharedFingerprints, n_words: int, thr
     }
 
 
-def _join_sets(members: pa.Table, threshold: Fraction) -> Forest:
-    """Connect the similar sets among ``members``. A set that came by several routes is joined once."""
+def _local_join(members: pa.Table, threshold: Fraction) -> tuple[SizeAwareJoin, np.ndarray]:
+    """The join of ``members``, and the row of each of its sets. A set that came by several routes is joined once."""
     _, rows = np.unique(members["id"].to_numpy(), return_index=True)
     sizes = members["n_shingles"].to_numpy()
     rows = rows[np.argsort(sizes[rows], kind="stable")]
-    elements, n_listed = flat_numbers(members["shared"].take(rows), np.uint64)
-    forest = Forest(len(members))
-    forest.join(rows, rows[SizeAwareJoin(sizes[rows], elements, n_listed, threshold).connect().root])
+    return SizeAwareJoin(sizes[rows], *flat_numbers(members["shared"].take(rows), np.uint64), threshold), rows
+
+
+def _connect_sets(members: pa.Table, threshold: Fraction) -> Forest:
+    (join, rows), forest = _local_join(members, threshold), Forest(len(members))
+    forest.join(rows, rows[join.connect().root])
     return forest
 
 
-@stores_result
-def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
+def _list_pairs(members: pa.Table, threshold: Fraction) -> Iterator[dict]:
+    join, rows = _local_join(members, threshold)
+    ids, sizes = (members[name].to_numpy()[rows] for name in ("id", "n_shingles"))
+    if found := list(join.pairs()):
+        left, right, overlaps = map(np.concatenate, zip(*found))
+        low, high = np.sort([ids[left], ids[right]], axis=0)
+        yield {"class_a": low, "class_b": high, "jaccard": overlaps / (sizes[left] + sizes[right] - overlaps)}
+
+
+class JaccardJoin:
+    """The documents of ``docs`` (``doc_id``, ``text``) whose Jaccard similarity reaches ``threshold``, ties included.
 
     Words end at ASCII white space and A to Z are lowered. A text's set holds its distinct runs of ``n_words`` words, or
-    all its words as one shingle if it has fewer. Two documents link if their Jaccard similarity reaches ``threshold``,
-    ties included, and ``component_id`` is the smallest id that links lead to. No link is lost to a cap or a sample.
+    all its words as one shingle if it has fewer. Sets of one size that share the same shingles with the rest of the
+    corpus have the same partners, and are joined once as a *class*. No link is lost to a cap or a sample.
 
     A text that is null or has no words has an empty set and no links; texts may be of any length. Rows with one id,
     repeated or not, are one document with several texts. A row without an id has no links and a null component. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives empty results.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    above, below = exact.as_integer_ratio()
-
-    def fingerprint(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, int]:
-        hashes, counts = _shingles(texts, n_words)
-        return owners_of(counts), hashes, 0
-
-    describe = partial(_describe_sets, n_words=n_words, threshold=exact)
-    described = map_with_shared(docs.select(F.col("doc_id").cast("bigint"), "text"), fingerprint, describe, _SETS)
-    # A set that shares too little to link with one like itself can only link with a set that shares more.
-    kind = f"if(length(shared) DIV 8 * {above + below} >= 2 * n_shingles * {above}, 0, {PASSIVE})"
-    # Sets that agree in size and shared shingles have the same partners, so one of them stands for all.
-    profile = "if(size(routes) > 0, unhex(sha2(concat(shared, binary(lpad(n_shingles, 20, '0'))), 256)), NULL)"
-    sets = store(described.withColumns({"kind": F.expr(kind), "profile": F.expr(profile)}))
-
-    candidates = sets.where("profile IS NOT NULL")
-    distinct = candidates.drop("doc_id").dropDuplicates(["profile"])
-    distinct = store(distinct.withColumn("id", F.monotonically_increasing_id()))
-    weight = f"length(shared) DIV 8 + {_SET_OVERHEAD} AS weight"
-    members = distinct.selectExpr("explode(routes) AS group", "id", "n_shingles", "shared", "kind", weight)
-    labels = link_groups(members, partial(_join_sets, threshold=exact), SHINGLES_PER_BLOCK)
-
-    classes = distinct.join(labels, "id", "left").where("component IS NOT NULL OR kind = 0")
-    classes = classes.select("profile", F.coalesce("component", "id").alias("class"))
-    membership = candidates.select("doc_id", "profile")
-    membership = join_lookup(membership, classes, "profile", spread_by="doc_id", how="inner", distinct_keys=True)
-    membership = store(membership.drop("profile"))
-    firsts = membership.groupBy("class").agg(F.min("doc_id").alias("first_id"))
-    edges = join_lookup(membership, firsts, "class", spread_by="doc_id", distinct_keys=True)
-    components = connected_components(edges.selectExpr("doc_id AS a", "first_id AS b")).toDF("doc_id", "component")
-    sized = sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
-    return sized.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+    def __init__(self, docs: DataFrame, threshold: float = 0.75, n_words: int = 5):
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        above, below = self._threshold.as_integer_ratio()
+
+        def fingerprint(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, int]:
+            hashes, counts = _shingles(texts, n_words)
+            return owners_of(counts), hashes, 0
+
+        describe = partial(_describe_sets, n_words=n_words, threshold=self._threshold)
+        described = map_with_shared(docs.select(F.col("doc_id").cast("bigint"), "text"), fingerprint, describe, _SETS)
+        # A set that shares too little to link with one like itself can only link with a set that shares more.
+        kind = f"if(length(shared) DIV 8 * {above + below} >= 2 * n_shingles * {above}, 0, {PASSIVE})"
+        profile = "if(size(routes) > 0, unhex(sha2(concat(shared, binary(lpad(n_shingles, 20, '0'))), 256)), NULL)"
+        self._sets = store(described.withColumns({"kind": F.expr(kind), "profile": F.expr(profile)}))
+        classes = self._sets.where("profile IS NOT NULL").drop("doc_id").dropDuplicates(["profile"])
+        self._classes = store(classes.withColumn("id", F.monotonically_increasing_id()))
+
+    def _members(self) -> DataFrame:
+        weight = f"length(shared) DIV 8 + {_SET_OVERHEAD} AS weight"
+        return self._classes.selectExpr("explode(routes) AS group", "id", "n_shingles", "shared", "kind", weight)
+
+    def _per_document(self, per_class: DataFrame, how: str = "inner") -> DataFrame:
+        rows = self._sets.select("doc_id", "profile").where(F.isnotnull("profile") | (how == "left"))
+        return join_lookup(rows, per_class, "profile", spread_by="doc_id", how=how, distinct_keys=True).drop("profile")
+
+    def membership(self) -> DataFrame:
+        """The ``class_id`` of every ``doc_id`` that may have a partner. Exact copies are in one class."""
+        return self._per_document(self._classes.selectExpr("profile", "id AS class_id"))
+
+    def pairs(self) -> DataFrame:
+        """The ``jaccard`` of every ``class_a`` and ``class_b`` that link, and of each class whose own members do."""
+        tiled = pair_blocks(self._members(), SHINGLES_PER_BLOCK)
+        listing, schema = partial(_list_pairs, threshold=self._threshold), "class_a long, class_b long, jaccard double"
+        between = map_tiles(tiled, F.xxhash64("group", "low_block", "high_block"), listing, schema, SHINGLES_PER_BLOCK)
+        own_jaccard = "length(shared) / (16 * n_shingles - length(shared))"
+        return between.distinct().union(self._classes.where("kind = 0").selectExpr("id", "id", own_jaccard))
+
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, and as ``n_links`` the number of other rows that it links with directly."""
+        directed = self.pairs().selectExpr("explode(array_distinct(array(class_a, class_b))) AS id", "*")
+        directed = directed.selectExpr("id", "if(id = class_a, class_b, class_a) AS class_id")
+        sizes = self.membership().groupBy("class_id").count()
+        partners = join_lookup(store(directed), sizes, "class_id", spread_by="id", distinct_keys=True)
+        counts = partners.groupBy("id").agg(F.expr("sum(count - int(id = class_id)) AS n_links"))
+        counts = self._classes.select("id", "profile").join(counts, "id").drop("id")
+        return self._per_document(counts, "left").fillna({"n_links": 0})
+
+    def components(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
+
+        Unlike :meth:`pairs`, this does not list the links within a crowd of near copies.
+        """
+        labels = link_groups(self._members(), partial(_connect_sets, threshold=self._threshold), SHINGLES_PER_BLOCK)
+        linked = self._classes.join(labels, "id", "left").where("component IS NOT NULL OR kind = 0")
+        placed = store(self._per_document(linked.selectExpr("profile", "coalesce(component, id) AS label")))
+        firsts = placed.groupBy("label").agg(F.min("doc_id").alias("first_id"))
+        edges = join_lookup(placed, firsts, "label", spread_by="doc_id", distinct_keys=True)
+        components = connected_components(edges.selectExpr("doc_id AS a", "first_id AS b")).toDF("doc_id", "component")
+        sized = self._sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+        return sized.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+@stores_result
+def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
+    """The :meth:`JaccardJoin.components` of ``docs``, stored, and with the join's own tables removed again."""
+    return JaccardJoin(docs, threshold, n_words).components()
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:

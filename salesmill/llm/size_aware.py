@@ -2,11 +2,15 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 
 from salesmill.llm.common.arrays import expand_ranges, offsets_of, owners_of, runs, weighted_slices
-from salesmill.llm.common.components import Forest, PairTest
+from salesmill.llm.common.components import Forest
+
+# The numbers of two sets, and their overlap.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Costs, in reads of one inverted-list entry, of making and sorting a subset and of starting a scan.
 _SUBSET_COST = 40
@@ -70,34 +74,48 @@ class SizeAwareJoin:
         order = order[np.repeat(lengths > 1, lengths)]
         return subsets[order], np.repeat(owners, n_seconds)[order]
 
-    def _verifier(self) -> PairTest:
-        """A test of pairs of small sets by their whole overlap."""
+    @cached_property
+    def _held(self) -> np.ndarray:
+        """Each small set and element of it as one number, sorted."""
         n_listed = self._n_listed[: self.boundary]
-        held = np.sort(owners_of(n_listed) * len(self._lists) + self._list_starts[: self._offsets[self.boundary]])
-
-        def verify(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            overlaps = np.zeros(len(left), np.int64)
-            for part in weighted_slices(n_listed[left], _ELEMENTS_PER_STEP):
-                lengths = n_listed[left[part]]
-                elements = self._list_starts[expand_ranges(self._offsets[left[part]], lengths)]
-                sought = np.repeat(right[part], lengths) * len(self._lists) + elements
-                found = held.take(np.searchsorted(held, sought), mode="clip") == sought
-                overlaps[part] = np.add.reduceat(found, offsets_of(lengths)[:-1], dtype=np.int64)
-            return self._similar(left, right, overlaps)
-
-        return verify
-
-    def _scans(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each large set with the smaller sets that are similar to it."""
+        return np.sort(owners_of(n_listed) * len(self._lists) + self._list_starts[: self._offsets[self.boundary]])
+
+    def _overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of elements that each pair of small sets has in common."""
+        overlaps = np.zeros(len(left), np.int64)
+        for part in weighted_slices(self._n_listed[left], _ELEMENTS_PER_STEP):
+            lengths = self._n_listed[left[part]]
+            elements = self._list_starts[expand_ranges(self._offsets[left[part]], lengths)]
+            sought = np.repeat(right[part], lengths) * len(self._lists) + elements
+            found = self._held.take(np.searchsorted(self._held, sought), mode="clip") == sought
+            overlaps[part] = np.add.reduceat(found, offsets_of(lengths)[:-1], dtype=np.int64)
+        return overlaps
+
+    def _scans(self) -> Iterator[Pairs]:
+        """The pairs of each large set with the smaller sets that are similar to it."""
         for large in range(self.boundary, len(self._sizes)):
             own = slice(self._offsets[large], self._offsets[large + 1])
             met = self._lists[expand_ranges(self._list_starts[own], self._n_earlier[own])]
-            yield large, np.flatnonzero(self._similar(large, slice(large), np.bincount(met, minlength=large)))
+            overlaps = np.bincount(met, minlength=large)
+            partners = np.flatnonzero(self._similar(large, slice(large), overlaps))
+            yield partners, np.full(len(partners), large), overlaps[partners]
+
+    def pairs(self) -> Iterator[Pairs]:
+        """Every similar pair once, with its overlap."""
+        subsets, members = self._subset_lists()
+        starts, lengths = runs(subsets)
+        list_starts, by_member = np.repeat(starts, lengths), np.argsort(members, kind="stable")
+        for entries in np.split(by_member, runs(members[by_member])[0])[1:]:
+            left = np.unique(members[expand_ranges(list_starts[entries], entries - list_starts[entries])])
+            right = np.full(len(left), members[entries[0]])
+            similar = self._similar(left, right, overlaps := self._overlaps(left, right))
+            yield left[similar], right[similar], overlaps[similar]
+        yield from self._scans()
 
     def connect(self) -> Forest:
-        """A forest that connects exactly what the similar pairs connect."""
+        """A forest that connects exactly what :meth:`pairs` connects, without testing small sets already connected."""
         forest = Forest(len(self._sizes))
-        forest.join_within(*self._subset_lists(), self._verifier())
-        for large, partners in self._scans():
-            forest.join(np.full(len(partners), large), partners)
+        forest.join_within(*self._subset_lists(), lambda *pair: self._similar(*pair, self._overlaps(*pair)))
+        for left, right, _ in self._scans():
+            forest.join(left, right)
         return forest

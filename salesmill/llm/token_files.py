@@ -39,7 +39,7 @@ _TOKENS_DECODED_TOGETHER = 1 << 20
 
 
 def _count_ids(tokens: DataFrame, size: int, dtype: str) -> np.ndarray:
-    """How often each id occurs in the whole corpus. Tasks send, and the driver gets, one row per id at most."""
+    """How often each id occurs in the whole corpus. Each task sends one row per id at most."""
 
     def count(batches: Batches) -> Iterator[dict]:
         counts = np.zeros(size, np.int64)

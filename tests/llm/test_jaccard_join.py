@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmill.llm import jaccard_join
-from salesmill.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from salesmill.llm.jaccard_join import JaccardJoin, drop_near_duplicates, jaccard_components
 from salesmill.llm.size_aware import SizeAwareJoin
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_reachable, table, with_clashes, words
 from tests.support import assert_rows, rows_of
@@ -44,11 +44,14 @@ def join_of(sets, threshold):
     st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=12),
     st.sampled_from([Fraction(1, 3), Fraction(1, 2), Fraction(3, 4), Fraction(1)]),
 )
-def test_every_boundary_connects_the_same_sets(sets, threshold):
+def test_every_boundary_finds_the_same_pairs(sets, threshold):
     sets.sort(key=len)
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b], threshold)]
-    join = join_of(sets, threshold)
-    for join.boundary in range(len(sets) + 1):
+    for boundary in range(len(sets) + 1):
+        join = join_of(sets, threshold)
+        join.boundary = boundary
+        found = sorted(pair for pairs in join.pairs() for pair in zip(*pairs))
+        assert found == [(a, b, len(sets[a] & sets[b])) for a, b in links]
         assert dict(enumerate(join.connect().root)) == smallest_reachable(range(len(sets)), links)
 
 
@@ -58,7 +61,7 @@ def test_the_cheapest_boundary_parts_small_sets_from_large_ones():
     assert join_of(sets, Fraction(3, 4)).boundary == 70
 
 
-@pytest.mark.parametrize(("threshold", "block"), [(0.75, jaccard_join.SHINGLES_PER_BLOCK), (0.75, 3000), (0.5, 3000)])
+@pytest.mark.parametrize(("threshold", "block"), [(0.5, jaccard_join.SHINGLES_PER_BLOCK), (0.75, 3000)])
 def test_chains_crowds_and_templates_equal_brute_force(spark, monkeypatch, threshold, block):
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", block)
     chance, texts = random.Random(1), [words(n, 120 - 4 * n) for n in range(29)]
@@ -69,7 +72,11 @@ def test_chains_crowds_and_templates_equal_brute_force(spark, monkeypatch, thres
         texts.append(edited)
     texts += [words("template", 84) + words(("tail", n), n) for n in range(10, 34)]
     rows = list(zip(chance.sample(range(-400, 400), len(texts)), map(" ".join, texts)))
-    assert_rows(jaccard_components(table(spark, rows), threshold), brute_force(rows, Fraction(threshold)))
+    join = JaccardJoin(table(spark, rows), threshold)
+    assert_rows(join.components(), brute_force(rows, Fraction(threshold)))
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    expected = {doc_id: sum(similar(own, other, threshold) for other in sets.values()) for doc_id, own in sets.items()}
+    assert_rows(join.link_counts(), [(doc_id, with_itself - 1) for doc_id, with_itself in expected.items()])
 
 
 def test_odd_rows_equal_brute_force(spark):
