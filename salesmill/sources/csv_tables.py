@@ -28,7 +28,7 @@ _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def _survey(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
+def _inspect(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
     """The first line of each file that has one, and whether any line anywhere ends inside a quoted field."""
     lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
     lines = lines.withColumn("row", F.monotonically_increasing_id()).where(F.col("value").rlike(r"[^\x00-\x20]"))
@@ -40,7 +40,7 @@ def _survey(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
 
 def _read(spark: SparkSession, path: str, required: Sequence[str], numbered: bool) -> DataFrame:
     files.require(spark, path)
-    headers, has_line_breaks = _survey(spark, path)
+    headers, has_line_breaks = _inspect(spark, path)
     if has_line_breaks:
         records = read_records(spark, path)
         headers = dict(records.where("number = 0").select("file", "record").collect())
