@@ -3,25 +3,34 @@
 import json
 import os
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from salesmill.functions.quoting import quote_name
-from salesmill.llm.common.arrays import byte_slices, flat_bytes, flat_numbers, offsets_of, packed
+from salesmill.llm.common.arrays import (
+    byte_slices,
+    expand_ranges,
+    flat_bytes,
+    flat_numbers,
+    hash_ranges,
+    offsets_of,
+    packed,
+)
 from salesmill.llm.common.tasks import map_batches
 
-CACHED_WORDS = 600_000
-
-_SLICE_BYTES = 2 << 20
-_CALL_BYTES = 1 << 16
-_LONGEST_CACHED_WORD = 32
+_SLICE_BYTES = 1 << 20
+_CALL_BYTES = 1 << 12
 
 _OTHER, _SPACE, _STOP, _LOWER, _UPPER = range(5)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
@@ -36,12 +45,17 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Words that those steps neither change nor split.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 
 @dataclass(frozen=True)
@@ -80,13 +94,55 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts = visible & ((before[:-1] == _SPACE) | ((kinds == _STOP) & (before[:-1] >= _LOWER)))
     places = np.flatnonzero(starts)
     # A capital may combine with a mark after it, so it is only lowered before a plain letter.
+    capitals = places[(kinds[places] == _UPPER) & (kinds.take(places + 1, mode="clip") == _LOWER)]
     lowered = data.copy()
-    lowered[places[(kinds[places] == _UPPER) & (before[places + 1] == _LOWER)]] += ord("a") - ord("A")
+    lowered[capitals] += ord("a") - ord("A")
     lowered = lowered[visible]
     lengths = np.diff(np.flatnonzero(starts[visible]), append=len(lowered))
     return packed(lowered, lengths), np.searchsorted(places, offsets)
 
 
+def _interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+class _WordCache:
+    """The ids of recently seen words, in a table of fixed size where each word has one slot, found by its hash."""
+
+    SLOTS, WORD_BYTES, IDS = 1 << 21, 23, 10
+
+    def __init__(self, dtype: str):
+        self._keys = np.zeros((self.SLOTS, (self.WORD_BYTES + 1) // 8), np.uint64)
+        self._ids, self._n_ids = np.zeros((self.SLOTS, self.IDS), dtype), np.zeros(self.SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, tokenize_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        data, offsets = flat_bytes(words)
+        lengths, keys = np.diff(offsets), np.zeros((len(words), self.WORD_BYTES + 1), np.uint8)
+        slots = (hash_ranges(data, offsets[:-1], lengths) % np.uint64(self.SLOTS)).view(np.int64)
+        fits, kept = lengths <= self.WORD_BYTES, np.minimum(lengths, self.WORD_BYTES)
+        keys[np.arange(self.WORD_BYTES + 1) < kept[:, None]] = data[expand_ranges(offsets[:-1], kept)]
+        keys[:, -1] = kept
+        keys = keys.view(np.uint64)
+        is_known = fits & (self._keys[slots] == keys).all(axis=1)
+
+        n_ids = self._n_ids[slots[is_known]]
+        known = packed(self._ids[slots[is_known]][np.arange(self.IDS) < n_ids[:, None]], n_ids)
+        missed = np.flatnonzero(~is_known)
+        new = tokenize_new(words.take(missed).cast(pa.string()))
+        self._remember(slots[missed], keys[missed], new, fits[missed])
+        return _interleave(is_known, known, new)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.Array, fits: np.ndarray) -> None:
+        short = np.flatnonzero(fits & (flat_numbers(ids, self._ids.dtype)[1] <= self.IDS))
+        slots, firsts = np.unique(slots[short], return_index=True)
+        flat_ids, n_ids = flat_numbers(ids.take(short[firsts]), self._ids.dtype)
+        rows = np.zeros((len(slots), self.IDS), self._ids.dtype)
+        rows[np.arange(self.IDS) < n_ids[:, None]] = flat_ids
+        self._keys[slots], self._ids[slots], self._n_ids[slots] = keys[short[firsts]], rows, n_ids
+
+
 class _Encoder:
     """Gives exactly the tokenizer's ids. If it encodes words independently, it is asked once per distinct word."""
 
@@ -95,50 +151,56 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
-        self._cache: dict[bytes, bytes] = {}
-        self.size = max(self._end_id, *self._tokenizer.get_vocab().values()) + 1
+        known_ids = self._tokenizer.get_vocab()
+        self.size = max(self._end_id, *known_ids.values()) + 1
         self.dtype = "<u2" if self.size <= 1 << 16 else "<u4"
+        self._cache = _WordCache(self.dtype)
         steps = json.loads(vocabulary.definition)
         self._by_word = (
             (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (steps["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORD_SPLIT
+            and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+            and steps["model"].get("end_of_word_suffix") == "</w>"
             and all(self._is_never_cut(token["content"]) for token in steps["added_tokens"])
         )
+        self._model_only = Tokenizer(self._tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model_only.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        self._ends_word = np.zeros(self.size, bool)
+        self._ends_word[[place for token, place in known_ids.items() if token.endswith("</w>")]] = True
 
     @staticmethod
     def _is_never_cut(token: str) -> bool:
         kinds = _BYTE_KINDS[list(token.encode())]
         return kinds[0] == _OTHER and not np.isin(kinds, [_SPACE, _STOP]).any()
 
-    def _tokenize(self, texts: pa.Array) -> list[bytes]:
-        return [
-            np.array(encoding.ids, self.dtype).tobytes()
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        ids = [
+            encoding.ids
             for part in byte_slices(texts, _CALL_BYTES)
             for encoding in self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
         ]
+        return packed(np.fromiter(chain.from_iterable(ids), self.dtype), np.fromiter(map(len, ids), np.int64))
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
-        coded = pc.dictionary_encode(words)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._cache.get, distinct))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        if len(self._cache) + len(unknown) > CACHED_WORDS:
-            self._cache.clear()
-        new_words = coded.dictionary.take(pa.array(unknown, pa.int64())).cast(pa.string())
-        for place, word_ids in zip(unknown, self._tokenize(new_words)):
-            ids[place] = word_ids
-            if len(distinct[place]) <= _LONGEST_CACHED_WORD:
-                self._cache[distinct[place]] = word_ids
-        return pa.array(ids, pa.large_binary()).take(coded.indices)
+        """:meth:`_tokenize`, but plain words go straight to the model, many to a call. Their last ids part them."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        lines = ([" ".join(plain[part].to_numpy(zero_copy_only=False))] for part in byte_slices(plain, _CALL_BYTES))
+        encodings = (self._model_only.encode_batch_fast(line, add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return _interleave(is_plain, packed(ids, lengths), self._tokenize(words.filter(~is_plain)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` back to back, each text's followed by the end id, and how many each text has."""
         if self._by_word:
             words, bounds = _cut_words(texts)
-            ids, lengths = flat_numbers(self._tokenize_words(words), self.dtype)
+            coded = pc.dictionary_encode(words)
+            word_ids = self._cache.ids_of(coded.dictionary, self._tokenize_words).take(coded.indices)
+            ids, lengths = flat_numbers(word_ids, self.dtype)
             offsets = offsets_of(lengths)[bounds]
         else:
-            ids, lengths = flat_numbers(pa.array(self._tokenize(texts.fill_null("")), pa.binary()), self.dtype)
+            ids, lengths = flat_numbers(self._tokenize(texts.fill_null("")), self.dtype)
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
@@ -167,5 +229,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 others = batch[part].drop_columns(["text"])
                 yield others.append_column("n_tokens", pa.array(lengths)).append_column("ids", packed(ids, lengths))
 
-    carried = [f"{quote_name(name)} {kind}" for name, kind in docs.drop("text").dtypes]
-    return map_batches(docs, encode, ", ".join([*carried, "n_tokens bigint", "ids binary"]))
+    # Arrow tasks cannot take every name, so the other columns travel under numbers.
+    others = docs.drop("text").dtypes
+    numbered = docs.select(*(F.col(quote_name(name)).alias(f"_{n}") for n, (name, _) in enumerate(others)), "text")
+    schema = ", ".join([*(f"_{n} {kind}" for n, (_, kind) in enumerate(others)), "n_tokens bigint", "ids binary"])
+    return map_batches(numbered, encode, schema).toDF(*dict(others), "n_tokens", "ids")
