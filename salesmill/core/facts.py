@@ -5,12 +5,11 @@ and the report rows also those without a marketing source, so the three totals d
 """
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.core.lookups import Lookups
+from salesmill.core.lookups import Lookups, details_by
 from salesmill.functions.missing import MISSING_MARKERS, or_unknown
 from salesmill.functions.quoting import quote_texts
 from salesmill.functions.times import weekday_of
@@ -18,12 +17,6 @@ from salesmill.operators.joins import join_lookups
 from salesmill.schemas import FACTS
 
 DAILY_KEYS = ("date", "region", "country", "category")
-# What each lookup adds to a transaction, by the column that it is joined on.
-DETAILS = {
-    "product_id": ("category", "price_list"),
-    "customer_id": ("country", "marketing_source", "signup_ts"),
-    "country": ("region",),
-}
 
 # Written as one test per column, which lets Spark turn the outer joins into inner ones and filter the lookups.
 IS_AGGREGATED = " AND ".join(f"{name} IS NOT NULL" for name in DAILY_KEYS)
@@ -33,25 +26,28 @@ IS_REPORTED = (
 )
 
 
-def _add_details(rows: DataFrame, lookups: Mapping[str, DataFrame], **options) -> DataFrame:
-    present = {key: [name for name in DETAILS[key] if name in lookup.columns] for key, lookup in lookups.items()}
-    narrow = {key: lookup.select(key, *present[key]) for key, lookup in lookups.items()}
-    return join_lookups(rows.drop(*chain(*present.values())), narrow, spread_by="txn_id", **options)
+def _add_details(rows: DataFrame, details: Mapping[str, DataFrame], **options) -> DataFrame:
+    added = (name for lookup in details.values() for name in lookup.columns[1:])
+    return join_lookups(rows.drop(*added), details, spread_by="txn_id", **options)
+
+
+def _add_region(rows: DataFrame, details: DataFrame) -> DataFrame:
+    return _add_details(rows, {"country": details}, match_nulls=True).withColumn("region", or_unknown("region"))
 
 
 def join_products(rows: DataFrame, products: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add category and list price; both are null for an unlisted product."""
-    return _add_details(rows, {"product_id": products}, key_source=key_source)
+    return _add_details(rows, {"product_id": details_by("product_id", products)}, key_source=key_source)
 
 
 def join_customers(rows: DataFrame, customers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add country, marketing source and signup time; all are null for an unlisted customer."""
-    return _add_details(rows, {"customer_id": customers}, key_source=key_source)
+    return _add_details(rows, {"customer_id": details_by("customer_id", customers)}, key_source=key_source)
 
 
 def join_regions(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the region of ``country``, ``Unknown`` without a match. A null country matches the lookup's null country."""
-    return _add_details(rows, {"country": regions}, match_nulls=True).withColumn("region", or_unknown("region"))
+    return _add_region(rows, details_by("country", regions))
 
 
 def enrich(staged: DataFrame, lookups: Lookups, key_source: DataFrame | None = None) -> DataFrame:
@@ -60,9 +56,9 @@ def enrich(staged: DataFrame, lookups: Lookups, key_source: DataFrame | None = N
     No transaction is lost, and repeated lookup keys multiply it. Lookups too large to broadcast need a look at
     which ids are hot; if ``staged`` is not a stored table, pass the raw feed as ``key_source`` to keep that cheap.
     """
-    by_id = {"product_id": lookups.products, "customer_id": lookups.customers}
+    by_id = {key: lookups.details[key] for key in ("product_id", "customer_id")}
     rows = _add_details(staged, by_id, key_source=key_source)
-    return join_regions(rows, lookups.regions) if "country" in rows.columns else rows
+    return _add_region(rows, lookups.details["country"]) if "country" in rows.columns else rows
 
 
 def fact_columns(enriched: DataFrame) -> DataFrame:

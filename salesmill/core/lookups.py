@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,20 @@ from pyspark.sql import functions as F
 from salesmill.functions.missing import LOOKUP_MISSING_MARKERS, nullify_markers, or_unknown
 from salesmill.functions.numbers import parse_number
 from salesmill.functions.times import STANDARD_LAYOUT, month_of, parse_mixed_timestamp
+from salesmill.operators.sizes import fits_broadcast
+from salesmill.session import run_together
+
+# What each lookup adds to a transaction, by the column that it is joined on.
+DETAILS = {
+    "product_id": ("category", "price_list"),
+    "customer_id": ("country", "marketing_source", "signup_ts"),
+    "country": ("region",),
+}
+
+
+def details_by(key: str, lookup: DataFrame) -> DataFrame:
+    """The ``key`` of a lookup and those of its :data:`DETAILS` that it has."""
+    return lookup.select(key, *(name for name in DETAILS[key] if name in lookup.columns))
 
 
 @dataclass(frozen=True)
@@ -19,6 +34,17 @@ class Lookups:
     customers: DataFrame
     regions: DataFrame
 
+    @cached_property
+    def details(self) -> dict[str, DataFrame]:
+        """What is joined of each table, by its key. All three are measured side by side, for every later join."""
+
+        def measured(key: str, lookup: DataFrame) -> DataFrame:
+            fits_broadcast(narrow := details_by(key, lookup))
+            return narrow
+
+        tables = zip(DETAILS, (self.products, self.customers, self.regions))
+        return run_together(self.products.sparkSession, {key: partial(measured, key, table) for key, table in tables})
+
 
 def stage_customers(raw: DataFrame, layouts: Sequence[str] = (STANDARD_LAYOUT,)) -> DataFrame:
     """Fill missing countries with ``Unknown``, parse ``signup_ts`` and add ``signup_month``."""

@@ -102,7 +102,8 @@ def lines_passing(parsed: DataFrame, check: str) -> DataFrame:
 
 def attach_rates(rows: DataFrame, rates: DataFrame, fallback_rate: float = 1.0) -> DataFrame:
     """Add each row's ``rate_to_usd``, and ``rate_assumed`` where its currency is null, unlisted or has no number."""
-    rated = join_lookup(rows, rates.select("currency", "rate_to_usd"), "currency", spread_by="amount")
+    narrow = rates if len(rates.columns) == 2 else rates.select("currency", "rate_to_usd")
+    rated = join_lookup(rows, narrow, "currency", spread_by="amount")
     return rated.withColumns(
         {"rate_assumed": F.isnull("rate_to_usd"), "rate_to_usd": F.coalesce("rate_to_usd", F.lit(fallback_rate))}
     )

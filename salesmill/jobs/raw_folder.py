@@ -11,15 +11,20 @@ from salesmill.core.transactions import CleaningRules
 from salesmill.jobs import layout
 from salesmill.schemas import TRANSACTION_FIELDS
 from salesmill.sources import files
-from salesmill.sources.csv_tables import read_csv, read_csv_in_order
+from salesmill.sources.csv_tables import CsvTable, read_csv
 from salesmill.sources.rates import read_rates_or_default
 
 log = logging.getLogger(__name__)
 
 
+def open_transactions(spark: SparkSession, raw_dir: str) -> CsvTable:
+    """The transaction feed, checked and counted."""
+    return CsvTable(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS)
+
+
 def read_transactions(spark: SparkSession, raw_dir: str, order_column: str | None = None) -> DataFrame:
     """The transaction lines as text, with their order as ``seq``: that of the files, or the named column."""
-    return read_csv_in_order(spark, files.child(raw_dir, layout.RAW_TRANSACTIONS), TRANSACTION_FIELDS, order_column)
+    return open_transactions(spark, raw_dir).rows_in_order(order_column)
 
 
 def read_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def write_staged_transactions(
 ) -> Counts:
     """Replace the staged transactions.
 
-    Counts the lines read, dropped at each step and staged, the nulls in each critical field, and the statuses.
+    Counts the first lines that are dropped at each step or staged, the nulls in each critical field, and the statuses.
     """
     path = files.child(staging_dir, layout.STAGED_TRANSACTIONS)
     # Parsing makes unreadable fields null too, so the missing ones are flagged before it.
@@ -61,10 +61,7 @@ def write_staged_transactions(
     def write(rows: DataFrame) -> None:
         write_parquet(extras.restore(valid_lines(rows).drop(*null_flags)), path)
 
-    actions = {"counts": lambda: count_during(lines, conditions, write), "n_read": raw.count}
-    counts, n_read = run_together(raw.sparkSession, actions).values()
-    n_first = counts["transactions_staged"] + sum(counts[defect] for defect in DEFECTS)
-    counts = {"transactions_read": n_read, "duplicate": n_read - n_first, **counts}
+    counts = count_during(lines, conditions, write)
     log.info("Staged transactions: %s", counts)
     if counts["bad_timestamp"] > counts["transactions_staged"]:
         log.warning("Most sale times do not have the layout %s", " or ".join(rules.timestamp_layouts))
@@ -154,7 +151,7 @@ def run_stage(spark: SparkSession, raw_dir: str, staging_dir: str, rules: Cleani
             Missing exchange rates are replaced by the default rates.
     """
     readers = {
-        "transactions": lambda: raw_folder.read_transactions(spark, raw_dir, rules.order_column),
+        "transactions": lambda: raw_folder.open_transactions(spark, raw_dir),
         "customers": lambda: raw_folder.read_customers(spark, raw_dir),
         "products": lambda: raw_folder.read_products(spark, raw_dir),
         "rates": lambda: raw_folder.read_rates(spark, raw_dir),
@@ -162,6 +159,9 @@ def run_stage(spark: SparkSession, raw_dir: str, staging_dir: str, rules: Cleani
     required = (layout.RAW_TRANSACTIONS, layout.RAW_CUSTOMERS, layout.RAW_PRODUCTS)
     files.require(spark, *(files.child(raw_dir, name) for name in required))
     with scratch_scope():
-        counts = write_staging(**run_together(spark, readers), staging_dir=staging_dir, rules=rules)
+        feed, *lookups = run_together(spark, readers).values()
+        counts = write_staging(feed.rows_in_order(rules.order_column), *lookups, staging_dir, rules)
         write_profile(spark, staging_dir)
-    return counts
+    n_duplicates = feed.n_rows - counts["transactions_staged"] - sum(counts[defect] for defect in DEFECTS)
+    log.info("Read %d transaction lines, %d of them duplicates", feed.n_rows, n_duplicates)
+    return {"transactions_read": feed.n_rows, "duplicate": n_duplicates, **counts}

@@ -1,5 +1,7 @@
 """How large a table is."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmill.functions.quoting import quote_name
@@ -7,6 +9,9 @@ from salesmill.functions.quoting import quote_name
 _SIZE_UNITS = "kmgtp"
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
+# A DataFrame keeps the files it was opened with, so one that is joined again and again is measured once.
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:
     """A setting such as ``10MB``, ``100k`` or ``-1`` as a number of bytes."""
@@ -34,7 +39,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     Only a table whose files are that small is measured, so the check never reads more than the threshold.
     """
     threshold = _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(table) <= threshold and _row_bytes(table) <= threshold
+    if table not in _measured and estimated_bytes(table) <= threshold:
+        _measured[table] = _row_bytes(table)
+    return table in _measured and _measured[table] <= threshold
 
 
 def useful_partitions(table: DataFrame) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmill.analytics.quality import defect_counts
 from salesmill.core import facts
-from salesmill.core.lookups import spell_out_north_america
+from salesmill.core.lookups import DETAILS, spell_out_north_america
 from salesmill.core.transactions import attach_rates, lines_passing
 from salesmill.functions import numbers, status, times
 from salesmill.functions.missing import LOOKUP_MISSING_MARKERS, nullify_markers
@@ -242,7 +242,7 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the category and list price of each matching product row."""
     feeds = Feeds(spark, data_dir)
     joined = facts.join_products(feeds.cleaned, feeds.products, key_source=feeds.raw)
-    return joined.select("seq", "product_id", *facts.DETAILS["product_id"])
+    return joined.select("seq", "product_id", *DETAILS["product_id"])
 
 
 JOIN_PRODUCTS_SQL = f"""
@@ -255,7 +255,7 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the country, source and signup time of each matching customer row."""
     feeds = Feeds(spark, data_dir)
     joined = facts.join_customers(feeds.cleaned, feeds.customers, key_source=feeds.raw)
-    return joined.select("seq", "customer_id", *facts.DETAILS["customer_id"])
+    return joined.select("seq", "customer_id", *DETAILS["customer_id"])
 
 
 JOIN_CUSTOMERS_SQL = f"""

@@ -6,7 +6,7 @@ from salesmill.core import facts
 from salesmill.core.transactions import MIXED_FORMAT_RULES, stage_transactions
 from salesmill.jobs import layout
 from salesmill.jobs.publish import publish_facts, publish_table, read_published
-from salesmill.jobs.transform import read_model_table, store_model_table, transform
+from salesmill.jobs.transform import store_model_table
 from salesmill.plans import fragments as sql
 from salesmill.plans.feeds import Feeds
 from salesmill.plans.staging import (
@@ -16,6 +16,7 @@ from salesmill.plans.staging import (
     STAGE_PRODUCTS_SQL,
     staging_sql,
 )
+from salesmill.sources.files import child
 from salesmill.sources.scratch import scratch_folder
 
 
@@ -39,16 +40,16 @@ def daily_aggregate_sql(fact_rows: str) -> str:
     """
 
 
-def _build_model_table(feeds: Feeds, name: str) -> DataFrame:
-    """Store one table of the transform phase straight from the raw feeds, log its row count and return it."""
-    staging_dir = scratch_folder(feeds.spark, "staging")
-    store_model_table(name, transform(feeds.extracted, key_source=feeds.raw)[name], staging_dir)
-    return read_model_table(feeds.spark, staging_dir, name)
+def _stored_model_table(name: str, table: DataFrame) -> DataFrame:
+    """Store one table of the transform phase, log its row count and return it."""
+    staging_dir = scratch_folder(table.sparkSession, "staging")
+    store_model_table(name, table, staging_dir)
+    return table.sparkSession.read.schema(table.schema).parquet(child(staging_dir, layout.MODEL, name))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction joined with its product, customer and region."""
-    return _build_model_table(Feeds(spark, data_dir), layout.FACTS)
+    return _stored_model_table(layout.FACTS, Feeds(spark, data_dir).facts)
 
 
 FACT_TRANSACTIONS_SQL = facts_sql()
@@ -56,7 +57,7 @@ FACT_TRANSACTIONS_SQL = facts_sql()
 
 def agg_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and USD revenue per day, region, country and category, from the raw feeds."""
-    return _build_model_table(Feeds(spark, data_dir), layout.AGG_DAILY)
+    return _stored_model_table(layout.AGG_DAILY, Feeds(spark, data_dir).agg_daily)
 
 
 AGG_DAILY_SQL = daily_aggregate_sql(FACT_TRANSACTIONS_SQL)

@@ -128,19 +128,10 @@ class Feeds:
         """The staged transactions."""
         return convert_to_usd(self.cleaned, self.rates)
 
-    @cached_property
-    def extracted(self) -> dict[str, DataFrame]:
-        """The four inputs of the transform phase, named as the extract phase names them."""
-        return {
-            "transactions": self.staged,
-            "customers": self.customers,
-            "products": self.products,
-            "country_region": self.regions,
-        }
-
     @cached_property
     def facts(self) -> DataFrame:
-        """The fact table."""
+        """The fact table. Its lookups are opened and measured while the staging of the transactions is planned."""
+        run_together(self.spark, {"staged": lambda: self.staged, "lookups": lambda: self.lookups.details})
         return build_facts(self.staged, self.lookups, key_source=self.raw)
 
     @cached_property

@@ -47,10 +47,10 @@ def _follow_quotes(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines.withColumns(readings).select(*_SPLIT, "row", "line", *readings))
 
 
-def _settle_splits(lines: DataFrame) -> DataFrame:
+def _settle_splits(lines: DataFrame) -> tuple[DataFrame, int]:
     """Per split: whether it starts ``inside`` quotes, its file's ``earlier`` records, and the rows of earlier files.
 
-    This is one row per split, of which Spark already keeps a list to plan the scan.
+    This is one row per split, of which Spark already keeps a list to plan the scan. Also gives the rows of all files.
     """
     ends = lines.groupBy(_SPLIT).agg(F.max(F.struct("row", "outside", "within")).alias("last")).collect()
     states, base = [], 0
@@ -61,17 +61,20 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
             reading = split.last.within if inside else split.last.outside
             inside, earlier = reading.after, earlier + reading.begun
         base += max(earlier - 1, 0)
-    return F.broadcast(literal_table(lines.sparkSession, states, _SPLIT_STATES))
+    return F.broadcast(literal_table(lines.sparkSession, states, _SPLIT_STATES)), base
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """Every ``record`` as text, with its ``file``, its ``number`` there (0 for the header) and ``seq`` in all files.
 
+    Also gives the number of records below the headers.
+
     Raises:
         ValueError: if a quote is left open, and so would swallow the records after it.
     """
     lines = _follow_quotes(spark, path)
-    lines = lines.join(_settle_splits(lines), _SPLIT).withColumn("reading", F.expr("if(inside, `within`, outside)"))
+    splits, n_rows = _settle_splits(lines)
+    lines = lines.join(splits, _SPLIT).withColumn("reading", F.expr("if(inside, `within`, outside)"))
     lines = lines.selectExpr(*_SPLIT, "earlier + reading.begun - 1 AS number", "base", "row", "line", "reading.*")
     record_key = ["file", "number", "base"]
 
@@ -84,4 +87,4 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     whole = lines.where(r"NOT (before OR after) AND line RLIKE '[^\\x00-\\x20]'").select(*record_key, "line")
     rejoined = continued.agg(F.expr("array_join(sort_array(collect_list(struct(split_start, row, line))).line, '')"))
     record = F.regexp_replace("line", r"\r?\n?\z", "").alias("record")
-    return whole.union(rejoined).select("file", "number", (F.col("base") + F.col("number")).alias("seq"), record)
+    return whole.union(rejoined).select("file", "number", F.expr("base + number AS seq"), record), n_rows

@@ -8,9 +8,10 @@ import io
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.csv_text import ends_in_open_field
@@ -28,77 +29,98 @@ _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def _inspect(spark: SparkSession, path: str) -> tuple[dict[str, str], bool]:
-    """The first line of each file that has one, and whether any line anywhere ends inside a quoted field."""
-    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+def _inspect(spark: SparkSession, path: str) -> list[Row]:
+    """Per ``file`` that has any: its ``first_line``, ``n_lines``, and whether any has ``open_ends`` in quotes."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "_metadata.file_block_start", "value")
     lines = lines.withColumn("row", F.monotonically_increasing_id()).where(F.col("value").rlike(r"[^\x00-\x20]"))
-    first_line = F.min(F.struct("file_block_start", "row", "value"))["value"]
     # With a set among the aggregates Spark hashes the few groups, where it would otherwise sort all lines.
-    found = lines.groupBy("file_path").agg(first_line, F.collect_set(ends_in_open_field(F.col("value")))).collect()
-    return {file: header for file, header, _ in found}, any(True in open_ends for _, _, open_ends in found)
-
-
-def _read(spark: SparkSession, path: str, required: Sequence[str], numbered: bool) -> DataFrame:
-    files.require(spark, path)
-    headers, has_line_breaks = _inspect(spark, path)
-    if has_line_breaks:
-        records = read_records(spark, path)
-        headers = dict(records.where("number = 0").select("file", "record").collect())
-
-    layouts = defaultdict(list)
-    for file, header in sorted(headers.items()):
-        layouts[tuple(distinct_names(next(csv.reader(io.StringIO(header, newline="")))))].append(file)
-    for names, same in layouts.items() or [((), [path])]:
-        if absent := [name for name in required if name not in names]:
-            raise ValueError(f"{same[0]} lacks the columns {', '.join(absent)}")
-    if not layouts:
-        raise ValueError(f"{path} has no header")
-    # Columns go by number until the end, so that no name in a header can clash with a working column.
-    columns = list(dict.fromkeys(name for names in layouts for name in names))
-
-    def parse(names: Sequence[str], same: Sequence[str]) -> DataFrame:
-        schema = ", ".join(f"c{columns.index(name)} string" for name in names)
-        if has_line_breaks:
-            own = records.where((F.col("number") > 0) & F.col("file").isin(same))
-            return own.select(F.from_csv("record", schema, _DIALECT).alias("fields"), "seq").select("fields.*", "seq")
-        paths = path if len(layouts) == 1 else [files.without_wildcards(unquote(file)) for file in same]
-        scan = spark.read.options(**_DIALECT).schema(schema).csv(paths)
-        return scan.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
-
-    parts = (parse(names, same) for names, same in layouts.items())
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    if numbered and not has_line_breaks:
-        rows = number_blocks(rows, "split", "seq")
-    added = ["seq"] if numbered else []
-    rows = rows.select(*(f"c{place}" for place in range(len(columns))), *added)
-    return rows.toDF(*distinct_names(columns, added), *added)
+    summaries = lines.groupBy("file").agg(
+        F.min(F.struct("file_block_start", "row", "value"))["value"].alias("first_line"),
+        F.count("*").alias("n_lines"),
+        F.collect_set(ends_in_open_field(F.col("value"))).alias("open_ends"),
+    )
+    return summaries.collect()
 
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Every column of any file as text under its header name, null in the rows of a file that lacks it.
-
-    Otherwise only an empty field is null; ``NA`` and the like stay text. A quote inside an unquoted field is text too.
+class CsvTable:
+    """The CSV file or folder at ``path``, after one look at its headers, line breaks and number of rows, ``n_rows``.
 
     Raises:
         FileNotFoundError: if nothing lies at ``path``.
         ValueError: if a header lacks one of ``required``, or a quote is never closed.
     """
-    return _read(spark, path, required, numbered=False)
+
+    def __init__(self, spark: SparkSession, path: str, required: Sequence[str] = ()):
+        files.require(spark, path)
+        self._spark, self._path, self._records = spark, path, None
+        found = _inspect(spark, path)
+        if any(True in file.open_ends for file in found):
+            self._records, self.n_rows = read_records(spark, path)
+            headers = dict(self._records.where("number = 0").select("file", "record").collect())
+        else:
+            self.n_rows = sum(file.n_lines - 1 for file in found)
+            headers = {file.file: file.first_line for file in found}
+
+        self._layouts = defaultdict(list)
+        for file, header in sorted(headers.items()):
+            names = tuple(distinct_names(next(csv.reader(io.StringIO(header, newline="")))))
+            if absent := [name for name in required if name not in names]:
+                raise ValueError(f"{file} lacks the columns {', '.join(absent)}")
+            self._layouts[names].append(file)
+        if not headers:
+            raise ValueError(f"{path} has no header")
+        self._columns = list(dict.fromkeys(name for names in self._layouts for name in names))
+
+    def _parse(self, names: Sequence[str], same_files: Sequence[str]) -> DataFrame:
+        # Columns go by number until the end, so that no name in a header can clash with a working column.
+        schema = ", ".join(f"c{self._columns.index(name)} string" for name in names)
+        if self._records:
+            own = self._records.where((F.col("number") > 0) & F.col("file").isin(same_files))
+            return own.select(F.from_csv("record", schema, _DIALECT).alias("fields"), "seq").select("fields.*", "seq")
+        paths = self._path if len(self._layouts) == 1 else [files.without_wildcards(unquote(x)) for x in same_files]
+        scan = self._spark.read.options(**_DIALECT).schema(schema).csv(paths)
+        return scan.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
+
+    def _read(self, *added: str) -> DataFrame:
+        parts = starmap(self._parse, self._layouts.items())
+        rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        if added and not self._records:
+            rows = number_blocks(rows, "split", "seq")
+        rows = rows.select(*(f"c{place}" for place in range(len(self._columns))), *added)
+        return rows.toDF(*distinct_names(self._columns, added), *added)
+
+    def rows(self) -> DataFrame:
+        """Every column of any file as text under its header name, null in the rows of a file that lacks it.
+
+        Otherwise only an empty field is null; ``NA`` and the like stay text, as does a quote in an unquoted field.
+        """
+        return self._read()
+
+    def rows_in_order(self, order_column: str | None = None) -> DataFrame:
+        """:meth:`rows` with a numeric ``seq``: each row's place by file name and line, or the named ``order_column``.
+
+        Any other input column of that name is kept as ``seq (2)``.
+        """
+        if order_column is None:
+            return self._read("seq")
+        if lacking := [same[0] for names, same in self._layouts.items() if order_column not in names]:
+            raise ValueError(f"{lacking[0]} lacks the order column {order_column}")
+        rows = self.rows()
+        others = [name for name in rows.columns if name != order_column]
+        ordered = rows.select(F.col(quote_name(order_column)).cast("bigint"), *map(quote_name, others))
+        return ordered.toDF("seq", *distinct_names(others, ["seq"]))
+
+
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """The :meth:`CsvTable.rows` at ``path``."""
+    return CsvTable(spark, path, required).rows()
 
 
 def read_csv_in_order(
     spark: SparkSession, path: str, required: Sequence[str] = (), order_column: str | None = None
 ) -> DataFrame:
-    """:func:`read_csv` with a numeric ``seq``: each row's place by file name and line, or the named ``order_column``.
-
-    Any other input column of that name is kept as ``seq (2)``.
-    """
-    if order_column is None:
-        return _read(spark, path, required, numbered=True)
-    rows = read_csv(spark, path, [*required, order_column])
-    others = [name for name in rows.columns if name != order_column]
-    ordered = rows.select(F.col(quote_name(order_column)).cast("bigint"), *map(quote_name, others))
-    return ordered.toDF("seq", *distinct_names(others, ["seq"]))
+    """The :meth:`CsvTable.rows_in_order` at ``path``."""
+    return CsvTable(spark, path, required).rows_in_order(order_column)
 
 
 def _restore_type(name: str, data_type: str) -> Column:
