@@ -58,7 +58,7 @@ def exact_quantiles(frequencies: DataFrame, probabilities: Probabilities) -> Dat
 
     def interpolate(position: str) -> Column:
         lower, upper = (f"min(value) FILTER (WHERE _n_up_to > {end}{position})" for end in ("floor", "ceil"))
-        part, gap = f"max({position} % 1)", f"({upper} - {lower})"
+        part, gap = f"(max{position} % 1)", f"({upper} - {lower})"
         return F.expr(f"if({part} < 0.5, {lower} + {gap} * {part}, {upper} - {gap} * (1 - {part}))")
 
     return ranked.groupBy(*by).agg(*(interpolate(position).alias(name) for name, position in positions.items()))

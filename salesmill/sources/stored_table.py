@@ -105,8 +105,9 @@ class StoredTable:
         saved_rows = files.child(saved.path, "table")
         rewrite.rows.select(*self.schema).write.partitionBy(*self.partition_by).parquet(saved_rows)
         folders = tuple(f"{self.partition_by[0]}={value}/" for value in rewrite.partitions)
-        old = [name for name in files.data_files(self.spark, self.path) if name.startswith(folders)]
-        old += files.relative_paths(self.spark, self.path, rewrite.files)
+        old = files.relative_paths(self.spark, self.path, rewrite.files)
+        if folders:
+            old += [name for name in files.data_files(self.spark, self.path) if name.startswith(folders)]
         note = {"change": change, "saved": saved_rows, "new": files.data_files(self.spark, saved_rows), "old": old}
         files.write_note(self.spark, self._note, note)
         self.finish_pending()
