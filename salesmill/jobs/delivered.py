@@ -77,7 +77,7 @@ def extra_values(staged: DataFrame, delivered: DeliveredFiles, extras: Sequence[
     def cell(header: str | None, stored_type: str, value: Column) -> Column:
         fields = {"column_name": F.lit(header).cast("string"), "stored_type": F.lit(stored_type)}
         fields |= {name: F.lit(None).cast(kind) for kind, name in _VALUE_COLUMNS.items()}
-        fields[_VALUE_COLUMNS[stored_type]] = value
+        fields[_VALUE_COLUMNS[stored_type]] = value.cast(stored_type)
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     cells = [cell(extra.header, stored_types[extra.name], F.col(quote_name(extra.name))) for extra in extras]
