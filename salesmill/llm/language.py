@@ -120,7 +120,11 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """The distinct texts with the smallest hashes in each language, with their ``position``. No other is shuffled."""
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
-    chosen = store(top_k_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language))
+    draws = store(usable.select("lang", "draw").distinct())
+    # Hashes are uniform, so a hash tells its rank closely enough to rule out nearly all texts before any are sorted.
+    likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = draws.join(F.broadcast(draws.groupBy("lang").count()), "lang").where(likely_rank <= 2 * per_language + 50)
+    chosen = store(top_k_per_group(likely.drop("count"), ["lang"], ["draw"], per_language))
     return store(usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "position"]))
 
 
