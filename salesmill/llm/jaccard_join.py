@@ -34,7 +34,7 @@ from salesmill.llm.common.tiles import PASSIVE, link_groups, map_tiles, pair_blo
 from salesmill.llm.size_aware import SizeAwareJoin, prefix_lengths
 from salesmill.operators.joins import join_lookup
 
-SHINGLES_PER_BLOCK = 1 << 18
+SHINGLES_PER_BLOCK = 1 << 16
 
 _SET_OVERHEAD = 256
 _SETS = "doc_id bigint, n_shingles bigint, shared binary, routes array<bigint>"

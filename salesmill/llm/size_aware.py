@@ -16,6 +16,8 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 _SUBSET_COST = 40
 _SCAN_COST = 4000
 _ELEMENTS_PER_STEP = 1 << 20
+# An inverted list of more than one set in this many, and of more than this many, is kept as a bit per set.
+_BITMAP_SHARE = 16
 
 
 def prefix_lengths(sizes: np.ndarray, n_listed: np.ndarray, threshold: Fraction, overlap: int = 1) -> np.ndarray:
@@ -45,12 +47,19 @@ class SizeAwareJoin:
         self._list_starts, self._n_earlier = np.empty((2, len(elements)), np.int64)
         self._list_starts[by_element] = np.repeat(starts, lengths)
         self._n_earlier[by_element] = expand_ranges(0, lengths)
+
+        is_long = lengths > max(_BITMAP_SHARE, len(sizes) / _BITMAP_SHARE)
+        in_long_list, held = np.repeat(is_long, lengths), np.zeros((len(sizes), -(-is_long.sum() // 64) * 64), bool)
+        held[self._lists[in_long_list], owners_of(lengths[is_long])] = True
+        self._bitmaps, self._n_to_read = np.packbits(held, axis=1).view(np.uint64), self._n_earlier.copy()
+        self._n_to_read[by_element[in_long_list]] = 0
         self._prefixes = prefix_lengths(sizes, n_listed, threshold, overlap=2)
         self.boundary = self._cheapest_boundary()
 
     def _cheapest_boundary(self) -> int:
         reads = offsets_of(self._n_earlier)
-        as_large = _SCAN_COST + np.diff(reads[self._offsets])
+        bitmap_reads = np.arange(len(self._sizes)) * self._bitmaps.shape[1]
+        as_large = _SCAN_COST + np.diff(offsets_of(self._n_to_read)[self._offsets]) + bitmap_reads
         # Were elements independent, a subset's list would have the product of its elements' shares of the sets.
         prefix_reads = reads[self._offsets[:-1] + self._prefixes] - reads[self._offsets[:-1]]
         as_small = _SUBSET_COST * self._prefixes**2 / 2 + prefix_reads.astype(float) ** 2 / (2 * len(self._sizes))
@@ -95,8 +104,9 @@ class SizeAwareJoin:
         """The pairs of each large set with the smaller sets that are similar to it."""
         for large in range(self.boundary, len(self._sizes)):
             own = slice(self._offsets[large], self._offsets[large + 1])
-            met = self._lists[expand_ranges(self._list_starts[own], self._n_earlier[own])]
-            overlaps = np.bincount(met, minlength=large)
+            met = self._lists[expand_ranges(self._list_starts[own], self._n_to_read[own])]
+            overlaps = np.bitwise_count(self._bitmaps[:large] & self._bitmaps[large]).sum(axis=1, dtype=np.int64)
+            overlaps += np.bincount(met, minlength=large)
             partners = np.flatnonzero(self._similar(large, slice(large), overlaps))
             yield partners, np.full(len(partners), large), overlaps[partners]
 
