@@ -23,6 +23,7 @@ from salesmill.llm.common.tasks import Batches, map_batches
 from salesmill.llm.common.tiles import link_groups
 from salesmill.llm.simhash import ALL_BITS, normalise, pigeonhole_masks, simhashes, within_edits
 from salesmill.operators.joins import join_lookup
+from salesmill.operators.sketches import possible_matches
 
 SIGNATURES_PER_BLOCK = 1 << 16
 LINE_BYTES_PER_BLOCK = 1 << 20
@@ -97,8 +98,9 @@ def _verify_lines(members: pa.Table, max_distance: int, min_similarity: float) -
 
 
 def _fetch_lines(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each of ``forms`` with the ``line`` at its ``first`` place, and an ``id``."""
+    """Each of ``forms`` with the ``line`` at its ``first`` place, and an ``id``. Few other texts are shuffled."""
     wanted = forms.groupBy(*(f"first.{name}" for name in DOCUMENT_KEY))
+    texts = possible_matches(texts, forms.select("first.doc_id"), "doc_id")
     found = texts.join(wanted.agg(F.collect_list(F.struct(*forms.columns)).alias("forms")), DOCUMENT_KEY)
     # Binding the split as a lambda's argument makes Spark split a document once instead of once per line.
     picked = r"transform(array(split(text, '\n')), lines -> transform(forms.first.line_no, no -> lines[no]))[0]"
@@ -118,7 +120,7 @@ def find_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity:
 
     near = signatures.join(_neighbourhoods(signatures.select("id"), max_distance), "id", "left")
     near = near.where("component IS NOT NULL OR count > 1").selectExpr("id signature", "coalesce(component, id) group")
-    suspects = _fetch_lines(texts, forms.select("form", "first", "form.signature").join(near, "signature"))
+    suspects = _fetch_lines(texts, store(forms.select("form", "first", "form.signature").join(near, "signature")))
     weight = F.octet_length("line") + _LINE_OVERHEAD_BYTES
     members = suspects.select("group", "id", "signature", "line", weight.alias("weight"), F.lit(0).alias("kind"))
     verify = partial(_verify_lines, max_distance=max_distance, min_similarity=min_similarity)
