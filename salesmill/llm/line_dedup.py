@@ -26,7 +26,7 @@ from salesmill.operators.joins import join_lookup
 from salesmill.operators.sketches import possible_matches
 
 SIGNATURES_PER_BLOCK = 1 << 16
-LINE_BYTES_PER_BLOCK = 1 << 20
+LINE_BYTES_PER_BLOCK = 1 << 17
 
 _LINE_OVERHEAD_BYTES = 512
 _PLACE = [*DOCUMENT_KEY, "line_no"]
