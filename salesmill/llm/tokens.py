@@ -27,7 +27,7 @@ from salesmill.llm.common.arrays import (
     offsets_of,
     packed,
 )
-from salesmill.llm.common.tasks import map_batches
+from salesmill.llm.common.tasks import Batches, map_batches
 
 _SLICE_BYTES = 1 << 20
 _CALL_BYTES = 1 << 12
@@ -221,7 +221,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     docs = docs.drop("n_tokens", "ids")
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches):
+    def encode(batches: Batches) -> Batches:
         encoder = _encoder(shipped.value)
         for batch in batches:
             for part in byte_slices(batch["text"], _SLICE_BYTES):
