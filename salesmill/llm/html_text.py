@@ -3,10 +3,13 @@
 Each paragraph earns points for its length and its commas and passes them up to its ancestors, fewer the further up.
 An element's points are discounted by the share of its text that is links. The best element is kept, along with those
 siblings that score well or read like prose, but without any lists of links inside them.
+
+*Furniture*, such as menus, adverts and reader comments, is told by its tag, its name or its heading and earns nothing.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -22,10 +25,10 @@ _PROSE_GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul
 _CONTAINERS = frozenset("article aside body center details dialog div fieldset footer form header hgroup hr".split())
 _BLOCKS = _TEXT_BLOCKS | _PROSE_GROUPS | _CONTAINERS | frozenset("main menu nav section td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NOT_CONTENT = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
+_NOT_TEXT = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_NEVER_ARTICLE = _NOT_TEXT | frozenset("aside button dialog footer menu nav".split())
 # Elements whose end tag may be left out, by the start tag that then ends them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys([*_HEADINGS, "p"], _HEADINGS)
@@ -37,11 +40,17 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
+# Furniture that holds article elements of its own.
+_OTHER_STORIES_WORDS = frozenset("comment comments disqus related replies reply".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _STATE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?comments( \(\d+\))?|\d+ (comment|responses?|reply|replies)|leave a (comment|reply)", re.IGNORECASE
+)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 _ARTICLE_BONUS = 20
@@ -53,11 +62,19 @@ _MENU_LINK_DENSITY = 0.8
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element, with the counts of all text below it. That text is a range of the page's blocks."""
+    """An element, with the counts of all text below it. That text is a range of the page's blocks.
+
+    Attributes:
+        number: which start tag of the page opened it.
+        may_wrap: the tags that would, if found inside, show this to be the article's wrapper, whatever it is named.
+    """
 
     tag: str
     parent: "_Element | None"
     first_block: int
+    number: int = 0
+    may_wrap: frozenset[str] = frozenset({"article", "h1"})
+    is_hidden: bool = False
     is_furniture: bool = False
     is_article: bool = False
     in_article: bool = False
@@ -79,63 +96,108 @@ class _Element:
         return self.points * (1 - self.link_density)
 
 
+def _name_words(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The words that an element is named by. The id of a heading only repeats its text, so it does not count."""
+    names = filter(None, (attrs.get("class"), attrs.get("role"), tag not in _HEADINGS and attrs.get("id")))
+    return {word.lower() for name in names for word in _ATTRIBUTE_WORD.findall(_STATE_CLASS.sub("", name))}
+
+
+def _opens_comments(heading: _Element, text: str) -> bool:
+    """Whether a heading such as "3 comments" comes first in a section of its own, below other text."""
+    section = heading.parent
+    comes_first = section.tag in ("div", "section") and section.first_block == heading.first_block > 0
+    return comes_first and heading.tag != "h1" and not section.is_article and bool(_COMMENTS_HEADING.fullmatch(text))
+
+
 class _PageReader(HTMLParser):
-    """Splits a page into its ``blocks`` of text and scores its block ``elements``, listed children first."""
+    """Splits a page into its ``blocks`` of text and scores its block ``elements``, listed children first.
+
+    The elements whose numbers are in ``wrappers`` are not taken for furniture.
+
+    Attributes:
+        headings: the tag of each block that is a heading, by its place.
+        article_signs: the headlines and article elements that may be those of the page's own article.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int] = ()):
         super().__init__()
         self.blocks: list[str] = []
         self.elements: list[_Element] = []
+        self.headings: dict[int, str] = {}
+        self.article_signs: list[_Element] = []
+        self._wrappers, self._n_tags = wrappers, 0
         self._open = [_Element("", None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars = 0
         self._hidden_inline: list[str] = []
+        # An inline element that is never closed ends with the block element that holds it.
+        self._link_holder: _Element | None = None
+        self._hidden_holder: _Element | None = None
+
+    def _describe(self, tag: str, attrs: dict[str, str | None]) -> _Element:
+        parent, words = self._open[-1], _name_words(tag, attrs)
+        element = _Element(tag, parent, len(self.blocks), self._n_tags)
+        element.is_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
+        element.in_article = parent.in_article or tag == "article"
+        if tag in ("html", "body"):
+            return element
+        hides_itself = tag in _NOT_TEXT or "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
+        element.is_hidden = parent.is_hidden or bool(hides_itself)
+        if tag == "main" and not element.is_hidden:
+            return element
 
-    def _describe(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
-        parent, words, hidden = self._open[-1], set(), False
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                words.update(map(str.lower, _ATTRIBUTE_WORD.findall(_STATE_CLASS.sub("", value))))
-            hidden |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
-        named_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
         # The header of an article holds its headline; any other belongs to the site.
-        site_header = (tag == "header" or "header" in words) and not parent.in_article
-        furniture = hidden or site_header or tag in _NOT_CONTENT or not words.isdisjoint(_FURNITURE_WORDS)
-        furniture = (parent.is_furniture or furniture) and tag not in ("html", "body", "main")
-        return _Element(tag, parent, len(self.blocks), furniture, named_article, parent.in_article or tag == "article")
+        of_article = parent.in_article or parent.tag == "main" or words & _STORY_WORDS
+        if element.is_hidden or tag in _NEVER_ARTICLE or (tag == "header" or "header" in words) and not of_article:
+            element.is_furniture, element.may_wrap = True, frozenset()
+            return element
+        suspect = tag == "form" or attrs.get("aria-hidden") == "true" or bool(words & _FURNITURE_WORDS)
+        element.is_furniture = parent.is_furniture or suspect and element.number not in self._wrappers
+        element.may_wrap = parent.may_wrap - {"article"} if words & _OTHER_STORIES_WORDS else parent.may_wrap
+        return element
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._n_tags += 1
         if tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_element()
         if tag in _VOID:
             self._pieces.append(" " if tag == "br" else "")
-        elif tag in _BLOCKS or tag in _NOT_CONTENT:
-            self._open.append(self._describe(tag, attrs))
+        elif tag in _BLOCKS or tag in _NEVER_ARTICLE:
+            self._open.append(element := self._describe(tag, dict(attrs)))
             self._open_tags[tag] += 1
-        elif tag in self._hidden_inline[:1] or not self._hidden_inline and self._describe(tag, attrs).is_furniture:
-            self._hidden_inline.append(tag)
-        elif tag == "a":
-            self._in_link = True
+            if tag in element.may_wrap:
+                self.article_signs.append(element)
+        else:
+            self._start_inline(tag, dict(attrs))
+
+    def _start_inline(self, tag: str, attrs: dict[str, str | None]) -> None:
+        if self._hidden_inline:
+            if tag == self._hidden_inline[0]:
+                self._hidden_inline.append(tag)
+        # In a listing, a class such as "comment" only colours the code.
+        elif attrs and not self._open_tags["pre"] and self._describe(tag, attrs).is_furniture:
+            self._hidden_inline, self._hidden_holder = [tag], self._open[-1]
+        elif tag == "a" and ("href" in attrs or attrs.keys().isdisjoint({"id", "name"})):
+            self._link_holder = self._open[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
             if tag in _BLOCKS:
                 self._end_block()
-            self._hidden_inline.clear()
             while self._close_element().tag != tag:
                 pass
         elif tag in self._hidden_inline[:1]:
             self._hidden_inline.pop()
         elif tag == "a":
-            self._in_link = False
+            self._link_holder = None
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_furniture and not self._hidden_inline:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+            self._link_chars += len(data.strip()) if self._link_holder else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
@@ -148,6 +210,11 @@ class _PageReader(HTMLParser):
         if not text:
             return
         holder = self._open[-1]
+        if holder.tag in _HEADINGS:
+            if _opens_comments(holder, text):
+                holder.parent.is_furniture, holder.parent.may_wrap = True, frozenset()
+                return
+            self.headings[len(self.blocks)] = holder.tag
         self._open.append(_Element("#text", holder, len(self.blocks), chars=len(text)))
         self._open[-1].link_chars = min(link_chars, len(text))
         self.blocks.append(text)
@@ -164,6 +231,10 @@ class _PageReader(HTMLParser):
         element = self._open.pop()
         element.end_block = len(self.blocks)
         self._open_tags[element.tag] -= element.tag != "#text"
+        if element is self._link_holder:
+            self._link_holder = None
+        if element is self._hidden_holder:
+            self._hidden_inline.clear()
         if element.parent:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
@@ -193,34 +264,60 @@ def _best_container(elements: list[_Element]) -> _Element:
     return best
 
 
-def _belongs_with(best: _Element, sibling: _Element, blocks: list[str]) -> bool:
+def _belongs_with(best: _Element, sibling: _Element, page: _PageReader) -> bool:
     if sibling.link_density > _MAX_PROSE_LINK_DENSITY:
         return False
     if sibling.tag in _HEADINGS:
         return sibling.first_block < best.first_block
+    lacks_headline = best.first_block not in page.headings
+    if lacks_headline and page.headings.get(sibling.first_block) == "h1" and sibling.end_block == best.first_block:
+        return True
     if best.tag in ("article", "main") and sibling.tag != best.tag:
         return False
     if sibling.tag in _TEXT_BLOCKS or sibling.tag in _PROSE_GROUPS or sibling.tag == "#text":
-        return sibling.chars >= 80 or blocks[sibling.end_block - 1].endswith((".", "!", "?", "。"))
+        return sibling.chars >= 80 or page.blocks[sibling.end_block - 1].endswith((".", "!", "?", "。"))
     return sibling.score >= max(_SIBLING_SHARE * best.score, min(best.score, _FULL_PARAGRAPH_POINTS))
 
 
-def main_text(html: str | None) -> str:
-    """The article of one page: its blocks in page order, each on one line, with a blank line between them."""
-    page = _PageReader().read(html or "")
+def _article_of(page: _PageReader) -> str:
     if not page.blocks:
         return ""
     best = _best_container(page.elements)
     if best.link_chars == best.chars:
         return ""
     siblings = (element for element in page.elements if element.parent is best.parent)
-    kept = (element for element in siblings if element is best or _belongs_with(best, element, page.blocks))
+    kept = (element for element in siblings if element is best or _belongs_with(best, element, page))
     places = {place for element in kept for place in range(element.first_block, element.end_block)}
     for menu in (element for element in page.elements if element.is_menu and not element.parent.is_menu):
         places.difference_update(range(menu.first_block, menu.end_block) if menu.chars < best.chars else ())
     return "\n\n".join(page.blocks[place] for place in sorted(places))
 
 
+def _possible_wrappers(page: _PageReader) -> set[int]:
+    """The numbers of the elements around the first sign of an article, if all such signs lie in furniture."""
+    numbers, signs = set(), page.article_signs
+    element = signs[0] if signs and all(sign.is_furniture for sign in signs) else None
+    while element:
+        numbers.add(element.number)
+        element = element.parent
+    return numbers
+
+
+def main_text(html: str | None) -> str:
+    """The article of one page: its blocks in page order, each on one line, with a blank line between them.
+
+    Some sites wrap the article in a form, or in an element named like "content-sidebar-wrap". Such a page is read
+    again with its wrappers allowed, and that reading counts if it finds more than twice the text.
+    """
+    page = _PageReader().read(html or "")
+    text = _article_of(page)
+    if wrappers := _possible_wrappers(page):
+        unwrapped = _article_of(_PageReader(wrappers).read(html))
+        if len(unwrapped) > 2 * len(text):
+            return unwrapped
+    return text
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the article in their ``html`` as ``text``, which replaces a column of that name.
 

@@ -9,7 +9,8 @@ from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_rows, rows_of
 
 ONE, TWO, THREE, NOISE = (f"{prose(n, 12)}, {prose(-n, 12)}." for n in range(1, 5))
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short</p><p>{THREE}</p>"
+BODY = f"<p>{ONE}</p><p>{TWO}</p><p>Short</p><p>{THREE}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 20)}, more, and more</a></li>' for n in range(9))
 TALK = f"<p>{NOISE}</p>" * 12
 MARKUP = "< > </ <! <![ <!-- <? &# &#x ; p a li td article nav script svg html / = ' 9 ,".split()
@@ -29,6 +30,30 @@ LAYOUTS = {
         f'<div role="alert">{NOISE}</div><blockquote>{THREE}</blockquote><section id="comments">{TALK}</section></main>'
     ),
     "unclosed": f"<article><h1>Title<p><b>{ONE}<br><p>{TWO}</i></div><p>Short<p>{THREE}<a href='/cut",
+    "in a form": f"<form><div class=menu>{NOISE}</div><div>{STORY}</div><div class=comments>{TALK}</div></form>",
+    "misnamed wrapper": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{TALK}</div></div>",
+    "misnamed article": f"<header><h1>Site</h1></header><article class='post comments-open'>{STORY}</article>Thanks",
+    "behind a dialog": f"<div aria-hidden=true><article>{STORY}</article></div><dialog><h1>Hello</h1>{TALK}</dialog>",
+    "header in main": f"<main><header><h1>Title</h1></header>{BODY}</main>",
+    "named header": f"<div class=main-header>Site</div><div class=entry-header><h1>Title</h1></div><div>{BODY}</div>",
+    "nameless site title": f"<div><h1>Site</h1></div><div>{STORY}</div>",
+    "nameless comments": f"<div>{STORY}</div><div><h3>Comments</h3><div>{TALK}</div></div>",
+    "inner comments": f"<article>{STORY}<section><h2>12 responses</h2><article>{TALK}</article></section></article>",
+    "unclosed link": f"<div><a href=/>Home</div><div>{STORY}</div>",
+    "unclosed anchor": f"<div><a name=top>{STORY}</div>",
+    "unclosed advert": f"<article><h1>Title</h1><p>{ONE}<span class=ad>Buy<p>{TWO}<p>Short<p>{THREE}</article>",
+    "blocks in an advert": f"<article>{STORY}<ins class=ad><div>Buy</div>{NOISE}</ins></article>",
+    "template": f"<template><main>{TALK}</main></template><div>{STORY}</div>",
+    "heading with an id": f"<article><h1 id=social-media>Title</h1>{BODY}</article>",
+    "listing": f"<h1>Title</h1><p>{ONE}<p>{TWO}<pre><span class=code-comment>Short</span></pre><p>{THREE}",
+}
+
+WITHOUT_ARTICLE = {
+    "site header": f"<header><h1>Site</h1>{TALK}</header>",
+    "notice": f"<div class=cookie-notice>{TALK}</div>",
+    "comments": f"<div id=comments><article>{TALK}</article></div>",
+    "sidebar": f"<aside><article>{STORY}</article></aside>",
+    "empty article": f"<article></article><div class=promo>{STORY}</div>",
 }
 
 
@@ -38,6 +63,21 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == "\n\n".join(["Title", ONE, TWO, "Short", THREE])
 
 
+@pytest.mark.parametrize("layout", WITHOUT_ARTICLE)
+def test_furniture_does_not_stand_in_for_a_missing_article(layout):
+    assert main_text(WITHOUT_ARTICLE[layout]) == ""
+
+
+def test_a_notice_with_the_only_headline_is_no_wrapper():
+    page = f"<div class=notice><h1>Hello</h1><p>{NOISE}</div><div>{BODY}</div>"
+    assert main_text(page) == "\n\n".join([ONE, TWO, "Short", THREE])
+
+
+def test_a_chapter_about_comments_stays():
+    page = f"<div><h1>Title</h1><p>{ONE}<h2>Comments</h2><p>{TWO}</div>"
+    assert main_text(page) == "\n\n".join(["Title", ONE, "Comments", TWO])
+
+
 def test_references_inline_markup_and_white_space():
     html = "<p> Fish &amp;amp;\n ch<b>ip</b>s &lt;p&gt; &#233;&#x20AC;&nbsp;5,<br>see <a href=x>this</a> &amp"
     assert main_text(html) == "Fish &amp; chips <p> é€ 5, see this &"
