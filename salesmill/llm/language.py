@@ -19,7 +19,7 @@ from salesmill.llm.common.arrays import SLICE_BYTES, byte_slices, owners_of, pac
 from salesmill.llm.common.storage import store
 from salesmill.llm.common.tasks import Batches, column_function, map_batches
 from salesmill.operators.ranking import top_k_per_group
-from salesmill.sources.scratch import scratch_scope
+from salesmill.sources.scratch import literal_table, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -27,6 +27,7 @@ _GRAM_BITS = 18
 _N_GRAMS = 1 << _GRAM_BITS
 _TEXTS_PER_PRODUCT = 64
 _LETTER = r"\p{L}"
+_LANGUAGE_SIZES = {"lang": "string", "count": "bigint"}
 
 
 def _present_grams(texts: pa.Array, max_n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,16 +117,24 @@ class LanguageModel:
         return classified.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts with the smallest hashes in each language, with their ``position``. No other is shuffled."""
+def _sample(labelled: DataFrame, per_language: int, max_languages: int) -> tuple[list[str], DataFrame]:
+    """The languages, and the distinct texts with the smallest hashes in each, with their ``position``.
+
+    No other text is shuffled.
+    """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     draws = store(usable.select("lang", "draw").distinct())
+    sizes = draws.groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; clean the labels or raise max_languages")
+    sized = draws.join(F.broadcast(literal_table(draws.sparkSession, sizes, _LANGUAGE_SIZES)), "lang")
     # Hashes are uniform, so a hash tells its rank closely enough to rule out nearly all texts before any are sorted.
     likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    likely = draws.join(F.broadcast(draws.groupBy("lang").count()), "lang").where(likely_rank <= 2 * per_language + 50)
+    likely = sized.where(likely_rank <= 2 * per_language + 50)
     chosen = store(top_k_per_group(likely.drop("count"), ["lang"], ["draw"], per_language))
-    return store(usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "position"]))
+    sample = store(usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "position"]))
+    return sorted(language for language, _ in sizes), sample
 
 
 def _pick_landmarks(sample: DataFrame, count: int, max_n: int) -> _Landmarks:
@@ -158,7 +167,12 @@ def _moments(sample: DataFrame, landmarks: _Landmarks, languages: list[str], max
 
 
 def fit_language_model(
-    labelled: DataFrame, max_texts_per_language: int = 1000, n_landmarks: int = 256, max_n: int = 4, ridge: float = 0.1
+    labelled: DataFrame,
+    max_texts_per_language: int = 1000,
+    n_landmarks: int = 256,
+    max_n: int = 4,
+    ridge: float = 0.1,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled``; rows without a language or a letter are ignored.
 
@@ -167,10 +181,11 @@ def fit_language_model(
         n_landmarks: how many sampled texts, from each language in turn, span the kernel's approximation.
         max_n: the length of the longest n-grams.
         ridge: the penalty on the squared norm of each language's function.
+        max_languages: the bound on all that is collected and broadcast, which takes 1 MB per language. More labels
+            than this raise a ``ValueError``; none is ever left out.
     """
     with scratch_scope():
-        sample = _sample(labelled, max_texts_per_language)
-        languages = sorted(language for (language,) in sample.select("lang").distinct().collect())
+        languages, sample = _sample(labelled, max_texts_per_language, max_languages)
         weights = np.zeros((_N_GRAMS, len(languages)), np.float32)
         if not languages:
             return LanguageModel(languages, weights, max_n)

@@ -65,6 +65,12 @@ def test_presence_counts_each_gram_once_and_none_across_texts():
     assert np.bincount(rows).tolist() == [len([" ", "a", "b", " a", "ab", "ba", "b "]), len([" ", "b", " b", "b "])]
 
 
+def test_labels_too_many_to_broadcast_are_refused(spark):
+    labelled = spark.range(5000).selectExpr("'words' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(labelled)
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     model = fit_language_model(table(spark, [], LABELLED))
     assert predict(spark, model, ["words"]) == [("und", 0.0)]
