@@ -1,13 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-Two lines link if the SimHash signatures of their normal forms differ in few bits and their edit similarity is high.
-Signatures are joined on pigeonhole blocks (Manku, Jain and Das Sarma, 2007) without any text. Only the lines whose
-signatures turn out to have a neighbour are then fetched and verified, one neighbourhood at a time.
+Two lines link if the edit similarity of their normal forms is high. The closest candidates come from SimHash
+signatures, joined on pigeonhole blocks (Manku, Jain and Das Sarma, 2007), and the others from MinHash bands. Only the
+lines that turn out to have a neighbour are then fetched and verified, one neighbourhood at a time.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from salesmill.llm.common.components import Forest
 from salesmill.llm.common.storage import store, stores_result
 from salesmill.llm.common.tasks import Batches, map_batches
 from salesmill.llm.common.tiles import link_groups
-from salesmill.llm.simhash import ALL_BITS, normalise, pigeonhole_masks, simhashes, within_edits
+from salesmill.llm.line_candidates import agreement, candidate_groups, least_agreement, min_hashes, sketches
+from salesmill.llm.simhash import ALL_BITS, allowed_edits, normalise, pigeonhole_masks, simhashes, within_edits
 from salesmill.operators.joins import join_lookup
 from salesmill.operators.sketches import possible_matches
 
@@ -82,15 +83,18 @@ def _neighbourhoods(signatures: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verify_lines(members: pa.Table, max_distance: int, min_similarity: float) -> Forest:
-    """Connect the lines of each tile that are close in signature and in edit distance."""
+    """Connect the lines of each tile that are close in signature or sketch, and in edit distance."""
     signatures, forest = members["signature"].to_numpy().view(np.uint64), Forest(len(members))
-    lines = [line.decode()[:-1] for line in normalise(members["line"]).to_pylist()]
+    forms = normalise(members["line"])
+    lines, sketch = [line.decode()[:-1] for line in forms.to_pylist()], sketches(min_hashes(forms))
+    lengths, alike = np.array([len(line) for line in lines]), cache(within_edits)
 
     def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        longer = np.maximum(lengths[left], lengths[right])
         verdicts = np.bitwise_count(signatures[left] ^ signatures[right]) <= max_distance
-        for pair in np.flatnonzero(verdicts):
-            one, other = lines[left[pair]], lines[right[pair]]
-            verdicts[pair] = within_edits(one, other, int((1 - min_similarity) * max(len(one), len(other)) + 1e-9))
+        verdicts |= agreement(sketch[left], sketch[right]) >= least_agreement(longer)
+        for pair, limit in zip(np.flatnonzero(verdicts), allowed_edits(longer[verdicts], min_similarity).tolist()):
+            verdicts[pair] = alike(lines[left[pair]], lines[right[pair]], limit)
         return verdicts
 
     forest.join_within(members["tile"].to_numpy(), np.arange(len(members)), similar)
@@ -98,14 +102,14 @@ def _verify_lines(members: pa.Table, max_distance: int, min_similarity: float) -
 
 
 def _fetch_lines(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each of ``forms`` with the ``line`` at its ``first`` place, and an ``id``. Few other texts are shuffled."""
+    """Each of ``forms`` with the ``line`` at its ``first`` place. Few other texts are shuffled."""
     wanted = forms.groupBy(*(f"first.{name}" for name in DOCUMENT_KEY))
     texts = possible_matches(texts, forms.select("first.doc_id"), "doc_id")
     found = texts.join(wanted.agg(F.collect_list(F.struct(*forms.columns)).alias("forms")), DOCUMENT_KEY)
     # Binding the split as a lambda's argument makes Spark split a document once instead of once per line.
     picked = r"transform(array(split(text, '\n')), lines -> transform(forms.first.line_no, no -> lines[no]))[0]"
     pairs = found.withColumn("line", F.expr(picked)).select(F.inline(F.arrays_zip("forms", "line")))
-    return store(pairs.select("forms.*", "line", F.monotonically_increasing_id().alias("id")))
+    return pairs.select("forms.*", "line")
 
 
 @stores_result
@@ -120,9 +124,15 @@ def find_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity:
 
     near = signatures.join(_neighbourhoods(signatures.select("id"), max_distance), "id", "left")
     near = near.where("component IS NOT NULL OR count > 1").selectExpr("id signature", "coalesce(component, id) group")
-    suspects = _fetch_lines(texts, store(forms.select("form", "first", "form.signature").join(near, "signature")))
+    distinct = _fetch_lines(texts, forms.select(F.col("form.digest").alias("id"), "first")).drop("first")
+    banded = candidate_groups(distinct, min_similarity).withColumnRenamed("id", "digest")
+    named, columns = forms.select("form", "first", "form.*"), ["form", "first", "group"]
+    grouped = named.join(near, "signature").select(columns).union(named.join(banded, "digest").select(columns))
+    grouped = store(grouped.groupBy("form", "first").agg(F.collect_set("group").alias("groups")))
+    suspects = store(_fetch_lines(texts, grouped).withColumn("id", F.monotonically_increasing_id()))
     weight = F.octet_length("line") + _LINE_OVERHEAD_BYTES
-    members = suspects.select("group", "id", "signature", "line", weight.alias("weight"), F.lit(0).alias("kind"))
+    members = suspects.withColumn("group", F.explode("groups"))
+    members = members.select("group", "id", "form.signature", "line", weight.alias("weight"), F.lit(0).alias("kind"))
     verify = partial(_verify_lines, max_distance=max_distance, min_similarity=min_similarity)
     components = link_groups(members, verify, LINE_BYTES_PER_BLOCK)
     linked = store(suspects.select("id", "form", "first").join(components, "id"))
@@ -139,11 +149,12 @@ def find_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity:
 def remove_repeated_lines(docs: DataFrame, max_distance: int = 6, min_similarity: float = 0.85) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines in ``docs`` (``doc_id``, ``text``).
 
-    Lines are compared in lower case and without ASCII punctuation. They link when their 64-bit signatures differ in at
-    most ``max_distance`` bits and :func:`within_edits` finds them alike in a share of the longer one of at least
-    ``min_similarity``. The first occurrence by ``doc_id`` and line stays, also within one document; a hash of the text
-    breaks ties between rows with one id. Every row is returned, with its ``text`` rebuilt and the ``removed_lines``
-    numbered from 0, which replace a column of that name.
+    Lines are compared in lower case and without ASCII punctuation. They link when :func:`within_edits` finds them alike
+    in a share of the longer one of at least ``min_similarity``. Lines whose 64-bit signatures differ in at most
+    ``max_distance`` bits are always compared; :func:`candidate_groups` finds the other similar ones with a probability
+    that is calibrated for a similarity of 0.85. The first occurrence by ``doc_id`` and line stays, also within one
+    document; a hash of the text breaks ties between rows with one id. Every row is returned, with its ``text`` rebuilt
+    and the ``removed_lines`` numbered from 0, which replace a column of that name.
 
     Null and empty texts, rows without an id, and lines of only white space and punctuation are left alone. Lines and
     texts may be of any length. Repeated rows count as one and stay repeated. An empty table gives an empty result.

@@ -64,6 +64,11 @@ def pigeonhole_masks(bits: int, max_distance: int, matching: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, matching)]
 
 
+def allowed_edits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    """How many edits away from lines of ``lengths`` a similar line that is no longer may be."""
+    return ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
     if left == right:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmill.llm import line_dedup
+from salesmill.llm import line_candidates, line_dedup
 from salesmill.llm.line_dedup import remove_repeated_lines
 from salesmill.llm.simhash import ALL_BITS, normalise, pigeonhole_masks, simhashes, within_edits
 from tests.llm.corpus import prose, smallest_reachable, table, with_clashes
@@ -65,19 +65,19 @@ def test_one_line_per_connected_group_stays(spark, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(line_dedup, "SIGNATURES_PER_BLOCK", 8)
         monkeypatch.setattr(line_dedup, "LINE_BYTES_PER_BLOCK", 8000)
+        monkeypatch.setattr(line_candidates, "ENTRIES_PER_BLOCK", 64)
+        monkeypatch.setattr(line_candidates, "_ENTRIES_PER_PASS", 10_000)
     chance, lines = random.Random(0), [prose(n, 45) for n in range(40)]
     for place in range(260):
         line, cut = lines[0] if place % 3 == 0 else chance.choice(lines), chance.randrange(250)
         lines.append(line[:cut] + chance.choice(["", "", "q", "QZ", "z" * 9]) + line[cut + chance.randrange(2) :])
     chance.shuffle(lines)
 
-    forms = normalise(pa.array(lines))
-    signatures, forms = simhashes(forms).view(np.uint64).tolist(), [form.decode().strip() for form in forms.to_pylist()]
-    close = [(a, b) for a, b in combinations(range(300), 2) if (signatures[a] ^ signatures[b]).bit_count() <= 6]
-    limits = {pair: int(0.02 * max(len(forms[line]) for line in pair)) for pair in close}
-    links = [(a, b) for a, b in close if within_edits(forms[a], forms[b], limits[a, b])]
+    forms = [form.decode().strip() for form in normalise(pa.array(lines)).to_pylist()]
+    limits = {pair: int(0.02 * max(len(forms[line]) for line in pair)) for pair in combinations(range(300), 2)}
+    links = [(a, b) for (a, b), limit in limits.items() if within_edits(forms[a], forms[b], limit)]
     keepers = smallest_reachable(range(300), links)
-    assert len(links) < len(close) and len(set(keepers.values())) < len(set(forms))
+    assert 40 < len(set(keepers.values())) < len(set(forms))
 
     docs = table(spark, ((first, "\n".join(lines[first : first + 5])) for first in range(0, 300, 5)))
     kept = [(first, [lines[n] for n in range(first, first + 5) if keepers[n] == n]) for first in range(0, 300, 5)]
@@ -85,6 +85,26 @@ def test_one_line_per_connected_group_stays(spark, monkeypatch, crowded):
     assert_rows(found, [(doc_id, "\n".join(own)) for doc_id, own in kept])
 
 
+def test_copies_at_the_default_similarity_go(spark):
+    chance, rows = random.Random(0), []
+    for n in range(600):
+        line = prose(n, chance.choice([4, 10, 30, 100]))
+        copy, n_edits = list(line), int(0.15 * len(line))
+        if n % 3 == 0:
+            for place in chance.sample(range(len(line)), n_edits):
+                copy[place] = chance.choice(["é", "7", f"{copy[place]}7"])
+        elif n % 3 == 1:
+            for place in chance.sample(range(len(line) - 3), n_edits // 3):
+                copy[place : place + 3] = "123"
+        else:
+            copy.insert(0, "7" * n_edits)
+        assert edit_distance(line, "".join(copy)) <= n_edits
+        rows += [(n, line), (1000 + n, "".join(copy)), (2000 + n, line[: -2 * n_edits] + "0" * 2 * n_edits)]
+    gone = rows_of(remove_repeated_lines(table(spark, rows)).where("text = ''").select("doc_id"))
+    assert all(1000 <= doc_id < 2000 for (doc_id,) in gone)
+    assert len(gone) >= 0.99 * 600
+
+
 def test_odd_rows(spark):
     long = prose("long", 60_000)
     cases = [
