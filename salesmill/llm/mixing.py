@@ -1,7 +1,8 @@
 """Temperature mixing: drawing a token budget from sources in proportion to a power of their sizes.
 
 An exponent of 1 keeps the natural shares and 0 makes all sources equal. The exponent is lowered until the mix is
-even enough, but never so far that a small source would be repeated too often.
+even enough, but never so far that a small source would be repeated too often. Where nothing may be repeated,
+trimming the largest sources evens out the mix instead.
 """
 
 import math
@@ -67,13 +68,45 @@ class MixTarget:
         return _last_that_holds(within_limit, safe=1.0, wanted=_last_that_holds(even_enough, safe=0.0, wanted=1.0))
 
 
-def source_weights(sized: DataFrame, target: MixTarget) -> DataFrame:
+@dataclass(frozen=True)
+class TrimTarget:
+    """An even mix without repeats: the largest sources are cut to a common ceiling, and all others stay whole.
+
+    No source is cut below an even share of the corpus, so a single source or even sources lose nothing.
+
+    Attributes:
+        min_budget: the share of the corpus's tokens that stays at least. This limit goes before evenness.
+    """
+
+    min_budget: float
+
+    def __post_init__(self):
+        if not 0 <= self.min_budget <= 1:
+            raise ValueError("min_budget must be from 0 to 1")
+
+    def ceiling(self, sizes: np.ndarray, n_sources: np.ndarray) -> int:
+        """The most tokens a source keeps in a corpus in which ``n_sources[i]`` sources have ``sizes[i]`` each."""
+        total = sizes @ n_sources
+
+        def keeps_enough(ceiling: float) -> bool:
+            return np.minimum(sizes, math.floor(ceiling)) @ n_sources >= self.min_budget * total
+
+        return math.floor(_last_that_holds(keeps_enough, safe=sizes.max(), wanted=math.ceil(total / n_sources.sum())))
+
+
+def source_weights(sized: DataFrame, target: MixTarget | TrimTarget) -> DataFrame:
     """Per ``source`` of rows with ``n_tokens``: ``source_tokens``, ``exponent``, ``weight`` and ``budget_tokens``.
 
     Only the distinct source sizes are collected, of which there are fewer than the root of twice the tokens.
+    Trimming has no exponent and leaves it null.
     """
     sources = store(sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")))
     sizes, n_sources = np.array(sources.groupBy("source_tokens").count().sort("source_tokens").collect() or [(1, 1)]).T
+    if isinstance(target, TrimTarget):
+        ceiling = target.ceiling(sizes, n_sources)
+        budget = F.least("source_tokens", F.lit(ceiling))
+        weight = budget / float(np.minimum(sizes, ceiling) @ n_sources)
+        return sources.withColumns({"exponent": F.lit(None).cast("double"), "weight": weight, "budget_tokens": budget})
     exponent = target.exponent(sizes, n_sources)
     weight = F.pow("source_tokens", exponent) / float(sizes**exponent @ n_sources)
     budget = F.round(weight * float(target.budget * (sizes @ n_sources))).cast("bigint")
@@ -104,7 +137,9 @@ def _draw(sized: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     return draws.where("position < 1").select("key", "n_tokens", "weight", "epoch", "position")
 
 
-def mix_sources(docs: DataFrame, vocabulary: Vocabulary, target: MixTarget = MixTarget(), seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, vocabulary: Vocabulary, target: MixTarget | TrimTarget = MixTarget(), seed: int = 0
+) -> DataFrame:
     """Each row of ``docs`` (``doc_id``, ``text``, ``source``) once for every time the mix draws it.
 
     Added columns, which replace any of the same name: ``n_tokens``, the source's ``weight``, the ``epoch`` of the
