@@ -15,6 +15,7 @@ ALL_BITS = (1 << 64) - 1
 
 _SECTION_CHARS = 4096
 _MARK_CHARS = 24
+_STRIP_CHARS = 256
 _GRAM_BYTES = 5
 _GRAM_MASK = (1 << 8 * _GRAM_BYTES) - 1
 _SPACE = ord(" ")
@@ -69,6 +70,16 @@ def allowed_edits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
     return ((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
 
 
+def _advance(text: str, places: dict[str, int], whole: int, rising: int, falling: int) -> tuple[int, int]:
+    """Move a column of the distance table across ``text``. It is held as the rows at which it rises and falls."""
+    for char in text:
+        equal = places.get(char, 0) | falling
+        level = (((equal & rising) + rising) ^ rising | equal) & whole
+        gained, lost = (falling | (level | rising) ^ whole) << 1 | 1, (level & rising) << 1
+        rising, falling = (lost | (level | gained) ^ whole) & whole, level & gained
+    return rising, falling
+
+
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
     if left == right:
@@ -80,16 +91,9 @@ def edit_distance(left: str, right: str) -> int:
     places: dict[str, int] = {}
     for place, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << place
-    whole, last = (1 << len(pattern)) - 1, len(pattern) - 1
-    rising, falling, distance = whole, 0, len(pattern)
-    for char in text:
-        equal = places.get(char, 0) | falling
-        level = (((equal & rising) + rising) ^ rising | equal) & whole
-        gained, lost = falling | (level | rising) ^ whole, level & rising
-        distance += (gained >> last) - (lost >> last)
-        gained = gained << 1 | 1
-        rising, falling = (lost << 1 | ~(level | gained)) & whole, level & gained
-    return distance
+    whole = (1 << len(pattern)) - 1
+    rising, falling = _advance(text, places, whole, whole, 0)
+    return len(text) + rising.bit_count() - falling.bit_count()
 
 
 def _aligned_sections(left: str, right: str) -> Iterator[tuple[str, str]]:
@@ -106,11 +110,49 @@ def _aligned_sections(left: str, right: str) -> Iterator[tuple[str, str]]:
     yield left[start:], right[other_start:]
 
 
+def _bits_of(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _flags_of(bits: int, count: int) -> np.ndarray:
+    data = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(data, count=count, bitorder="little").view(np.int8)
+
+
+def _within_band(text: str, pattern: str, limit: int) -> bool:
+    """Whether the edit distance is at most ``limit``, exactly, on a band of the table (Ukkonen, 1985).
+
+    The table has a column per character of ``text`` and is filled in strips. Between strips, only the rows from which
+    the last cell can still be reached within the limit are kept, so unrelated texts are given up early.
+    """
+    chars = np.frombuffer(pattern.encode("utf-32-le"), np.uint32)
+    top, column = 0, np.zeros(1, np.int64)
+    for start in [*range(0, len(text), _STRIP_CHARS), len(text)]:
+        strip = text[start : start + _STRIP_CHARS]
+        goal = len(pattern) - len(text) + start - top
+        rows = np.arange(len(column))
+        alive = rows[column + np.abs(goal - rows) <= limit]
+        if not len(alive) or not strip:
+            break
+        deepest = int((limit - column[alive] + alive + goal).max()) // 2 + len(strip)
+        window, column = chars[top + alive[0] : top + deepest], column[alive[0] : alive[-1] + 1]
+        whole, steps = (1 << len(window)) - 1, np.diff(column)
+        places = {char: _bits_of(window == ord(char)) for char in set(strip)}
+        rising, falling = _advance(strip, places, whole, whole ^ _bits_of(steps <= 0), _bits_of(steps < 0))
+        steps = _flags_of(rising, len(window)) - _flags_of(falling, len(window))
+        top, column = top + alive[0], column[0] + len(strip) + offsets_of(steps)
+    return len(alive) > 0
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether ``limit`` edits turn one text into the other.
+    """Whether ``limit`` edits turn one text into the other, exactly at any length.
 
-    Texts of over 4,096 characters are aligned section by section, in linear time. That can overstate their distance
-    but never understate it.
+    Texts of over 4,096 characters are first aligned section by section, in linear time. That can only overstate their
+    distance, so a pair that fails is settled on a band, in time proportional to its length times the limit.
     """
-    totals = accumulate(starmap(edit_distance, _aligned_sections(*sorted([left, right], key=lambda x: (len(x), x)))))
-    return abs(len(left) - len(right)) <= limit and all(total <= limit for total in totals)
+    shorter, longer = sorted([left, right], key=lambda x: (len(x), x))
+    if len(longer) - len(shorter) > limit:
+        return False
+    if all(total <= limit for total in accumulate(starmap(edit_distance, _aligned_sections(shorter, longer)))):
+        return True
+    return len(shorter) > _SECTION_CHARS and _within_band(shorter, longer, limit)

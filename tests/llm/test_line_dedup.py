@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmill.llm import line_candidates, line_dedup
+from salesmill.llm import line_candidates, line_dedup, simhash
 from salesmill.llm.line_dedup import remove_repeated_lines
 from salesmill.llm.simhash import ALL_BITS, normalise, pigeonhole_masks, simhashes, within_edits
 from tests.llm.corpus import prose, smallest_reachable, table, with_clashes
@@ -40,6 +40,22 @@ def test_very_long_lines_are_judged_in_linear_time():
     assert not within_edits(one, other, len(one) // 10)
 
 
+def test_long_lines_shifted_by_more_than_a_section_are_judged_exactly():
+    shared = prose("shared", 15_000)
+    one, other = "1" * 5000 + shared, shared + "2" * 6000
+    assert within_edits(one, other, 11_000) and not within_edits(one, other, 10_999)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("abé", max_size=90), st.text("abé", max_size=90), st.integers(1, 9))
+def test_sections_and_strips_do_not_change_the_verdict(left, right, size):
+    distance = edit_distance(left, right)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "_SECTION_CHARS", size)
+        patch.setattr(simhash, "_STRIP_CHARS", size)
+        assert within_edits(left, right, distance) and not within_edits(left, right, distance - 1)
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.integers(0, 63), max_size=6), st.integers(1, 3))
 def test_close_signatures_agree_under_some_mask(flipped, matching):
