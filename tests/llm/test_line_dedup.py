@@ -142,3 +142,21 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert rows_of(remove_repeated_lines(table(spark, []))) == []
+
+
+def test_twenty_million_signatures_are_shuffled_seven_times(spark, monkeypatch):
+    signatures = spark.range(10)
+    monkeypatch.setattr(signatures, "count", lambda: 20_000_000)
+    monkeypatch.setattr(line_dedup, "link_groups", lambda members, *_: members)
+    assert line_dedup._neighbourhoods(signatures, 6).count() == 7 * 10
+
+
+def test_a_tile_with_crowded_keys_connects_all_close_signatures():
+    chance, outer = np.random.default_rng(0), pigeonhole_masks(ALL_BITS, 6, 1)[0]
+    sparse = np.bitwise_and.reduce(chance.integers(0, ALL_BITS, (3, 1500), np.uint64))
+    signatures = np.unique(sparse & np.uint64(ALL_BITS ^ outer))
+    zeros = np.zeros(len(signatures), np.int64)
+    members = pa.table({"id": signatures.view(np.int64), "table": zeros, "tile": zeros})
+    forest = line_dedup._link_signatures(members, np.array([pigeonhole_masks(ALL_BITS ^ outer, 6, 2)], np.uint64), 6)
+    links = np.argwhere(np.bitwise_count(signatures[:, None] ^ signatures) <= 6).tolist()
+    assert dict(enumerate(forest.root)) == smallest_reachable(range(len(signatures)), links)
