@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
@@ -105,6 +106,12 @@ def line(seq: int, txn_id: str | None, **fields: str | None) -> tuple:
     return seq, txn_id, *{**VALID_FIELDS, **fields}.values()
 
 
+def codecs_of(stored: DataFrame) -> set[str]:
+    """The compression codecs of the Parquet files that a table is read from."""
+    footers = (pq.read_metadata(unquote(urlparse(file).path)) for file in stored.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a result as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,7 @@ from salesmill.jobs.stage import run_stage, write_staging
 from salesmill.schemas import FACTS
 from tests.awkward import HEADER, RECORD
 from tests.shop import SHOP
-from tests.support import assert_rows, line, write_lines, write_raw_folder
+from tests.support import assert_rows, codecs_of, line, write_lines, write_raw_folder
 
 SHOP_TOTALS = [
     ("txns_cleaned", "staging", 7, 1406.8),
@@ -208,3 +208,8 @@ def test_a_write_error_fails_the_publish_phase(shop, tmp_path):
     (tmp_path / "not a folder").touch()
     with pytest.raises(Py4JJavaError):
         publish({"agg_daily": shop.agg_daily}, str(tmp_path / "not a folder"))
+
+
+def test_staged_tables_are_stored_compactly(spark, shop, tmp_path):
+    write_staging(shop.raw, shop.read("raw_customers"), shop.read("raw_products"), shop.rates, str(tmp_path))
+    assert codecs_of(spark.read.parquet(str(tmp_path / "txns_cleaned"))) == {"ZSTD"}
