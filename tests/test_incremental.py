@@ -12,7 +12,14 @@ from salesmill.plans.facts import facts_sql
 from salesmill.plans.incremental import MERGE_NEW_TRANSACTIONS_SQL, RESTATE_FACTS_SQL, UPSERT_CUSTOMERS_SQL
 from salesmill.schemas import AGG_DAILY, STAGED_CUSTOMERS
 from salesmill.session import temporary_settings
-from tests.support import assert_matches_sql, assert_rows, assert_warehouse_holds, line, stopping_before_marker
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_warehouse_holds,
+    codecs_of,
+    line,
+    stopping_before_marker,
+)
 
 
 @pytest.mark.parametrize("stopped_table", ["lines", "fact_transactions", "agg_daily"])
@@ -91,3 +98,8 @@ def test_copies_of_a_customer_are_spread_and_buckets_follow_the_size(spark, ware
         kept = customers._match_updated(warehouse.customers.read_placed(), latest, "left_anti")
         sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 149_999 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_added_and_rewritten_rows_are_stored_compactly(shop, warehouse):
+    load_feed(warehouse, "raw", shop.raw, shop.rates, shop.lookups)
+    assert codecs_of(warehouse.facts.read()) == codecs_of(warehouse.agg_daily.read()) == {"ZSTD"}
