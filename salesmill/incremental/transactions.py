@@ -38,10 +38,8 @@ def merge_lines(
 
 
 def append_facts(warehouse: Warehouse, feed: str, facts: DataFrame) -> None:
-    """Add the facts of one feed to the stored fact table."""
-    placed = facts.withColumns({"month": month_of("date"), "feed": F.lit(feed)})
-    # Rebalancing gathers each month into files of a good size, and splits a month that is too large for one task.
-    warehouse.facts.add(feed, lambda: placed.hint("rebalance", "month"))
+    """Add the facts of one feed to the stored fact table. Each task writes its own, a file per month, unshuffled."""
+    warehouse.facts.add(feed, lambda: facts.withColumns({"month": month_of("date"), "feed": F.lit(feed)}))
 
 
 def upsert_agg_daily(warehouse: Warehouse, feed: str, facts: DataFrame) -> None:
