@@ -8,7 +8,7 @@ from salesmill.core.facts import build_facts
 from salesmill.core.transactions import CleaningRules, rejected_lines, stage_transactions
 from salesmill.functions.numbers import Commas
 from salesmill.schemas import FACTS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_each_dropped_line_has_its_first_failure_as_reason(shop):
@@ -86,3 +86,9 @@ def test_descriptive_columns_that_the_inputs_lack_are_skipped(shop):
     facts = build_facts(shop.staged.drop("status"), lookups)
     assert facts.columns == [name for name in FACTS if name not in ("price_list", "marketing_source", "status")]
     assert facts.count() == 7
+
+
+def test_usd_values_and_dates_are_derived_after_the_lookup_joins(shop):
+    _, below_the_joins = plan_of(shop.facts).split("Join [customer_id", 1)
+    assert "amount_usd#" not in below_the_joins and "date#" not in below_the_joins
+    assert_rows(shop.facts, build_facts(shop.staged, shop.lookups))
