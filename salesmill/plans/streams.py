@@ -11,7 +11,6 @@ from salesmill.incremental.customers import correct_customers, load_customers
 from salesmill.incremental.outputs import publish_warehouse
 from salesmill.incremental.transactions import append_facts, load_feed, merge_lines
 from salesmill.jobs.publish import reconcile_published
-from salesmill.operators.sizes import useful_partitions
 from salesmill.plans.delivered import CSV_SCAN_SQL
 from salesmill.plans.facts import AGG_DAILY_SQL, facts_sql
 from salesmill.plans.feeds import Feeds
@@ -24,6 +23,7 @@ from salesmill.plans.incremental import (
 from salesmill.plans.staging import OUTCOMES_SQL, STAGE_JOB_SQL
 from salesmill.sources.scratch import scratch_folder
 from salesmill.streaming import delivered, monitors, transactions
+from salesmill.streaming.batches import state_partitions
 from salesmill.streaming.replay import StartJob, delivery_by_hash, delivery_by_seq, replay
 
 # The feed arrives in three deliveries, and the job is stopped and resumed after the first.
@@ -34,7 +34,7 @@ RUNS = ([0], range(1, DELIVERIES))
 def _replay_in_order(feeds: Feeds, name: str, start_job: StartJob) -> None:
     """Replay one transaction feed. Its job's state is sized for the ids of the first feed, the larger one."""
     lines = feeds.read(name)
-    replay(lines, delivery_by_seq(lines, DELIVERIES), RUNS, start_job, useful_partitions(feeds.raw))
+    replay(lines, delivery_by_seq(lines, DELIVERIES), RUNS, start_job, state_partitions(feeds.raw))
 
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

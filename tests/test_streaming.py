@@ -1,12 +1,14 @@
 """The streaming jobs when lines come out of order, batches fail halfway or files land in a folder."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesmill.incremental.customers import correct_customers
 from salesmill.incremental.transactions import load_feed
+from salesmill.plans import streams
 from salesmill.plans.facts import FACT_TRANSACTIONS_SQL
 from salesmill.plans.staging import STAGE_JOB_SQL
 from salesmill.schemas import RAW_TRANSACTIONS, STAGED_TRANSACTIONS
@@ -146,3 +148,11 @@ def test_a_second_job_adds_to_a_table_instead_of_being_taken_for_a_replay(spark,
         options = StreamOptions(str(tmp_path / f"{shop} checkpoint"))
         delivered.stream_folder(spark, str(tmp_path / shop), landing, options).awaitTermination()
     assert_rows(landing.records.read().select("file_name"), [("north.csv",), ("south.csv",)])
+
+
+def test_the_state_of_a_long_history_has_a_partition_per_million_ids(spark, make_feeds):
+    feeds = make_feeds(new_transactions=[line(1, "t1")])
+    feeds.raw = spark.range(30_000_000)
+    with mock.patch.object(streams, "replay") as replayed:
+        streams._replay_in_order(feeds, "new_transactions", mock.Mock())
+    assert replayed.call_args.args[-1] == 30
