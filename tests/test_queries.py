@@ -92,6 +92,12 @@ def test_results_do_not_change_when_nothing_is_small(spark, awkward_dir, no_broa
         check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["report_rows", "stage_job", "merge_new_transactions", "row_count_funnel"])
+def test_results_do_not_change_when_feeds_are_sifted(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("salesmill.core.transactions.worth_sifting", lambda raw: True)
+    check(spark, name, awkward_dir)
+
+
 def test_the_daily_aggregate_shuffles_twice_and_reads_only_what_it_needs(spark, data_dir):
     plan = plan_of(Feeds(spark, data_dir).agg_daily)
     assert plan.count("Exchange hashpartitioning") == 2
