@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesmill.llm import passage_dedup
 from salesmill.llm.passage_dedup import SHARD_BYTES, remove_repeated_passages
 from salesmill.llm.suffix_arrays import Run, common_prefixes, merge_runs, suffix_array
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
@@ -78,3 +79,17 @@ def test_odd_rows_equal_brute_force(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert rows_of(remove_repeated_passages(table(spark, []))) == []
+
+
+def test_copies_in_many_shards_lose_spans_and_not_single_windows(spark, monkeypatch):
+    join_spans, counts = passage_dedup._join_spans, []
+
+    def counted(spans):
+        counts.append(spans.count())
+        return join_spans(spans)
+
+    monkeypatch.setattr(passage_dedup, "_join_spans", counted)
+    text = prose("copied", 300)
+    found = remove_repeated_passages(table(spark, [(n, text) for n in range(40)]), shard_bytes=8192)
+    assert_rows(found.selectExpr("doc_id", "length(kept_bytes)"), [(n, 0 if n else len(text)) for n in range(40)])
+    assert counts[0] < len(text)
