@@ -160,3 +160,17 @@ def test_a_tile_with_crowded_keys_connects_all_close_signatures():
     forest = line_dedup._link_signatures(members, np.array([pigeonhole_masks(ALL_BITS ^ outer, 6, 2)], np.uint64), 6)
     links = np.argwhere(np.bitwise_count(signatures[:, None] ^ signatures) <= 6).tolist()
     assert dict(enumerate(forest.root)) == smallest_reachable(range(len(signatures)), links)
+
+
+def test_lines_that_share_a_passage_are_verified_together_instead_of_pair_by_pair(monkeypatch):
+    lines = [f"{prose(n, 2 + n % 9)} {prose('shared', 25)}" for n in range(120)]
+    forms = [form.decode().strip() for form in normalise(pa.array(lines)).to_pylist()]
+    tiles = np.arange(120) // 70
+    pairs = [(a, b) for a, b in combinations(range(120), 2) if tiles[a] == tiles[b]]
+    links = [(a, b) for a, b in pairs if within_edits(forms[a], forms[b], 3 * max(len(forms[a]), len(forms[b])) // 20)]
+    expected = smallest_reachable(range(120), links)
+    assert 2 < len(set(expected.values())) < 110
+
+    monkeypatch.setattr(simhash, "edit_distance", lambda *_: pytest.fail("a pair was compared on its own"))
+    members = pa.table({"line": lines, "signature": np.zeros(120, np.int64), "tile": tiles})
+    assert dict(enumerate(line_dedup._verify_lines(members, 6, 0.85).root)) == expected
