@@ -7,15 +7,16 @@ from salesmill.jobs.publish import OUTPUT_SCHEMAS, publish
 from salesmill.jobs.report import run_report
 
 
-def publish_warehouse(warehouse: Warehouse, output_dir: str) -> Counts:
+def publish_warehouse(warehouse: Warehouse, output_dir: str, compress: bool = False) -> Counts:
     """Replace both CSV outputs, the report tables and the findings with those of the warehouse as it is now.
 
-    Nothing is cleaned or joined again. Returns the rows written to each output.
+    Nothing is cleaned or joined again. Returns the rows written to each output, as gzip files if ``compress``.
     """
     warehouse.require_in_step()
     stored = {layout.FACTS: warehouse.facts, layout.AGG_DAILY: warehouse.agg_daily}
     for table in stored.values():
         table.finish_pending()
-    counts = publish({name: table.read().select(*OUTPUT_SCHEMAS[name]) for name, table in stored.items()}, output_dir)
+    outputs = {name: table.read().select(*OUTPUT_SCHEMAS[name]) for name, table in stored.items()}
+    counts = publish(outputs, output_dir, compress)
     run_report(warehouse.facts.spark, output_dir)
     return counts

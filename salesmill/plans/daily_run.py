@@ -26,7 +26,7 @@ from salesmill.sources.scratch import scratch_folder, scratch_scope
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outputs, write every report from them and return the five central ones, one row per cell."""
     output_dir = scratch_folder(spark, "output")
-    publish_facts(Feeds(spark, data_dir).facts, output_dir)
+    publish_facts(Feeds(spark, data_dir).facts, output_dir, compress=True)
     return central_report_cells(run_report(spark, output_dir))
 
 

@@ -170,7 +170,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     correct_customers(warehouse, "updates", feeds.read("customer_updates"), lookups())
     load_feed(warehouse, "sent again", feeds.read("new_transactions"), feeds.rates, lookups())
-    publish_warehouse(warehouse, output_dir)
+    publish_warehouse(warehouse, output_dir, compress=True)
     return reconcile_published(spark, output_dir)
 
 
