@@ -63,7 +63,7 @@ def _lookups(spark: SparkSession, args: argparse.Namespace, warehouse: Warehouse
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild staging, the outputs and the reports from the raw folder."""
     rules = raw_folder.with_guessed_layouts(spark, args.raw, _rules(args)) if args.guess_layouts else _rules(args)
-    run = DailyRun(spark, args.raw, args.staging, args.output, rules, retry_delay=args.retry_delay)
+    run = DailyRun(spark, args.raw, args.staging, args.output, rules, retry_delay=args.retry_delay, compress=args.compress)
     counts = {args.only: run.run_phase(args.only)} if args.only else run.run(args.resume)
     print(json.dumps(counts, indent=2))
 
@@ -116,7 +116,7 @@ def _correct_customers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the outputs and the reports with those of the warehouse, without a rebuild."""
-    print(json.dumps(publish_warehouse(Warehouse(spark, args.warehouse), args.output), indent=2))
+    print(json.dumps(publish_warehouse(Warehouse(spark, args.warehouse), args.output, args.compress), indent=2))
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -200,7 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("check-files", _check_files, "inbox", "staging", cleans=False)
     add("stage-files", _stage_files, "inbox", "raw", "staging")
     add("stage-partners", _stage_partners, "lines", "raw", "staging")
-    add("publish", _publish, "warehouse", "output", cleans=False)
+    publish = add("publish", _publish, "warehouse", "output", cleans=False)
+    for publisher in (refresh, publish):
+        publisher.add_argument("--compress", action="store_true", help="store the CSV outputs as gzip files")
     for change in (
         add("load-feed", _load_feed, "lines", "raw", "warehouse"),
         add("correct-customers", _correct_customers, "updates", "raw", "warehouse"),

@@ -36,6 +36,7 @@ class DailyRun:
     Attributes:
         retries: how often a failed phase is tried again before the run fails.
         retry_delay: the seconds to wait before that.
+        compress: whether the CSV outputs are stored as gzip files.
     """
 
     spark: SparkSession
@@ -45,6 +46,7 @@ class DailyRun:
     rules: CleaningRules = STANDARD_RULES
     retries: int = 1
     retry_delay: float = 60.0
+    compress: bool = False
 
     def run(self, resume: bool = False) -> dict[str, Counts]:
         """Run the phases in order and return the row counts of each; none runs after one has failed.
@@ -86,7 +88,7 @@ class DailyRun:
     def publish(self) -> Counts:
         """Write both as CSV."""
         tables = {name: read_model_table(self.spark, self.staging_dir, name) for name in OUTPUT_SCHEMAS}
-        return publish(tables, self.output_dir)
+        return publish(tables, self.output_dir, self.compress)
 
     def report(self) -> Counts:
         """Write the findings, the report tables and the numbers behind the charts."""

@@ -47,7 +47,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     staging_dir, output_dir = scratch_folder(spark, "staging"), scratch_folder(spark, "output")
     with scratch_scope():
         raw_dir = Feeds(spark, data_dir).as_raw_folder()
-        run = DailyRun(spark, raw_dir, staging_dir, output_dir, EXPORT_RULES, retry_delay=0)
+        run = DailyRun(spark, raw_dir, staging_dir, output_dir, EXPORT_RULES, retry_delay=0, compress=True)
         run.run()
     return run.stored_totals()
 
@@ -70,7 +70,8 @@ class _DrillStop(Exception):
 
 class _RunStoppedWhilePublishing(DailyRun):
     def publish(self) -> Counts:
-        publish_table(layout.FACTS, read_model_table(self.spark, self.staging_dir, layout.FACTS), self.output_dir)
+        facts = read_model_table(self.spark, self.staging_dir, layout.FACTS)
+        publish_table(layout.FACTS, facts, self.output_dir, self.compress)
         raise _DrillStop
 
 
@@ -80,8 +81,8 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         folders = Feeds(spark, data_dir).as_raw_folder(), scratch_folder(spark, "staging"), output_dir
         with suppress(_DrillStop):
-            _RunStoppedWhilePublishing(spark, *folders, EXPORT_RULES, retries=0).run()
-        DailyRun(spark, *folders, EXPORT_RULES, retry_delay=0).run(resume=True)
+            _RunStoppedWhilePublishing(spark, *folders, EXPORT_RULES, retries=0, compress=True).run()
+        DailyRun(spark, *folders, EXPORT_RULES, retry_delay=0, compress=True).run(resume=True)
     return read_published(spark, output_dir, layout.AGG_DAILY)
 
 

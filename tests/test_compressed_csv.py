@@ -5,9 +5,12 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pandas as pd
+from pyspark.sql import DataFrameWriter
 
 from salesmill.jobs.publish import publish_table, read_published
+from salesmill.plans.daily_run import refresh_resume
 from salesmill.plans.facts import report_rows
+from salesmill.plans.feeds import RAW_FILES
 from salesmill.schemas import FACTS
 from salesmill.sources import csv_tables
 from salesmill.sources.csv_tables import read_csv, write_csv
@@ -46,3 +49,17 @@ def test_a_compressed_output_replaces_a_plain_one_and_other_tools_read_it(spark,
     assert_rows(read_published(spark, str(tmp_path), "fact_transactions"), shop.facts)
     facts = pd.concat(map(pd.read_csv, (tmp_path / "fact_transactions").glob("*.csv.gz")))
     assert (list(facts.columns), len(facts)) == (list(FACTS), 7)
+
+
+def test_a_recovery_drill_writes_all_its_csv_tables_compressed(spark, shop, monkeypatch):
+    written, write = [], DataFrameWriter.csv
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        folder = Path(urlsplit(path).path)
+        written.extend({(folder.name, file.suffix) for file in folder.glob("part-*")})
+
+    monkeypatch.setattr(DataFrameWriter, "csv", watched)
+    assert_rows(refresh_resume(spark, shop.data_dir), shop.agg_daily)
+    tables = [*RAW_FILES.values(), "fact_transactions", "fact_transactions", "agg_daily"]
+    assert_rows(written, [(name, ".gz") for name in tables])

@@ -1,6 +1,7 @@
 """The daily run from CSV files to reports, and what happens when it fails."""
 
 import logging
+import re
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
@@ -14,10 +15,12 @@ from salesmill.jobs.publish import publish, read_published
 from salesmill.jobs.refresh import PHASES, DailyRun, full_refresh
 from salesmill.jobs.report import run_report
 from salesmill.jobs.stage import run_stage, write_staging
+from salesmill.jobs.transform import transform
 from salesmill.schemas import FACTS
+from salesmill.session import temporary_settings
 from tests.awkward import HEADER, RECORD
 from tests.shop import SHOP
-from tests.support import assert_rows, codecs_of, line, write_lines, write_raw_folder
+from tests.support import assert_rows, codecs_of, line, plan_of, write_lines, write_raw_folder
 
 SHOP_TOTALS = [
     ("txns_cleaned", "staging", 7, 1406.8),
@@ -213,3 +216,12 @@ def test_a_write_error_fails_the_publish_phase(shop, tmp_path):
 def test_staged_tables_are_stored_compactly(spark, shop, tmp_path):
     write_staging(shop.raw, shop.read("raw_customers"), shop.read("raw_products"), shop.rates, str(tmp_path))
     assert codecs_of(spark.read.parquet(str(tmp_path / "txns_cleaned"))) == {"ZSTD"}
+
+
+def test_the_lookup_joins_carry_neither_usd_values_nor_dates(spark, run, shop, no_broadcasts):
+    write_staging(shop.raw, shop.read("raw_customers"), shop.read("raw_products"), shop.rates, run.staging_dir)
+    facts = transform(extract(spark, run.staging_dir, run.raw_dir))["fact_transactions"]
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scanned,) = re.findall(r"ReadSchema: struct<(.*txn_id.*)>", plan_of(facts))
+    assert "amount_usd" not in scanned and "date" not in scanned
+    assert_rows(facts, shop.facts)
