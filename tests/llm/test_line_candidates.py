@@ -46,3 +46,25 @@ def test_a_crowd_with_an_outsider_costs_a_few_tests_per_member():
     forest.join_in_windows(np.zeros(size, np.uint16), np.arange(size), np.zeros(size, np.int64), linked)
     assert set(forest.root) == {0, 5000}
     assert sum(tested) < 12 * size
+
+
+@pytest.mark.parametrize("size", [400, 1 << 16, 70_000])
+def test_bands_connect_what_all_their_pairs_would(size):
+    chance, members = np.random.default_rng(0), np.arange(size)
+    bands = chance.choice(np.array([0, 1, 2, 40_000, 65_535], np.uint16), (3, size))
+    firsts, colours = np.maximum(members - chance.integers(0, 60, size), 0), chance.integers(0, 30, size)
+    forest, expected = Forest(size), Forest(size)
+    forest.join_in_bands(bands, firsts, lambda left, right: colours[left] == colours[right])
+    for gap in range(1, 60):
+        left = members[members - gap >= firsts]
+        left = left[(bands[:, left] == bands[:, left - gap]).any(axis=0) & (colours[left] == colours[left - gap])]
+        expected.join(left, left - gap)
+    assert np.array_equal(forest.root, expected.root)
+
+
+def test_packed_counts_never_overstate_a_difference():
+    left, right = np.random.default_rng(0).integers(0, 40, (2, 5000, 2))
+    found = line_candidates._count_changes(*map(line_candidates._pack_counts, (left, right)))
+    apart = np.abs(left - right)
+    assert (found <= apart.sum(axis=1)).all()
+    assert (found == apart.sum(axis=1))[apart.max(axis=1) <= 8].all()

@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmill.llm import line_candidates, line_dedup, simhash
+from salesmill.llm.common.arrays import scramble
+from salesmill.llm.common.columns import keyed_texts
 from salesmill.llm.line_dedup import remove_repeated_lines
 from salesmill.llm.simhash import ALL_BITS, normalise, pigeonhole_masks, simhashes, within_edits
 from tests.llm.corpus import prose, smallest_reachable, table, with_clashes
@@ -174,3 +176,45 @@ def test_lines_that_share_a_passage_are_verified_together_instead_of_pair_by_pai
     monkeypatch.setattr(simhash, "edit_distance", lambda *_: pytest.fail("a pair was compared on its own"))
     members = pa.table({"line": lines, "signature": np.zeros(120, np.int64), "tile": tiles})
     assert dict(enumerate(line_dedup._verify_lines(members, 6, 0.85).root)) == expected
+
+
+def test_only_lines_with_a_neighbour_are_fetched_from_the_texts(spark, monkeypatch):
+    fetch, fetched = line_dedup._fetch_lines, []
+
+    def recorded(texts, forms):
+        fetched.extend(doc_id for (doc_id,) in rows_of(forms.select("first.doc_id")))
+        return fetch(texts, forms)
+
+    monkeypatch.setattr(line_dedup, "_fetch_lines", recorded)
+    docs = table(spark, enumerate([*(prose(n, 40) for n in range(98)), prose(7, 38), prose(8, 40).upper()]))
+    assert_rows(remove_repeated_lines(docs).where("text = ''").select("doc_id"), [(98,), (99,)])
+    assert sorted(fetched) == [7, 98]
+
+
+def test_distinct_lines_are_stored_in_few_rows_with_their_first_places(spark):
+    docs = table(spark, ((n, f"{prose(n, 9)}\nA common line" + "!" * (n % 2)) for n in reversed(range(2000))))
+    distinct = line_dedup._distinct_lines(keyed_texts(docs.union(docs)).repartition(5))
+    assert distinct.count() < 50
+    firsts, copies = (distinct.selectExpr(f"inline({of})").select("doc_id", "line_no") for of in ("forms", "copies"))
+    assert_rows(firsts, [(0, 1), *((n, 0) for n in range(2000))])
+    assert_rows(copies.distinct(), [(n, 1) for n in range(1, 2000)])
+
+
+def test_overlapping_groups_merge_unless_they_pile_up(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MEMBERS_PER_MERGE", 6)
+    groups = {1: [1, 2], 2: [2, 3], 3: [1, 4], 5: [5, 6], 7: [7, 8, 9], 8: [8, 9, 10, 11]}
+    members = [(digest, group) for group, digests in groups.items() for digest in digests]
+    merged = line_dedup._merge_overlapping(table(spark, members, "digest bigint, group bigint"))
+    assert_rows(merged.select("digest", "group"), [(digest, 1 if group < 5 else group) for digest, group in members])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abé ", min_size=1, max_size=30), max_size=4))
+def test_a_signature_is_the_vote_of_the_distinct_grams(texts):
+    def vote(line):
+        grams = sorted({int.from_bytes(line[start : start + 5], "little") for start in range(len(line))})
+        bits = np.unpackbits(scramble(np.array(grams)).view(np.uint8), bitorder="little").reshape(-1, 8, 8)
+        return np.packbits((2 * bits.sum(axis=0) + bits[0] > len(grams)).T).view(np.int64)[0]
+
+    lines = [text.encode() for text in [*texts, prose("long", 200), *texts]]
+    assert list(simhashes(pa.array(lines))) == list(map(vote, lines))
