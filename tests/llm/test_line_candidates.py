@@ -68,3 +68,27 @@ def test_packed_counts_never_overstate_a_difference():
     apart = np.abs(left - right)
     assert (found <= apart.sum(axis=1)).all()
     assert (found == apart.sum(axis=1))[apart.max(axis=1) <= 8].all()
+
+
+def test_the_pairs_of_many_bands_are_tested_together():
+    chance, size, calls = np.random.default_rng(0), 2000, []
+
+    def linked(left, right):
+        calls.append(right.size)
+        return left == right
+
+    Forest(size).join_in_bands(chance.integers(0, size, (24, size), np.uint16), np.zeros(size, np.int64), linked)
+    assert 0 < len(calls) < 8
+
+
+def test_a_crowd_costs_a_few_tests_per_member_in_all_its_bands():
+    size, tested = 50_000, []
+
+    def linked(left, right):
+        tested.append(right.size)
+        return left != right
+
+    forest = Forest(size)
+    forest.join_in_bands(np.zeros((24, size), np.uint16), np.zeros(size, np.int64), linked)
+    assert not forest.root.any()
+    assert sum(tested) < 2 * size

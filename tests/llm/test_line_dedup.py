@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmill.llm import line_candidates, line_dedup, simhash
+from salesmill.llm.common import tiles as tiling
 from salesmill.llm.common.arrays import scramble
 from salesmill.llm.common.columns import keyed_texts
 from salesmill.llm.line_dedup import remove_repeated_lines
@@ -218,3 +219,43 @@ def test_a_signature_is_the_vote_of_the_distinct_grams(texts):
 
     lines = [text.encode() for text in [*texts, prose("long", 200), *texts]]
     assert list(simhashes(pa.array(lines))) == list(map(vote, lines))
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch):
+    """How many rows each shuffle into tiles moves."""
+    map_tiles, counts = tiling.map_tiles, []
+
+    def counted(members, *args):
+        counts.append(members.count())
+        return map_tiles(members, *args)
+
+    monkeypatch.setattr(tiling, "map_tiles", counted)
+    return counts
+
+
+def test_signatures_are_shuffled_many_to_a_row(spark, shuffled_rows):
+    signatures = spark.range(0, 30_000, 1, 1).selectExpr("if(id < 2, 63 * id, xxhash64(id)) AS id")
+    assert_rows(line_dedup._neighbourhoods(signatures, 6), [(0, 0), (63, 0)])
+    assert 0 < sum(shuffled_rows) < 3000
+
+
+def test_lines_are_shuffled_many_to_a_row(spark, shuffled_rows):
+    docs = spark.range(0, 30_000, 1, 1).selectExpr("id AS doc_id", "concat('line ', id % 20000) AS text")
+    distinct = line_dedup._distinct_lines(keyed_texts(docs))
+    firsts, copies = (distinct.selectExpr(f"inline({of})").select("doc_id") for of in ("forms", "copies"))
+    assert sorted(rows_of(firsts)) == [(n,) for n in range(20_000)]
+    assert sorted(rows_of(copies)) == [(n,) for n in range(20_000, 30_000)]
+    assert 0 < sum(shuffled_rows) < 3000
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.permutations(range(64)), st.integers(0, 9), st.integers(1, 2))
+def test_close_signatures_agree_under_an_outer_mask_and_one_of_its_inner_ones(bits, distance, matching):
+    difference, outer = sum(1 << bit for bit in bits[:distance]), pigeonhole_masks(ALL_BITS, distance, matching)
+    tables = zip(outer, simhash.inner_masks(outer, distance))
+    assert any(not difference & (mask | other) for mask, inner in tables for other in inner)
+
+
+def test_a_table_of_signatures_is_searched_under_ten_masks():
+    assert list(map(len, simhash.inner_masks(pigeonhole_masks(ALL_BITS, 6, 1), 6))) == [10] * 7
